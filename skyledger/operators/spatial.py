@@ -1,0 +1,140 @@
+"""Distance joins on a grid of cubic cells, so that only nearby points ever meet.
+
+Points are rows with ``x``, ``y`` and ``z`` (see ``functions.geo``). ``on`` names further columns,
+such as a date, that two points must share.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.geo import AXES, chord_squared, distance_m, norm_squared, position, reach
+from skyledger.operators.locations import places
+from skyledger.runtime import lookup, stage
+
+CELL = ("cell_x", "cell_y", "cell_z")
+_FINEST_CELL_M = 4
+
+
+def place_points(locations: DataFrame) -> DataFrame:
+    """Each place's ``name`` and position."""
+    return places(locations).withColumns(position(F.col("lat"), F.col("lon"))).drop("lat", "lon")
+
+
+def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str]) -> DataFrame:
+    """``rows`` with ``prefix`` before the name of every column but those in ``keep``."""
+    return rows.toDF(*(name if name in keep else prefix + name for name in rows.columns))
+
+
+def with_cell(points: DataFrame, size: Column | float, corner: str = "") -> DataFrame:
+    """Add the ``CELL`` that holds the position whose columns start with ``corner``."""
+    return points.withColumns({c: F.floor(F.col(corner + a) / size) for c, a in zip(CELL, AXES)})
+
+
+def with_cells_around(
+    rows: DataFrame, margin: Column | float, size: Column | float, low: str = "", high: str = ""
+) -> DataFrame:
+    """One row per ``CELL`` within ``margin`` of a point, or of a box from ``low`` to ``high``."""
+    for cell, axis in zip(CELL, AXES):
+        first, last = F.col(low + axis) - margin, F.col(high + axis) + margin
+        span = F.sequence(F.floor(first / size), F.floor(last / size))
+        rows = rows.withColumn(cell, F.explode(span))
+    return rows
+
+
+def pairs_within(
+    points: DataFrame, others: DataFrame, radius_m: int, on: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Join each point to the ``others`` at most ``radius_m`` away, as columns ``other_*``."""
+    limit = reach(radius_m)
+    probes = with_cells_around(points, limit, 2 * limit)
+    targets = prefixed(with_cell(others, 2 * limit), "other_", keep=())
+    same_cell = [F.col(name) == F.col(f"other_{name}") for name in (*on, *CELL)]
+    near = chord_squared("", "other_") < limit**2
+    return probes.join(targets, [*same_cell, near], how).drop(*CELL)
+
+
+def bounding_box() -> list[Column]:
+    """Aggregates for the ``low_*`` and ``high_*`` corners of a group of points."""
+    return [
+        bound(axis).alias(corner + axis)
+        for corner, bound in (("low_", F.min), ("high_", F.max))
+        for axis in AXES
+    ]
+
+
+def box_gap_squared() -> Column:
+    """The least squared distance that a box and an ``other_`` box allow between their points."""
+    return norm_squared(
+        "greatest(low_{axis} - other_high_{axis}, other_low_{axis} - high_{axis}, 0D)"
+    )
+
+
+def clique_size(radius_m: int) -> float:
+    """The side of a cell so small that any two points in it are within ``radius_m``."""
+    return reach(radius_m) / 1.7321
+
+
+def boxes_within(boxes: DataFrame, radius_m: int, on: Sequence[str] = ()) -> DataFrame:
+    """Pair each box, as ``other_*``, with those that may hold points within ``radius_m`` of its own.
+
+    Boxes summarise clique cells, so each has a bounded number of partners however crowded it is.
+    """
+    limit = reach(radius_m)
+    probes = with_cells_around(boxes, limit + clique_size(radius_m), 3 * limit, "low_", "low_")
+    targets = prefixed(with_cell(boxes, 3 * limit, "low_"), "other_", keep=(*on, *CELL))
+    return probes.join(targets, [*on, *CELL]).where(box_gap_squared() < limit**2).drop(*CELL)
+
+
+def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFrame:
+    """Each named point's ``count`` nearest others within ``radius_m``, ties going by name.
+
+    A position looks no further than it must. Points are counted on ever finer grids, and the
+    finest cell that still holds enough of them bounds the search, so a dense town costs no more per
+    place than open country. Places that share a position share one search.
+    """
+    enough = count + 1
+    by_name = Window.partitionBy(*AXES).orderBy("name")
+    candidates = points.withColumn("turn", F.row_number().over(by_name))
+    candidates = candidates.where(F.col("turn") <= enough)
+
+    limit = reach(radius_m)
+    sizes = [limit / 2**level for level in range(max(radius_m // _FINEST_CELL_M, 1).bit_length())]
+    gridded = with_cell(candidates.withColumn("size", F.explode(F.lit(sizes))), F.col("size"))
+    gridded = stage(gridded, "gridded-points")
+    cell = ["size", *CELL]
+    populous = gridded.groupBy(*cell).agg(F.count("*").alias("points"), *bounding_box())
+    populous = populous.where((F.col("points") >= enough) | (F.col("size") == limit))
+
+    # The extra metre keeps every point whose rounded distance could tie with the last one taken.
+    far_corner = F.sqrt(norm_squared("greatest({axis} - low_{axis}, high_{axis} - {axis})")) + 1
+    margin = F.least(F.when(F.col("points") >= enough, far_corner), F.lit(limit))
+    searches = (
+        gridded.where(F.col("turn") == 1)
+        .join(lookup(populous), cell)
+        .groupBy(*AXES)
+        .agg(F.min("size").alias("size"), F.min_by(margin, "size").alias("margin"))
+    )
+    targets = prefixed(gridded.drop("turn"), "other_", keep=cell)
+    by_distance = Window.partitionBy(*AXES).orderBy("distance_m", "other_name")
+    closest = (
+        with_cells_around(searches, F.col("margin"), F.col("size"))
+        .join(targets, cell)
+        .withColumn("distance_m", distance_m(chord_squared("", "other_")))
+        .where(F.col("distance_m") <= radius_m)
+        .withColumn("turn", F.row_number().over(by_distance))
+        .where(F.col("turn") <= enough)
+        .groupBy(*AXES)
+        .agg(F.sort_array(F.collect_list(F.struct("distance_m", "other_name"))).alias("closest"))
+    )
+    others = F.filter("closest", lambda entry: entry.other_name != F.col("name"))
+    ranked = points.join(lookup(closest), list(AXES)).select(
+        "name", F.posexplode(F.slice(others, 1, count)).alias("index", "entry")
+    )
+    return ranked.select(
+        "name",
+        (F.col("index") + 1).alias("position"),
+        F.col("entry.other_name").alias("neighbour"),
+        "entry.distance_m",
+    )
