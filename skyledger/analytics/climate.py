@@ -7,8 +7,9 @@ from pyspark.sql.types import DateType, DoubleType
 from skyledger.defaults import ZONE
 from skyledger.functions.times import HOUR, SLOT, local_slot_of_day
 from skyledger.functions.weather import is_wet, plausible, wind_sector
-from skyledger.operators.quantiles import MAX_GROUP_IN_ONE_TASK, exact_quantiles, find_large_groups
+from skyledger.operators.quantiles import MAX_GROUP_IN_ONE_TASK, exact_quantiles
 from skyledger.operators.readings import daily_temperatures, timed_readings
+from skyledger.operators.skew import LargeGroups
 from skyledger.runtime import MAX_DATES, cached, collect_bounded, small_table, stage
 from skyledger.schemas import struct_of
 
@@ -23,15 +24,15 @@ def daily_cycle_profile(
     keys = ["district", "local_hour"]
     local_hour = local_slot_of_day("timestamp", zone) * (SLOT // HOUR)
     readings = timed_readings(observations).withColumn("local_hour", local_hour)
-    averages = readings.groupBy(*keys).agg(
+    averages = [
         F.count("*").alias("readings"),
         F.avg("temp").alias("mean_temp"),
         F.avg(is_wet().cast("int")).alias("wet_share"),
-    )
-    large = find_large_groups(readings, keys, group_limit)
-    quantiles = exact_quantiles(readings, keys, "temp", list(_CYCLE_QUANTILES.values()), large)
+    ]
+    groups = LargeGroups.find(readings.groupBy(*keys).count(), group_limit)
+    profile = exact_quantiles(readings, groups, "temp", list(_CYCLE_QUANTILES.values()), averages)
     named = (F.col("quantiles")[index].alias(name) for index, name in enumerate(_CYCLE_QUANTILES))
-    return averages.join(quantiles, keys).select(*keys, "readings", "mean_temp", *named, "wet_share")
+    return profile.select(*keys, "readings", "mean_temp", *named, "wet_share")
 
 
 def wind_rose(observations: DataFrame) -> DataFrame:
@@ -63,15 +64,16 @@ def district_levels(
     spark = history.sparkSession
     table = daily_temperatures(history).repartition("district").sortWithinPartitions("district")
     with cached(table) as cells:
-        large_dates = find_large_groups(cells, ["date"], group_limit)
+        dates = LargeGroups.find(cells.groupBy("date").count(), group_limit)
         adjusted = cells.withColumn("effect", F.lit(0.0))
         level = F.median(F.col("temp") - F.col("effect"))
         for _ in range(sweeps - 1):
             residual = F.col("temp") - level.over(Window.partitionBy("district"))
             residuals = adjusted.select("date", residual.alias("residual"))
-            medians = exact_quantiles(residuals, ["date"], "residual", [0.5], large_dates)
-            effects = collect_bounded(medians.select("date", F.col("quantiles")[0]), MAX_DATES, "dates")
-            adjusted = cells.join(F.broadcast(small_table(spark, effects, _EFFECTS)), "date")
+            medians = exact_quantiles(residuals, dates, "residual", [0.5])
+            found = collect_bounded(medians, MAX_DATES, "dates")
+            effects = small_table(spark, ((row.date, *row.quantiles) for row in found), _EFFECTS)
+            adjusted = cells.join(F.broadcast(effects), "date")
         levels = adjusted.groupBy("district").agg(
             F.count("*").alias("days"), F.median("temp").alias("raw_median"), level.alias("level")
         )

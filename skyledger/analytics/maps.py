@@ -14,7 +14,7 @@ from skyledger.operators.linkage import clique_name, linked_cliques
 from skyledger.operators.locations import places
 from skyledger.operators.readings import daily_temperatures
 from skyledger.operators.spatial import pairs_within, place_points
-from skyledger.runtime import MAX_DATES, collect_bounded, lookup, stage, union_all
+from skyledger.runtime import MAX_DATES, array_literal, collect_bounded, lookup, stage, union_all
 
 GRID_POINTS_PER_DEGREE = 20
 # Places nearer to a grid point than this weigh as if they were this far away.
@@ -121,7 +121,7 @@ def fill_from_neighbours(locations: DataFrame, history: DataFrame, radius_m: int
     daily = stage(daily_temperatures(history).withColumnRenamed("district", "name"), "daily")
     dates = collect_bounded(daily.select("date").distinct(), MAX_DATES, "dates")
     points = place_points(locations)
-    calendar = F.lit([row.date for row in dates]).cast("array<date>")
+    calendar = array_literal([row.date for row in dates], "date")
     silent = points.withColumn("date", F.explode(calendar)).join(daily, ["name", "date"], "left_anti")
 
     site = ["date", *AXES]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import climate, daily, maps, sketches, timeline
+from skyledger.analytics import climate, daily, maps, sketches, timeline, trailing
 from skyledger.operators.readings import pooled
 from skyledger.operators.spatial import nearest_neighbours, place_points
 from skyledger.runtime import stage
@@ -40,7 +40,7 @@ def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature range and mean of the 24 hours up to every reading."""
-    return timeline.trailing_day_stats(read_history(spark, data_dir))
+    return trailing.trailing_day_stats(read_history(spark, data_dir))
 
 
 def resample_three_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def heavy_districts(observations: DataFrame, share: float = 0.01) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives an empty table no row, where the merge would fail on no sketches.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

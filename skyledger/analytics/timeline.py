@@ -1,85 +1,10 @@
 """Reports that follow each district's readings through time."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    SLOTS_PER_DAY,
-    floor_div,
-    slot_of,
-    slot_start,
-)
+from skyledger.functions.times import HOUR, SLOTS_PER_DAY, slot_of, slot_start, time_of_day
 from skyledger.operators.readings import slot_temperatures, timed_readings
-from skyledger.operators.series import so_far
-from skyledger.runtime import union_all
-
-# How partial temperature statistics combine.
-_COMBINE = {"readings": F.sum, "low": F.min, "total": F.sum, "high": F.max}
-
-
-def trailing_day_stats(observations: DataFrame, bucket: int = 5 * MINUTE) -> DataFrame:
-    """For each district and instant with a reading, the temperatures of the 24 hours up to it.
-
-    A sliding frame would put a whole district in one task and rescan a day for every row. Time is
-    cut into buckets instead, of a length that divides a day. A period is then the start of the
-    reading's own bucket, the whole buckets before it, and the end of the bucket one day earlier.
-    """
-    instants = (
-        timed_readings(observations)
-        .groupBy("district", F.unix_micros("timestamp").alias("at"))
-        .agg(
-            F.struct(
-                F.count("*").alias("readings"),
-                F.min("temp").alias("low"),
-                F.sum("temp").alias("total"),
-                F.max("temp").alias("high"),
-            ).alias("entering")
-        )
-        .withColumn("bucket", floor_div(F.col("at"), bucket))
-    )
-    buckets_per_day = DAY // bucket
-    a_day_later = instants.select(
-        "district",
-        (F.col("bucket") + buckets_per_day).alias("bucket"),
-        (F.col("at") + DAY).alias("at"),
-        F.col("entering").alias("leaving"),
-    )
-    between = Window.partitionBy("district").orderBy("bucket").rangeBetween(1 - buckets_per_day, -1)
-    # These rows have no instant, so they sort first in their bucket and count for all of it.
-    whole_buckets = (
-        instants.groupBy("district", "bucket")
-        .agg(_combined("entering").alias("entering"))
-        .withColumn("entering", _combined("entering", between))
-    )
-
-    in_bucket = Window.partitionBy("district", "bucket")
-    entered = so_far(in_bucket.orderBy("at"))
-    not_yet_left = so_far(in_bucket.orderBy(F.desc("at"), F.col("leaving").isNotNull()))
-    periods = (
-        union_all([instants, whole_buckets, a_day_later])
-        .withColumns({"new": _combined("entering", entered), "old": _combined("leaving", not_yet_left)})
-        .where(F.col("at").isNotNull() & F.col("leaving").isNull())
-    )
-    readings, total = (
-        F.col("new")[name] + F.coalesce(F.col("old")[name], F.lit(0)) for name in ("readings", "total")
-    )
-    return periods.select(
-        "district",
-        F.timestamp_micros("at").alias("timestamp"),
-        readings.alias("readings"),
-        F.least("new.low", "old.low").alias("min_temp"),
-        (total / readings).alias("mean_temp"),
-        F.greatest("new.high", "old.high").alias("max_temp"),
-    )
-
-
-def _combined(column: str, window: WindowSpec | None = None) -> Column:
-    """Partial statistics combined over a group, or over a window."""
-    parts = {name: combine(F.col(column)[name]) for name, combine in _COMBINE.items()}
-    return F.struct(*((p.over(window) if window else p).alias(name) for name, p in parts.items()))
 
 
 def resample(observations: DataFrame, max_gap: int = 12 * HOUR) -> DataFrame:
@@ -121,7 +46,7 @@ def temperature_anomalies(observations: DataFrame, days: int = 14, z_limit: floa
     A baseline needs values on half of those days, and must vary by more than a stuck sensor's.
     """
     same_time_before = (
-        Window.partitionBy("district", F.pmod("slot", F.lit(SLOTS_PER_DAY)))
+        Window.partitionBy("district", time_of_day("slot"))
         .orderBy("slot")
         .rangeBetween(-days * SLOTS_PER_DAY, -1)
     )

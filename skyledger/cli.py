@@ -1,0 +1,240 @@
+"""The command line: one command per job, for a scheduler or a person to call.
+
+Secrets come from the environment so that they stay out of process lists: ``SKYLEDGER_ACCESS_KEY``
+for the provider, and ``SKYLEDGER_DB_USER`` and ``SKYLEDGER_DB_PASSWORD`` for the database.
+"""
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime, time, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger import defaults
+from skyledger.catalog import all_queries
+from skyledger.operators.requests import BackfillPolicy, high_water_marks, low_water_marks
+from skyledger.plans import ingest, layout, merge, sync
+from skyledger.runtime import build_session
+from skyledger.schemas import RESPONSE, SCHEMA_VERSION
+from skyledger.sources.database import KeyTable
+from skyledger.sources.locations import read_locations
+from skyledger.sources.partitioned import history_table
+from skyledger.sources.provider import ArchiveProvider, HttpProvider, Provider, ReplayProvider
+from skyledger.sources.registry import RegistryService, Subject, resolve_schemas
+from skyledger.sources.topics import FolderTopic, KafkaTopic, Topic
+from skyledger.streaming.service import MERGE_TIME, Consumer, Folders
+
+
+def _poll(spark: SparkSession, args: Namespace) -> None:
+    """Fetch every location's current conditions and publish them."""
+    locations, publisher = read_locations(spark, args.locations), _publisher(args)
+    provider = _provider(spark, args, ReplayProvider)
+    answers_path, pause = f"{args.work}/answers/current", 0 if args.recorded else args.retry_pause
+    answers = ingest.scan_current(locations, [args.now], provider, answers_path, pause)
+    job = ingest.ingest_current_strictly if args.strict else ingest.ingest_current
+    outcome = job(locations, answers, publisher, configured_name=args.configured_name)
+    if args.strict:
+        ingest.require_success(outcome)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the days before each location's newest stored reading and publish them."""
+    ingest.ingest_backfill(
+        read_locations(spark, args.locations),
+        _marks(spark, args),
+        args.now,
+        _provider(spark, args, ArchiveProvider),
+        f"{args.work}/answers/history",
+        _publisher(args),
+        BackfillPolicy(args.steps, args.step_hours, args.cold_start_days, args.zone),
+    )
+
+
+def _consume(spark: SparkSession, args: Namespace) -> None:
+    """Land the topic in the raw table and merge it into the history every day."""
+    folders, schemas = Folders.under(args.root), _schemas(spark, args)
+    consumer = Consumer(spark, _topic(args), schemas, folders, args.zone, args.strict)
+    consumer.serve(None if args.once else args.merge_at, args.every)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a folder of raw rows into the history."""
+    history = history_table(spark, args.history)
+    if args.replace:
+        merge.replace_dates(args.raw, history, args.zone)
+    else:
+        merge.merge_daily(args.raw, history, args.quarantine, args.zone)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy the history into as few files per date as the size limit allows."""
+    layout.compact_files(history_table(spark, args.history), history_table(spark, args.target))
+
+
+def _sync_database(spark: SparkSession, args: Namespace) -> None:
+    """Insert the history's keys that the relational table lacks."""
+    sync.sync_keys(history_table(spark, args.history).read(), _key_table(spark, args))
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over a data folder, and show or save its result."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _provider(
+    spark: SparkSession, args: Namespace, playback: Callable[[DataFrame], Provider]
+) -> Provider:
+    if args.recorded:
+        return playback(spark.read.schema(RESPONSE).parquet(args.recorded))
+    return HttpProvider(args.provider_url, os.environ.get("SKYLEDGER_ACCESS_KEY", ""), args.tasks)
+
+
+def _topic(args: Namespace, schema_id: int = defaults.RECORD_SCHEMA_ID) -> Topic:
+    if args.brokers:
+        return KafkaTopic(args.brokers, args.topic, schema_id)
+    return FolderTopic(args.messages, args.topic, schema_id)
+
+
+def _publisher(args: Namespace) -> ingest.Publisher:
+    schema_id = defaults.RECORD_SCHEMA_ID
+    if args.registry_url:
+        schema_id = RegistryService(args.registry_url).register_record(args.topic)
+    return ingest.Publisher(_topic(args, schema_id), f"{args.work}/rejects", args.zone)
+
+
+def _schemas(spark: SparkSession, args: Namespace) -> Callable[[str], Subject]:
+    if args.registry_url:
+        return RegistryService(args.registry_url).subject
+    if args.schemas:
+        reader = spark.read.schema(SCHEMA_VERSION)
+        return lambda topic: resolve_schemas(reader.parquet(args.schemas), topic)
+    return Subject.as_published
+
+
+def _key_table(spark: SparkSession, args: Namespace) -> KeyTable:
+    login = {name: os.environ.get(f"SKYLEDGER_DB_{name.upper()}") for name in ("user", "password")}
+    properties = {name: value for name, value in login.items() if value is not None}
+    return KeyTable(spark, args.jdbc_url, args.table, properties, args.database_zone)
+
+
+def _marks(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.jdbc_url:
+        return _key_table(spark, args).high_water_marks()
+    if args.extend_history:
+        return low_water_marks(history_table(spark, args.extend_history).read())
+    return high_water_marks(history_table(spark, args.history).read())
+
+
+def _topic_options(parser: ArgumentParser) -> None:
+    where = parser.add_mutually_exclusive_group(required=True)
+    where.add_argument("--brokers", help="Kafka bootstrap servers")
+    where.add_argument("--messages", help="a message folder, in place of Kafka")
+    parser.add_argument("--topic", default=defaults.TOPIC)
+    parser.add_argument("--registry-url", help="the schema registry service")
+    parser.add_argument("--zone", default=defaults.ZONE, help="the zone of local times and dates")
+
+
+def _producer_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--locations", required=True, help="a Parquet table or a .json array")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--provider-url", help="base address of the weather service")
+    source.add_argument("--recorded", help="recorded responses, in place of the service")
+    parser.add_argument("--tasks", type=int, default=8, help="tasks that call the service at once")
+    parser.add_argument("--work", required=True, help="shared folder for answers and rejects")
+    parser.add_argument(
+        "--now",
+        type=datetime.fromisoformat,
+        default=datetime.now(timezone.utc),
+        help="the time of the run, as ISO text with an offset",
+    )
+    _topic_options(parser)
+
+
+def _database_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", default=defaults.KEY_TABLE)
+    parser.add_argument("--database-zone", default="UTC", help="the zone of its plain timestamps")
+
+
+def _poll_options(parser: ArgumentParser) -> None:
+    _producer_options(parser)
+    parser.add_argument("--strict", action="store_true", help="stop and fail at a bad response")
+    parser.add_argument("--configured-name", action="store_true", help="ignore the provider's names")
+    parser.add_argument("--retry-pause", type=float, default=300, help="seconds before the retry")
+
+
+def _backfill_options(parser: ArgumentParser) -> None:
+    _producer_options(parser)
+    state = parser.add_mutually_exclusive_group(required=True)
+    state.add_argument("--jdbc-url", help="take the newest readings from this database")
+    state.add_argument("--history", help="take the newest readings from this history")
+    state.add_argument("--extend-history", help="go back from the oldest readings of this history")
+    _database_options(parser)
+    parser.add_argument("--steps", type=int, default=BackfillPolicy.steps)
+    parser.add_argument("--step-hours", type=int, default=BackfillPolicy.step_hours)
+    parser.add_argument("--cold-start-days", type=int, default=BackfillPolicy.cold_start_days)
+
+
+def _consume_options(parser: ArgumentParser) -> None:
+    _topic_options(parser)
+    parser.add_argument("--schemas", help="a table of schema versions, in place of the registry")
+    parser.add_argument("--root", required=True, help="shared folder for tables and progress")
+    parser.add_argument("--merge-at", type=time.fromisoformat, default=MERGE_TIME, metavar="HH:MM")
+    parser.add_argument("--every", default="1 second", help="how often to land new messages")
+    parser.add_argument("--once", action="store_true", help="catch up, merge and exit")
+    parser.add_argument("--strict", action="store_true", help="fail at an undecodable message")
+
+
+def _merge_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--raw", required=True)
+    parser.add_argument("--history", required=True)
+    mode = parser.add_mutually_exclusive_group(required=True)
+    mode.add_argument("--quarantine", help="upsert, and keep rows without a timestamp here")
+    mode.add_argument("--replace", action="store_true", help="overwrite the touched dates instead")
+    parser.add_argument("--zone", default=defaults.ZONE)
+
+
+def _compact_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--history", required=True)
+    parser.add_argument("--target", required=True)
+
+
+def _sync_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--history", required=True)
+    parser.add_argument("--jdbc-url", required=True)
+    _database_options(parser)
+
+
+def _query_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    parser.add_argument("--data", required=True, help="a folder of <table>.parquet")
+    parser.add_argument("--output", help="a new folder to save the result in")
+
+
+_COMMANDS = {
+    "poll": (_poll, _poll_options),
+    "backfill": (_backfill, _backfill_options),
+    "consume": (_consume, _consume_options),
+    "merge": (_merge, _merge_options),
+    "compact": (_compact, _compact_options),
+    "sync-database": (_sync_database, _sync_options),
+    "query": (_query, _query_options),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Any failure is raised, so a scheduler sees a non-zero exit status."""
+    parser = ArgumentParser(prog="skyledger", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (run, add_options) in _COMMANDS.items():
+        add_options(commands.add_parser(name, help=run.__doc__, description=run.__doc__))
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
+    run, _ = _COMMANDS[args.command]
+    run(build_session(f"skyledger {args.command}"), args)

@@ -5,3 +5,7 @@ TOPIC = "weather_topic"
 RECORD_SCHEMA_ID = 1
 KEY_TABLE = "weather_data"
 MAX_ROWS_PER_FILE = 1_000_000
+
+# A backlog is worked off in micro-batches of about this size, so that a failure repeats little.
+MAX_BATCH_BYTES = 64 * 2**30
+MAX_BATCH_MESSAGES = 1_000_000_000

@@ -1,16 +1,15 @@
 """Group districts whose days run a similar course of temperatures."""
 
-from itertools import accumulate
+import math
+from itertools import accumulate, count
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import SLOTS_PER_DAY, slot_of
+from skyledger.functions.times import SLOTS_PER_DAY, slot_of, time_of_day
 from skyledger.operators.readings import timed_readings
-from skyledger.runtime import stage
+from skyledger.runtime import array_literal, stage
 
-_PROFILE = [f"temp_{slot}" for slot in range(SLOTS_PER_DAY)]
 # A generated id holds its task's number above this many bits and the row's number below them.
 _ROW_BITS = 33
 # Squared distances below this are rounding error.
@@ -19,14 +18,11 @@ _SAME_PROFILE = 1e-20
 
 def daily_profiles(observations: DataFrame) -> DataFrame:
     """The mean temperature in each slot of the day, for the districts that have all eight."""
-    time_of_day = F.pmod(slot_of("timestamp"), F.lit(SLOTS_PER_DAY)).alias("time_of_day")
-    readings = timed_readings(observations).select("district", "temp", time_of_day)
-    means = (
-        F.avg(F.when(F.col("time_of_day") == slot, F.col("temp"))).alias(name)
-        for slot, name in enumerate(_PROFILE)
-    )
-    profiles = readings.groupBy("district").agg(*means).dropna()
-    return profiles.withColumn("mean_temp", sum(map(F.col, _PROFILE)) / len(_PROFILE))
+    readings = timed_readings(observations).withColumn("phase", time_of_day(slot_of("timestamp")))
+    means = (F.avg(F.when(F.col("phase") == n, F.col("temp"))) for n in range(SLOTS_PER_DAY))
+    profiles = readings.groupBy("district").agg(F.array(*means).alias("profile"))
+    total = F.aggregate("profile", F.lit(0.0), lambda so_far, temp: so_far + temp)
+    return profiles.withColumn("mean_temp", total / SLOTS_PER_DAY).dropna(subset="mean_temp")
 
 
 def climate_groups(
@@ -35,41 +31,47 @@ def climate_groups(
     """Cluster daily profiles by k-means, until a pass gains less than ``tolerance`` of the cost.
 
     The search starts from equal groups in order of mean temperature and each pass can only lower
-    the cost, so the result is repeatable and never worse than that simple split. MLlib's k-means
-    cannot be given a start.
+    the cost, so the result is repeatable and never worse than that simple split. (MLlib's k-means
+    cannot be given a start.) A group that runs empty restarts at the profile that fits worst.
     """
     profiles = _equal_groups(daily_profiles(observations), groups)
-    assigned = profiles.withColumn("cost", F.lit(0.0))
-    previous = np.inf
-    for finished in range(max_passes):
-        outlier = F.max(F.struct("cost", F.array(*_PROFILE).alias("profile")))
-        summaries = assigned.groupBy("cluster").agg(
-            F.array(*map(F.avg, _PROFILE)).alias("centre"),
-            F.sum("cost").alias("cost"),
-            outlier.alias("outlier"),
-        )
-        found = sorted(summaries.collect())
-        if not found:
-            break
-        centres = [summary.centre for summary in found]
-        worst = max(summary.outlier for summary in found)
-        cost = sum(summary.cost for summary in found) if finished else np.inf
+    centres = [summary.centre for summary in _summarise(profiles.withColumn("cost", F.lit(0.0)))]
+    assigned, previous_cost = profiles, math.inf
+    for passes in count(1) if centres else ():
+        assigned = _assign(profiles, centres)
+        summaries = _summarise(assigned)
+        centres = [summary.centre for summary in summaries]
+        cost = sum(summary.cost for summary in summaries)
+        worst = max(summary.worst for summary in summaries)
         if len(centres) < groups and worst.cost > _SAME_PROFILE:
             centres.append(worst.profile)
-        elif finished and cost >= (1 - tolerance) * previous:
+        elif cost >= (1 - tolerance) * previous_cost or passes >= max_passes:
             break
-        previous = cost
-        assigned = profiles.drop("cluster").select("*", F.inline(F.array(_nearest(centres))))
+        previous_cost = cost
     return assigned.select("district", "mean_temp", "cluster")
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    """A struct of the least squared distance to a centre, ``cost``, and that centre's ``cluster``."""
-    options = []
-    for cluster, centre in enumerate(centres):
-        cost = " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(_PROFILE, centre))
-        options.append(F.expr(f"named_struct('cost', {cost}, 'cluster', {cluster})"))
-    return F.array_min(F.array(*options))
+def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Give each profile its nearest centre's ``cluster`` and the squared distance as ``cost``."""
+
+    def distance(centre):
+        squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+
+    costs = F.transform(array_literal(centres, "array<double>"), distance)
+    nearest = (F.array_position("costs", F.array_min("costs")) - 1).cast("int")
+    scored = profiles.withColumn("costs", costs)
+    return scored.withColumns({"cluster": nearest, "cost": F.array_min("costs")})
+
+
+def _summarise(assigned: DataFrame) -> list[Row]:
+    """One row per cluster: its centre, its cost and its worst-fitting profile."""
+    summaries = assigned.groupBy("cluster").agg(
+        F.array(*(F.avg(F.col("profile")[n]) for n in range(SLOTS_PER_DAY))).alias("centre"),
+        F.sum("cost").alias("cost"),
+        F.max(F.struct("cost", "profile")).alias("worst"),
+    )
+    return sorted(summaries.collect())
 
 
 def _equal_groups(profiles: DataFrame, groups: int) -> DataFrame:
@@ -80,16 +82,11 @@ def _equal_groups(profiles: DataFrame, groups: int) -> DataFrame:
     """
     ordered = profiles.orderBy("mean_temp", "district")
     numbered = stage(ordered.withColumn("id", F.monotonically_increasing_id()), "profiles")
-    task = F.shiftright("id", _ROW_BITS)
-    sizes = sorted(numbered.groupBy(task).count().collect())
-    ends = list(accumulate(size for _, size in sizes))
-    share, extra = divmod(sum(size for _, size in sizes), groups)
-
-    cluster = F.lit(0)
-    for group in range(1, groups):
-        rank = group * share + min(group, extra)
-        for (number, size), end in zip(sizes, ends):
-            if end - size <= rank < end:
-                first_id = (number << _ROW_BITS) + rank - (end - size)
-                cluster += (F.col("id") >= first_id).cast("int")
+    task = F.shiftright("id", _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(task).count().collect())
+    starts = [0, *accumulate(sizes.get(n, 0) for n in range(max(sizes, default=0) + 1))]
+    rank = array_literal(starts, "bigint")[task] + F.col("id") % (1 << _ROW_BITS)
+    share, extra = divmod(starts[-1], groups)
+    cuts = (group * share + min(group, extra) for group in range(1, groups))
+    cluster = sum(((rank >= cut).cast("int") for cut in cuts), F.lit(0))
     return numbered.withColumn("cluster", cluster).drop("id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.forecasting.holdout import first_test_slot
-from skyledger.functions.times import SLOTS_PER_DAY, slot_of, slot_start
+from skyledger.functions.times import slot_of, slot_start, time_of_day
 from skyledger.functions.weather import is_wet, plausible
 from skyledger.runtime import stage
 
@@ -43,7 +43,7 @@ def rain_examples(observations: DataFrame) -> DataFrame:
         earlier("wet").alias("was_wet"),
         earlier("clouds").alias("cloud_band"),
         F.coalesce(earlier("wet", 2), F.lit(-1)).alias("was_wet_earlier"),
-        F.pmod("slot", F.lit(SLOTS_PER_DAY)).alias("time_of_day"),
+        time_of_day("slot").alias("time_of_day"),
         earlier("humidity").alias("humidity_band"),
     ).where(F.col("was_wet").isNotNull())
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.forecasting.holdout import first_test_slot, latest_slot
-from skyledger.functions.times import SLOTS_PER_DAY, slot_start
+from skyledger.functions.times import SLOTS_PER_DAY, slot_start, time_of_day
 from skyledger.operators.readings import slot_temperatures, timed_readings
 
 MIN_AUTOREGRESSION_VALUES = 50
@@ -17,10 +17,6 @@ MIN_TREND_VALUES = 80
 _BAND_ERRORS = 1.2816
 
 
-def _time_of_day(slot: Column | str) -> Column:
-    return F.pmod(slot, F.lit(SLOTS_PER_DAY))
-
-
 def _earlier(column: str, slots: int) -> Column:
     """The district's value exactly ``slots`` slots before, or null if that slot is empty."""
     frame = Window.partitionBy("district").orderBy("slot").rangeBetween(-slots, -slots)
@@ -63,7 +59,7 @@ def autoregressive_forecast(observations: DataFrame) -> DataFrame:
     district = Window.partitionBy("district")
     known_mean = F.avg(F.when(F.col("known"), F.col("temp")))
     cycle = F.coalesce(
-        known_mean.over(Window.partitionBy("district", _time_of_day("slot"))),
+        known_mean.over(Window.partitionBy("district", time_of_day("slot"))),
         known_mean.over(district),
     )
     lags = {f"back_{n}": _earlier("departure", n) for n in (1, SLOTS_PER_DAY, SLOTS_PER_DAY + 1)}
@@ -101,7 +97,7 @@ def trend_season_forecast(observations: DataFrame, days: int = 5) -> DataFrame:
     groups. The bounds are the model's 80% prediction interval under normal errors.
     """
     slot, temp = F.col("slot"), F.col("temp")
-    groups = slot_temperatures(observations).groupBy("district", _time_of_day(slot).alias("phase"))
+    groups = slot_temperatures(observations).groupBy("district", time_of_day(slot).alias("phase"))
     groups = groups.agg(
         F.count("*").alias("n"),
         F.avg(slot).alias("mean_slot"),
@@ -119,7 +115,7 @@ def trend_season_forecast(observations: DataFrame, days: int = 5) -> DataFrame:
         }
     ).where((F.col("phases") == SLOTS_PER_DAY) & (F.col("values") >= MIN_TREND_VALUES))
 
-    first_horizon = _time_of_day(F.col("phase") - F.col("latest") - 1) + 1
+    first_horizon = time_of_day(F.col("phase") - F.col("latest") - 1) + 1
     horizons = F.sequence(first_horizon, F.lit(days * SLOTS_PER_DAY), F.lit(SLOTS_PER_DAY))
     ahead = pooled.withColumn("latest", latest_slot(timed_readings(observations)))
     ahead = ahead.withColumn("horizon", F.explode(horizons))

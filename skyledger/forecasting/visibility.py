@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.payloads import answered_documents, json_int
+from skyledger.functions.payloads import INT, extract_payload
 from skyledger.functions.times import DAY, shifted
-from skyledger.operators.feeds import extract_payload
+from skyledger.operators.feeds import successful
 from skyledger.runtime import lookup, stage
 
 # The most that the provider ever reports, and the answer when there is nothing to learn from.
@@ -20,10 +20,10 @@ def estimate_visibility(current: DataFrame) -> DataFrame:
     minimises the absolute error. A rare code falls back on its group, such as 5xx for rain, and
     then on all polls.
     """
-    layout = {"code": (json_int, "weather[0].id"), "visibility": (json_int, "visibility")}
+    layout = {"code": (INT, "weather[0].id"), "visibility": (INT, "visibility")}
     visibility = F.col("visibility")
     a_day_ago = shifted(current.agg(F.max("fetched_at")).scalar(), -DAY)
-    polls = extract_payload(answered_documents(current), layout).where(F.col("code").isNotNull())
+    polls = extract_payload(successful(current), layout).where(F.col("code").isNotNull())
     polls = polls.select(
         "response_id",
         "code",

@@ -1,80 +1,148 @@
 """Strict reading of JSON bodies.
 
-``from_json`` turns a number into a string and cannot tell a mistyped member from a broken body.
-Bodies are therefore parsed into ``VARIANT`` values, which remember each member's JSON type.
+A member counts only if it has the right JSON type, one bad member does not spoil its siblings, and
+of a repeated member the last counts. ``from_json`` is fast and gets all this right for a body in
+which it finds no fault. The few others are read again as ``VARIANT`` values, which remember each
+member's type and can tell a mistyped member from a broken body.
 """
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.runtime import once
 
-_END_MARK = "end of body 5f0c1e"
-_MAX_EPOCH = 9_999_999_999
-_MAX_FLOAT = 3.4028235e38
 
-_INTEGER = "{kind} = 'BIGINT'"
-_NUMBER = "left({kind}, 3) IN ('BIG', 'DEC', 'DOU')"
+class JsonType(NamedTuple):
+    """The SQL type to read a member as, the ``VARIANT`` types that qualify, and a last check."""
+
+    sql_type: str
+    variant_types: str
+    finish: str = "{0}"
+
+
+STRING = JsonType("string", "STRING")
+INT = JsonType("int", "BIGINT")
+NUMBER = JsonType("double", "BIGINT|DECIMAL|DOUBLE")
+# A number that fits 32 bits. It stays a double, so that formulas can use it before it is narrowed.
+FLOAT = NUMBER._replace(finish="if(abs({0}) <= 3.4028235e38, {0}, NULL)")
+# Whole seconds of at most ten digits, which rules out milliseconds.
+EPOCH = JsonType("bigint", "BIGINT", "timestamp_seconds(if({0} BETWEEN 0 AND 9999999999, {0}, NULL))")
+
+# Column name to type and path. A path is member names joined by dots; ``[0]`` is a first element.
+Layout = Mapping[str, tuple[JsonType, str]]
+
+# Both parsers stop after the first JSON value. A body is therefore parsed as the first element of
+# an array, and is whole only if this mark turns up as the second.
+_MARK = "end_of_body_5f0c1e"
+_MARKED_BODY = f"""concat('[', body, ',{{"{_MARK}":true}}]')"""
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def with_document(rows: DataFrame, opening: str = "{") -> DataFrame:
-    """Add ``document``: the parsed ``body``, or null unless it is one well-formed JSON value that
-    starts with ``opening``.
+    """Add ``document``: ``body`` as a ``VARIANT`` if it is one JSON value that starts as given."""
+    _let_members_repeat(rows)
+    return rows.withColumn("document", once(F.expr(_document(opening))))
 
-    Of a repeated member the last counts, which needs the session setting made here. The parser
-    stops at the end of the first value, so a mark is appended to expose trailing rubbish.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = F.col("body")
-    opens = F.ltrim(body, F.lit(" \t\r\n")).startswith(opening)
-    marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("marked", "$[1]", "string") == _END_MARK
-    document = F.when(whole, F.try_variant_get("marked", "$[0]", "variant"))
-    return (
-        rows.withColumn("marked", F.when(opens, marked))
-        .withColumn("document", once(document))
-        .drop("marked")
-    )
 
+def member(kind: JsonType, path: str) -> Column:
+    """The member of ``document`` at ``path``, or null unless it is of that kind."""
+    return F.expr(kind.finish.format(_typed(kind, f"try_variant_get(document, '$.{path}')")))
 
-def answered_documents(responses: DataFrame) -> DataFrame:
-    """The responses with status 200 and a JSON object for a body, with their ``document``."""
-    parsed = with_document(responses.where(F.col("status") == 200))
-    return parsed.where(F.col("document").isNotNull())
 
+def extract_payload(rows: DataFrame, layout: Layout, wrapper: str | None = None) -> DataFrame:
+    """Add the columns of ``layout``, and ``well_formed``: whether ``body`` is one JSON object.
 
-def _member(path: str, accepts: str, sql_type: str, limits: str = "true") -> Column:
-    kind = f"schema_of_variant(try_variant_get(document, '$.{path}'))"
-    value = f"try_variant_get(document, '$.{path}', '{sql_type}')"
-    return F.expr(f"if({accepts.format(kind=kind)} AND {limits.format(value=value)}, {value}, NULL)")
+    If the member named by ``wrapper`` is an array, paths start at its first element instead, and
+    the added column ``wrapped`` is true.
+    """
+    _let_members_repeat(rows)
+    flawless = f"parsed.fault IS NULL AND get(parsed.bodies, 1).{_MARK}"
+    added = [f"{layout[name][0].finish.format('payload.' + name)} AS {name}" for name in layout]
+    if wrapper:
+        flawless += f" AND get(parsed.bodies, 0).`{wrapper}` IS NULL"
+        added.append("payload.wrapped")
+    payload = f"if({flawless}, {_quick_payload(layout)}, {_careful_payload(layout, wrapper)})"
+    return (
+        rows.withColumn("parsed", _quick_parse(layout, wrapper))
+        .withColumn("payload", once(F.expr(payload)))
+        .selectExpr(*rows.columns, "payload IS NOT NULL AS well_formed", *added)
+    )
 
 
-def json_string(path: str) -> Column:
-    """The member of ``document`` at ``path`` if it is a string, else null."""
-    return _member(path, "{kind} = 'STRING'", "string")
+def _let_members_repeat(rows: DataFrame) -> None:
+    """Without this session setting a repeated member makes the whole ``VARIANT`` null."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def json_int(path: str) -> Column:
-    """The member if it is a 32-bit integer written without fraction or exponent, else null."""
-    return _member(path, _INTEGER, "int")
+def _quick_parse(layout: Layout, wrapper: str | None) -> Column:
+    # ``from_json`` makes a string of any value, so strings are kept as variants and checked.
+    leaves = {path: "variant" if kind is STRING else kind.sql_type for kind, path in layout.values()}
+    leaves[_MARK] = "boolean"
+    if wrapper:
+        leaves[wrapper] = "variant"
+    text = f"""if({_opens("{")}, concat('{{"bodies":', {_MARKED_BODY}, '}}'), NULL)"""
+    return F.from_json(F.expr(text), f"bodies array<{_struct_type(leaves)}>, fault string", _STRICT)
+
+
+def _struct_type(leaves: Mapping[str, str]) -> str:
+    """The nested SQL type that has the given type at each path."""
+    below: dict[str, dict[str, str]] = {}
+    for path, sql_type in leaves.items():
+        step, _, rest = path.partition(".")
+        below.setdefault(step, {})[rest] = sql_type
+    fields = []
+    for step, inner in below.items():
+        name, sql_type = step.removesuffix("[0]"), inner.get("") or _struct_type(inner)
+        fields.append(f"`{name}` {sql_type}" if name == step else f"`{name}` array<{sql_type}>")
+    return f"struct<{', '.join(fields)}>"
+
+
+def _quick_payload(layout: Layout) -> str:
+    members = []
+    for name, (kind, path) in layout.items():
+        value = "get(parsed.bodies, 0)"
+        for step in path.split("."):
+            value = f"{value}.`{step.removesuffix('[0]')}`"
+            value = f"get({value}, 0)" if step.endswith("[0]") else value
+        members.append(f"{_typed(kind, value) if kind is STRING else value} AS {name}")
+    return f"struct(false AS wrapped, {', '.join(members)})"
+
+
+def _careful_payload(layout: Layout, wrapper: str | None) -> str:
+    entries = "cast(NULL AS array<variant>)"
+    if wrapper:
+        entries = f"try_variant_get(document, '$.{wrapper}', 'array<variant>')"
+    members = (
+        _typed(kind, f"try_variant_get(root, '$.{path}')") + f" AS {name}"
+        for name, (kind, path) in layout.items()
+    )
+    payload = f"struct({entries} IS NOT NULL AS wrapped, {', '.join(members)})"
+    payload = _let("root", f"if({entries} IS NULL, document, get({entries}, 0))", payload)
+    return _let("document", _document("{"), f"if(document IS NULL, NULL, {payload})")
 
 
-def json_number(path: str) -> Column:
-    """The member as a double if it is a number, else null. A quoted number is not a number."""
-    return _member(path, _NUMBER, "double")
+def _document(opening: str) -> str:
+    marked = f"if({_opens(opening)}, try_parse_json({_MARKED_BODY}), NULL)"
+    whole = f"try_variant_get(marked, '$[1].{_MARK}', 'boolean')"
+    return _let("marked", marked, f"if({whole}, variant_get(marked, '$[0]'), NULL)")
 
 
-def json_float(path: str) -> Column:
-    """The member, still as a double, if it is a number that fits a 32-bit float, else null."""
-    return _member(path, _NUMBER, "double", f"abs({{value}}) <= {_MAX_FLOAT}")
+def _opens(character: str) -> str:
+    return rf"startswith(trim(LEADING ' \t\r\n' FROM body), '{character}')"
 
 
-def json_instant(path: str) -> Column:
-    """The instant of a member in epoch seconds; null for anything else, such as milliseconds."""
-    limits = f"{{value}} BETWEEN 0 AND {_MAX_EPOCH}"
-    return F.timestamp_seconds(_member(path, _INTEGER, "bigint", limits))
+def _typed(kind: JsonType, variant: str) -> str:
+    qualifies = f"schema_of_variant({variant}) RLIKE '^({kind.variant_types})'"
+    return f"if({qualifies}, try_cast({variant} AS {kind.sql_type}), NULL)"
 
 
-def json_array(path: str) -> Column:
-    """The member's elements if it is an array, else null."""
-    return _member(path, "startswith({kind}, 'ARRAY')", "array<variant>")
+def _let(name: str, value: str, expression: str) -> str:
+    """SQL for ``expression`` with ``value`` computed once, and only if this branch is taken."""
+    return f"transform(array({value}), {name} -> {expression})[0]"

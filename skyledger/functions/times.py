@@ -37,11 +37,16 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, by), by)
 
 
-def instant_literal(moment: datetime) -> Column:
-    """A timestamp literal; ``moment`` must say which zone it is in."""
+def epoch_micros(moment: datetime) -> int:
+    """Microseconds since 1970; ``moment`` must say which zone it is in."""
     if moment.utcoffset() is None:
         raise ValueError(f"{moment.isoformat()} has no UTC offset")
-    return F.timestamp_micros(F.lit((moment - EPOCH) // timedelta(microseconds=1)))
+    return (moment - EPOCH) // timedelta(microseconds=1)
+
+
+def instant_literal(moment: datetime) -> Column:
+    """A timestamp literal that does not depend on the zone of the session or the machine."""
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def shifted(instant: Column | str, micros: Column | int) -> Column:
@@ -78,6 +83,11 @@ def slot_of(instant: Column | str) -> Column:
     return floor_div(F.unix_micros(instant) + SLOT_UTC_OFFSET, SLOT)
 
 
+def time_of_day(slot: Column | str) -> Column:
+    """A polling slot's place in its day, from 0 to 7."""
+    return F.pmod(slot, F.lit(SLOTS_PER_DAY))
+
+
 def slot_start(slot: Column) -> Column:
     """The instant at which a polling slot starts."""
     return F.timestamp_micros(slot * SLOT - SLOT_UTC_OFFSET)

@@ -1,7 +1,7 @@
 """Turn the provider's two response shapes into observation records.
 
-Both normalisers keep every response and its columns. They add ``feed``, the 16 record columns with
-all three times as instants, and for a response that yields no record a ``reason``:
+Both normalisers keep every response. They add ``feed`` and the 16 record columns, with all three
+times as instants. Only a response that yields no record keeps its ``body``, and gets a ``reason``:
 
 * ``no_answer``: the call got no status;
 * ``bad_status``: the status is not 200;
@@ -9,81 +9,66 @@ all three times as instants, and for a response that yields no record a ``reason
 * ``bad_fields``: the columns listed in ``fields`` are missing or mistyped.
 """
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.payloads import (
-    json_array,
-    json_float,
-    json_instant,
-    json_int,
-    json_string,
-    with_document,
-)
+from skyledger.functions.payloads import EPOCH, FLOAT, INT, STRING, Layout, extract_payload
 from skyledger.functions.weather import dew_point
 from skyledger.operators.records import conform_schema
 from skyledger.runtime import union_all
 from skyledger.schemas import RECORD_COLUMNS
 
-Layout = Mapping[str, tuple[Callable[[str], Column], str]]
-
 # Where each body keeps the record's fields. Of several weather conditions the first counts.
 PRIMARY_CONDITION: Layout = {
-    "weather_main": (json_string, "weather[0].main"),
-    "weather_description": (json_string, "weather[0].description"),
-    "weather_id": (json_int, "weather[0].id"),
+    "weather_main": (STRING, "weather[0].main"),
+    "weather_description": (STRING, "weather[0].description"),
+    "weather_id": (INT, "weather[0].id"),
 }
 CURRENT_BODY: Layout = {
-    "district": (json_string, "name"),
-    "sunrise": (json_instant, "sys.sunrise"),
-    "sunset": (json_instant, "sys.sunset"),
-    "temp": (json_float, "main.temp"),
-    "feels_like": (json_float, "main.feels_like"),
-    "pressure": (json_float, "main.pressure"),
-    "humidity": (json_int, "main.humidity"),
-    "clouds": (json_int, "clouds.all"),
-    "visibility": (json_int, "visibility"),
-    "wind_speed": (json_float, "wind.speed"),
-    "wind_deg": (json_int, "wind.deg"),
+    "district": (STRING, "name"),
+    "sunrise": (EPOCH, "sys.sunrise"),
+    "sunset": (EPOCH, "sys.sunset"),
+    "temp": (FLOAT, "main.temp"),
+    "feels_like": (FLOAT, "main.feels_like"),
+    "pressure": (FLOAT, "main.pressure"),
+    "humidity": (INT, "main.humidity"),
+    "clouds": (INT, "clouds.all"),
+    "visibility": (INT, "visibility"),
+    "wind_speed": (FLOAT, "wind.speed"),
+    "wind_deg": (INT, "wind.deg"),
     **PRIMARY_CONDITION,
 }
 HISTORY_BODY: Layout = {
-    "timestamp": (json_instant, "dt"),
-    "sunrise": (json_instant, "sunrise"),
-    "sunset": (json_instant, "sunset"),
-    "temp": (json_float, "temp"),
-    "feels_like": (json_float, "feels_like"),
-    "pressure": (json_float, "pressure"),
-    "humidity": (json_int, "humidity"),
-    "dew_point": (json_float, "dew_point"),
-    "clouds": (json_int, "clouds"),
-    "visibility": (json_int, "visibility"),
-    "wind_speed": (json_float, "wind_speed"),
-    "wind_deg": (json_int, "wind_deg"),
+    "timestamp": (EPOCH, "dt"),
+    "sunrise": (EPOCH, "sunrise"),
+    "sunset": (EPOCH, "sunset"),
+    "temp": (FLOAT, "temp"),
+    "feels_like": (FLOAT, "feels_like"),
+    "pressure": (FLOAT, "pressure"),
+    "humidity": (INT, "humidity"),
+    "dew_point": (FLOAT, "dew_point"),
+    "clouds": (INT, "clouds"),
+    "visibility": (INT, "visibility"),
+    "wind_speed": (FLOAT, "wind_speed"),
+    "wind_deg": (INT, "wind_deg"),
     **PRIMARY_CONDITION,
 }
 
 
-def extract_payload(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """Add a column for each field of ``layout``, read once from ``document``."""
-    members = (read(path).alias(name) for name, (read, path) in layout.items())
-    return parsed.select("*", F.inline(F.array(F.struct(*members))))
-
-
 def _with_verdict(rows: DataFrame, feed: str) -> DataFrame:
     fault = (
         F.when(F.col("status").isNull(), "no_answer")
         .when(F.col("status") != 200, "bad_status")
-        .when(F.col("document").isNull(), "bad_json")
+        .when(~F.col("well_formed"), "bad_json")
     )
+    reason = F.coalesce(fault, "reason")
     verdict = {
         "feed": F.lit(feed),
-        "reason": F.coalesce(fault, "reason"),
+        "reason": reason,
         "fields": F.when(fault.isNull(), F.col("fields")),
+        "body": F.when(reason.isNotNull(), F.col("body")),
     }
-    return conform_schema(rows).withColumns(verdict).drop("document")
+    return conform_schema(rows).withColumns(verdict).drop("well_formed")
 
 
 def normalize_current(responses: DataFrame, *, configured_name: bool = False) -> DataFrame:
@@ -98,7 +83,7 @@ def normalize_current(responses: DataFrame, *, configured_name: bool = False) ->
     }
     if configured_name:
         derived["district"] = F.when(F.col("district").isNotNull(), F.col("name"))
-    records = extract_payload(with_document(responses), CURRENT_BODY).withColumns(derived)
+    records = extract_payload(responses, CURRENT_BODY).withColumns(derived)
     return _with_verdict(records, "current")
 
 
@@ -108,14 +93,8 @@ def normalize_historical(responses: DataFrame, *, unwrap: bool = False) -> DataF
     Some bodies hold their fields as ``{"data": [{...}]}``. They are rejected unless ``unwrap`` is
     set, which also adds a ``wrapped`` column.
     """
-    parsed = with_document(responses)
-    if unwrap:
-        entries = json_array("data")
-        first = F.coalesce(F.get(entries, 0), F.parse_json(F.lit("null")))
-        root = F.when(entries.isNotNull(), first).otherwise(F.col("document"))
-        parsed = parsed.withColumns({"wrapped": entries.isNotNull(), "document": root})
-    records = extract_payload(parsed, HISTORY_BODY).withColumn("district", F.col("name"))
-    return _with_verdict(records, "history")
+    records = extract_payload(responses, HISTORY_BODY, wrapper="data" if unwrap else None)
+    return _with_verdict(records.withColumn("district", F.col("name")), "history")
 
 
 def union_feeds(
@@ -135,3 +114,8 @@ def tag_feeds(current: DataFrame, history: DataFrame) -> DataFrame:
 def as_received(rejected: DataFrame) -> DataFrame:
     """Rejected responses with their original body and reason, without the half-read record."""
     return rejected.drop(*RECORD_COLUMNS)
+
+
+def successful(responses: DataFrame) -> DataFrame:
+    """The responses with status 200, whatever their body."""
+    return responses.where(F.col("status") == 200)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import on_globe
-from skyledger.functions.payloads import json_number, json_string, with_document
+from skyledger.functions.payloads import NUMBER, STRING, member, with_document
 from skyledger.runtime import lookup
 
 
@@ -44,7 +44,8 @@ def load_locations(lists: DataFrame) -> DataFrame:
     entries = with_document(lists, "[").select(
         *carried, F.posexplode(elements).alias("position", "document")
     )
-    members = {"name": json_string("name"), "lat": json_number("lat"), "lon": json_number("lon")}
+    kinds = {"name": STRING, "lat": NUMBER, "lon": NUMBER}
+    members = {name: member(kind, name) for name, kind in kinds.items()}
     return entries.withColumns(members).withColumn("usable", _usable()).drop("document")
 
 

@@ -71,6 +71,11 @@ def decode_messages(
     return framed.withColumn("record", record).withColumn("reason", F.coalesce("reason", fault))
 
 
+def keep_rejected_bytes(decoded: DataFrame) -> DataFrame:
+    """Drop the bytes of decoded messages, which the record now stands for, before they are stored."""
+    return decoded.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+
+
 def flatten_record(decoded: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns of decoded messages, followed by their record's fields."""
     return decoded.select(*keep, "record.*")

@@ -7,41 +7,38 @@ answered from a histogram instead.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.series import so_far
-from skyledger.runtime import lookup, stage
+from skyledger.operators.skew import LargeGroups
+from skyledger.runtime import lookup
 
 MAX_GROUP_IN_ONE_TASK = 1_000_000
 
 
 def exact_quantiles(
     rows: DataFrame,
-    keys: Sequence[str],
+    groups: LargeGroups,
     column: str,
     fractions: Sequence[float],
-    large_groups: DataFrame | None,
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per group, ``quantiles``: the array of linearly interpolated quantiles of ``column``.
+    """Per group: ``quantiles`` of ``column``, interpolated linearly, and any other ``aggregates``.
 
-    ``large_groups`` is the result of ``find_large_groups``. Keys and values must not be null.
+    ``groups`` names the key columns and the large groups. Keys and values must not be null.
     """
-    keys = list(keys)
-    in_one_task = F.percentile(column, list(fractions)).alias("quantiles")
-    if large_groups is None:
-        return rows.groupBy(*keys).agg(in_one_task)
-    small, large = (rows.join(large_groups, keys, how) for how in ("left_anti", "left_semi"))
-    by_histogram = histogram_quantiles(large, keys, column, fractions)
-    return small.groupBy(*keys).agg(in_one_task).unionByName(by_histogram)
-
-
-def find_large_groups(
-    rows: DataFrame, keys: Sequence[str], limit: int = MAX_GROUP_IN_ONE_TASK
-) -> DataFrame | None:
-    """The keys of the groups with more than ``limit`` rows, or ``None`` if there are none."""
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
-    return None if large.isEmpty() else stage(large, "large-groups")
+    keys = groups.schema.names
+
+    def in_one_task(small: DataFrame) -> DataFrame:
+        quantiles = F.percentile(column, list(fractions)).alias("quantiles")
+        return small.groupBy(*keys).agg(quantiles, *aggregates)
+
+    def by_histogram(large: DataFrame) -> DataFrame:
+        found = histogram_quantiles(large, keys, column, fractions)
+        return found.join(large.groupBy(*keys).agg(*aggregates), keys) if aggregates else found
+
+    return groups.route(rows, in_one_task, by_histogram)
 
 
 def histogram_quantiles(

@@ -12,12 +12,15 @@ from skyledger.functions.geo import coordinate_text
 from skyledger.functions.times import (
     DAY,
     HOUR,
+    epoch_micros,
+    floor_div,
     floor_to_hour,
     instant_literal,
     shifted,
     slot_of,
     slot_start,
 )
+from skyledger.runtime import array_literal
 
 # The provider's two endpoints.
 CURRENT_ENDPOINT = "/2.5/weather"
@@ -46,9 +49,10 @@ def _path(endpoint: str, *more: Column) -> Column:
 
 def current_requests(places: DataFrame, polls: Sequence[datetime]) -> DataFrame:
     """One request per place and scheduled poll. Paths never hold the access key."""
-    schedule = F.array(*map(instant_literal, polls)).cast("array<timestamp>")
+    schedule = array_literal([epoch_micros(poll) for poll in polls], "bigint")
     paths = places.select("name", _path(CURRENT_ENDPOINT).alias("path"))
-    return paths.select("name", F.explode(schedule).alias("requested_at"), "path")
+    requests = paths.withColumn("poll", F.explode(schedule))
+    return requests.select("name", F.timestamp_micros("poll").alias("requested_at"), "path")
 
 
 def history_requests(plan: DataFrame) -> DataFrame:
@@ -104,8 +108,7 @@ def gap_grid(locations: DataFrame, observations: DataFrame, budget: int = 40) ->
     timed = observations.where(F.col("timestamp").isNotNull())
     first, last = slot_of(F.min("timestamp")), slot_of(F.max("timestamp"))
     span = timed.agg(F.struct(first.alias("first"), last.alias("last"))).scalar()
-    slots = timed.select(F.col("district").alias("name"), slot_of("timestamp").alias("slot"))
-    filled = slots.distinct().groupBy("name").agg(F.collect_list("slot").alias("filled"))
+    filled = _filled_slots(timed)
     known = locations.join(filled, "name", "left").withColumns(
         {"filled": F.coalesce("filled", F.array()), "span": span}
     )
@@ -123,3 +126,14 @@ def gap_grid(locations: DataFrame, observations: DataFrame, budget: int = 40) ->
         slot_start(F.col("slot")).alias("requested_at"),
         "missing_slots",
     )
+
+
+def _filled_slots(observations: DataFrame) -> DataFrame:
+    """Each district's slots with a reading. They are shuffled as bit sets of 64 slots each."""
+    slots = observations.select(F.col("district").alias("name"), slot_of("timestamp").alias("slot"))
+    words = slots.groupBy("name", floor_div(F.col("slot"), 64).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(pmod(slot, 64))))").alias("bits")
+    )
+    ones = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("bits", bit) == 1)
+    filled = F.transform(ones, lambda bit: F.col("word") * 64 + bit)
+    return words.groupBy("name").agg(F.flatten(F.collect_list(filled)).alias("filled"))

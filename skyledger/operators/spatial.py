@@ -9,7 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import AXES, chord_squared, distance_m, norm_squared, position, reach
+from skyledger.functions.geo import (
+    AXES,
+    EARTH_RADIUS_M,
+    chord_squared,
+    distance_m,
+    norm_squared,
+    position,
+    reach,
+)
 from skyledger.operators.locations import places
 from skyledger.runtime import lookup, stage
 
@@ -35,12 +43,17 @@ def with_cell(points: DataFrame, size: Column | float, corner: str = "") -> Data
 def with_cells_around(
     rows: DataFrame, margin: Column | float, size: Column | float, low: str = "", high: str = ""
 ) -> DataFrame:
-    """One row per ``CELL`` within ``margin`` of a point, or of a box from ``low`` to ``high``."""
+    """One row per ``CELL`` within ``margin`` of a point, or of a box from ``low`` to ``high``.
+
+    Cells wholly above or below the ground hold no points and are left out.
+    """
     for cell, axis in zip(CELL, AXES):
         first, last = F.col(low + axis) - margin, F.col(high + axis) + margin
         span = F.sequence(F.floor(first / size), F.floor(last / size))
         rows = rows.withColumn(cell, F.explode(span))
-    return rows
+    deepest = F.sqrt(norm_squared("abs(cell_{axis} + 0.5D) - 0.5D")) * size
+    highest = F.sqrt(norm_squared("abs(cell_{axis} + 0.5D) + 0.5D")) * size
+    return rows.where((deepest <= EARTH_RADIUS_M + 1) & (highest >= EARTH_RADIUS_M - 1))
 
 
 def pairs_within(
@@ -81,9 +94,10 @@ def boxes_within(boxes: DataFrame, radius_m: int, on: Sequence[str] = ()) -> Dat
 
     Boxes summarise clique cells, so each has a bounded number of partners however crowded it is.
     """
-    limit = reach(radius_m)
-    probes = with_cells_around(boxes, limit + clique_size(radius_m), 3 * limit, "low_", "low_")
-    targets = prefixed(with_cell(boxes, 3 * limit, "low_"), "other_", keep=(*on, *CELL))
+    # A search cell is made of whole clique cells, so any corner of a box tells which it is in.
+    limit, size = reach(radius_m), 4 * clique_size(radius_m)
+    probes = with_cells_around(boxes, limit, size, "low_", "high_")
+    targets = prefixed(with_cell(boxes, size, "low_"), "other_", keep=(*on, *CELL))
     return probes.join(targets, [*on, *CELL]).where(box_gap_squared() < limit**2).drop(*CELL)
 
 

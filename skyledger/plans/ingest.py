@@ -20,7 +20,7 @@ from skyledger.operators.requests import (
     current_requests,
     history_requests,
 )
-from skyledger.runtime import cached, lookup, stage
+from skyledger.runtime import lookup, stage, staged
 from skyledger.sources.batches import append_batch
 from skyledger.sources.provider import Provider, fetch
 from skyledger.sources.topics import FolderTopic, Topic
@@ -61,11 +61,11 @@ class Publisher:
         self, normalized: DataFrame, *headers: str, batch: str | None = None
     ) -> PublishReport:
         """Publish normalised responses; a reject keeps its original body and gains a reason."""
-        with cached(normalized):
-            accepted, rejected = split_rejects(normalized)
+        with staged(normalized, "responses") as checked:
+            accepted, rejected = split_rejects(checked)
             self.send(accepted, ("feed", "response_id", *headers), batch)
             append_batch(as_received(rejected), self.rejects_path, batch)
-            return self._report(normalized)
+            return self._report(checked)
 
     def publish_observations(self, observations: DataFrame) -> PublishReport:
         """Publish or replay stored observations; rows that lack a field are rejected whole."""
@@ -82,10 +82,15 @@ class Publisher:
 
 
 def scan_current(
-    locations: DataFrame, polls: Sequence[datetime], provider: Provider, answers_path: str
+    locations: DataFrame,
+    polls: Sequence[datetime],
+    provider: Provider,
+    answers_path: str,
+    retry_pause_seconds: float = 0,
 ) -> DataFrame:
     """Ask for the conditions of every place at each poll, retrying a failure once."""
-    return fetch(current_requests(places(locations), polls), provider, answers_path, attempts=2)
+    requests = current_requests(places(locations), polls)
+    return fetch(requests, provider, answers_path, attempts=2, pause_seconds=retry_pause_seconds)
 
 
 def scan_historical(
@@ -127,7 +132,7 @@ def ingest_current_strictly(
     """
     listed = only_listed(responses, locations)
     failure = F.struct("fetched_at", "response_id", "name", "status")
-    with cached(normalize_current(listed, configured_name=configured_name)) as checked:
+    with staged(normalize_current(listed, configured_name=configured_name), "polls") as checked:
         _, invalid = split_rejects(checked)
         append_batch(as_received(invalid), publisher.rejects_path)
         stops = lookup(invalid.groupBy("requested_at").agg(F.min(failure).alias("stop")))
@@ -144,7 +149,7 @@ def ingest_current_strictly(
 
 def require_success(polls: DataFrame) -> None:
     """Fail, naming the location, if ``ingest_current_strictly`` reported a stopped poll."""
-    stopped = polls.where(F.col("failed_response_id").isNotNull())
+    stopped = polls.where(F.col("published") < F.col("responses"))
     first = stopped.orderBy("requested_at").first()
     if first is not None:
         raise PollStopped(

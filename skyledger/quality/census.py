@@ -1,11 +1,17 @@
 """A census of the JSON paths and types that the provider really sends."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StringType
 
-from skyledger.functions.payloads import answered_documents
-from skyledger.operators.feeds import tag_feeds
-from skyledger.runtime import stage, union_all
+from skyledger.functions.payloads import with_document
+from skyledger.operators.feeds import successful, tag_feeds
+from skyledger.runtime import stage
+from skyledger.schemas import struct_of
 
 _TEXT = r'(?:[^"\\]++|\\.)*+'
 # A member name, which is kept, or a string value, of which only the quotes are.
@@ -13,55 +19,40 @@ _STRINGS = rf'("{_TEXT}"\s*+:)|("){_TEXT}(")'
 # Everything up to the next number outside a string, and that number.
 _NUMBERS = rf'\G((?:[^"\d-]++|"{_TEXT}")*+)-?\d[\d.eE+-]*+'
 
-# JSON text tells its type by its first character; any other starts a number.
-_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_ENTRIES = ArrayType(struct_of(path=StringType(), json_type=StringType()))
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
 
 
 def field_census(current: DataFrame, history: DataFrame) -> DataFrame:
     """Per feed, each path and JSON type with the number and share of responses that have it.
 
-    Bodies differ in their values far more than in their form. Values are blanked in one pass, so
-    that only the distinct forms have to be taken apart, one level of nesting after another.
+    Bodies differ in their values far more than in their form. Values are blanked and equal forms
+    counted in the JVM, so that only one body of each form has to be taken apart.
     """
     blanked = F.regexp_replace(F.regexp_replace("body", _STRINGS, "$1$2$3"), _NUMBERS, "$1 0")
-    forms = answered_documents(tag_feeds(current, history)).groupBy("feed", blanked.alias("form"))
-    forms = stage(forms.count().withColumn("form_id", F.sha2("form", 256)), "forms")
-    identity = ["feed", "form_id", "count"]
-
-    nodes = forms.select(
-        *identity,
-        F.lit(None).cast("string").alias("path"),
-        F.parse_json("form").alias("node"),
-        F.lit("object").alias("json_type"),
-    )
-    levels = []
-    while not levels or not nodes.isEmpty():
-        levels.append(_children(nodes, identity))
-        nodes = levels[-1].where(F.col("json_type").isin("object", "array"))
-        if len(levels) % 8 == 0:
-            nodes = stage(nodes, "nodes")
-
-    seen = union_all(levels).drop("node").distinct()
-    counts = seen.groupBy("feed", "path", "json_type").agg(F.sum("count").alias("responses"))
+    parsed = with_document(successful(tag_feeds(current, history)))
+    forms = parsed.where(F.col("document").isNotNull()).groupBy("feed", blanked.alias("form"))
+    forms = stage(forms.count(), "forms")
+    entries = forms.select("feed", "count", F.inline(F.arrow_udf(_entries, _ENTRIES)("form")))
+    counts = entries.groupBy("feed", "path", "json_type").agg(F.sum("count").alias("responses"))
     totals = forms.groupBy("feed").agg(F.sum("count").alias("total"))
     share = F.col("responses") / F.col("total")
     return counts.join(totals, "feed").select(*counts.columns, share.alias("share"))
 
 
-def _children(containers: DataFrame, identity: list[str]) -> DataFrame:
-    """The members or elements of each object or array, with their paths and types."""
-    path = F.col("path")
-    members = F.transform(
-        F.map_entries(F.col("node").try_cast("map<string,variant>")),
-        lambda member: F.struct(
-            F.concat_ws(".", path, member.key).alias("path"), member.value.alias("node")
-        ),
-    )
-    elements = F.transform(
-        F.col("node").try_cast("array<variant>"),
-        lambda element: F.struct(F.concat(path, F.lit("[]")).alias("path"), element.alias("node")),
-    )
-    types = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair))
-    json_type = F.coalesce(types[F.substring(F.to_json("node"), 1, 1)], F.lit("number"))
-    children = containers.select(*identity, F.inline(F.coalesce(members, elements)))
-    return children.withColumn("json_type", json_type)
+def _entries(forms: pa.Array) -> pa.Array:
+    found = [sorted(_paths_and_types(json.loads(form))) for form in forms.to_pylist()]
+    return pa.array(found, to_arrow_type(_ENTRIES))
+
+
+def _paths_and_types(document: dict) -> set[tuple[str, str]]:
+    found, pending = set(), list(document.items())
+    while pending:
+        path, value = pending.pop()
+        # An escape can spell half of a surrogate pair, which is not text.
+        found.add((path.encode(errors="replace").decode(), _JSON_TYPES.get(type(value), "null")))
+        if isinstance(value, dict):
+            pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", element) for element in value]
+    return found

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.defaults import ZONE
-from skyledger.functions.payloads import answered_documents, json_instant, json_number, json_string
+from skyledger.functions.payloads import EPOCH, NUMBER, STRING, extract_payload
 from skyledger.functions.times import MINUTE, local_date
 from skyledger.functions.weather import plausible
-from skyledger.operators.feeds import extract_payload, tag_feeds
+from skyledger.operators.feeds import successful, tag_feeds
 from skyledger.operators.series import as_of_join
 from skyledger.runtime import lookup, stage, union_all
 
@@ -38,8 +38,8 @@ def call_health(current: DataFrame, history: DataFrame, zone: str = ZONE) -> Dat
 
 def provider_names(current: DataFrame) -> DataFrame:
     """The name that the provider most often gives each location, and how many locations share it."""
-    answered = answered_documents(current.where(F.col("name").isNotNull()))
-    named = extract_payload(answered, {"provider_name": (json_string, "name")})
+    answered = successful(current.where(F.col("name").isNotNull()))
+    named = extract_payload(answered, {"provider_name": (STRING, "name")})
     votes = named.dropna(subset="provider_name").groupBy("name", "provider_name").count()
     favourite = F.min(F.struct(-F.col("count"), "provider_name"))["provider_name"]
     chosen = votes.groupBy("name").agg(
@@ -59,11 +59,11 @@ def feed_agreement(current: DataFrame, history: DataFrame) -> DataFrame:
     several responses for one instant, the most recently fetched counts.
     """
     current, history = (
-        answered_documents(rows.where(F.col("name").isNotNull())) for rows in (current, history)
+        successful(rows.where(F.col("name").isNotNull())) for rows in (current, history)
     )
-    polled = extract_payload(current, {"temp": (json_number, "main.temp")})
+    polled = extract_payload(current, {"temp": (NUMBER, "main.temp")})
     polled = polled.where(plausible("temp")).withColumn("at", F.unix_micros("fetched_at"))
-    recalled = extract_payload(history, {"temp": (json_number, "temp"), "dt": (json_instant, "dt")})
+    recalled = extract_payload(history, {"temp": (NUMBER, "temp"), "dt": (EPOCH, "dt")})
     recalled = recalled.where(plausible("temp") & F.col("dt").isNotNull())
     last_word = F.max_by("temp", F.struct("fetched_at", "response_id")).alias("temp")
     readings = union_all(

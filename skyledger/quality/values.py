@@ -43,19 +43,20 @@ def audit_dew_points(observations: DataFrame) -> DataFrame:
 def repeated_keys(observations: DataFrame) -> DataFrame:
     """The keys that occur more than once in pooled rows, and the columns that their copies dispute.
 
-    Repeats are found from the keys alone, so that only their rows are compared in full.
+    Candidates are found from a hash of the key alone, so that only their rows are compared in full.
     """
-    key = list(KEY_COLUMNS)
-    repeated = observations.groupBy(*key).count().where(F.col("count") > 1)
+    hashed = observations.withColumn("hash", F.xxhash64(*KEY_COLUMNS))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
     versions = (
-        observations.join(lookup(repeated), key, "left_semi")
+        hashed.join(lookup(repeated), "hash", "left_semi")
         .groupBy(*RECORD_COLUMNS)
         .agg(F.count_if("stored").alias("in_history"), F.count_if(~F.col("stored")).alias("in_raw"))
     )
     disputed = {name: F.min(name) != F.max(name) for name in VALUE_COLUMNS}
-    return versions.groupBy(*key).agg(
+    keys = versions.groupBy(*KEY_COLUMNS).agg(
         F.sum("in_history").alias("stored_copies"),
         F.sum("in_raw").alias("raw_copies"),
         F.count("*").alias("versions"),
         names_where(disputed).alias("differing"),
     )
+    return keys.where(F.col("stored_copies") + F.col("raw_copies") > 1)

@@ -1,5 +1,6 @@
 """Session set-up and the few habits that keep jobs safe on a cluster."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.sources.files import WorkFolder
+
 # More distinct dates than this (about 270 years) means corrupt input, not a long history.
 MAX_DATES = 100_000
 
@@ -21,13 +24,13 @@ def build_session(app_name: str) -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
     )
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, the folder that all executors share."""
+def _scratch(spark: SparkSession, label: str) -> WorkFolder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -35,7 +38,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/skyledger/{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    return WorkFolder(spark, f"{root.rstrip('/')}/skyledger/{context.applicationId}", f"{label}-")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path under ``spark.checkpoint.dir``, the folder that all executors share."""
+    return _scratch(spark, label).path
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -44,10 +52,23 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of any executor, and gives the optimizer the
     true size of the result.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return _write_and_read(rows, rows.sparkSession, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, optionally read back by another session."""
+    spark = spark or rows.sparkSession
+    folder = _scratch(spark, label)
+    try:
+        yield _write_and_read(rows, spark, folder.path)
+    finally:
+        folder.discard()
+
+
+def _write_and_read(rows: DataFrame, reader: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -74,6 +95,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """An array literal sent to the JVM in one piece; ``lit`` makes a call for every element."""
+    return F.from_json(F.lit(json.dumps(values, default=str)), f"array<{element_type}>")
+
+
 def once(value: Column) -> Column:
     """Select ``value`` so that it is computed once per row.
 

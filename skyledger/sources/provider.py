@@ -3,6 +3,7 @@
 A provider answers a whole table of requests, each with a ``name``, ``requested_at`` and ``path``.
 """
 
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -140,8 +141,10 @@ class ArchiveProvider:
         return _play_back(requests, self.responses, order, 1)
 
 
-def fetch(requests: DataFrame, provider: Provider, folder: str, attempts: int = 2) -> DataFrame:
-    """Send every request, retry failures and return each request with its final response.
+def fetch(
+    requests: DataFrame, provider: Provider, folder: str, attempts: int, pause_seconds: float = 0
+) -> DataFrame:
+    """Send every request, retry failures after a pause, and return each with its final response.
 
     ``answers`` counts the responses that a request received. Each attempt is written below
     ``folder`` before anything looks at it, so later steps never call the provider again.
@@ -152,6 +155,8 @@ def fetch(requests: DataFrame, provider: Provider, folder: str, attempts: int =
     waiting = requests.withColumns({"answers": F.lit(0), "response": F.lit(None)})
     settled = []
     for attempt in range(1, attempts + 1):
+        if attempt > 1 and pause_seconds and not waiting.isEmpty():
+            time.sleep(pause_seconds)
         outcome = {
             "answers": F.col("answers") + F.col("answer").isNotNull().cast("int"),
             "response": F.coalesce("answer", "response"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.defaults import MAX_BATCH_BYTES
 from skyledger.runtime import small_table
 from skyledger.schemas import TABLES
 from skyledger.sources import files
@@ -18,8 +19,18 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
-    """The files at or below ``path`` as a stream, starting with those already there."""
+def stream_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    batch_bytes: int | None = MAX_BATCH_BYTES,
+    skip_missing: bool = False,
+) -> DataFrame:
+    """The files at or below ``path`` as a stream, starting with those already there.
+
+    Without ``batch_bytes`` a micro-batch takes all the files that are new.
+    """
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
     # The file source accepts a single file only when it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     name = re.sub(r"[\\{}\[\],*?]", r"\\\g<0>", name)
@@ -28,7 +39,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
         .option("recursiveFileLookup", True)
         # By default a delivery is skipped if its files are a week older than the newest one.
         .option("maxFileAge", "36500d")
-        .options(**options)
+        .options(ignoreMissingFiles=skip_missing, **limit)
         .parquet(f"{parent}{slash}{{{name}}}")
     )
 

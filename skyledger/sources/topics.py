@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.defaults import RECORD_SCHEMA_ID, TOPIC
+from skyledger.defaults import MAX_BATCH_BYTES, MAX_BATCH_MESSAGES, RECORD_SCHEMA_ID, TOPIC
 from skyledger.schemas import MESSAGE
 from skyledger.sources.batches import append_batch
 from skyledger.sources.tables import scan_parquet, stream_parquet
@@ -28,15 +28,12 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A message folder. Publishing a named batch a second time adds nothing.
-
-    ``read_options`` go to the file source, for example ``maxBytesPerTrigger``.
-    """
+    """A message folder. Publishing a named batch a second time adds nothing."""
 
     path: str
     name: str = TOPIC
     schema_id: int = RECORD_SCHEMA_ID
-    read_options: Mapping[str, str] = field(default_factory=dict)
+    batch_bytes: int = MAX_BATCH_BYTES
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Append the messages. With no broker to number them, offsets are per batch."""
@@ -53,8 +50,7 @@ class FolderTopic:
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
         """Stream the folder, skipping files that are gone by the time they are read."""
-        options = {"ignoreMissingFiles": "true", **self.read_options}
-        return stream_parquet(spark, self.path, MESSAGE, **options)
+        return stream_parquet(spark, self.path, MESSAGE, self.batch_bytes, skip_missing=True)
 
     def retained(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, as a batch table."""
@@ -95,6 +91,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES),
             # A topic has few partitions; without this each would be read by a single task.
             "maxRecordsPerPartition": "1000000",
             **self.client_options,

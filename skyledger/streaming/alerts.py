@@ -8,13 +8,37 @@ from pyspark.sql.types import FloatType, StringType
 from skyledger.operators.readings import timed_readings
 from skyledger.runtime import stage
 from skyledger.schemas import OBSERVATION_KEY, struct_of
-from skyledger.streaming.runner import start
+from skyledger.sources.batches import append_batch
+from skyledger.sources.tables import scan_parquet
+from skyledger.streaming.runner import start_batches
 
 ALERT = struct_of(OBSERVATION_KEY, temp=FloatType(), kind=StringType(), record_temp=FloatType())
+_READING = ["district", "timestamp", "temp"]
 
-# Spark does not split skewed joins in a query with state, so a district's readings are dealt out
-# over this many lanes, each with its own copy of the records.
-_LANES = 32
+
+def record_temperatures(history: DataFrame) -> DataFrame:
+    """Each district's record ``high`` and ``low``."""
+    by_district = timed_readings(history).groupBy("district")
+    return by_district.agg(F.max("temp").alias("high"), F.min("temp").alias("low"))
+
+
+def broken_records(observations: DataFrame, records: DataFrame) -> DataFrame:
+    """The distinct readings strictly above their district's high or below its low."""
+    above, below = F.col("temp") > F.col("high"), F.col("temp") < F.col("low")
+    return (
+        timed_readings(observations)
+        .select(*_READING)
+        .join(records, "district")
+        .where(above | below)
+        .select(
+            *_READING,
+            F.when(above, "high").otherwise("low").alias("kind"),
+            F.when(above, F.col("high")).otherwise(F.col("low")).alias("record_temp"),
+        )
+        # Without a shuffle of its own, the next step would stop Spark from splitting a hot district.
+        .hint("rebalance")
+        .distinct()
+    )
 
 
 def raise_record_alerts(
@@ -24,32 +48,16 @@ def raise_record_alerts(
     progress_path: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append one alert per distinct reading above its district's high or below its low.
+    """Append one alert for each reading that beats a record, however often that reading arrives.
 
-    The records are taken from ``history`` once, at the start. Only readings that alert are
-    remembered, so the state stays a small fraction of the stream.
+    The records are taken from ``history`` once, at the start. The alerts already written are the
+    only state, which leaves the query stateless and its join open to adaptive execution.
     """
-    spark = stream.sparkSession
-    readings = timed_readings(stream).select("district", "timestamp", "temp")
-    high, low = F.col("temp") > F.col("high"), F.col("temp") < F.col("low")
-    lane = F.pmod(F.hash("timestamp", F.spark_partition_id()), F.lit(_LANES))
-    alerts = (
-        readings.withColumn("lane", lane)
-        .join(_records(history), ["district", "lane"])
-        .where(high | low)
-        .select(
-            *readings.columns,
-            F.when(high, "high").otherwise("low").alias("kind"),
-            F.when(high, F.col("high")).otherwise(F.col("low")).alias("record_temp"),
-        )
-        .dropDuplicates(readings.columns)
-    )
-    writer = alerts.writeStream.format("parquet").option("path", alerts_path)
-    return start(spark, writer, progress_path, every)
+    records = stage(record_temperatures(history), "records")
 
+    def alert(observations: DataFrame, batch: str) -> None:
+        raised = scan_parquet(observations.sparkSession, alerts_path, ALERT)
+        new = broken_records(observations, records).join(raised, _READING, "left_anti")
+        append_batch(new, alerts_path, batch)
 
-def _records(history: DataFrame) -> DataFrame:
-    """Each district's extremes, once per lane."""
-    extremes = F.max("temp").alias("high"), F.min("temp").alias("low")
-    records = stage(timed_readings(history).groupBy("district").agg(*extremes), "records")
-    return records.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    return start_batches(stream.select(*_READING), alert, progress_path, every)

@@ -9,7 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import FloatType, IntegerType, LongType
 
 from skyledger.defaults import ZONE
-from skyledger.operators.messages import QUARANTINE_COLUMNS, decode_messages, flatten_record
+from skyledger.operators.messages import (
+    QUARANTINE_COLUMNS,
+    decode_messages,
+    flatten_record,
+    keep_rejected_bytes,
+)
 from skyledger.operators.records import parse_event_time, split_rejects
 from skyledger.runtime import cached, union_all
 from skyledger.schemas import RECORD, VALUE_COLUMNS, struct_of
@@ -90,7 +95,7 @@ class Landing:
         )
 
     def _decode(self, messages: DataFrame) -> DataFrame:
-        decoded = decode_messages(messages, self.schemas(self.topic.name))
+        decoded = keep_rejected_bytes(decode_messages(messages, self.schemas(self.topic.name)))
         return parse_event_time(flatten_record(decoded, *QUARANTINE_COLUMNS), self.zone)
 
     def _store(self, rows: DataFrame, batch: str) -> None:

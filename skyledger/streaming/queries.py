@@ -17,7 +17,13 @@ from skyledger.schemas import RECORD_COLUMNS
 from skyledger.sources.batches import append_batch
 from skyledger.sources.partitioned import store_history
 from skyledger.sources.registry import Subject, resolve_schemas
-from skyledger.sources.tables import read_history, read_table, stream_table, table_path
+from skyledger.sources.tables import (
+    read_history,
+    read_table,
+    scan_parquet,
+    stream_table,
+    table_path,
+)
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming.alerts import ALERT, raise_record_alerts
 from skyledger.streaming.landing import Landing
@@ -120,7 +126,7 @@ def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = stream_table(spark, data_dir, "raw_observations")
     history = read_table(spark, data_dir, "merged_observations")
     raise_record_alerts(stream, history, f"{folder}/alerts", f"{folder}/progress").awaitTermination()
-    return spark.read.schema(ALERT).parquet(f"{folder}/alerts")
+    return scan_parquet(spark, f"{folder}/alerts", ALERT)
 
 
 def stream_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.runtime import scratch_folder
-from skyledger.sources.files import WorkFolder
+from skyledger.runtime import staged
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -66,13 +65,9 @@ def start_changes(
     They are written out first. The state is then updated exactly once however often ``handle``
     reads them, and its own work gets adaptive execution, which a stateful query switches off.
     """
-    spark = stateful.sparkSession
-    scratch = scratch_folder(spark, "changes")
 
     def settled(changes: DataFrame, batch: str) -> None:
-        folder = WorkFolder(spark, scratch, "batch-")
-        changes.write.parquet(folder.path)
-        handle(spark.read.schema(changes.schema).parquet(folder.path), batch)
-        folder.discard()
+        with staged(changes, "changes", stateful.sparkSession) as written:
+            handle(written, batch)
 
     return start_batches(stateful, settled, progress_path, every, mode="update")

@@ -1,6 +1,8 @@
 """Reading results and comparing them with expected rows or with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -73,3 +75,10 @@ def data_files(folder) -> dict[str, int]:
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
     visible = (path for path in paths if not any(part[0] in "._" for part in path.parts))
     return {str(path): (folder / path).stat().st_mtime_ns for path in visible}
+
+
+def plan_of(frame) -> str:
+    """The formatted physical plan of a DataFrame."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

@@ -1,10 +1,12 @@
 """Every query that SQL can state returns what its statement does."""
 
+import re
+
 import pytest
 
 from skyledger.catalog import all_queries
 from skyledger.sql import statement_for
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
 
@@ -13,4 +15,6 @@ STATED = {name: query for name, query in all_queries().items() if statement_for(
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, request, name, tables):
     query, data_dir = STATED[name], request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), statement_for(query), data_dir)
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, statement_for(query), data_dir)
