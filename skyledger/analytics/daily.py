@@ -25,7 +25,7 @@ def daily_summary(history: DataFrame) -> DataFrame:
 
 def daylight_summary(history: DataFrame) -> DataFrame:
     """Per district and date: the length of the day, and mean temperatures by day and by night."""
-    sun = F.struct(*(parse_iso(F.col(name), zone=None).alias(name) for name in ("sunrise", "sunset")))
+    sun = F.struct(*(parse_iso(F.col(c), zone=None).alias(c) for c in ("sunrise", "sunset")))
     sunrise, sunset = F.col("sun.sunrise"), F.col("sun.sunset")
     readings = timed_readings(history).where(F.col("date").isNotNull())
     readings = readings.withColumn("sun", once(sun)).where(sunrise < sunset)
@@ -60,7 +60,7 @@ def hottest_districts(history: DataFrame, locations: DataFrame, count: int = 10)
 
 
 def heat_spells(history: DataFrame, feels_like: float = 35.0, min_days: int = 3) -> DataFrame:
-    """Runs of at least ``min_days`` consecutive dates on which a district reached ``feels_like``."""
+    """Runs of ``min_days`` or more consecutive dates on which a district reached ``feels_like``."""
     hot = F.col("date").isNotNull() & plausible("feels_like") & (F.col("feels_like") >= feels_like)
     hot_days = history.where(hot).groupBy("district", "date").agg(F.max("feels_like").alias("high"))
     # Date and rank rise together within a run, so their difference names it.
@@ -92,9 +92,8 @@ def dashboard_rollup(history: DataFrame, locations: DataFrame) -> DataFrame:
         F.sum("temp").alias("total"),
         F.max("temp").alias("high"),
     )
-    cells = places(locations).select(
-        F.col("name").alias("district"), F.concat_ws(":", F.floor("lat"), F.floor("lon")).alias("cell")
-    )
+    cell = F.concat_ws(":", F.floor("lat"), F.floor("lon"))
+    cells = places(locations).select(F.col("name").alias("district"), cell.alias("cell"))
     level = F.get(F.lit(["district", "cell", "week", "all"]), F.bit_count(F.grouping_id()))
     rolled = (
         weeks.join(cells, "district", "left")

@@ -13,7 +13,7 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.linkage import clique_name, linked_cliques
 from skyledger.operators.locations import places
 from skyledger.operators.readings import daily_temperatures
-from skyledger.operators.spatial import pairs_within, place_points
+from skyledger.operators.spatial import place_points, search_depth, totals_within
 from skyledger.runtime import MAX_DATES, array_literal, collect_bounded, lookup, stage, union_all
 
 GRID_POINTS_PER_DEGREE = 20
@@ -84,7 +84,7 @@ def temperature_map(locations: DataFrame, history: DataFrame, radius_m: int = 10
 
 
 def _grid_points_near(located: DataFrame, radius_m: int) -> DataFrame:
-    """One row per place and grid point within the radius, generated from the place's coordinates."""
+    """One row per place and grid point within the radius, generated from its coordinates."""
     per_degree = GRID_POINTS_PER_DEGREE
     pole, half_turn = F.lit(90 * per_degree), F.lit(180 * per_degree)
     angle = (radius_m + 1) / EARTH_RADIUS_M
@@ -111,7 +111,9 @@ def _grid_points_near(located: DataFrame, radius_m: int) -> DataFrame:
     )
 
 
-def fill_from_neighbours(locations: DataFrame, history: DataFrame, radius_m: int = 3000) -> DataFrame:
+def fill_from_neighbours(
+    locations: DataFrame, history: DataFrame, radius_m: int = 3000
+) -> DataFrame:
     """Daily temperatures for silent places, spread outward in waves from those that reported.
 
     A place takes the mean of its neighbours as soon as it has any with a value. Those can only be
@@ -122,23 +124,22 @@ def fill_from_neighbours(locations: DataFrame, history: DataFrame, radius_m: int
     dates = collect_bounded(daily.select("date").distinct(), MAX_DATES, "dates")
     points = place_points(locations)
     calendar = array_literal([row.date for row in dates], "date")
-    silent = points.withColumn("date", F.explode(calendar)).join(daily, ["name", "date"], "left_anti")
+    expected = points.withColumn("date", F.explode(calendar))
+    silent = expected.join(daily, ["name", "date"], "left_anti")
 
-    site = ["date", *AXES]
+    site, depth = ["date", *AXES], search_depth(points, radius_m)
     waiting = silent.groupBy(*site).agg(F.count("*").alias("places"))
     reporting = daily.join(points, "name").groupBy(*site)
-    wave = reporting.agg(F.avg("temp").alias("temp"), F.count("*").alias("places"))
-    sources = F.sum("other_places")
-    mean = F.sum(F.col("other_temp") * F.col("other_places")) / sources
+    front = reporting.agg(F.sum("temp").alias("total"), F.count("*").alias("sources"))
     waves = []
     for number in count(1):
-        near = pairs_within(waiting, wave, radius_m, on=["date"], how="left")
-        outcome = near.groupBy(*site, "places").agg(mean.alias("temp"), sources.alias("sources"))
-        outcome = stage(outcome, "wave")
-        wave = outcome.where(F.col("temp").isNotNull())
-        waiting = outcome.where(F.col("temp").isNull()).select(*site, "places")
+        outcome = stage(totals_within(waiting, front, radius_m, ["date"], depth), "wave")
+        waiting = outcome.where(F.col("sources").isNull()).select(*site, "places")
+        wave = outcome.dropna().withColumn("temp", F.col("total") / F.col("sources"))
         waves.append(wave.withColumn("fill_round", F.lit(number)))
         if wave.isEmpty():
             break
+        total = F.col("temp") * F.col("places")
+        front = wave.select(*site, total.alias("total"), F.col("places").alias("sources"))
     filled = silent.join(union_all(waves), site, "left")
     return filled.select("date", "name", "temp", "fill_round", "sources")

@@ -49,7 +49,7 @@ def resample_three_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperatures unusual for their district and time of day, judged by the two weeks before."""
+    """Temperatures unusual for their district and time of day, going by the two weeks before."""
     return timeline.temperature_anomalies(read_history(spark, data_dir))
 
 

@@ -21,7 +21,7 @@ _MERGE_GROUPS = 256
 def measure_quantiles(
     history: DataFrame, measures: Sequence[str] = MAIN_MEASURES, accuracy: int = 1000
 ) -> DataFrame:
-    """Each date's 5%, 50% and 95% points per measure, within ``1 / accuracy`` of their true rank."""
+    """Each date's 5%, 50% and 95% points per measure, within ``1 / accuracy`` of their rank."""
     summaries = []
     for measure in measures:
         value = F.col(measure).cast("double")
@@ -50,9 +50,10 @@ def daily_sketches(observations: DataFrame, zone: str = ZONE) -> DataFrame:
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Distinct readings and districts per day, per week and overall, from daily sketches alone."""
     starts = {"day": F.col("date"), "week": week_start("date"), "all": F.lit(None).cast("date")}
-    periods = F.create_map(*(part for name, start in starts.items() for part in (F.lit(name), start)))
+    periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("readings", "districts")
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+        for name in ("readings", "districts")
     )
     return (
         sketches.select("*", F.explode(periods).alias("level", "period_start"))

@@ -13,15 +13,20 @@ def resample(observations: DataFrame, max_gap: int = 12 * HOUR) -> DataFrame:
     A value is ``observed``, ``interpolated`` across a gap of at most ``max_gap`` microseconds, or
     ``missing``. Only the first and last reading of each slot can matter, so only they are ordered.
     """
-    readings = timed_readings(observations).groupBy("district", "timestamp")
-    readings = readings.agg(F.avg("temp").alias("temp")).withColumn("at", F.unix_micros("timestamp"))
+    readings = (
+        timed_readings(observations)
+        .groupBy("district", "timestamp")
+        .agg(F.avg("temp").alias("temp"))
+        .withColumn("at", F.unix_micros("timestamp"))
+    )
     slots = readings.groupBy("district", slot_of("timestamp").alias("slot")).agg(
         F.min("at").alias("next_at"),
         F.min_by("temp", "at").alias("next_temp"),
         F.max("at").alias("at"),
         F.max_by("temp", "at").alias("temp"),
     )
-    previous = F.lag(F.struct("slot", "at", "temp")).over(Window.partitionBy("district").orderBy("slot"))
+    in_time = Window.partitionBy("district").orderBy("slot")
+    previous = F.lag(F.struct("slot", "at", "temp")).over(in_time)
     # A slot supplies its own start and those of the empty slots before it.
     starts = F.sequence(F.coalesce(F.col("previous.slot") + 1, "slot"), "slot")
     grid = slots.withColumn("previous", previous).withColumn("slot", F.explode(starts))
@@ -32,15 +37,18 @@ def resample(observations: DataFrame, max_gap: int = 12 * HOUR) -> DataFrame:
     progress = (F.unix_micros(instant) - F.col("previous.at")) / gap
     between = F.col("previous.temp") + (F.col("next_temp") - F.col("previous.temp")) * progress
     bridged = gap <= max_gap
+    kind = F.when(observed, "observed").when(bridged, "interpolated").otherwise("missing")
     return grid.where(observed | gap.isNotNull()).select(
         "district",
         instant.alias("instant"),
         F.when(observed, F.col("next_temp")).when(bridged, between).alias("temp"),
-        F.when(observed, "observed").when(bridged, "interpolated").otherwise("missing").alias("kind"),
+        kind.alias("kind"),
     )
 
 
-def temperature_anomalies(observations: DataFrame, days: int = 14, z_limit: float = 3.0) -> DataFrame:
+def temperature_anomalies(
+    observations: DataFrame, days: int = 14, z_limit: float = 3.0
+) -> DataFrame:
     """Slot temperatures that stand out from the same time of day on the ``days`` before.
 
     A baseline needs values on half of those days, and must vary by more than a stuck sensor's.
@@ -50,7 +58,7 @@ def temperature_anomalies(observations: DataFrame, days: int = 14, z_limit: floa
         .orderBy("slot")
         .rangeBetween(-days * SLOTS_PER_DAY, -1)
     )
-    judged = slot_temperatures(observations).withColumns(
+    compared = slot_temperatures(observations).withColumns(
         {
             "baseline_days": F.count("temp").over(same_time_before).cast("int"),
             "baseline_mean": F.avg("temp").over(same_time_before),
@@ -59,7 +67,8 @@ def temperature_anomalies(observations: DataFrame, days: int = 14, z_limit: floa
     )
     sound = (F.col("baseline_days") >= days / 2) & (F.col("baseline_sd") > 0.1)
     z = F.when(sound, (F.col("temp") - F.col("baseline_mean")) / F.col("baseline_sd"))
-    return judged.withColumns({"slot": slot_start(F.col("slot")), "z": z}).where(F.abs("z") > z_limit)
+    scored = compared.withColumns({"slot": slot_start(F.col("slot")), "z": z})
+    return scored.where(F.abs("z") > z_limit)
 
 
 def condition_transitions(observations: DataFrame) -> DataFrame:

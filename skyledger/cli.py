@@ -164,7 +164,7 @@ def _database_options(parser: ArgumentParser) -> None:
 def _poll_options(parser: ArgumentParser) -> None:
     _producer_options(parser)
     parser.add_argument("--strict", action="store_true", help="stop and fail at a bad response")
-    parser.add_argument("--configured-name", action="store_true", help="ignore the provider's names")
+    parser.add_argument("--configured-name", action="store_true", help="file under listed names")
     parser.add_argument("--retry-pause", type=float, default=300, help="seconds before the retry")
 
 

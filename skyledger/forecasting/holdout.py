@@ -1,4 +1,4 @@
-"""The split that every model is judged by: it learns from the past and is tested on the last week."""
+"""The split that the forecasts share: learn from the past, and be tested on the last week."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

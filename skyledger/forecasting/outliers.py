@@ -14,7 +14,7 @@ from skyledger.functions.weather import plausible
 MEASURES = ("temp", "humidity", "pressure", "wind_speed", "clouds")
 # The distance that one normal reading in a thousand exceeds (chi-squared, five degrees of freedom).
 UNUSUAL_ABOVE = 20.515**0.5
-# The variance of a measure's last reported digit, which keeps a constant measure from dividing by 0.
+# The variance of the last reported digit; it keeps a constant measure from dividing by zero.
 _NOISE = 1e-4
 # NaN and infinite measures are scored as this far from normal, so that every score is finite.
 _FAR = 1e6

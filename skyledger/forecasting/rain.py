@@ -8,7 +8,7 @@ from skyledger.functions.times import slot_of, slot_start, time_of_day
 from skyledger.functions.weather import is_wet, plausible
 from skyledger.runtime import stage
 
-# What is known before a slot, most telling first. Together they take at most 2 * 7 * 3 * 8 * 7 values.
+# What is known before a slot, most telling first. There are 2 * 7 * 3 * 8 * 7 combinations.
 SIGNS = ("was_wet", "cloud_band", "was_wet_earlier", "time_of_day", "humidity_band")
 # How many examples it takes for a situation's own rate to count as much as the broader estimate.
 PRIOR_WEIGHT = 30
@@ -51,8 +51,8 @@ def rain_examples(observations: DataFrame) -> DataFrame:
 def rain_rates(examples: DataFrame, known: Column) -> DataFrame:
     """The ``probability`` of rain for every combination of signs among ``examples``.
 
-    Only ``known`` examples are counted. Signs are added one at a time, and each finer rate is pulled
-    towards the coarser one, so a rare or new situation falls back on what resembles it.
+    Only ``known`` examples are counted. Signs are added one at a time, and each finer rate is
+    pulled towards the coarser one, so a rare or new situation falls back on what resembles it.
     """
     counts = examples.groupBy(*SIGNS).agg(
         F.count_if(known).alias("seen"), F.count_if(known & F.col("wet")).alias("rained")

@@ -24,7 +24,7 @@ def _earlier(column: str, slots: int) -> Column:
 
 
 def backtest_baselines(observations: DataFrame) -> DataFrame:
-    """Per district, the errors of three naive forecasts over the slots that all of them can make."""
+    """Per district, the errors of three naive forecasts over the slots that all three cover."""
     day = SLOTS_PER_DAY
     lags = {f"back_{slots}": _earlier("temp", slots) for slots in (1, day, 2 * day, 3 * day)}
     last_poll, *same_time = map(F.col, lags)

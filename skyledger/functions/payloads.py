@@ -29,7 +29,7 @@ NUMBER = JsonType("double", "BIGINT|DECIMAL|DOUBLE")
 # A number that fits 32 bits. It stays a double, so that formulas can use it before it is narrowed.
 FLOAT = NUMBER._replace(finish="if(abs({0}) <= 3.4028235e38, {0}, NULL)")
 # Whole seconds of at most ten digits, which rules out milliseconds.
-EPOCH = JsonType("bigint", "BIGINT", "timestamp_seconds(if({0} BETWEEN 0 AND 9999999999, {0}, NULL))")
+EPOCH = JsonType("bigint", "BIGINT", "timestamp_seconds(if({0} >= 0 AND {0} < 1e10, {0}, NULL))")
 
 # Column name to type and path. A path is member names joined by dots; ``[0]`` is a first element.
 Layout = Mapping[str, tuple[JsonType, str]]
@@ -83,7 +83,9 @@ def _let_members_repeat(rows: DataFrame) -> None:
 
 def _quick_parse(layout: Layout, wrapper: str | None) -> Column:
     # ``from_json`` makes a string of any value, so strings are kept as variants and checked.
-    leaves = {path: "variant" if kind is STRING else kind.sql_type for kind, path in layout.values()}
+    leaves = {
+        path: "variant" if kind is STRING else kind.sql_type for kind, path in layout.values()
+    }
     leaves[_MARK] = "boolean"
     if wrapper:
         leaves[wrapper] = "variant"

@@ -55,20 +55,20 @@ HISTORY_BODY: Layout = {
 }
 
 
-def _with_verdict(rows: DataFrame, feed: str) -> DataFrame:
+def _with_reason(rows: DataFrame, feed: str) -> DataFrame:
     fault = (
         F.when(F.col("status").isNull(), "no_answer")
         .when(F.col("status") != 200, "bad_status")
         .when(~F.col("well_formed"), "bad_json")
     )
     reason = F.coalesce(fault, "reason")
-    verdict = {
+    outcome = {
         "feed": F.lit(feed),
         "reason": reason,
         "fields": F.when(fault.isNull(), F.col("fields")),
         "body": F.when(reason.isNotNull(), F.col("body")),
     }
-    return conform_schema(rows).withColumns(verdict).drop("well_formed")
+    return conform_schema(rows).withColumns(outcome).drop("well_formed")
 
 
 def normalize_current(responses: DataFrame, *, configured_name: bool = False) -> DataFrame:
@@ -84,7 +84,7 @@ def normalize_current(responses: DataFrame, *, configured_name: bool = False) ->
     if configured_name:
         derived["district"] = F.when(F.col("district").isNotNull(), F.col("name"))
     records = extract_payload(responses, CURRENT_BODY).withColumns(derived)
-    return _with_verdict(records, "current")
+    return _with_reason(records, "current")
 
 
 def normalize_historical(responses: DataFrame, *, unwrap: bool = False) -> DataFrame:
@@ -94,7 +94,7 @@ def normalize_historical(responses: DataFrame, *, unwrap: bool = False) -> DataF
     set, which also adds a ``wrapped`` column.
     """
     records = extract_payload(responses, HISTORY_BODY, wrapper="data" if unwrap else None)
-    return _with_verdict(records.withColumn("district", F.col("name")), "history")
+    return _with_reason(records.withColumn("district", F.col("name")), "history")
 
 
 def union_feeds(

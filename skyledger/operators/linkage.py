@@ -54,13 +54,14 @@ def linked_cliques(
     edge, edges = ["src", "dst"], []
     while True:
         sparse = F.col("points") * F.col("other_points") <= max_comparisons
-        verdict = F.when(near, "linked").when(sparse, "compare").otherwise("divide").alias("verdict")
-        judged = stage(pairs.select(*edge, "box", "other_box", verdict), "box-pairs")
+        outcome = F.when(near, "linked").when(sparse, "compare").otherwise("divide")
+        triaged = stage(pairs.select(*edge, "box", "other_box", outcome.alias("outcome")), "pairs")
         linked, compare, divide = (
-            judged.where(F.col("verdict") == name) for name in ("linked", "compare", "divide")
+            triaged.where(F.col("outcome") == name) for name in ("linked", "compare", "divide")
         )
         members = points.select(_box_name(size, on).alias("box"), *AXES)
-        edges += [linked.select(*edge), _join_both(compare, members, "box").where(near).select(*edge)]
+        compared = _join_both(compare, members, "box").where(near)
+        edges += [linked.select(*edge), compared.select(*edge)]
         if divide.isEmpty():
             return union_all(edges).distinct()
         parents = divide.join(linked, edge, "left_anti").select(*edge, "box", "other_box")

@@ -72,7 +72,7 @@ def decode_messages(
 
 
 def keep_rejected_bytes(decoded: DataFrame) -> DataFrame:
-    """Drop the bytes of decoded messages, which the record now stands for, before they are stored."""
+    """Drop the bytes of the messages that were decoded, as the record now stands for them."""
     return decoded.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
 
 

@@ -103,7 +103,7 @@ def gap_grid(locations: DataFrame, observations: DataFrame, budget: int = 40) ->
     """For each location, its ``budget`` most recent polling slots without a reading.
 
     Slots are expected from the first to the last reading of any district. ``missing_slots`` counts
-    all that a location lacks. Its filled slots number at most eight a day, however many rows it has.
+    all that a location lacks. It has at most eight filled slots a day, however many rows it has.
     """
     timed = observations.where(F.col("timestamp").isNotNull())
     first, last = slot_of(F.min("timestamp")), slot_of(F.max("timestamp"))

@@ -25,25 +25,27 @@ def run_number(continues: Column, window: WindowSpec) -> Column:
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: str, width: int, item: Column
+    rows: DataFrame, keys: Sequence[str], order: str, widths: Sequence[int], item: Column
 ) -> DataFrame:
     """Add ``before`` and ``after``: the ``item`` of each row's two neighbours within its key.
 
-    ``order`` must be unique within a key and ``item`` never null.
+    Rows inside a bucket find both there. Only its first and last row go on to the next of
+    ``widths``, each a multiple of the one before, and in the end to the whole key. ``order`` must
+    be unique within a key and ``item`` never null.
     """
-    in_bucket = Window.partitionBy(*keys, floor_div(F.col(order), width)).orderBy(order)
-    in_key = Window.partitionBy(*keys).orderBy(order)
-    local = rows.withColumns(
-        {"before": F.lag(item).over(in_bucket), "after": F.lead(item).over(in_bucket)}
-    )
+
+    def link(unsettled: DataFrame, *bucket: Column) -> DataFrame:
+        window = Window.partitionBy(*keys, *bucket).orderBy(order)
+        found = {"before": F.lag(item).over(window), "after": F.lead(item).over(window)}
+        return unsettled.withColumns({side: F.coalesce(side, found[side]) for side in found})
+
     at_edge = F.col("before").isNull() | F.col("after").isNull()
-    stitched = local.where(at_edge).withColumns(
-        {
-            "before": F.coalesce("before", F.lag(item).over(in_key)),
-            "after": F.coalesce("after", F.lead(item).over(in_key)),
-        }
-    )
-    return local.where(~at_edge).unionByName(stitched)
+    rows, settled = rows.withColumns({"before": F.lit(None), "after": F.lit(None)}), []
+    for width in widths:
+        rows = link(rows, floor_div(F.col(order), width))
+        settled.append(rows.where(~at_edge))
+        rows = rows.where(at_edge)
+    return union_all([*settled, link(rows)])
 
 
 def as_of_join(

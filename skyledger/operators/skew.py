@@ -23,7 +23,7 @@ class LargeGroups:
 
     @classmethod
     def find(cls, sizes: DataFrame, limit: int) -> "LargeGroups":
-        """The keys whose ``count`` is above ``limit``; all other columns of ``sizes`` are the key."""
+        """The keys whose ``count`` is above ``limit``; the other columns are the key."""
         large = sizes.where(F.col("count") > limit).drop("count").distinct()
         return cls(large.schema, large.take(MAX_BROADCAST_KEYS + 1))
 

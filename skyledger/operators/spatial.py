@@ -4,6 +4,7 @@ Points are rows with ``x``, ``y`` and ``z`` (see ``functions.geo``). ``on`` name
 such as a date, that two points must share.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,10 +20,11 @@ from skyledger.functions.geo import (
     reach,
 )
 from skyledger.operators.locations import places
-from skyledger.runtime import lookup, stage
+from skyledger.runtime import lookup, stage, union_all
 
 CELL = ("cell_x", "cell_y", "cell_z")
 _FINEST_CELL_M = 4
+_POINTS_PER_CELL = 64
 
 
 def place_points(locations: DataFrame) -> DataFrame:
@@ -56,25 +58,72 @@ def with_cells_around(
     return rows.where((deepest <= EARTH_RADIUS_M + 1) & (highest >= EARTH_RADIUS_M - 1))
 
 
-def pairs_within(
-    points: DataFrame, others: DataFrame, radius_m: int, on: Sequence[str] = (), how: str = "inner"
+def bounding_box(low: str = "", high: str = "") -> list[Column]:
+    """Aggregates for the ``low_*`` and ``high_*`` corners of a group of points, or of boxes."""
+    lows = [F.min(low + axis).alias(f"low_{axis}") for axis in AXES]
+    return lows + [F.max(high + axis).alias(f"high_{axis}") for axis in AXES]
+
+
+def points_near_boxes(
+    boxes: DataFrame, points: DataFrame, radius_m: int, on: Sequence[str] = ()
 ) -> DataFrame:
-    """Join each point to the ``others`` at most ``radius_m`` away, as columns ``other_*``."""
+    """Join each box to the points, as ``other_*``, that are within ``radius_m`` of any part of it.
+
+    ``near_all`` is true for those within that distance of every part.
+    """
     limit = reach(radius_m)
-    probes = with_cells_around(points, limit, 2 * limit)
-    targets = prefixed(with_cell(others, 2 * limit), "other_", keep=())
-    same_cell = [F.col(name) == F.col(f"other_{name}") for name in (*on, *CELL)]
-    near = chord_squared("", "other_") < limit**2
-    return probes.join(targets, [*same_cell, near], how).drop(*CELL)
+    probes = with_cells_around(boxes, limit, 2 * limit, "low_", "high_")
+    targets = prefixed(with_cell(points, 2 * limit), "other_", keep=(*on, *CELL))
+    joined = probes.join(targets, [*on, *CELL]).where(_nearest_in_box("other_") < limit**2)
+    return joined.withColumn("near_all", _farthest_in_box("other_") < limit**2).drop(*CELL)
+
+
+def _nearest_in_box(point: str) -> Column:
+    """The least squared distance from the position with prefix ``point`` to the row's box."""
+    at = point + "{axis}"
+    return norm_squared(f"greatest(low_{{axis}} - {at}, {at} - high_{{axis}}, 0D)")
+
 
+def _farthest_in_box(point: str) -> Column:
+    """The greatest squared distance from the position with prefix ``point`` to the row's box."""
+    at = point + "{axis}"
+    return norm_squared(f"greatest({at} - low_{{axis}}, high_{{axis}} - {at})")
 
-def bounding_box() -> list[Column]:
-    """Aggregates for the ``low_*`` and ``high_*`` corners of a group of points."""
-    return [
-        bound(axis).alias(corner + axis)
-        for corner, bound in (("low_", F.min), ("high_", F.max))
-        for axis in AXES
-    ]
+
+def search_depth(points: DataFrame, radius_m: int) -> int:
+    """The ``depth`` for ``totals_within`` that leaves the fullest cell with a few dozen points."""
+    cells = with_cell(points.select(*AXES).distinct(), 2 * reach(radius_m)).groupBy(*CELL).count()
+    fullest = cells.agg(F.max("count")).first()[0] or 1
+    return max(math.ceil(math.log(fullest / _POINTS_PER_CELL, 16)), 0)
+
+
+def totals_within(
+    points: DataFrame, others: DataFrame, radius_m: int, on: Sequence[str] = (), depth: int = 0
+) -> DataFrame:
+    """For each distinct point, the sums of the measures of the ``others`` within ``radius_m``.
+
+    The sums are null for a point with none. Cells are cut into quarters along each axis ``depth``
+    times. A part wholly in reach adds its subtotal at once, so that in a dense town only the points
+    along the edge of the circle are looked at one by one.
+    """
+    measures = [name for name in others.columns if name not in (*on, *AXES)]
+    sums = [F.sum(name).alias(name) for name in measures]
+    limit, cell = reach(radius_m), [*on, *CELL]
+    size = 2 * limit
+    undecided, shares = with_cells_around(points, limit, size), [points]
+    for _ in range(depth):
+        part = F.array(*(F.floor(F.col(axis) / (size / 4)) for axis in AXES)).alias("part")
+        parts = with_cell(others, size).groupBy(*cell, part).agg(*bounding_box(), *sums)
+        touching = undecided.join(lookup(parts), cell).where(_nearest_in_box("") < limit**2)
+        inside = _farthest_in_box("") < limit**2
+        shares.append(touching.where(inside).select(*points.columns, *measures))
+        finer = {name: F.col("part")[index] for index, name in enumerate(CELL)}
+        undecided = touching.where(~inside).withColumns(finer).select(*points.columns, *CELL)
+        size /= 4
+    singles = prefixed(with_cell(others, size), "other_", keep=(*cell, *measures))
+    near = undecided.join(singles, cell).where(chord_squared("", "other_") < limit**2)
+    shares.append(near.select(*points.columns, *measures))
+    return union_all(shares).groupBy(*points.columns).agg(*sums)
 
 
 def box_gap_squared() -> Column:
@@ -90,7 +139,7 @@ def clique_size(radius_m: int) -> float:
 
 
 def boxes_within(boxes: DataFrame, radius_m: int, on: Sequence[str] = ()) -> DataFrame:
-    """Pair each box, as ``other_*``, with those that may hold points within ``radius_m`` of its own.
+    """Join each box to those, as ``other_*``, that come within ``radius_m`` of it.
 
     Boxes summarise clique cells, so each has a bounded number of partners however crowded it is.
     """
@@ -122,7 +171,7 @@ def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFram
     populous = populous.where((F.col("points") >= enough) | (F.col("size") == limit))
 
     # The extra metre keeps every point whose rounded distance could tie with the last one taken.
-    far_corner = F.sqrt(norm_squared("greatest({axis} - low_{axis}, high_{axis} - {axis})")) + 1
+    far_corner = F.sqrt(_farthest_in_box("")) + 1
     margin = F.least(F.when(F.col("points") >= enough, far_corner), F.lit(limit))
     searches = (
         gridded.where(F.col("turn") == 1)

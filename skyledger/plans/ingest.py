@@ -131,20 +131,25 @@ def ingest_current_strictly(
     failure is found by an aggregate, so even a poll of every location is never sorted in one task.
     """
     listed = only_listed(responses, locations)
-    failure = F.struct("fetched_at", "response_id", "name", "status")
+    turn = F.struct("fetched_at", "response_id", "name", "status")
     with staged(normalize_current(listed, configured_name=configured_name), "polls") as checked:
         _, invalid = split_rejects(checked)
         append_batch(as_received(invalid), publisher.rejects_path)
-        stops = lookup(invalid.groupBy("requested_at").agg(F.min(failure).alias("stop")))
-        in_time = F.col("stop").isNull() | (failure < F.col("stop"))
-        marked = checked.join(stops, "requested_at", "left")
+        stops = invalid.groupBy("requested_at").agg(F.min(turn).alias("stop"))
+        marked = checked.join(lookup(stops), "requested_at", "left")
+        in_time = F.col("stop").isNull() | (turn < F.col("stop"))
         publisher.send(marked.where(in_time), ("feed", "response_id"))
-        polls = marked.groupBy("requested_at", "stop").agg(
+        # Grouping by the join's own key would stop Spark from splitting a large poll in that join.
+        polls = marked.groupBy(F.unix_micros("requested_at").alias("poll"), "stop").agg(
             F.count("*").alias("responses"), F.count_if(in_time).alias("published")
         )
-        shown = ("response_id", "name", "status")
-        culprit = (F.col("stop")[name].alias(f"failed_{name}") for name in shown)
-        return stage(polls.select("requested_at", "responses", "published", *culprit), "polls")
+        report = polls.select(
+            F.timestamp_micros("poll").alias("requested_at"),
+            "responses",
+            "published",
+            *(F.col("stop")[c].alias(f"failed_{c}") for c in ("response_id", "name", "status")),
+        )
+        return stage(report, "polls")
 
 
 def require_success(polls: DataFrame) -> None:

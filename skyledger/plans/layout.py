@@ -31,7 +31,8 @@ def compact_files(source: PartitionedTable, target: PartitionedTable) -> None:
         .select("file_path", (F.sum("count").over(earlier_files) - F.col("count")).alias("start"))
     )
     output_file = floor_div(F.col("start") + F.col("row_index"), target.max_rows_per_file)
-    target.write_as_arranged(rows.join(lookup(starts), "file_path").repartition("date", output_file))
+    numbered = rows.join(lookup(starts), "file_path")
+    target.write_as_arranged(numbered.repartition("date", output_file))
 
 
 def describe_dates(history: PartitionedTable) -> DataFrame:

@@ -39,7 +39,8 @@ def _stored_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records published for the current conditions of listed locations."""
     publisher = ingest.Publisher.under(scratch_folder(spark, "ingest-current"))
-    ingest.ingest_current(*read_tables(spark, data_dir, "locations", "current_responses"), publisher)
+    locations, responses = read_tables(spark, data_dir, "locations", "current_responses")
+    ingest.ingest_current(locations, responses, publisher)
     return replay.published_records(spark, publisher.topic).drop("headers", "msg_value")
 
 
@@ -55,7 +56,9 @@ def ingest_current_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls
 
 
-def ingest_backfill(spark: SparkSession, data_dir: str, now: datetime = RECORDING_TIME) -> DataFrame:
+def ingest_backfill(
+    spark: SparkSession, data_dir: str, now: datetime = RECORDING_TIME
+) -> DataFrame:
     """The records that a backfill publishes, each with its step."""
     folder = scratch_folder(spark, "ingest-backfill")
     publisher = ingest.Publisher.under(folder)

@@ -26,7 +26,7 @@ DAILY_SUMMARY = struct_of(
 
 @dataclass(frozen=True)
 class DailySummary:
-    """One row per district and date at ``path``; ``refreshed`` marks dates that raw rows touched."""
+    """One row per district and date at ``path``; ``refreshed`` marks dates with raw rows."""
 
     spark: SparkSession
     path: str
@@ -42,7 +42,7 @@ class DailySummary:
         self.table.overwrite_partitions(_summarise(_temps(history, "stored"), refreshed=False))
 
     def refresh(self, history: DataFrame, raw: DataFrame) -> list[date]:
-        """Recompute, and return, only the dates that ``raw`` touches. Raw values beat stored ones."""
+        """Recompute, and return, the dates that ``raw`` touches. Raw values beat stored ones."""
         incoming = _temps(with_date(raw, self.zone), "raw")
         dates = self.table.partitions_of(incoming)
         if dates:

@@ -63,7 +63,7 @@ def reporting_gaps(observations: DataFrame) -> DataFrame:
 
 
 def daily_completeness(history: DataFrame, locations: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Per stored date, how many listed locations reported in all, some or none of its eight slots."""
+    """Per stored date, how many listed locations reported in all, some or none of its slots."""
     names = listed_names(locations).toDF("district")
     slot_bit = F.call_function("shiftleft", F.lit(1), local_slot_of_day("timestamp", zone))
     days = (
@@ -89,7 +89,7 @@ def daily_completeness(history: DataFrame, locations: DataFrame, zone: str = ZON
 
 
 def match_district_names(observations: DataFrame, locations: DataFrame) -> DataFrame:
-    """Link each stored spelling to a configured name that is equal, or equal once both are folded."""
+    """Link each stored spelling to a configured name that is equal as it is, or once folded."""
     names = listed_names(locations)
     spellings = observations.groupBy("district").agg(F.count("*").alias("readings"))
     lookalikes = (

@@ -1,56 +1,75 @@
-"""Temperatures that disagree with those of nearby places at the same time."""
+"""Temperatures that disagree with those of nearby places at the same time.
 
-from pyspark.sql import DataFrame
+Pairing every value with all its neighbours would cost the square of a town's size in every slot.
+Two exact shortcuts avoid that. Counting clears most values without any median, and those that
+remain share the neighbours that they have in common.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import AXES
+from skyledger.functions.geo import AXES, chord_squared, reach
 from skyledger.functions.times import slot_start
 from skyledger.operators.linkage import clique_name
 from skyledger.operators.readings import slot_temperatures
-from skyledger.operators.spatial import bounding_box, boxes_within, pairs_within, place_points
+from skyledger.operators.spatial import (
+    bounding_box,
+    boxes_within,
+    place_points,
+    points_near_boxes,
+)
 from skyledger.runtime import lookup, stage
 
 MIN_NEIGHBOURS = 3
 
+_AREA = ["slot", "clique"]
+_BAND = [*_AREA, "degree"]
+
 
 def neighbour_check(
     locations: DataFrame, observations: DataFrame, radius_m: int = 10_000, degrees: int = 4
 ) -> DataFrame:
-    """Slots in which a place is more than ``degrees`` from the median of its neighbours.
-
-    Medians are worked out only for the few values that counting cannot clear.
-    """
+    """Slots in which a place is more than ``degrees`` from the median of its neighbours."""
     points = place_points(locations).withColumn("clique", clique_name(radius_m))
     values = slot_temperatures(observations).withColumnRenamed("district", "name")
     values = values.join(points, "name").withColumn("degree", F.floor("temp"))
     values = stage(values, "slot-temperatures")
+    doubtful = stage(_doubtful_bands(values, radius_m, degrees), "doubtful-bands")
 
-    band = ["slot", "clique", "degree"]
-    suspects = values.join(lookup(_doubtful_bands(values, radius_m, degrees)), band, "left_semi")
-    alike = ["slot", *AXES, "temp"]
-    itself = F.struct(*alike) == F.struct(*(F.col(f"other_{name}").alias(name) for name in alike))
-    weight = F.col("other_count") - itself.cast("int")
-    checked = (
-        pairs_within(suspects, values.groupBy(*alike).count(), radius_m, on=["slot"])
-        .groupBy("name", "slot", "temp")
-        .agg(
-            F.sum(weight).alias("neighbours"),
-            F.percentile("other_temp", 0.5, weight).alias("neighbour_median"),
-        )
+    around = (
+        values.join(doubtful, _BAND, "left_semi")
+        .join(lookup(_deciding_values(doubtful, values, radius_m)), _AREA)
+        .where(chord_squared("", "other_") < reach(radius_m) ** 2)
+        .groupBy("name", "slot", "temp", "trimmed")
+        .agg(F.sort_array(F.collect_list("other_temp")).alias("temps"))
+    )
+    others = F.size("temps") - 1
+    median = (_nth_other((others - 1) / 2) + _nth_other(others / 2)) / 2
+    checked = around.select(
+        "name",
+        slot_start(F.col("slot")).alias("slot"),
+        "temp",
+        (others + 2 * F.col("trimmed")).alias("neighbours"),
+        median.alias("neighbour_median"),
     )
     differs = F.abs(F.col("temp") - F.col("neighbour_median")) > degrees
-    flagged = checked.where((F.col("neighbours") >= MIN_NEIGHBOURS) & differs)
-    return flagged.withColumn("slot", slot_start(F.col("slot")))
+    return checked.where((F.col("neighbours") >= MIN_NEIGHBOURS) & differs)
+
+
+def _nth_other(position: Column) -> Column:
+    """An element of the sorted ``temps`` as if the place's own ``temp`` had been taken out."""
+    index = position.cast("int")
+    found = F.get("temps", index)
+    return F.when(found < F.col("temp"), found).otherwise(F.get("temps", index + 1))
 
 
 def _doubtful_bands(values: DataFrame, radius_m: int, degrees: int) -> DataFrame:
-    """The bands (one slot, clique and whole degree) whose values might be flagged.
+    """The bands (one slot, clique and whole degree) whose values might be flagged, with their box.
 
-    A median is far off on one side only if at least half of the neighbours are. Bands in reach give
-    an upper bound on those, and the value's own clique a lower bound on the neighbours that are not.
+    A median is far off on one side only if at least half of the neighbours are. The bands in reach
+    give an upper bound on those, and the value's own clique a lower bound on the others.
     """
-    band = ["slot", "clique", "degree"]
-    bands = values.groupBy(*band).agg(F.count("*").alias("places"), *bounding_box())
+    bands = values.groupBy(*_BAND).agg(F.count("*").alias("places"), *bounding_box())
     step = F.col("other_degree") - F.col("degree")
     sides = {
         "warmer": step >= degrees,
@@ -60,8 +79,26 @@ def _doubtful_bands(values: DataFrame, radius_m: int, degrees: int) -> DataFrame
     counts = (
         boxes_within(bands, radius_m, on=["slot"])
         .where(sides["warmer"] | sides["cooler"] | sides["close"])
-        .groupBy(*band)
+        .groupBy(*bands.columns)
         .agg(*(F.sum(F.when(on, F.col("other_places"))).alias(side) for side, on in sides.items()))
     )
     needed = F.greatest(F.col("close") - 1, F.lit(MIN_NEIGHBOURS / 2))
-    return counts.where(F.greatest("warmer", "cooler") >= needed).select(*band)
+    return counts.where(F.greatest("warmer", "cooler") >= needed).select(*bands.columns)
+
+
+def _deciding_values(doubtful: DataFrame, values: DataFrame, radius_m: int) -> DataFrame:
+    """Per slot and clique, the nearby values that can be the median for a doubtful one.
+
+    A median stays the same if as many values are dropped below it as above it. Of the values that
+    all of the clique's doubtful places have in reach, ``trimmed`` are dropped from each end.
+    Enough are left in the middle to outweigh those that only some have in reach.
+    """
+    boxes = doubtful.groupBy(*_AREA).agg(*bounding_box("low_", "high_"))
+    nearby = points_near_boxes(boxes, values.select("slot", "temp", *AXES), radius_m, on=["slot"])
+    in_order = Window.partitionBy(*_AREA).orderBy(F.desc("near_all"), "other_temp")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared, fringe = (F.count_if(F.col("near_all") == flag).over(whole) for flag in (True, False))
+    trimmed = F.greatest(F.floor((shared - fringe - 3) / 2), F.lit(0))
+    central = F.row_number().over(in_order).between(trimmed + 1, shared - trimmed)
+    marked = nearby.withColumns({"trimmed": trimmed, "kept": central | ~F.col("near_all")})
+    return marked.where("kept").select(*_AREA, "trimmed", *(f"other_{c}" for c in ("temp", *AXES)))

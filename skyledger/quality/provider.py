@@ -37,7 +37,7 @@ def call_health(current: DataFrame, history: DataFrame, zone: str = ZONE) -> Dat
 
 
 def provider_names(current: DataFrame) -> DataFrame:
-    """The name that the provider most often gives each location, and how many locations share it."""
+    """The name that the provider most often gives each location, and how many share that name."""
     answered = successful(current.where(F.col("name").isNotNull()))
     named = extract_payload(answered, {"provider_name": (STRING, "name")})
     votes = named.dropna(subset="provider_name").groupBy("name", "provider_name").count()

@@ -54,7 +54,8 @@ def stuck_readings(observations: DataFrame) -> DataFrame:
             F.sum("readings").alias("readings"),
         )
     )
-    lasting = (F.col("readings") >= STUCK_READINGS) & (F.col("ended") >= shifted("started", STUCK_FOR))
+    lasting = F.col("ended") >= shifted("started", STUCK_FOR)
+    lasting &= F.col("readings") >= STUCK_READINGS
     return runs.where(lasting).select("district", "started", "ended", "readings", "measures.*")
 
 
@@ -66,7 +67,7 @@ def temperature_spikes(observations: DataFrame) -> DataFrame:
         .groupBy("district", F.unix_micros("timestamp").alias("at"))
         .agg(F.max("temp").alias("temp"))
     )
-    linked = with_neighbours(readings, ["district"], "at", MINUTE, F.struct(at, "temp"))
+    linked = with_neighbours(readings, ["district"], "at", [MINUTE], F.struct(at, "temp"))
     rises = [F.col("temp").cast("double") - F.col(f"{side}.temp") for side in ("before", "after")]
     direction = F.when(F.least(*rises) > SPIKE_DEGREES, "up")
     direction = direction.when(F.greatest(*rises) < -SPIKE_DEGREES, "down")

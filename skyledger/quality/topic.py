@@ -11,11 +11,12 @@ from skyledger.operators.series import with_neighbours
 from skyledger.schemas import KEY_COLUMNS
 from skyledger.sources.registry import RECORD_FIELDS, SUBJECT_SUFFIX, Subject
 
-OFFSETS_PER_BUCKET = 1 << 18
+# Even a partition of a trillion messages leaves no task more than 32,768 rows to put in order.
+_OFFSET_BUCKETS = (2**14, 2**28)
 
 
 def schema_usage(messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
-    """Per topic and header id: its registered version, the latest one, and the traffic it carries."""
+    """Per topic and header id: its registered version, the latest one, and its traffic."""
     framed, _ = split_rejects(split_frames(messages))
     traffic = framed.groupBy("topic", "schema_id").agg(
         F.count("*").alias("messages"),
@@ -32,11 +33,11 @@ def schema_usage(messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame, offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
+def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between a partition's first and last message."""
     keys, offset = ["topic", "msg_partition"], F.col("msg_offset")
     log = messages.select(*keys, offset, "msg_time")
-    linked = with_neighbours(log, keys, "msg_offset", offsets_per_bucket, F.struct(offset, "msg_time"))
+    linked = with_neighbours(log, keys, "msg_offset", _OFFSET_BUCKETS, F.struct(offset, "msg_time"))
     missing = F.col("after.msg_offset") - offset - 1
     return linked.where(missing > 0).select(
         *keys,

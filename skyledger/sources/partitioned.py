@@ -62,7 +62,7 @@ class PartitionedTable:
         )
 
     def revise(self, values: Sequence, revision: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions by ``revision`` of their stored rows; the rest is not even listed.
+        """Replace some partitions by ``revision`` of their stored rows, without listing the rest.
 
         Spark swaps a partition by dropping the old folder first, so a crash at that moment would
         lose stored rows. The new content is therefore saved beside the table before the swap, and

@@ -113,7 +113,7 @@ def _call_json(url: str, payload: Mapping[str, Any] | None = None) -> Any:
 
 @dataclass(frozen=True)
 class RegistryService:
-    """A schema registry's REST interface. Calls wait for a service or subject that is not up yet."""
+    """A schema registry's REST interface. Calls wait for a service or subject to appear."""
 
     url: str
     attempts: int = 30

@@ -35,7 +35,7 @@ def broken_records(observations: DataFrame, records: DataFrame) -> DataFrame:
             F.when(above, "high").otherwise("low").alias("kind"),
             F.when(above, F.col("high")).otherwise(F.col("low")).alias("record_temp"),
         )
-        # Without a shuffle of its own, the next step would stop Spark from splitting a hot district.
+        # Sharing the join's shuffle would stop Spark from splitting a hot district there.
         .hint("rebalance")
         .distinct()
     )

@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import FloatType, IntegerType, LongType
+from pyspark.sql.types import BooleanType, FloatType, IntegerType, LongType
 
 from skyledger.defaults import ZONE
 from skyledger.operators.messages import (
@@ -16,7 +18,7 @@ from skyledger.operators.messages import (
     keep_rejected_bytes,
 )
 from skyledger.operators.records import parse_event_time, split_rejects
-from skyledger.runtime import cached, union_all
+from skyledger.runtime import cached, once, union_all
 from skyledger.schemas import RECORD, VALUE_COLUMNS, struct_of
 from skyledger.sources.batches import append_batch
 from skyledger.sources.registry import Subject
@@ -65,7 +67,10 @@ class Landing:
         rows = self._decode(self.topic.read_messages(spark))
         untimed = F.when(F.col("timestamp").isNull(), "no_timestamp")
         rows = rows.withColumn("reason", F.coalesce("reason", untimed))
-        first_copies = rows.withColumn("identity", _identity()).dropDuplicates(["identity"])
+        # Streams shuffle every copy to the task that holds its key, so thin them out beforehand.
+        leads = F.arrow_udf(_first_in_batch, BooleanType()).asNondeterministic()("identity")
+        thinned = rows.withColumn("identity", once(_identity())).withColumn("leads", leads)
+        first_copies = thinned.where("leads").dropDuplicates(["identity"])
         return start_changes(first_copies, self._store, self.progress_path, every)
 
     def land_batch(self, messages: DataFrame, batch: str) -> None:
@@ -109,7 +114,7 @@ class Landing:
 
 
 def _identity() -> Column:
-    """A digest that equal records share. A reject's is that of its message, so every one is kept."""
+    """A digest that equal records share. A reject's is that of its message, so each is kept."""
     # Adding zero turns -0.0 into 0.0, and JSON spells every NaN alike.
     values = (
         (F.col(name) + 0.0 if RECORD[name].dataType == FloatType() else F.col(name)).alias(name)
@@ -118,3 +123,9 @@ def _identity() -> Column:
     record = F.to_json(F.struct("district", F.unix_micros("timestamp"), *values))
     message = F.to_json(F.struct("msg_partition", "msg_offset", F.unix_micros("msg_time")))
     return F.unhex(F.sha2(F.when(F.col("reason").isNull(), record).otherwise(message), 256))
+
+
+def _first_in_batch(identities: pa.Array) -> pa.Array:
+    """Whether each value is the first of its kind in this Arrow batch."""
+    _, firsts = np.unique(identities.dictionary_encode().indices.to_numpy(), return_index=True)
+    return pa.array(np.isin(np.arange(len(identities)), firsts))

@@ -125,7 +125,8 @@ def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "alerts")
     stream = stream_table(spark, data_dir, "raw_observations")
     history = read_table(spark, data_dir, "merged_observations")
-    raise_record_alerts(stream, history, f"{folder}/alerts", f"{folder}/progress").awaitTermination()
+    query = raise_record_alerts(stream, history, f"{folder}/alerts", f"{folder}/progress")
+    query.awaitTermination()
     return scan_parquet(spark, f"{folder}/alerts", ALERT)
 
 

@@ -28,7 +28,8 @@ def match_recoveries(calls: DataFrame) -> DataFrame:
     timed = calls.withColumn("at", F.unix_micros("fetched_at"))
     failures, named = timed.where(~_succeeded()), F.col("name").isNotNull()
     moment = [*REQUEST_KEY, "at"]
-    successes = timed.where(_succeeded() & named).groupBy(*moment).agg(F.min("response_id").alias("id"))
+    successes = timed.where(_succeeded() & named)
+    successes = successes.groupBy(*moment).agg(F.min("response_id").alias("id"))
     probes = failures.where(named).select(*moment).distinct()
     recoveries = (
         as_of_join(probes, successes, REQUEST_KEY, "at", SECOND)
@@ -53,7 +54,9 @@ class RecoveryLedger:
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, _LEDGER, "slot")
 
-    def start(self, stream: DataFrame, progress_path: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, progress_path: str, every: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of responses."""
         calls = stream.select(*_CALL.names, slot_of("requested_at").alias("slot"))
         return start_batches(calls, lambda rows, _: self._record(rows), progress_path, every)

@@ -47,7 +47,9 @@ class LiveView(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, self.schema, self.schema.names[-1])
 
-    def start(self, stream: DataFrame, progress_path: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, progress_path: str, every: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of observations, resuming with the state in ``progress_path``."""
         changes = self.aggregate(stream)
         return start_changes(changes, lambda rows, _: self.store(rows), progress_path, every)
@@ -90,12 +92,12 @@ class WindowStats(LiveView):
             F.max("temp").alias("max_temp"),
             F.count_if(is_wet()).alias("wet_readings"),
         )
-        start = F.col("window.start")
-        return figures.withColumns({"window_start": start, "date": local_date(start)}).drop("window")
+        starting = figures.withColumn("window_start", F.col("window.start")).drop("window")
+        return starting.withColumn("date", local_date("window_start"))
 
 
 class LatestConditions(LiveView):
-    """Each district's newest record and how many were ``seen``. An older record never replaces it."""
+    """Each district's newest record, whatever the order of arrival, and how many were ``seen``."""
 
     keys = ("district",)
     schema = struct_of(RECORD, seen=LongType(), bucket=IntegerType())
@@ -145,7 +147,8 @@ class RainEpisodes(LiveView):
     def store(self, changes: DataFrame) -> None:
         def revision(episodes: DataFrame) -> DataFrame:
             spans = episodes.select("district", "bucket", F.inline("spans"))
-            return self._chain(spans.join(changes, list(self.keys), "left_anti").unionByName(changes))
+            unchanged = spans.join(changes, list(self.keys), "left_anti")
+            return self._chain(unchanged.unionByName(changes))
 
         self.table.revise(self.table.partitions_of(changes), revision)
 

@@ -32,7 +32,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "location_lists": _location_lists(rng, locations),
         "merged_observations": history,
         "raw_observations": raw,
-        "weather_data": rng.sample(history, 150) + [{"timestamp": at(days=1)}, {"district": "Mute"}],
+        "weather_data": [*rng.sample(history, 150), {"timestamp": at()}, {"district": "Mute"}],
         "topic_messages": _messages(rng, raw),
         "schema_versions": builders.schema_versions(),
         **_responses(rng, [*names[:5], "Lost", "Unlisted", None]),
@@ -71,7 +71,7 @@ def _observations(rng: random.Random, names: list[str], days) -> list[dict]:
             weather_main=rng.choice(["Rain", " rain ", "CLEAR", "Éclair", ""]),
             weather_id=rng.choice([199, 200, 300, 599, 600, 800, 800]),
             dew_point=rng.choice([24.0, 30.0, math.nan, -999.0]),
-            sunrise=rng.choice([instant.isoformat(), "2024-02-29T23:00:00Z", "2024-03-01T06:00:00"]),
+            sunrise=rng.choice([instant.isoformat(), "2024-02-29T23:00:00Z", "2024-03-01T06:00"]),
             sunset=rng.choice([(instant + timedelta(hours=rng.randrange(2))).isoformat(), "n/a"]),
         )
 
@@ -79,12 +79,13 @@ def _observations(rng: random.Random, names: list[str], days) -> list[dict]:
     offsets = [timedelta(0), timedelta(0), TICK, -TICK, timedelta(minutes=90)]
     for index, district in enumerate([*names, "", "DONG  MERE ", "hill 2", "Hill 3 "]):
         for day in (day for day in days if (index % 9 == 1 or day < 3) and rng.random() < 0.8):
-            slots = (slot for slot in range(8) if rng.random() < 0.85)
-            rows += [reading(district, at(days=day, hours=3 * s) + rng.choice(offsets)) for s in slots]
+            polls = (at(days=day, hours=3 * slot) for slot in range(8) if rng.random() < 0.85)
+            rows += [reading(district, poll + rng.choice(offsets)) for poll in polls]
     for _ in range(len(rows) // 2):
         poll = at(days=rng.choice(days[:3]), hours=3 * rng.randrange(8))
         rows.append(reading(CATCH_ALL, poll + timedelta(seconds=5 * rng.randrange(70))))
-    rows += [row | {"temp": 31.0, "clouds": 1} for row in rng.sample(rows, 20)] + rng.sample(rows, 20)
+    revised = [row | {"temp": 31.0, "clouds": 1} for row in rng.sample(rows, 20)]
+    rows += revised + rng.sample(rows, 20)
     for lost in (["timestamp"], ["date"], ["timestamp", "date"]):
         rows += [row | dict.fromkeys(lost) for row in rng.sample(rows, 3)] * 2
     return rows
@@ -111,7 +112,8 @@ def _location_lists(rng: random.Random, locations: list[dict]) -> list[dict]:
 def _responses(rng: random.Random, names: list[str | None]) -> dict[str, list[dict]]:
     def spoiled(body: dict):
         text = json.dumps(body)
-        faults = [None, "", "<html>", text[:-9], text + " x", [body], {"data": [body]}, {"data": []}]
+        faults = [None, "", "<html>", text[:-9], text + " x", [body]]
+        faults += [{"data": [body]}, {"data": []}]
         faults += [body | {"visibility": value} for value in (None, "9", 9.0, 2**31, True, -1)]
         faults += [body | {"weather": value} for value in ([], body["weather"] * 2, [None], {})]
         faults += [body | {"extra": [[{"k-1": -1.5e3}, 'a": 7'], False, None, {}], "data": 1}]
@@ -120,7 +122,7 @@ def _responses(rng: random.Random, names: list[str | None]) -> dict[str, list[di
     def status():
         return rng.choice([200] * 6 + [None, 429, 500])
 
-    delays = [timedelta(minutes=m) + extra for m in (0, 5, 10, 30, 90) for extra in (0 * TICK, TICK)]
+    delays = [timedelta(minutes=m) + ticks * TICK for m in (0, 5, 10, 30, 90) for ticks in (0, 1)]
     current, history = [], []
     for n in range(300):
         poll = at(days=28, hours=3 * rng.randrange(9))

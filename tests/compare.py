@@ -62,7 +62,8 @@ def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
         return [(field.name, str(field.type).partition("[")[0]) for field in result.schema]
 
     def comparable(result: pa.Table) -> list[tuple]:
-        columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in result.columns)
+        timed = pa.types.is_timestamp
+        columns = (c.cast(pa.int64()) if timed(c.type) else c for c in result.columns)
         return list(zip(*(column.to_pylist() for column in columns)))
 
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)

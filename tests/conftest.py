@@ -33,7 +33,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
-    """Sample tables large enough to judge the models by."""
+    """Sample tables large enough to score the models on."""
     return str(data_root / "sf0.01")
 
 

@@ -16,7 +16,7 @@ def responses(spark, bodies):
     return table(spark, (response(n, body) for n, body in enumerate(bodies)), RESPONSE)
 
 
-def verdicts(normalized) -> list[str | None]:
+def faults(normalized) -> list[str | None]:
     rows = sorted(rows_of(normalized, "response_id", "reason", "fields"))
     return [fields or reason for _, reason, fields in rows]
 
@@ -38,8 +38,8 @@ def test_a_body_must_be_exactly_one_json_object(spark):
     good = json.dumps(history_body())
     broken = [None, "", "null", "7", "<html>", good[:-1], f"[{good}]", good.replace('"', "'")]
     broken += [good + tail for tail in ("x", "]", "]}", ",{}", ',"a":1', good)]
-    broken += [followed_by(history_body(), f'"x": {value}') for value in ("NaN", "tru", "01", '"\t"')]
-    found = verdicts(normalize_historical(responses(spark, [f"\n\t {good}\r\n", *broken])))
+    broken += [followed_by(history_body(), f'"x": {bad}') for bad in ("NaN", "tru", "01", '"\t"')]
+    found = faults(normalize_historical(responses(spark, [f"\n\t {good}\r\n", *broken])))
     assert found == [None] + ["bad_json"] * len(broken)
 
 
@@ -58,7 +58,7 @@ def test_each_bad_member_is_named_and_spares_its_siblings(spark):
         (current_body(temp=303, humidity=140, name="", sys={"sunrise": 0, "sunset": 0}), None),
     ]
     bodies, expected = zip(*cases)
-    assert verdicts(normalize_current(responses(spark, bodies))) == list(expected)
+    assert faults(normalize_current(responses(spark, bodies))) == list(expected)
 
 
 def test_the_last_of_a_repeated_member_counts(spark):
@@ -72,9 +72,10 @@ def test_the_last_of_a_repeated_member_counts(spark):
     assert found == [(0, 55), (1, 55), (2, None), (3, None)]
 
 
-def test_status_is_judged_before_the_body_and_rejects_keep_theirs(spark):
+def test_status_is_checked_before_the_body_and_rejects_keep_theirs(spark):
     rows = [response(0, "{", status=None), response(1, "{}", status=429), response(2, "{")]
-    found = rows_of(normalize_current(table(spark, rows, RESPONSE)), "response_id", "reason", "body")
+    normalized = normalize_current(table(spark, rows, RESPONSE))
+    found = rows_of(normalized, "response_id", "reason", "body")
     assert found == [(0, "no_answer", "{"), (1, "bad_status", "{}"), (2, "bad_json", "{")]
 
 
@@ -88,7 +89,7 @@ def test_the_configured_name_can_replace_the_providers(spark):
 def test_wrapping_changes_only_the_flag(spark):
     body = history_body()
     rows = responses(spark, [body, {"data": [body, {}]}, body | {"data": {}}, body | {"data": []}])
-    assert [v is None for v in verdicts(normalize_historical(rows))] == [True, False, True, True]
+    assert [v is None for v in faults(normalize_historical(rows))] == [True, False, True, True]
     valid = normalize_historical(rows, unwrap=True).where("reason IS NULL")
     assert rows_of(valid, "response_id", "wrapped") == [(0, False), (1, True), (2, False)]
     assert len(set(rows_of(valid, *RECORD_COLUMNS))) == 1

@@ -1,4 +1,4 @@
-"""Models are judged on data they have not seen, and must not learn from the future."""
+"""Models are scored on data they have not seen, and must not learn from the future."""
 
 import math
 
@@ -94,7 +94,8 @@ def test_the_shared_model_covers_every_origin_and_beats_yesterday(spark, data_di
 
 def test_without_examples_the_shared_model_repeats_yesterday(spark):
     rows = [observation(timestamp=at(hours=3 * n), temp=float(n)) for n in range(17)]
-    found = rows_of(day_ahead.backtest_day_ahead(table(spark, rows, HISTORY)), "horizon", "predicted")
+    forecasts = day_ahead.backtest_day_ahead(table(spark, rows, HISTORY))
+    found = rows_of(forecasts, "horizon", "predicted")
     assert found == [(horizon, 7.0 + horizon) for horizon in range(1, 9)]
 
 
@@ -121,14 +122,16 @@ def test_rain_probabilities_beat_the_base_rate(spark, data_dir):
         (rain.backtest_rain, "slot", "wet"),
     ],
 )
-def test_a_forecast_ignores_its_own_slot_and_all_later_ones(spark, data_root, model, made_at, outcome):
+def test_a_forecast_ignores_its_own_slot_and_later_ones(spark, data_root, model, made_at, outcome):
     history = read_history(spark, str(data_root / "sf0.001"))
     original = model(history)
     moments = rows_of(original.select(made_at).distinct())
     moment = instant_literal(moments[len(moments) // 2][0])
     later = F.col("timestamp") >= moment
     changes = {"temp": F.col("temp") - 9, "weather_id": F.lit(200), "clouds": F.lit(100)}
-    changed = history.withColumns({c: F.when(later, new).otherwise(F.col(c)) for c, new in changes.items()})
+    changed = history.withColumns(
+        {name: F.when(later, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
     before, after = (
         rows_of(result.where(F.col(made_at) <= moment).drop(outcome))
         for result in (original, model(changed))
@@ -140,13 +143,14 @@ def test_a_forecast_ignores_its_own_slot_and_all_later_ones(spark, data_root, mo
 def test_visibility_estimates_cover_the_right_polls_and_beat_the_mean(spark, data_dir):
     polls = r"""-- uses: responses
         SELECT response_id,
-            if(regexp_full_match(doc -> 'visibility', '\d+'), try_cast(doc ->> 'visibility' AS INT), NULL)
-                AS visibility,
-            fetched_at > (SELECT max(fetched_at) FROM current_responses) - INTERVAL 24 HOUR AS recent
+            try_cast(regexp_extract(doc -> 'visibility', '^\d+$') AS INT) AS visibility,
+            fetched_at + INTERVAL 24 HOUR > (SELECT max(fetched_at) FROM current_responses)
+                AS recent
         FROM responses
-        WHERE feed = 'current' AND status = 200 AND regexp_full_match(doc -> '$.weather[0].id', '-?\d+')
+        WHERE feed = 'current' AND status = 200
+            AND regexp_full_match(doc -> '$.weather[0].id', '-?\d+')
     """
-    wanted = f"SELECT response_id, visibility FROM ({expand(polls)}) WHERE recent OR visibility IS NULL"
+    wanted = f"SELECT * EXCLUDE (recent) FROM ({expand(polls)}) WHERE recent OR visibility IS NULL"
     found = queries.estimate_missing_visibility(spark, data_dir)
     assert_matches_sql(found.drop("estimate"), wanted, data_dir)
     mean = sql_frame(polls, data_dir).query("not recent").visibility.mean()

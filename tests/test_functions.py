@@ -36,7 +36,8 @@ def test_dew_point_known_values_and_undefined_inputs(spark):
         (None, 50): None,
     }
     formula = weather.dew_point(F.col("temp"), F.col("humidity"))
-    assert evaluate(spark, "temp double, humidity int", expected, formula) == list(expected.values())
+    found = evaluate(spark, "temp double, humidity int", expected, formula)
+    assert found == list(expected.values())
 
 
 def test_wind_sectors_turn_at_the_half_points(spark):
@@ -51,7 +52,7 @@ def test_local_times_agree_with_python(spark, zone):
     rng = random.Random(1)
     clock_changes = [datetime(2024, *day, tzinfo=timezone.utc) for day in ((3, 10), (11, 3))]
     instants = [day + timedelta(minutes=15 * n) for day in clock_changes for n in range(-40, 40)]
-    instants += [times.EPOCH + timedelta(microseconds=n) for n in (0, -1, 100, 9_999_999_999 * 10**6)]
+    instants += [times.EPOCH + timedelta(seconds=n) for n in (0, -1e-6, 1e-4, 9_999_999_999)]
     instants += [at(microseconds=rng.randrange(-(10**15), 10**15)) for _ in range(100)]
     views = F.struct(
         times.iso_text("t", zone), times.local_date("t", zone), times.floor_to_hour("t", zone)
@@ -78,7 +79,7 @@ def test_only_iso_text_names_an_instant(spark):
         "2024-03-10T02:30": at(days=9, minutes=150),
         "2024-03-01": at(),
     }
-    unreadable = [None, "", "now", "2024", "12:00:00", "2024-02-30T00:00:00Z", "2024-03-01T00:00:00Z\n"]
+    unreadable = [None, "", "now", "2024", "12:00:00", "2024-02-30T00:00:00Z", "2024-03-01\n"]
     expected |= dict.fromkeys(unreadable)
     parsed = evaluate(spark, "text string", expected, times.parse_iso(F.col("text")))
     assert parsed == list(expected.values())
@@ -101,7 +102,8 @@ def test_a_clock_without_a_zone_is_refused():
 
 def test_timestamps_become_text_inside_structs_too(spark):
     moment = F.timestamp_seconds(F.lit(1704132000))
-    rows = spark.range(1).select(moment.alias("top"), F.struct(moment.alias("t"), "id").alias("inner"))
+    inner = F.struct(moment.alias("t"), "id")
+    rows = spark.range(1).select(moment.alias("top"), inner.alias("inner"))
     text = "2024-01-02T01:00:00+07:00"
     assert to_iso_strings(rows).first().asDict(True) == {"top": text, "inner": {"t": text, "id": 0}}
 
@@ -116,7 +118,7 @@ def test_coordinates_are_shortest_plain_decimals(spark):
 
 
 def test_distances_cross_the_date_line_and_the_pole(spark):
-    pairs = [(0.0, 179.5, 0.0, -179.5), (89.5, 0.0, 89.5, 180.0), (0.0, 0.0, 0.0, 180.0), (1.0,) * 4]
+    pairs = [(0, 179.5, 0, -179.5), (89.5, 0, 89.5, 180), (0, 0, 0, 180), (1, 1, 1, 1)]
     here, there = geo.position(F.col("a"), F.col("b")), geo.position(F.col("c"), F.col("d"))
     distance = geo.distance_m(sum((here[axis] - there[axis]) ** 2 for axis in geo.AXES))
     found = evaluate(spark, "a double, b double, c double, d double", pairs, distance)

@@ -104,8 +104,8 @@ def test_compaction_writes_the_fewest_files_even_of_identical_rows(spark, tmp_pa
         compact_files(source, target)
         described = rows_of(describe_dates(target), "date", "files", "row_count")
         assert described == [(FIRST, 10, 100), (SECOND, 3, 21), (None, 1, 9)]
-        sizes = (pq.read_metadata(path).num_rows for path in (tmp_path / attempt).rglob("*.parquet"))
-        assert max(sizes) == 10
+        written = (tmp_path / attempt).rglob("*.parquet")
+        assert max(pq.read_metadata(path).num_rows for path in written) == 10
         assert rows_of(target.read()) == rows_of(source.read())
         source = target
     with pytest.raises(ValueError, match="another folder"):
@@ -116,7 +116,8 @@ def test_a_summary_refresh_rewrites_only_touched_dates(spark, history, tmp_path)
     summary = DailySummary(spark, str(tmp_path / "summary"))
     summary.build(history.read())
     untouched = {k: v for k, v in data_files(tmp_path / "summary").items() if str(SECOND) in k}
-    raw = table(spark, [observation(temp=10.0), observation(timestamp=at(hours=3), temp=20.0)], RECORD)
+    landed = [observation(temp=10.0), observation(timestamp=at(hours=3), temp=20.0)]
+    raw = table(spark, landed, RECORD)
     for _ in range(2):
         assert summary.refresh(history.read(), raw) == [FIRST]
         figures = rows_of(summary.table.read(), "date", "readings", "mean_temp", "refreshed")

@@ -44,8 +44,8 @@ def test_listed_responses_are_either_published_or_rejected(spark, publisher):
 
 
 def test_a_strict_poll_publishes_up_to_its_first_failure(spark, publisher):
-    rows = [response(n, current_body(), name, status) for n, name, status in
-            [(1, "Alder", 200), (2, "Birch", 500), (3, "Alder", 200), (4, "Birch", None)]]
+    calls = [("Alder", 200), ("Birch", 500), ("Alder", 200), ("Birch", None)]
+    rows = [response(n, current_body(), *call) for n, call in enumerate(calls, 1)]
     rows.append(response(5, current_body(), requested_at=at(hours=3)))
     responses, locations = table(spark, rows, RESPONSE), listing(spark, "Alder", "Birch")
     polls = ingest.ingest_current_strictly(locations, responses, publisher)
@@ -61,7 +61,7 @@ def test_the_backfill_grid_counts_back_from_the_floored_mark_or_the_clock(spark)
         return datetime.fromisoformat(f"2024-{text}+07:00")
 
     now = local("01-20T10:47")
-    marks = high_water_marks(table(spark, [{"district": "Warm", "timestamp": now}], OBSERVATION_KEY))
+    marks = high_water_marks(table(spark, [observation("Warm", now)], OBSERVATION_KEY))
     grid = backfill_grid(listing(spark, "Warm", "Cold"), marks, now)
     assert grid.count() == 80
     assert rows_of(grid.where("step IN (1, 40)"), "name", "step", "anchor", "requested_at") == [
@@ -70,7 +70,8 @@ def test_the_backfill_grid_counts_back_from_the_floored_mark_or_the_clock(spark)
         ("Warm", 1, local("01-20T10:00"), local("01-20T07:00")),
         ("Warm", 40, local("01-20T10:00"), local("01-15T10:00")),
     ]
-    short = backfill_grid(listing(spark, "Cold"), marks, now, BackfillPolicy(2, 1, 0, "Asia/Kolkata"))
+    policy = BackfillPolicy(steps=2, step_hours=1, cold_start_days=0, zone="Asia/Kolkata")
+    short = backfill_grid(listing(spark, "Cold"), marks, now, policy)
     assert rows_of(short, "requested_at") == [(local("01-20T08:30"),), (local("01-20T09:30"),)]
 
 
@@ -94,7 +95,7 @@ def test_a_backfill_keeps_each_skipped_request_with_a_reason(spark, publisher, t
 
 
 def test_without_a_key_table_every_location_starts_cold(spark, tmp_path):
-    write_file(tmp_path / "locations.parquet", [{"name": "Alder", "lat": 1.0, "lon": 2.0}], LOCATION)
+    write_file(tmp_path / "locations.parquet", [{"name": "Alder", "lat": 1, "lon": 2}], LOCATION)
     assert rows_of(queries.backfill_plan(spark, str(tmp_path)), "cold") == [(True,)] * 40
 
 
@@ -128,7 +129,8 @@ def test_observations_that_do_not_fit_the_record_are_rejected(spark, publisher):
     rows = table(spark, [observation(), observation(timestamp=None), observation("Huge")], RECORD)
     rows = rows.withColumn("clouds", F.when(F.col("district") == "Huge", 2**40).otherwise(40))
     assert publisher.publish_observations(rows) == (1, 2)
-    assert rejects(spark, publisher, "district", "fields") == [("Alder", "timestamp"), ("Huge", "clouds")]
+    found = rejects(spark, publisher, "district", "fields")
+    assert found == [("Alder", "timestamp"), ("Huge", "clouds")]
 
 
 def test_accepted_and_rejected_responses_make_up_the_input(spark, awkward_dir, tmp_path):

@@ -83,7 +83,8 @@ def test_every_truncation_is_caught_without_harming_the_next_message(spark, subj
     whole = frame(observation(), 7)
     values = [value for size in range(len(whole)) for value in (whole[:size], whole)]
     found = decode(spark, subject, values)
-    assert [row.reason for row in found[::2]] == ["short_frame"] * 5 + ["bad_body"] * (len(whole) - 5)
+    expected = ["short_frame"] * 5 + ["bad_body"] * (len(whole) - 5)
+    assert [row.reason for row in found[::2]] == expected
     assert {(row.reason, row.record.district) for row in found[1::2]} == {(None, "Alder")}
 
 
@@ -97,7 +98,7 @@ def test_each_fault_has_its_reason(spark, subject):
         (whole[:5] + builders.varint(-1) + whole[6:], "bad_body"),
         (whole[:5] + builders.varint(2**31 - 1) + whole[6:], "bad_body"),
         (whole[:5] + b"\x80" * 200, "bad_body"),
-        *((frame(observation(clouds=number)), "bad_body") for number in (2**31, -(2**31) - 1, 2**62)),
+        *((frame(observation(clouds=n)), "bad_body") for n in (2**31, -(2**31) - 1, 2**62)),
         *((frame(observation(sunset=text)), "bad_body") for text in bad_text),
         (frame(observation(feed=b"\xff"), 4_000_000_000), "bad_body"),
         (frame(observation(sunset="\x00ậ😀�")), None),
@@ -123,7 +124,8 @@ def test_schemas_that_cannot_fill_the_record_count_as_unknown(spark):
 
 def test_the_registry_client_waits_for_the_service():
     versions = "http://registry.invalid/subjects/weather_topic-value/versions"
-    answers = {versions: [1], f"{versions}/1": {"version": 1, "id": 9, "schema": RECORD_SCHEMA_TEXT}}
+    first = {"version": 1, "id": 9, "schema": RECORD_SCHEMA_TEXT}
+    answers = {versions: [1], f"{versions}/1": first}
     calls = []
 
     def call(url, payload):
@@ -142,7 +144,8 @@ def test_the_registry_client_waits_for_the_service():
 def test_kafka_rows_are_unkeyed_and_map_back_to_messages(spark):
     records = table(spark, [observation()], RECORD).selectExpr("*", "4 AS step")
     sent = to_kafka_rows(encode_messages(records, headers=["step"]))
-    assert sent.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+    headers = "array<struct<key:string,value:binary>>"
+    assert sent.dtypes == [("value", "binary"), ("headers", headers)]
     assert sent.first().headers == [("step", b"4")]
     received = sent.selectExpr(
         "binary(NULL) AS key",
@@ -157,6 +160,7 @@ def test_kafka_rows_are_unkeyed_and_map_back_to_messages(spark):
 
 
 def test_kafka_is_read_from_the_start_and_past_expired_offsets():
-    options = KafkaTopic("broker.invalid:9092", read_options={"minPartitions": "64"}).source_options()
+    topic = KafkaTopic("broker.invalid:9092", read_options={"minPartitions": "64"})
+    options = topic.source_options()
     wanted = {"startingOffsets": "earliest", "failOnDataLoss": "false", "minPartitions": "64"}
     assert wanted.items() <= options.items()

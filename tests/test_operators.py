@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -15,11 +16,13 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.linkage import clique_name, linked_cliques
 from skyledger.operators.quantiles import histogram_quantiles
 from skyledger.operators.series import as_of_join, with_neighbours
-from skyledger.operators.spatial import nearest_neighbours, pairs_within, place_points
+from skyledger.operators.spatial import nearest_neighbours, place_points, totals_within
+from skyledger.quality.neighbours import neighbour_check
 from skyledger.runtime import collect_bounded, small_table
-from skyledger.schemas import LOCATION
+from skyledger.schemas import LOCATION, RECORD
 from skyledger.sources.tables import read_history
 from skyledger.sql import statement_for
+from tests.builders import at, observation, table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
@@ -27,17 +30,17 @@ def frame_of(spark, rows, columns: str):
     return small_table(spark, rows, StructType.fromDDL(columns))
 
 
-@pytest.mark.parametrize("width", [1, 10, 10_000])
-def test_neighbours_do_not_depend_on_the_bucket_width(spark, width):
+@pytest.mark.parametrize("widths", [[], [1], [10, 50], [10_000]])
+def test_neighbours_do_not_depend_on_the_buckets(spark, widths):
     rng = random.Random(3)
-    series = {key: sorted(rng.sample(range(-100, 100), size)) for key, size in enumerate([1, 2, 9, 80])}
+    series = {size: sorted(rng.sample(range(-100, 100), size)) for size in (1, 2, 9, 80)}
     rows = frame_of(spark, [(key, t) for key in series for t in series[key]], "key int, t bigint")
     expected = [
         (key, *triple)
         for key, times in series.items()
         for triple in zip(times, [None, *times], [*times[1:], None])
     ]
-    assert_rows(rows_of(with_neighbours(rows, ["key"], "t", width, F.col("t"))), expected)
+    assert_rows(rows_of(with_neighbours(rows, ["key"], "t", widths, F.col("t"))), expected)
 
 
 @pytest.mark.parametrize("width", [1, 10, 10_000])
@@ -84,7 +87,7 @@ def test_the_way_for_large_groups_gives_the_same_result(spark, awkward_dir, job,
 
 
 @pytest.mark.parametrize(("max_keys", "robust_keys"), [(10, [1, 2]), (1, [0, 1, 2])])
-def test_large_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, max_keys, robust_keys):
+def test_large_keys_are_broadcast_only_while_few(spark, monkeypatch, max_keys, robust_keys):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_keys)
     rows = frame_of(spark, [(0,), (1,), (1,), (2,), (2,)], "key int")
     groups = skew.LargeGroups.find(rows.groupBy("key").count(), limit=1)
@@ -105,9 +108,10 @@ def test_components_of_a_graph_that_needs_several_passes(spark):
     pairs = [[next(names), next(names)] for _ in range(20)]
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), *pairs, *pairs]
     edges += [(node, rng.choice(tree[:index])) for index, node in enumerate(tree) if index]
-    labels = connected_components(frame_of(spark, edges, "src string, dst string"), edges_per_task=200)
-    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
-    assert sorted(row[1] for row in found.collect()) == sorted(map(sorted, [chain, star, tree, *pairs]))
+    graph = frame_of(spark, edges, "src string, dst string")
+    labels = connected_components(graph, edges_per_task=200)
+    found = dict(labels.groupBy("component").agg(F.collect_list("node")).collect()).values()
+    assert sorted(map(sorted, found)) == sorted(map(sorted, [chain, star, tree, *pairs]))
 
 
 @pytest.fixture(scope="module")
@@ -131,26 +135,52 @@ def distances(scattered) -> dict[tuple[str, str], int]:
     return {(a[0], b[0]): haversine(*a[1:], *b[1:]) for a in scattered for b in scattered}
 
 
-def test_pairs_within_a_radius(spark, scattered, distances):
+@pytest.mark.parametrize("depth", [0, 2])
+def test_totals_within_a_radius_do_not_depend_on_the_depth(spark, scattered, distances, depth):
     points = place_points(small_table(spark, scattered, LOCATION))
-    found = rows_of(pairs_within(points, points, 1500), "name", "other_name")
-    assert found == sorted(pair for pair, metres in distances.items() if metres <= 1500)
+    others = points.selectExpr("x", "y", "z", "1 AS places", "crc32(name) AS checksum")
+    expected = []
+    for name, *_ in scattered:
+        near = [other for other, *_ in scattered if distances[name, other] <= 2500]
+        expected.append((name, len(near), sum(zlib.crc32(other.encode()) for other in near)))
+    totals = totals_within(points, others, 2500, depth=depth)
+    assert_rows(rows_of(totals, "name", "places", "checksum"), expected)
 
 
 def test_nearest_neighbours_in_dense_and_empty_country(spark, scattered, distances):
     expected = []
     for name, *_ in scattered:
         others = sorted((distances[name, other], other) for other, *_ in scattered if other != name)
-        expected += [(name, n, other, m) for n, (m, other) in enumerate(others[:5], 1) if m <= 50_000]
+        near = [(other, metres) for metres, other in others[:5] if metres <= 50_000]
+        expected += [(name, position, *entry) for position, entry in enumerate(near, 1)]
     points = place_points(small_table(spark, scattered, LOCATION))
     assert_rows(rows_of(nearest_neighbours(points, 5, 50_000)), expected)
 
 
 @pytest.mark.parametrize("max_comparisons", [1, 4096])
-def test_cliques_are_linked_exactly_if_two_of_their_points_are(spark, scattered, distances, max_comparisons):
+def test_cliques_are_linked_exactly_if_two_points_are(spark, scattered, distances, max_comparisons):
     points = place_points(small_table(spark, scattered, LOCATION))
     node = dict(points.select("name", clique_name(3000)).collect())
     near = ((node[a], node[b]) for (a, b), metres in distances.items() if metres <= 3000)
     edges = linked_cliques(points, 3000, max_comparisons=max_comparisons)
     assert rows_of(edges) == sorted({(a, b) for a, b in near if a < b})
     assert all(metres <= 3000 for (a, b), metres in distances.items() if node[a] == node[b])
+
+
+def test_neighbour_medians_are_exact_in_crowded_towns(spark, scattered, distances):
+    rng = random.Random(10)
+    temps = [{name: round(rng.gauss(20, spread)) for name, *_ in scattered} for spread in (1.5, 6)]
+    expected = []
+    for slot, values in enumerate(temps):
+        for name, temp in values.items():
+            near = [t for n, t in values.items() if n != name and distances[name, n] <= 6000]
+            if len(near) >= 3 and abs(temp - np.median(near)) > 4:
+                expected.append((name, at(hours=3 * slot), float(temp), len(near), np.median(near)))
+    rows = [
+        observation(name, at(hours=3 * slot), temp=float(temp))
+        for slot, values in enumerate(temps)
+        for name, temp in values.items()
+    ]
+    locations = small_table(spark, scattered, LOCATION)
+    found = neighbour_check(locations, table(spark, rows, RECORD), radius_m=6000)
+    assert_rows(rows_of(found), expected)

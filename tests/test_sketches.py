@@ -35,8 +35,12 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     rows = pd.concat(pd.read_parquet(table_path(data_dir, name)) for name in names)
     rows = rows[["district", "timestamp"]].dropna().reset_index(drop=True)
     local = rows.timestamp.dt.tz_convert("Asia/Ho_Chi_Minh")
-    starts = {"day": local.dt.date, "week": (local - pd.to_timedelta(local.dt.weekday, "D")).dt.date}
-    periods = {(level, start): part for level in starts for start, part in rows.groupby(starts[level])}
+    monday = local - pd.to_timedelta(local.dt.weekday, "D")
+    periods = {
+        (level, start): part
+        for level, starts in (("day", local), ("week", monday))
+        for start, part in rows.groupby(starts.dt.date)
+    }
     periods["all", None] = rows
     for row in queries.approx_distinct_readings(spark, data_dir).collect():
         part = periods.pop((row.level, row.period_start))

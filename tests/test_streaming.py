@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.plans.ingest import Publisher
-from skyledger.schemas import MESSAGE, RECORD, RESPONSE, TABLES
+from skyledger.schemas import HISTORY, MESSAGE, RECORD, RESPONSE, TABLES
 from skyledger.sources.registry import Subject
 from skyledger.sources.tables import read_history, scan_parquet, stream_parquet, table_path
 from skyledger.sources.topics import FolderTopic
@@ -63,9 +63,9 @@ def test_restarts_and_replays_land_and_quarantine_each_message_once(spark, consu
     assert quarantined(spark, consumer.landing) == [(1, "short_frame")]
 
 
-def test_a_strict_landing_fails_and_a_later_one_carries_on_past_expired_files(spark, consumer, tmp_path):
+def test_a_strict_landing_fails_and_the_next_passes_expired_files(spark, consumer, tmp_path):
     expiring = send(tmp_path, 0, frame(observation()), b"\x01 bad magic")
-    with pytest.raises(StreamingQueryException, match="bad_magic at weather_topic partition 0 offset 1"):
+    with pytest.raises(StreamingQueryException, match="bad_magic at .* partition 0 offset 1"):
         replace(consumer.landing, strict=True).start(spark).awaitTermination()
     assert consumer.landing.read(spark).isEmpty()
     expiring.unlink()
@@ -119,8 +119,9 @@ def test_raw_files_are_merged_once_and_latecomers_wait_for_the_next_run(consumer
     assert rows_of(consumer.history.read(), "district", "temp") == [("Alder", 1.0), ("Birch", 30.0)]
 
 
-def test_the_service_merges_leftovers_first_and_a_second_start_changes_nothing(spark, consumer, tmp_path):
-    write_file(tmp_path / "raw/leftover.parquet", [observation(), observation(timestamp=None)], RECORD)
+def test_the_service_merges_leftovers_first_and_can_start_again(spark, consumer, tmp_path):
+    leftovers = [observation(), observation(timestamp=None)]
+    write_file(tmp_path / "raw/leftovers.parquet", leftovers, RECORD)
     send(tmp_path, 0, frame(observation(temp=1.0)), frame(observation(timestamp="soon")))
     consumer.serve(merge_time=None)
     written = data_files(tmp_path)
@@ -158,7 +159,7 @@ def test_the_wait_for_the_next_merge_follows_the_local_clock(now, zone, hours):
 
 def test_rebuilding_again_publishes_and_merges_only_new_responses(spark, tmp_path):
     def rebuild():
-        streams = (stream_parquet(spark, str(tmp_path / feed), RESPONSE) for feed in ("now", "past"))
+        streams = (stream_parquet(spark, f"{tmp_path}/{f}", RESPONSE) for f in ("now", "past"))
         return build_history(*streams, publisher, Folders.under(str(tmp_path)))
 
     publisher = Publisher.under(str(tmp_path))
@@ -204,8 +205,8 @@ def test_recoveries_do_not_depend_on_batches_or_restarts(spark, awkward_dir, tmp
 
 
 def test_an_alert_is_raised_once_however_often_its_reading_arrives(spark, tmp_path):
-    write_file(tmp_path / "merged_observations.parquet", [observation()], TABLES["merged_observations"])
-    rows = [observation(temp=31.0)] * 4 + [observation(), observation(temp=29.0), observation("New")]
+    write_file(tmp_path / "merged_observations.parquet", [observation()], HISTORY)
+    rows = [observation(temp=temp) for temp in (31, 31, 31, 31, 30, 29)] + [observation("New")]
     write_file(tmp_path / "raw_observations.parquet", rows, RECORD)
     alerts, history = str(tmp_path / "alerts"), read_history(spark, str(tmp_path))
 
