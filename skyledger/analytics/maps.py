@@ -13,8 +13,9 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.linkage import clique_name, linked_cliques
 from skyledger.operators.locations import places
 from skyledger.operators.readings import daily_temperatures
+from skyledger.operators.skew import join_lookup
 from skyledger.operators.spatial import place_points, search_depth, totals_within
-from skyledger.runtime import MAX_DATES, array_literal, collect_bounded, lookup, stage, union_all
+from skyledger.runtime import MAX_DATES, array_literal, collect_bounded, stage, union_all
 
 GRID_POINTS_PER_DEGREE = 20
 # Places nearer to a grid point than this weigh as if they were this far away.
@@ -22,7 +23,7 @@ _NEAREST_WEIGHTED_M = 100
 
 
 def _with_component(members: DataFrame, edges: DataFrame) -> DataFrame:
-    labelled = members.join(lookup(connected_components(edges)), "node", "left")
+    labelled = join_lookup(members, connected_components(edges), ["node"], "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -34,7 +35,7 @@ def location_clusters(locations: DataFrame, radius_m: int = 3000) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("name").alias("cluster"), F.count("*").alias("cluster_size")
     )
-    return members.join(lookup(clusters), "component").drop("component")
+    return join_lookup(members, clusters, ["component"]).drop("component")
 
 
 def rain_systems(locations: DataFrame, observations: DataFrame, radius_m: int = 5000) -> DataFrame:

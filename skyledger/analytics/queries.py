@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analytics import climate, daily, maps, sketches, timeline, trailing
 from skyledger.operators.readings import pooled
 from skyledger.operators.spatial import nearest_neighbours, place_points
-from skyledger.runtime import stage
-from skyledger.sources.tables import read_history, read_table, read_tables
+from skyledger.runtime import scratch_folder
+from skyledger.sources.tables import read_history, read_table, read_tables, write_table
 
 
 def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,8 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct observations and districts per day, week and overall, from stored daily sketches."""
     observations = pooled(*read_tables(spark, data_dir, "merged_observations", "raw_observations"))
-    return sketches.distinct_counts(stage(sketches.daily_sketches(observations), "daily-sketches"))
+    stored = write_table(sketches.daily_sketches(observations), scratch_folder(spark, "sketches"))
+    return sketches.distinct_counts(stored)
 
 
 def approx_heavy_districts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, SLOTS_PER_DAY, slot_of, slot_start, time_of_day
 from skyledger.operators.readings import slot_temperatures, timed_readings
+from skyledger.operators.skew import join_lookup
 
 
 def resample(observations: DataFrame, max_gap: int = 12 * HOUR) -> DataFrame:
@@ -87,5 +88,6 @@ def condition_transitions(observations: DataFrame) -> DataFrame:
         F.when(consecutive, F.lead("condition").over(in_time)).alias("to_condition"),
     )
     counts = steps.dropna().groupBy(*steps.columns).agg(F.count("*").alias("transitions"))
-    outgoing = F.sum("transitions").over(Window.partitionBy("from_condition"))
-    return counts.withColumn("share", F.col("transitions") / outgoing)
+    outgoing = counts.groupBy("from_condition").agg(F.sum("transitions").alias("outgoing"))
+    share = (F.col("transitions") / F.col("outgoing")).alias("share")
+    return join_lookup(counts, outgoing, ["from_condition"]).select(*counts.columns, share)

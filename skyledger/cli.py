@@ -24,7 +24,7 @@ from skyledger.sources.partitioned import history_table
 from skyledger.sources.provider import ArchiveProvider, HttpProvider, Provider, ReplayProvider
 from skyledger.sources.registry import RegistryService, Subject, resolve_schemas
 from skyledger.sources.topics import FolderTopic, KafkaTopic, Topic
-from skyledger.streaming.service import MERGE_TIME, Consumer, Folders
+from skyledger.streaming.service import LANDING_INTERVAL, MERGE_TIME, Consumer, Folders
 
 
 def _poll(spark: SparkSession, args: Namespace) -> None:
@@ -56,7 +56,12 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     """Land the topic in the raw table and merge it into the history every day."""
     folders, schemas = Folders.under(args.root), _schemas(spark, args)
     consumer = Consumer(spark, _topic(args), schemas, folders, args.zone, args.strict)
-    consumer.serve(None if args.once else args.merge_at, args.every)
+    if args.retry_quarantined:
+        consumer.landing.retry_quarantined(spark)
+    if args.once:
+        consumer.serve_once()
+    else:
+        consumer.serve(args.merge_at, args.every)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -185,9 +190,14 @@ def _consume_options(parser: ArgumentParser) -> None:
     parser.add_argument("--schemas", help="a table of schema versions, in place of the registry")
     parser.add_argument("--root", required=True, help="shared folder for tables and progress")
     parser.add_argument("--merge-at", type=time.fromisoformat, default=MERGE_TIME, metavar="HH:MM")
-    parser.add_argument("--every", default="1 second", help="how often to land new messages")
+    parser.add_argument("--every", default=LANDING_INTERVAL, help="how often to land new messages")
     parser.add_argument("--once", action="store_true", help="catch up, merge and exit")
     parser.add_argument("--strict", action="store_true", help="fail at an undecodable message")
+    parser.add_argument(
+        "--retry-quarantined",
+        action="store_true",
+        help="first land quarantined messages whose schema is now known",
+    )
 
 
 def _merge_options(parser: ArgumentParser) -> None:

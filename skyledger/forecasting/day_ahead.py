@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.forecasting.holdout import TEST_SLOTS, latest_slot
 from skyledger.forecasting.linear import dot, gram_matrix
-from skyledger.functions.times import SLOTS_PER_DAY, floor_div, slot_of, slot_start, time_of_day
-from skyledger.operators.readings import timed_readings
+from skyledger.functions.times import SLOTS_PER_DAY, slot_start
+from skyledger.operators.readings import day_courses, timed_readings
 from skyledger.runtime import stage
 
 _INPUTS = 2 * SLOTS_PER_DAY + 1
@@ -20,13 +20,9 @@ def day_sequences(observations: DataFrame) -> DataFrame:
 
     ``past`` holds those 16 temperatures and ``future`` the next eight, with nulls for empty slots.
     """
-    readings = timed_readings(observations).withColumn("slot", slot_of("timestamp"))
-    temps = (F.avg(F.when(time_of_day("slot") == n, F.col("temp"))) for n in range(SLOTS_PER_DAY))
-    by_day = readings.groupBy("district", floor_div(F.col("slot"), SLOTS_PER_DAY).alias("day"))
-    days = by_day.agg(F.array(*temps).alias("temps"))
     in_time = Window.partitionBy("district").orderBy("day")
     before, after = (F.first("temps").over(in_time.rangeBetween(n, n)) for n in (-1, 1))
-    sequences = days.select(
+    sequences = day_courses(observations).select(
         "district",
         ((F.col("day") + 1) * SLOTS_PER_DAY).alias("origin"),
         F.concat(before, "temps").alias("past"),

@@ -80,8 +80,8 @@ def _equal_groups(profiles: DataFrame, groups: int) -> DataFrame:
     Rows are numbered within the tasks of a range sort, and the tasks' sizes turn those numbers into
     ranks, so that no task has to see all the rows.
     """
-    ordered = profiles.orderBy("mean_temp", "district")
-    numbered = stage(ordered.withColumn("id", F.monotonically_increasing_id()), "profiles")
+    ordered = stage(profiles, "profiles").orderBy("mean_temp", "district")
+    numbered = stage(ordered.withColumn("id", F.monotonically_increasing_id()), "ranked")
     task = F.shiftright("id", _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(task).count().collect())
     starts = [0, *accumulate(sizes.get(n, 0) for n in range(max(sizes, default=0) + 1))]

@@ -54,7 +54,7 @@ def autoregressive_forecast(observations: DataFrame) -> DataFrame:
     ``(1 - aB)(1 - bB^8) d = noise``, where ``B`` steps back one slot. ``a`` and then ``b`` are
     fitted by least squares on the values before the test week.
     """
-    values = slot_temperatures(observations).repartition("district")
+    values = slot_temperatures(observations)
     known = F.col("slot") < first_test_slot(timed_readings(observations))
     district = Window.partitionBy("district")
     known_mean = F.avg(F.when(F.col("known"), F.col("temp")))

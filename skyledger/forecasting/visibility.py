@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.payloads import INT, extract_payload
+from skyledger.functions.payloads import INT, LONG, extract_payload
 from skyledger.functions.times import DAY, shifted
 from skyledger.operators.feeds import successful
-from skyledger.runtime import lookup, stage
+from skyledger.operators.skew import join_lookup
+from skyledger.runtime import stage
 
 # The most that the provider ever reports, and the answer when there is nothing to learn from.
 CLEAR_VISIBILITY_M = 10_000.0
@@ -20,7 +21,7 @@ def estimate_visibility(current: DataFrame) -> DataFrame:
     minimises the absolute error. A rare code falls back on its group, such as 5xx for rain, and
     then on all polls.
     """
-    layout = {"code": (INT, "weather[0].id"), "visibility": (INT, "visibility")}
+    layout = {"code": (LONG, "weather[0].id"), "visibility": (INT, "visibility")}
     visibility = F.col("visibility")
     a_day_ago = shifted(current.agg(F.max("fetched_at")).scalar(), -DAY)
     polls = extract_payload(successful(current), layout).where(F.col("code").isNotNull())
@@ -38,7 +39,7 @@ def estimate_visibility(current: DataFrame) -> DataFrame:
     median = F.percentile_approx(visibility, 0.5)
     for level in ("code", "group"):
         trusted = F.when(F.count("*") >= MIN_EXAMPLES, median).alias(f"by_{level}")
-        estimated = estimated.join(lookup(examples.groupBy(level).agg(trusted)), level, "left")
+        estimated = join_lookup(estimated, examples.groupBy(level).agg(trusted), [level], "left")
     overall = examples.agg(median).scalar()
     estimate = F.coalesce("by_code", "by_group", overall, F.lit(CLEAR_VISIBILITY_M))
     return estimated.select("response_id", "visibility", estimate.alias("estimate"))

@@ -25,6 +25,7 @@ class JsonType(NamedTuple):
 
 STRING = JsonType("string", "STRING")
 INT = JsonType("int", "BIGINT")
+LONG = JsonType("bigint", "BIGINT")
 NUMBER = JsonType("double", "BIGINT|DECIMAL|DOUBLE")
 # A number that fits 32 bits. It stays a double, so that formulas can use it before it is narrowed.
 FLOAT = NUMBER._replace(finish="if(abs({0}) <= 3.4028235e38, {0}, NULL)")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import on_globe
 from skyledger.functions.payloads import NUMBER, STRING, member, with_document
-from skyledger.runtime import lookup
+from skyledger.operators.skew import join_lookup
 
 
 def _usable() -> Column:
@@ -19,7 +19,7 @@ def listed_names(locations: DataFrame) -> DataFrame:
 
 def only_listed(rows: DataFrame, locations: DataFrame, column: str = "name") -> DataFrame:
     """The rows whose ``column`` is exactly a configured name."""
-    return rows.join(lookup(listed_names(locations).toDF(column)), column, "left_semi")
+    return join_lookup(rows, listed_names(locations).toDF(column), [column], "left_semi")
 
 
 def located_names(locations: DataFrame) -> DataFrame:

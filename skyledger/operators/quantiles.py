@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.series import so_far
-from skyledger.operators.skew import LargeGroups
-from skyledger.runtime import lookup
+from skyledger.operators.skew import LargeGroups, join_lookup
 
 MAX_GROUP_IN_ONE_TASK = 1_000_000
 
@@ -79,7 +78,7 @@ def histogram_quantiles(
     ranked = (
         values.groupBy(*keys, "bin", "value")
         .count()
-        .join(lookup(wanted), [*keys, "bin"])
+        .transform(join_lookup, wanted, [*keys, "bin"])
         .withColumn("below", F.sum(count).over(in_bin) - count)
         .where(holds_rank)
     )

@@ -1,6 +1,6 @@
 """The usual views of an observation table that reports and models start from.
 
-The two aggregates here leave a district with at most eight rows, or one row, per day however many
+The aggregates here leave a district with at most eight rows, or one row, per day however many
 it had. A window over one district's aggregated rows is therefore bounded by the calendar, even for
 a catch-all name that holds a large share of the table.
 """
@@ -8,7 +8,7 @@ a catch-all name that holds a large share of the table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import slot_of
+from skyledger.functions.times import SLOTS_PER_DAY, floor_div, slot_of, time_of_day
 from skyledger.functions.weather import plausible
 from skyledger.runtime import union_all
 from skyledger.schemas import RECORD_COLUMNS
@@ -33,10 +33,23 @@ def dated_readings(history: DataFrame) -> DataFrame:
     return history.where(F.col("date").isNotNull() & plausible("temp"))
 
 
+def day_courses(observations: DataFrame) -> DataFrame:
+    """Per district and polling ``day``, ``temps``: the mean of each of its eight slots, or null."""
+    readings = timed_readings(observations).withColumn("slot", slot_of("timestamp"))
+    temps = (F.avg(F.when(time_of_day("slot") == n, F.col("temp"))) for n in range(SLOTS_PER_DAY))
+    by_day = readings.groupBy("district", floor_div(F.col("slot"), SLOTS_PER_DAY).alias("day"))
+    return by_day.agg(F.array(*temps).alias("temps"))
+
+
 def slot_temperatures(observations: DataFrame) -> DataFrame:
-    """The mean ``temp`` of each district and polling ``slot``."""
-    by_slot = timed_readings(observations).groupBy("district", slot_of("timestamp").alias("slot"))
-    return by_slot.agg(F.avg("temp").alias("temp"))
+    """The mean ``temp`` of each district and polling ``slot``, partitioned by district.
+
+    A day's slots cross both shuffles as one row, and are taken apart only afterwards.
+    """
+    days = day_courses(observations).repartition("district")
+    slots = days.select("district", "day", F.posexplode("temps").alias("phase", "temp")).dropna()
+    slot = F.col("day") * SLOTS_PER_DAY + F.col("phase")
+    return slots.select("district", slot.alias("slot"), "temp")
 
 
 def daily_temperatures(history: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The observation record: validating it, converting its times and choosing among versions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampType
@@ -53,14 +55,25 @@ def to_iso_strings(rows: DataFrame, zone: str = ZONE) -> DataFrame:
     return rows.withColumns({f.name: convert(rows[f.name], f.dataType) for f in timed})
 
 
-def parse_event_time(rows: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Turn the ISO text in ``timestamp`` into an instant, or null if it is unreadable."""
-    return rows.withColumn("timestamp", parse_iso(F.col("timestamp"), zone))
+def parse_event_time(
+    rows: DataFrame, zone: str = ZONE, columns: Sequence[str] = ("timestamp",)
+) -> DataFrame:
+    """Turn the ISO text in ``columns`` into instants, or null where it is unreadable."""
+    return rows.withColumns({name: parse_iso(F.col(name), zone) for name in columns})
 
 
 def with_date(rows: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Add the local ``date`` that a row is filed under, however late it arrives."""
-    return rows.withColumn("date", local_date("timestamp", zone))
+    """Add the local ``date`` that a row is filed under, however late it arrives.
+
+    It is null without a timestamp, and for one so far off that its year has no four-digit name.
+    """
+    day = local_date("timestamp", zone)
+    return rows.withColumn("date", F.when(F.year(day).between(1, 9999), day))
+
+
+def undated(rows: DataFrame, zone: str = ZONE) -> DataFrame:
+    """The rows that cannot be filed under a date."""
+    return with_date(rows, zone).where(F.col("date").isNull()).drop("date")
 
 
 def keep_latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -68,7 +81,7 @@ def keep_latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     The choice depends on values alone, so it is the same in any order and on any retry. It is an
     aggregate, which collapses a heavily repeated key before the shuffle. Stored rows without a
-    timestamp have no key and all stay; incoming ones are left out.
+    timestamp have no key and all stay.
     """
     timed = F.col("timestamp").isNotNull()
     versions = union_all(

@@ -20,7 +20,7 @@ from skyledger.functions.times import (
     slot_of,
     slot_start,
 )
-from skyledger.runtime import array_literal
+from skyledger.runtime import array_literal, union_all
 
 # The provider's two endpoints.
 CURRENT_ENDPOINT = "/2.5/weather"
@@ -99,6 +99,27 @@ def backfill_grid(
     return grid.withColumn("requested_at", shifted("anchor", back))
 
 
+def redundant_requests(plan: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per location, how many of a plan's requests would bring nothing new.
+
+    A request is ``stored`` if a reading has its very instant, ``covered`` if one is elsewhere in
+    the same polling slot, and otherwise ``needed``.
+    """
+    readings = observations.selectExpr("district AS name", "timestamp", "1 AS known")
+    both = union_all([readings, plan.selectExpr("name", "requested_at AS timestamp", "1 AS asked")])
+    known, asked = F.count("known") > 0, F.count("asked")
+    by_instant = both.groupBy("name", "timestamp").agg(known.alias("known"), asked.alias("asked"))
+    slots = by_instant.groupBy("name", slot_of("timestamp")).agg(
+        F.sum("asked").alias("requests"),
+        F.sum(F.col("asked") * F.col("known").cast("int")).alias("stored"),
+        F.when(F.bool_or("known"), 0).otherwise(F.sum("asked")).alias("needed"),
+    )
+    requested = slots.where(F.col("requests") > 0).groupBy("name")
+    totals = requested.agg(*(F.sum(name).alias(name) for name in ("requests", "stored", "needed")))
+    covered = F.col("requests") - F.col("stored") - F.col("needed")
+    return totals.select("name", "requests", "stored", covered.alias("covered"), "needed")
+
+
 def gap_grid(locations: DataFrame, observations: DataFrame, budget: int = 40) -> DataFrame:
     """For each location, its ``budget`` most recent polling slots without a reading.
 

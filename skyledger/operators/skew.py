@@ -1,6 +1,6 @@
-"""Give the few very large groups of a table their own way through a job."""
+"""Joins and per-group work on tables in which a few keys hold much of the data."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -14,6 +14,19 @@ MAX_BROADCAST_KEYS = 10_000
 Step = Callable[[DataFrame], DataFrame]
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may have a hot key to a table that was aggregated by that key.
+
+    Adaptive execution broadcasts the lookup if it proves small. Otherwise it splits skewed
+    partitions, but only if both sides come straight from the join's own shuffle, and an aggregate
+    that is already partitioned by the key would skip it. It is therefore partitioned by a hash of
+    the key first, which unlike dealing rows out in turn gives the same result on a retry.
+    """
+    return rows.join(lookup.repartition(F.xxhash64(*keys)), list(keys), how)
+
+
 @dataclass(frozen=True)
 class LargeGroups:
     """The keys that are too large for the plain way of doing something."""

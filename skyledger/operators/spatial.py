@@ -20,7 +20,8 @@ from skyledger.functions.geo import (
     reach,
 )
 from skyledger.operators.locations import places
-from skyledger.runtime import lookup, stage, union_all
+from skyledger.operators.skew import join_lookup
+from skyledger.runtime import stage, union_all
 
 CELL = ("cell_x", "cell_y", "cell_z")
 _FINEST_CELL_M = 4
@@ -114,7 +115,7 @@ def totals_within(
     for _ in range(depth):
         part = F.array(*(F.floor(F.col(axis) / (size / 4)) for axis in AXES)).alias("part")
         parts = with_cell(others, size).groupBy(*cell, part).agg(*bounding_box(), *sums)
-        touching = undecided.join(lookup(parts), cell).where(_nearest_in_box("") < limit**2)
+        touching = join_lookup(undecided, parts, cell).where(_nearest_in_box("") < limit**2)
         inside = _farthest_in_box("") < limit**2
         shares.append(touching.where(inside).select(*points.columns, *measures))
         finer = {name: F.col("part")[index] for index, name in enumerate(CELL)}
@@ -175,7 +176,7 @@ def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFram
     margin = F.least(F.when(F.col("points") >= enough, far_corner), F.lit(limit))
     searches = (
         gridded.where(F.col("turn") == 1)
-        .join(lookup(populous), cell)
+        .transform(join_lookup, populous, cell)
         .groupBy(*AXES)
         .agg(F.min("size").alias("size"), F.min_by(margin, "size").alias("margin"))
     )
@@ -192,7 +193,7 @@ def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFram
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "other_name"))).alias("closest"))
     )
     others = F.filter("closest", lambda entry: entry.other_name != F.col("name"))
-    ranked = points.join(lookup(closest), list(AXES)).select(
+    ranked = join_lookup(points, closest, AXES).select(
         "name", F.posexplode(F.slice(others, 1, count)).alias("index", "entry")
     )
     return ranked.select(

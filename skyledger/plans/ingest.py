@@ -20,7 +20,7 @@ from skyledger.operators.requests import (
     current_requests,
     history_requests,
 )
-from skyledger.runtime import lookup, stage, staged
+from skyledger.runtime import stage, staged
 from skyledger.sources.batches import append_batch
 from skyledger.sources.provider import Provider, fetch
 from skyledger.sources.topics import FolderTopic, Topic
@@ -135,8 +135,8 @@ def ingest_current_strictly(
     with staged(normalize_current(listed, configured_name=configured_name), "polls") as checked:
         _, invalid = split_rejects(checked)
         append_batch(as_received(invalid), publisher.rejects_path)
-        stops = invalid.groupBy("requested_at").agg(F.min(turn).alias("stop"))
-        marked = checked.join(lookup(stops), "requested_at", "left")
+        stops = stage(invalid.groupBy("requested_at").agg(F.min(turn).alias("stop")), "stops")
+        marked = checked.join(stops, "requested_at", "left")
         in_time = F.col("stop").isNull() | (turn < F.col("stop"))
         publisher.send(marked.where(in_time), ("feed", "response_id"))
         # Grouping by the join's own key would stop Spark from splitting a large poll in that join.

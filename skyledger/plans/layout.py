@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import floor_div
 from skyledger.operators.records import with_date
-from skyledger.runtime import lookup
+from skyledger.runtime import stage
 from skyledger.schemas import HISTORY, struct_of
 from skyledger.sources.partitioned import PartitionedTable
 
@@ -23,6 +23,7 @@ def compact_files(source: PartitionedTable, target: PartitionedTable) -> None:
         raise ValueError("compact into another folder, so that a crash cannot lose rows")
     if not source.exists():
         return
+    source.recover()
     rows = source.read().select("*", "_metadata.file_path", "_metadata.row_index")
     earlier_files = Window.partitionBy("date").orderBy("file_path")
     starts = (
@@ -31,7 +32,8 @@ def compact_files(source: PartitionedTable, target: PartitionedTable) -> None:
         .select("file_path", (F.sum("count").over(earlier_files) - F.col("count")).alias("start"))
     )
     output_file = floor_div(F.col("start") + F.col("row_index"), target.max_rows_per_file)
-    numbered = rows.join(lookup(starts), "file_path")
+    # Once staged, the starts have a known size and can be joined without shuffling the rows.
+    numbered = rows.join(stage(starts, "file-starts"), "file_path")
     target.write_as_arranged(numbered.repartition("date", output_file))
 
 

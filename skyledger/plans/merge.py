@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.defaults import ZONE
-from skyledger.operators.records import keep_latest_versions, with_date
+from skyledger.operators.records import keep_latest_versions, undated, with_date
 from skyledger.runtime import MAX_DATES, collect_bounded, union_all
 from skyledger.schemas import KEY_COLUMNS, RECORD
 from skyledger.sources.batches import append_batch
@@ -52,7 +52,8 @@ def upsert_history(raw: DataFrame, history: PartitionedTable, zone: str = ZONE)
     incoming = with_date(raw, zone)
     report = MergeReport.of(incoming)
     log.info("merging into %s: %s", history.path, report)
-    history.revise(report.touched_dates, lambda stored: keep_latest_versions(stored, incoming))
+    dated = incoming.where(F.col("date").isNotNull())
+    history.revise(report.touched_dates, lambda stored: keep_latest_versions(stored, dated))
     return report
 
 
@@ -67,7 +68,7 @@ def merge_daily(
     report = upsert_history(raw, history, zone)
     if report.undated_rows:
         known = scan_parquet(history.spark, quarantine_path, RECORD)
-        append_batch(raw.where(F.col("timestamp").isNull()).exceptAll(known), quarantine_path)
+        append_batch(undated(raw, zone).exceptAll(known), quarantine_path)
     return report
 
 

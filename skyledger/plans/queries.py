@@ -30,10 +30,13 @@ log = logging.getLogger(__name__)
 RECORDING_TIME = datetime.fromisoformat("2024-04-04T03:00:00+07:00")
 
 
+def _stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key table. Without one nothing is stored yet, and every location starts cold."""
+    return scan_parquet(spark, table_path(data_dir, "weather_data"), OBSERVATION_KEY)
+
+
 def _stored_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marks from the key table; without that table every location starts cold."""
-    keys = scan_parquet(spark, table_path(data_dir, "weather_data"), OBSERVATION_KEY)
-    return requests.high_water_marks(keys)
+    return requests.high_water_marks(_stored_keys(spark, data_dir))
 
 
 def ingest_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +160,12 @@ def backfill_plan(
     return requests.history_requests(grid)
 
 
+def backfill_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each location's next backfill would spend calls on readings already stored."""
+    plan = backfill_plan(spark, data_dir)
+    return requests.redundant_requests(plan, _stored_keys(spark, data_dir))
+
+
 def backfill_extend_history(
     spark: SparkSession, data_dir: str, now: datetime = RECORDING_TIME
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from skyledger.functions.times import (
     slot_of,
 )
 from skyledger.operators.locations import listed_names
-from skyledger.runtime import lookup
+from skyledger.operators.skew import join_lookup
 
 STALE_AFTER = 2 * SLOT
 
@@ -107,7 +107,7 @@ def match_district_names(observations: DataFrame, locations: DataFrame) -> DataF
     return (
         spellings.join(names, F.col("district") == F.col("name"), "left")
         .withColumn("folded", fold_name(F.col("district")))
-        .join(lookup(lookalikes), "folded", "left")
+        .transform(join_lookup, lookalikes, ["folded"], "left")
         .select(
             "district",
             "readings",

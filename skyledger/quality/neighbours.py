@@ -12,13 +12,9 @@ from skyledger.functions.geo import AXES, chord_squared, reach
 from skyledger.functions.times import slot_start
 from skyledger.operators.linkage import clique_name
 from skyledger.operators.readings import slot_temperatures
-from skyledger.operators.spatial import (
-    bounding_box,
-    boxes_within,
-    place_points,
-    points_near_boxes,
-)
-from skyledger.runtime import lookup, stage
+from skyledger.operators.skew import join_lookup
+from skyledger.operators.spatial import bounding_box, boxes_within, place_points, points_near_boxes
+from skyledger.runtime import stage
 
 MIN_NEIGHBOURS = 3
 
@@ -38,7 +34,7 @@ def neighbour_check(
 
     around = (
         values.join(doubtful, _BAND, "left_semi")
-        .join(lookup(_deciding_values(doubtful, values, radius_m)), _AREA)
+        .transform(join_lookup, _deciding_values(doubtful, values, radius_m), _AREA)
         .where(chord_squared("", "other_") < reach(radius_m) ** 2)
         .groupBy("name", "slot", "temp", "trimmed")
         .agg(F.sort_array(F.collect_list("other_temp")).alias("temps"))

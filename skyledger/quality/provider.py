@@ -9,7 +9,8 @@ from skyledger.functions.times import MINUTE, local_date
 from skyledger.functions.weather import plausible
 from skyledger.operators.feeds import successful, tag_feeds
 from skyledger.operators.series import as_of_join
-from skyledger.runtime import lookup, stage, union_all
+from skyledger.operators.skew import join_lookup
+from skyledger.runtime import stage, union_all
 
 AGREEMENT_WITHIN = 90 * MINUTE
 
@@ -49,7 +50,7 @@ def provider_names(current: DataFrame) -> DataFrame:
     )
     chosen = chosen.withColumn("renamed", F.col("provider_name") != F.col("name"))
     sharing = chosen.groupBy("provider_name").agg(F.count("*").alias("shared_by"))
-    return chosen.join(lookup(sharing), "provider_name").select(*chosen.columns, "shared_by")
+    return join_lookup(chosen, sharing, ["provider_name"]).select(*chosen.columns, "shared_by")
 
 
 def feed_agreement(current: DataFrame, history: DataFrame) -> DataFrame:

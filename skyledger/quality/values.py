@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import names_where
 from skyledger.functions.weather import PLAUSIBLE_RANGES, dew_point, plausible
-from skyledger.runtime import lookup
+from skyledger.operators.skew import join_lookup
 from skyledger.schemas import KEY_COLUMNS, RECORD_COLUMNS, VALUE_COLUMNS
 from skyledger.sources.tables import write_split
 
@@ -48,7 +48,7 @@ def repeated_keys(observations: DataFrame) -> DataFrame:
     hashed = observations.withColumn("hash", F.xxhash64(*KEY_COLUMNS))
     repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
     versions = (
-        hashed.join(lookup(repeated), "hash", "left_semi")
+        join_lookup(hashed, repeated, ["hash"], "left_semi")
         .groupBy(*RECORD_COLUMNS)
         .agg(F.count_if("stored").alias("in_history"), F.count_if(~F.col("stored")).alias("in_raw"))
     )

@@ -108,15 +108,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def lookup(aggregate: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate for a join with rows that may have a hot key.
-
-    Adaptive execution splits a skewed join partition only if both sides come straight from a
-    shuffle, which an aggregate already partitioned by the key does not.
-    """
-    return aggregate.hint("rebalance")
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name; a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from skyledger.functions.times import EPOCH
 from skyledger.runtime import collect_bounded, union_all
 from skyledger.schemas import RESPONSE
+from skyledger.sources.tables import write_table
 
 MAX_POLLS = 1_000_000
 REQUEST_KEY = ["name", "requested_at"]
@@ -149,7 +150,6 @@ def fetch(
     ``answers`` counts the responses that a request received. Each attempt is written below
     ``folder`` before anything looks at it, so later steps never call the provider again.
     """
-    spark = requests.sparkSession
     run_folder = f"{folder}/run={uuid.uuid4().hex}"
     succeeded = F.col("response.status").eqNullSafe(200)
     waiting = requests.withColumns({"answers": F.lit(0), "response": F.lit(None)})
@@ -162,9 +162,7 @@ def fetch(
             "response": F.coalesce("answer", "response"),
         }
         sent = provider.send(waiting, attempt).withColumns(outcome).drop("answer")
-        path = f"{run_folder}/attempt={attempt}"
-        sent.write.parquet(path)
-        landed = spark.read.schema(sent.schema).parquet(path)
+        landed = write_table(sent, f"{run_folder}/attempt={attempt}")
         settled.append(landed if attempt == attempts else landed.where(succeeded))
         waiting = landed.where(~succeeded)
     return union_all(settled).select(*requests.columns, "answers", "response.*")

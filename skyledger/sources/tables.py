@@ -44,6 +44,12 @@ def stream_parquet(
     )
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and return them as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_split(rows: DataFrame, rejected: Column, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write rows to the ``outcome=accepted`` or ``outcome=rejected`` part of a new folder.
 

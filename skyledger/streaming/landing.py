@@ -8,7 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, FloatType, IntegerType, LongType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    FloatType,
+    IntegerType,
+    LongType,
+    StringType,
+    TimestampType,
+)
 
 from skyledger.defaults import ZONE
 from skyledger.operators.messages import (
@@ -18,7 +26,7 @@ from skyledger.operators.messages import (
     keep_rejected_bytes,
 )
 from skyledger.operators.records import parse_event_time, split_rejects
-from skyledger.runtime import cached, once, union_all
+from skyledger.runtime import cached, once, staged, union_all
 from skyledger.schemas import RECORD, VALUE_COLUMNS, struct_of
 from skyledger.sources.batches import append_batch
 from skyledger.sources.registry import Subject
@@ -27,8 +35,14 @@ from skyledger.sources.topics import Topic
 from skyledger.streaming.runner import start_batches, start_changes
 
 # A raw row is the record plus where it came from and which run of the job landed it.
-_ORIGIN = struct_of(msg_partition=IntegerType(), msg_offset=LongType(), run=IntegerType())
+_ORIGIN = struct_of(
+    msg_partition=IntegerType(), msg_offset=LongType(), msg_time=TimestampType(), run=IntegerType()
+)
 RAW = struct_of(RECORD, _ORIGIN)
+_MESSAGE_ID = ["msg_partition", "msg_offset", "msg_time"]
+_QUARANTINED = struct_of(
+    _ORIGIN, topic=StringType(), msg_value=BinaryType(), schema_id=LongType(), reason=StringType()
+)
 
 
 class UndecodableMessage(ValueError):
@@ -66,7 +80,7 @@ class Landing:
         """
         rows = self._decode(self.topic.read_messages(spark))
         untimed = F.when(F.col("timestamp").isNull(), "no_timestamp")
-        rows = rows.withColumn("reason", F.coalesce("reason", untimed))
+        rows = keep_rejected_bytes(rows.withColumn("reason", F.coalesce("reason", untimed)))
         # Streams shuffle every copy to the task that holds its key, so thin them out beforehand.
         leads = F.arrow_udf(_first_in_batch, BooleanType()).asNondeterministic()("identity")
         thinned = rows.withColumn("identity", once(_identity())).withColumn("leads", leads)
@@ -75,9 +89,24 @@ class Landing:
 
     def land_batch(self, messages: DataFrame, batch: str) -> None:
         """Decode a batch once and store it. Parts that an earlier attempt stored are skipped."""
-        with cached(self._decode(messages)) as rows:
+        with cached(keep_rejected_bytes(self._decode(messages))) as rows:
             self._store(rows, batch)
 
+    def retry_quarantined(self, spark: SparkSession) -> int:
+        """Land the quarantined messages whose schema has since been registered, and count them.
+
+        The quarantine is left as it is; a message that the raw table already has is skipped.
+        """
+        held = scan_parquet(spark, self.quarantine_path, _QUARANTINED)
+        readable, _ = split_rejects(self._decode(held.where(F.col("reason") == "unknown_schema")))
+        with staged(readable.select(*RAW.names), "readable") as candidates:
+            # Narrowing the raw table down first lets the few candidates be the broadcast side.
+            landed = self.read(spark).join(candidates, _MESSAGE_ID, "left_semi")
+            with staged(candidates.join(landed, _MESSAGE_ID, "left_anti"), "rescued") as rescued:
+                if count := rescued.count():
+                    append_batch(rescued, self.raw_path)
+                return count
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The raw table."""
         return scan_parquet(spark, self.raw_path, RAW)
@@ -100,17 +129,19 @@ class Landing:
         )
 
     def _decode(self, messages: DataFrame) -> DataFrame:
-        decoded = keep_rejected_bytes(decode_messages(messages, self.schemas(self.topic.name)))
-        return parse_event_time(flatten_record(decoded, *QUARANTINE_COLUMNS), self.zone)
+        decoded = decode_messages(messages, self.schemas(self.topic.name))
+        rows = parse_event_time(flatten_record(decoded, *QUARANTINE_COLUMNS), self.zone)
+        return rows.withColumn("run", F.lit(self.run).cast("int"))
 
     def _store(self, rows: DataFrame, batch: str) -> None:
-        records, rejects = split_rejects(rows.withColumn("run", F.lit(self.run).cast("int")))
+        records, rejects = split_rejects(rows)
         if self.strict and (bad := rejects.first()):
             raise UndecodableMessage(
                 f"{bad.reason} at {bad.topic} partition {bad.msg_partition} offset {bad.msg_offset}"
             )
+        # Rejects go first: a schema registered before a replay then cannot make a message vanish.
+        append_batch(rejects.select(*_QUARANTINED.names), self.quarantine_path, batch)
         append_batch(records.select(*RAW.names), self.raw_path, batch)
-        append_batch(rejects.select(*QUARANTINE_COLUMNS, "run"), self.quarantine_path, batch)
 
 
 def _identity() -> Column:

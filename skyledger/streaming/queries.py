@@ -81,7 +81,7 @@ def consumer_service(spark: SparkSession, data_dir: str) -> DataFrame:
     append_batch(read_table(spark, data_dir, "raw_observations"), folders.raw)
     topic, schemas = _retained_topic(data_dir), _schemas(spark, data_dir)
     consumer = Consumer(spark, topic, schemas, folders)
-    consumer.serve(merge_time=None, every="100 milliseconds")
+    consumer.serve_once()
     return consumer.history.read()
 
 

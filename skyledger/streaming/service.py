@@ -1,12 +1,14 @@
 """The consumer as a whole, and the path from recorded responses to a merged history."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.defaults import ZONE
 from skyledger.plans.ingest import Publisher
@@ -18,6 +20,8 @@ from skyledger.streaming.merging import RawMerge
 from skyledger.streaming.publishing import publish_feeds
 
 MERGE_TIME = time(4, 0)
+# Each batch with messages adds a subfolder to the raw table, so batches should not be too frequent.
+LANDING_INTERVAL = "30 seconds"
 
 
 @dataclass(frozen=True)
@@ -66,28 +70,27 @@ class Consumer:
             zone=zone,
         )
 
-    def serve(self, merge_time: time | None = MERGE_TIME, every: str = "1 second") -> None:
-        """Merge leftover raw rows, then land the topic and merge daily while it keeps landing.
+    def serve(self, merge_time: time = MERGE_TIME, every: str = LANDING_INTERVAL) -> None:
+        """Keep landing the topic and merge it every day, until the stream is stopped or fails."""
+        with self._landing(every) as stream:
+            while not stream.awaitTermination(seconds_until(merge_time, self.merge.zone)):
+                self.merge.run()
+
+    def serve_once(self) -> None:
+        """One day of ``serve`` without the waiting: merge as soon as the stream has caught up."""
+        with self._landing("100 milliseconds") as stream:
+            stream.processAllAvailable()
+            self.merge.run()
 
-        Runs until the landing stream is stopped or fails. With ``merge_time=None`` there is one
-        merge, as soon as the stream has caught up, and the call then returns.
-        """
+    @contextmanager
+    def _landing(self, every: str) -> Iterator[StreamingQuery]:
+        """Merge the raw rows that an earlier run left behind, then start landing."""
         self.merge.run()
-        landing = self.landing.start(self.spark, every)
+        stream = self.landing.start(self.spark, every)
         try:
-            if merge_time is None:
-                landing.processAllAvailable()
-                self.merge.run()
-                return
-            while not landing.awaitTermination(seconds_until(merge_time, self.merge.zone)):
-                self.merge.run()
+            yield stream
         finally:
-            landing.stop()
-
-    def catch_up(self) -> None:
-        """Land what the topic holds now and merge it, leaving nothing running."""
-        self.landing.start(self.spark).awaitTermination()
-        self.merge.run()
+            stream.stop()
 
 
 def seconds_until(time_of_day: time, zone: str, now: datetime | None = None) -> int:
@@ -112,5 +115,6 @@ def build_history(
     publish_feeds(current, history, publisher, progress, configured_name=True).awaitTermination()
     subject = Subject.as_published(topic.name, topic.schema_id)
     consumer = Consumer(current.sparkSession, topic, lambda _: subject, folders, publisher.zone)
-    consumer.catch_up()
+    consumer.landing.start(consumer.spark).awaitTermination()
+    consumer.merge.run()
     return consumer.history.read()

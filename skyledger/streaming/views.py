@@ -7,11 +7,10 @@ increments, so a replayed batch writes the same rows again and counts nothing tw
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -34,10 +33,6 @@ from skyledger.streaming.runner import start_changes
 DISTRICT_BUCKETS = 16
 
 
-def _district_bucket() -> Column:
-    return F.pmod(F.hash("district"), F.lit(DISTRICT_BUCKETS))
-
-
 class LiveView(ABC):
     """A table of ``schema`` at ``path``, partitioned by its last column."""
 
@@ -51,8 +46,11 @@ class LiveView(ABC):
         self, stream: DataFrame, progress_path: str, every: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of observations, resuming with the state in ``progress_path``."""
-        changes = self.aggregate(stream)
-        return start_changes(changes, lambda rows, _: self.store(rows), progress_path, every)
+
+        def store(changes: DataFrame, _batch: str) -> None:
+            self.table.upsert(changes, self.keys)
+
+        return start_changes(self.aggregate(stream), store, progress_path, every)
 
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""
@@ -62,10 +60,6 @@ class LiveView(ABC):
     def aggregate(self, observations: DataFrame) -> DataFrame:
         """The running aggregate, with the table's partition column."""
 
-    def store(self, changes: DataFrame) -> None:
-        """Write the aggregate's changed rows."""
-        self.table.upsert(changes, self.keys)
-
 
 class WindowStats(LiveView):
     """Figures per district for 24-hour windows that start every six hours from local midnight."""
@@ -107,62 +101,51 @@ class LatestConditions(LiveView):
         newest = timed.groupBy("district").agg(
             F.max(F.struct("timestamp", *VALUE_COLUMNS)).alias("newest"), F.count("*").alias("seen")
         )
-        return newest.select("district", "newest.*", "seen", _district_bucket().alias("bucket"))
-
-
-_EPISODE = struct_of(
-    started=TimestampType(), ended=TimestampType(), readings=LongType(), thunder=BooleanType()
-)
+        bucket = F.pmod(F.hash("district"), F.lit(DISTRICT_BUCKETS))
+        return newest.select("district", "newest.*", "seen", bucket.alias("bucket"))
 
 
 class RainEpisodes(LiveView):
     """Each district's runs of wet readings that are at most four hours apart.
 
     Spark's session windows would have to drop late rows or rewrite every session in each batch.
-    The state here is one span per district and fixed four-hour period, inside which no gap can be
-    too long. Episodes are chains of spans, rebuilt when a span changes, so that a late reading can
-    join two of them.
+    What is kept here is one span per district and fixed four-hour period, inside which no gap can
+    be too long. Spans are chained into episodes on reading, so a late reading can join two of them
+    and still rewrites only its own date.
     """
 
     max_gap = 4 * HOUR
     keys = ("district", "period")
     schema = struct_of(
-        struct_of(district=StringType()),
-        _EPISODE,
-        spans=ArrayType(struct_of(_EPISODE, period=LongType())),
-        bucket=IntegerType(),
+        district=StringType(),
+        period=LongType(),
+        started=TimestampType(),
+        ended=TimestampType(),
+        readings=LongType(),
+        thunder=BooleanType(),
+        date=DateType(),
     )
 
     def aggregate(self, observations: DataFrame) -> DataFrame:
         wet = observations.where(F.col("timestamp").isNotNull() & is_wet())
         period = floor_div(F.unix_micros("timestamp"), self.max_gap).alias("period")
-        return wet.groupBy("district", period).agg(
+        spans = wet.groupBy("district", period).agg(
             F.min("timestamp").alias("started"),
             F.max("timestamp").alias("ended"),
             F.count("*").alias("readings"),
             F.bool_or(is_thunder()).alias("thunder"),
-            _district_bucket().alias("bucket"),
         )
-
-    def store(self, changes: DataFrame) -> None:
-        def revision(episodes: DataFrame) -> DataFrame:
-            spans = episodes.select("district", "bucket", F.inline("spans"))
-            unchanged = spans.join(changes, list(self.keys), "left_anti")
-            return self._chain(unchanged.unionByName(changes))
-
-        self.table.revise(self.table.partitions_of(changes), revision)
+        period_start = F.timestamp_micros(F.col("period") * self.max_gap)
+        return spans.withColumn("date", local_date(period_start))
 
     def read(self) -> DataFrame:
-        return super().read().drop("spans")
-
-    def _chain(self, spans: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("district").orderBy("period")
         continues = F.col("started") <= shifted(F.lag("ended").over(in_time), self.max_gap)
-        numbered = spans.withColumn("episode", run_number(continues, in_time))
-        return numbered.groupBy("district", "bucket", "episode").agg(
+        numbered = super().read().withColumn("episode", run_number(continues, in_time))
+        episodes = numbered.groupBy("district", "episode").agg(
             F.min("started").alias("started"),
             F.max("ended").alias("ended"),
             F.sum("readings").alias("readings"),
             F.bool_or("thunder").alias("thunder"),
-            F.collect_list(F.struct(*_EPISODE.names, "period")).alias("spans"),
         )
+        return episodes.drop("episode")

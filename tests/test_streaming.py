@@ -47,7 +47,9 @@ def forget_last_commit(progress) -> None:
 
 
 def quarantined(spark, landing):
-    return rows_of(spark.read.parquet(landing.quarantine_path), "msg_offset", "reason")
+    held = spark.read.parquet(landing.quarantine_path)
+    assert held.where("msg_value IS NULL").isEmpty()
+    return rows_of(held, "msg_offset", "reason")
 
 
 def test_restarts_and_replays_land_and_quarantine_each_message_once(spark, consumer, tmp_path):
@@ -74,7 +76,7 @@ def test_a_strict_landing_fails_and_the_next_passes_expired_files(spark, consume
     assert rows_of(consumer.landing.read(spark), "msg_offset") == [(9,)]
 
 
-def test_a_live_landing_learns_of_new_schemas(spark, consumer, tmp_path):
+def test_a_landing_learns_of_new_schemas_and_rescues_early_messages(spark, consumer, tmp_path):
     entries = [(1, 1, builders.schema_text(builders.V1))]
     landing = replace(consumer.landing, schemas=lambda topic: Subject.of(topic, entries))
     send(tmp_path, 0, frame(observation(), 7))
@@ -88,6 +90,8 @@ def test_a_live_landing_learns_of_new_schemas(spark, consumer, tmp_path):
         query.stop()
     assert quarantined(spark, landing) == [(0, "unknown_schema")]
     assert rows_of(landing.read(spark), "msg_offset") == [(1,)]
+    assert [landing.retry_quarantined(spark) for _ in range(2)] == [1, 0]
+    assert rows_of(landing.read(spark), "msg_offset", "district") == [(0, "Alder"), (1, "Alder")]
 
 
 def test_repeats_stay_out_across_restarts_but_revisions_land(spark, consumer, tmp_path):
@@ -122,13 +126,14 @@ def test_raw_files_are_merged_once_and_latecomers_wait_for_the_next_run(consumer
 def test_the_service_merges_leftovers_first_and_can_start_again(spark, consumer, tmp_path):
     leftovers = [observation(), observation(timestamp=None)]
     write_file(tmp_path / "raw/leftovers.parquet", leftovers, RECORD)
-    send(tmp_path, 0, frame(observation(temp=1.0)), frame(observation(timestamp="soon")))
-    consumer.serve(merge_time=None)
+    undatable = (frame(observation(timestamp=text)) for text in ("soon", "9999-12-31T23:59:59Z"))
+    send(tmp_path, 0, frame(observation(temp=1.0)), *undatable)
+    consumer.serve_once()
     written = data_files(tmp_path)
-    consumer.serve(merge_time=None)
+    consumer.serve_once()
     assert data_files(tmp_path) == written and not spark.streams.active
     assert rows_of(consumer.history.read(), "temp") == [(1.0,)]
-    assert spark.read.parquet(consumer.merge.quarantine_path).count() == 2
+    assert spark.read.parquet(consumer.merge.quarantine_path).count() == 3
 
 
 def test_the_daily_merge_runs_while_the_stream_is_live(spark, consumer, tmp_path, monkeypatch):
@@ -141,7 +146,7 @@ def test_the_daily_merge_runs_while_the_stream_is_live(spark, consumer, tmp_path
 
     monkeypatch.setattr(service, "seconds_until", merge_is_due_once)
     send(tmp_path, 0, frame(observation()))
-    consumer.serve()
+    consumer.serve(every="100 milliseconds")
     assert consumer.history.read().count() == 1
 
 
