@@ -1,5 +1,6 @@
 """A partitioned Parquet folder whose partitions are replaced whole, by one writer at a time."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.defaults import MAX_ROWS_PER_FILE
 from skyledger.runtime import MAX_DATES, collect_bounded, small_table
-from skyledger.schemas import HISTORY
+from skyledger.schemas import HISTORY, KEY_COLUMNS
 from skyledger.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -19,12 +20,16 @@ _APPLIED = "_applied"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """The folder at ``path``, partitioned by the date or integer ``column`` of ``schema``."""
+    """The folder at ``path``, partitioned by the date or integer ``column`` of ``schema``.
+
+    Once a revised partition outgrows one file, its files are cut and sorted along ``order``.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     column: str = "date"
+    order: Sequence[str] = ()
     max_rows_per_file: int = MAX_ROWS_PER_FILE
 
     def exists(self) -> bool:
@@ -97,9 +102,25 @@ class PartitionedTable:
                 self._apply(f"{self.path}/{name}")
 
     def _apply(self, pending: str) -> None:
-        self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(f"{pending}/rows"))
+        rows = self.spark.read.schema(self.schema).parquet(f"{pending}/rows")
+        if files_needed := self._ordered_files(rows):
+            keys = (self.column, *self.order)
+            arranged = rows.repartitionByRange(files_needed, *keys).sortWithinPartitions(*keys)
+            self.write_as_arranged(arranged)
+        else:
+            self.overwrite_partitions(rows)
         files.make_folder(self.spark, f"{pending}/{_APPLIED}")
 
+    def _ordered_files(self, rows: DataFrame) -> int:
+        """How many ranges to cut ``rows`` into; none if every partition fits one file."""
+        if not self.order:
+            return 0
+        sizes = collect_bounded(rows.groupBy(self.column).count(), MAX_DATES, "partitions")
+        if all(size <= self.max_rows_per_file for _, size in sizes):
+            return 0
+        # Ranges come from a sample, so they are aimed a little below the limit.
+        return math.ceil(sum(size for _, size in sizes) / (0.8 * self.max_rows_per_file))
+
     def _folders(self, values: Iterable) -> list[str]:
         wanted = {f"{self.column}={_NULL_PARTITION if v is None else v}" for v in values}
         return [f"{self.path}/{n}" for n in files.children(self.spark, self.path) if n in wanted]
@@ -110,8 +131,11 @@ class PartitionedTable:
 
 
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The stored history: observations filed by their local date."""
-    return PartitionedTable(spark, path, HISTORY)
+    """The stored history: observations filed by their local date.
+
+    Keeping a district's rows together lets readers skip files and aggregate before they shuffle.
+    """
+    return PartitionedTable(spark, path, HISTORY, order=KEY_COLUMNS)
 
 
 def store_history(rows: DataFrame, path: str) -> PartitionedTable:

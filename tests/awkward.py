@@ -21,7 +21,7 @@ TOWNS = {"Seam": (0.0, 180.0), "North": (89.98, 0.0), "Zero": (0.0, 0.0), "Hill"
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
-    """Write all the tables of a data folder."""
+    """Write all the tables of a data folder, each in two files and in no order."""
     rng = random.Random(seed)
     locations = _locations(rng)
     names = sorted({row["name"] for row in locations if row["name"]})
@@ -38,7 +38,10 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         **_responses(rng, [*names[:5], "Lost", "Unlisted", None]),
     }
     for name, rows in tables.items():
-        builders.write_file(folder / f"{name}.parquet", rng.sample(rows, len(rows)), TABLES[name])
+        shuffled = rng.sample(rows, len(rows))
+        for part in range(2):
+            path = folder / f"{name}.parquet" / f"part-{part}.parquet"
+            builders.write_file(path, shuffled[part::2], TABLES[name])
 
 
 def _locations(rng: random.Random) -> list[dict]:

@@ -83,6 +83,16 @@ def test_a_crash_in_the_middle_of_a_swap_loses_no_stored_row(spark, history, tmp
     assert kept == [(at(),), (at(hours=3),), (at(hours=6),)]
 
 
+def test_a_large_date_is_cut_into_files_of_neighbouring_districts(history, tmp_path):
+    names = ["hot"] * 20 + [f"d{n:02}" for n in range(40)]
+    rows = [observation(name, at(minutes=n)) for n, name in enumerate(names * 5)]
+    merge(replace(history, max_rows_per_file=50), tmp_path, "raw", rows)
+    written = (tmp_path / "history" / f"date={FIRST}").glob("*.parquet")
+    contents = sorted(pq.read_table(path)["district"].to_pylist() for path in written)
+    assert len(contents) <= 8 and max(map(len, contents)) <= 50
+    assert [name for content in contents for name in content] == sorted(["Alder", *names * 5])
+
+
 def test_replacing_drops_the_stored_rows_of_touched_dates_only(history, tmp_path):
     rows = [observation("New", at(hours=3)), observation("New", None)]
     write_file(tmp_path / "raw.parquet", rows, RECORD)
