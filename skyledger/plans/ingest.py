@@ -171,7 +171,12 @@ def ingest_backfill(
     answers_path: str,
     publisher: Publisher,
     policy: BackfillPolicy = BackfillPolicy(),
+    *,
+    unwrap: bool = False,
 ) -> PublishReport:
-    """Plan, fetch and publish a backfill. A failed request is kept as a reject and skipped."""
+    """Plan, fetch and publish a backfill. A failed request is kept as a reject and skipped.
+
+    With ``unwrap``, bodies that hold their fields in a ``data`` array are accepted too.
+    """
     answers = scan_historical(locations, marks, now, provider, answers_path, policy)
-    return publisher.publish_responses(normalize_historical(answers), "step")
+    return publisher.publish_responses(normalize_historical(answers, unwrap=unwrap), "step")

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at ``path``; 0 for a folder or a missing path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+
+
 def children(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """The sorted names directly inside a folder that match a glob; none if it is missing."""
     file_system, location = _resolve(spark, path)

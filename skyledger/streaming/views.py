@@ -149,3 +149,10 @@ class RainEpisodes(LiveView):
             F.bool_or("thunder").alias("thunder"),
         )
         return episodes.drop("episode")
+
+
+VIEWS = {
+    "window-stats": WindowStats,
+    "latest-conditions": LatestConditions,
+    "rain-episodes": RainEpisodes,
+}

@@ -2,6 +2,7 @@
 
 import json
 import struct
+import uuid
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -156,3 +157,9 @@ def write_file(path: Path, rows, schema) -> None:
     """Write dictionaries as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
+
+
+def embedded_database(spark) -> str:
+    """The URL of a new Derby database inside the session's JVM, which writes no log file."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
