@@ -10,11 +10,12 @@ from skyledger.functions.geo import AXES, EARTH_RADIUS_M, chord_squared, distanc
 from skyledger.functions.times import slot_of, slot_start
 from skyledger.functions.weather import is_wet
 from skyledger.operators.components import connected_components
+from skyledger.operators.grid import place_points
 from skyledger.operators.linkage import clique_name, linked_cliques
 from skyledger.operators.locations import places
+from skyledger.operators.proximity import search_depth, totals_within
 from skyledger.operators.readings import daily_temperatures
 from skyledger.operators.skew import join_lookup
-from skyledger.operators.spatial import place_points, search_depth, totals_within
 from skyledger.runtime import MAX_DATES, array_literal, collect_bounded, stage, union_all
 
 GRID_POINTS_PER_DEGREE = 20

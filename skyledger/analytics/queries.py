@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import climate, daily, maps, sketches, timeline, trailing
+from skyledger.operators.grid import place_points
+from skyledger.operators.proximity import nearest_neighbours
 from skyledger.operators.readings import pooled
-from skyledger.operators.spatial import nearest_neighbours, place_points
 from skyledger.runtime import scratch_folder
 from skyledger.sources.tables import read_history, read_table, read_tables, write_table
 

@@ -74,7 +74,7 @@ def _bucketed(readings: DataFrame) -> DataFrame:
         .withColumn("stats", _combined("stats", between.rangeBetween(1 - _BUCKETS_PER_DAY, -1)))
     )
 
-    in_bucket = Window.partitionBy("district", "bucket")
+    in_bucket = Window.partitionBy("bucket", "district")
     arrived = so_far(in_bucket.orderBy("at"))
     unexpired = so_far(in_bucket.orderBy(F.desc("at"), F.col("expiring").isNotNull()))
     both = F.struct(

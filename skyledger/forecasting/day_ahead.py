@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.forecasting.holdout import TEST_SLOTS, latest_slot
 from skyledger.forecasting.linear import dot, gram_matrix
 from skyledger.functions.times import SLOTS_PER_DAY, slot_start
-from skyledger.operators.readings import day_courses, timed_readings
+from skyledger.operators.readings import course_days_away, day_courses, timed_readings
 from skyledger.runtime import stage
 
 _INPUTS = 2 * SLOTS_PER_DAY + 1
@@ -20,13 +20,11 @@ def day_sequences(observations: DataFrame) -> DataFrame:
 
     ``past`` holds those 16 temperatures and ``future`` the next eight, with nulls for empty slots.
     """
-    in_time = Window.partitionBy("district").orderBy("day")
-    before, after = (F.first("temps").over(in_time.rangeBetween(n, n)) for n in (-1, 1))
     sequences = day_courses(observations).select(
         "district",
         ((F.col("day") + 1) * SLOTS_PER_DAY).alias("origin"),
-        F.concat(before, "temps").alias("past"),
-        after.alias("future"),
+        F.concat(course_days_away(-1), "temps").alias("past"),
+        course_days_away(1).alias("future"),
     )
     return sequences.where(F.forall("past", lambda temp: temp.isNotNull()))
 
@@ -70,10 +68,11 @@ class DayAheadModel:
 
 
 def _with_inputs(sequences: DataFrame) -> DataFrame:
+    """Add ``inputs``: the past temperatures less their mean, and a constant."""
     count = 2 * SLOTS_PER_DAY
-    shape = F.transform("past", lambda temp: temp - F.col("level"))
-    levelled = sequences.withColumn("level", dot("past", [1 / count] * count))
-    return levelled.withColumn("inputs", F.array_append(shape, 1.0))
+    level = F.array_repeat(dot("past", [1 / count] * count), count)
+    shape = F.zip_with("past", level, lambda temp, mean: temp - mean)
+    return sequences.withColumn("inputs", F.array_append(shape, 1.0))
 
 
 def backtest_day_ahead(observations: DataFrame) -> DataFrame:

@@ -9,44 +9,83 @@ from pyspark.sql import functions as F
 
 from skyledger.forecasting.holdout import first_test_slot, latest_slot
 from skyledger.functions.times import SLOTS_PER_DAY, slot_start, time_of_day
-from skyledger.operators.readings import slot_temperatures, timed_readings
+from skyledger.operators.readings import (
+    course_days_away,
+    day_courses,
+    slot_temperatures,
+    timed_readings,
+    unpack_slots,
+)
 
 MIN_AUTOREGRESSION_VALUES = 50
 MIN_TREND_VALUES = 80
 # The standard normal's 90% point: a band this many errors either way holds 80%.
 _BAND_ERRORS = 1.2816
+_LAGS = {"now": 0, "last_poll": 1, "yesterday": SLOTS_PER_DAY, "before_that": SLOTS_PER_DAY + 1}
 
 
-def _earlier(column: str, slots: int) -> Column:
-    """The district's value exactly ``slots`` slots before, or null if that slot is empty."""
-    frame = Window.partitionBy("district").orderBy("slot").rangeBetween(-slots, -slots)
-    return F.first(column).over(frame)
+def _with_recent(courses: DataFrame, days: int) -> DataFrame:
+    """Add ``recent``: the slots of the ``days`` before and of the day itself, newest last."""
+    return courses.withColumn("recent", F.concat(*map(course_days_away, range(-days, 0)), "temps"))
+
+
+def _earlier(slots: int) -> Column:
+    """The value exactly ``slots`` slots before an unpacked one, or null if that slot is empty."""
+    return F.element_at("recent", F.col("phase") - SLOTS_PER_DAY - slots)
 
 
 def backtest_baselines(observations: DataFrame) -> DataFrame:
     """Per district, the errors of three naive forecasts over the slots that all three cover."""
-    day = SLOTS_PER_DAY
-    lags = {f"back_{slots}": _earlier("temp", slots) for slots in (1, day, 2 * day, 3 * day)}
-    last_poll, *same_time = map(F.col, lags)
+    same_time = [_earlier(days * SLOTS_PER_DAY) for days in (1, 2, 3)]
     forecasts = {
-        "last_poll": last_poll,
+        "last_poll": _earlier(1),
         "yesterday": same_time[0],
         "three_day_mean": sum(same_time) / len(same_time),
     }
+    errors = {method: forecast - F.col("temp") for method, forecast in forecasts.items()}
     scores = [
         F.struct(
             F.lit(method).alias("method"),
             F.count("*").alias("scored"),
-            F.avg(F.abs(forecast - F.col("temp"))).alias("mae"),
-            F.sqrt(F.avg((forecast - F.col("temp")) ** 2)).alias("rmse"),
+            F.avg(F.abs(method)).alias("mae"),
+            F.sqrt(F.avg(F.col(method) * F.col(method))).alias("rmse"),
         )
-        for method, forecast in forecasts.items()
+        for method in errors
     ]
-    scorable = slot_temperatures(observations).withColumns(lags).dropna(subset=list(lags))
+    values = unpack_slots(_with_recent(day_courses(observations), days=3))
+    scorable = values.withColumns(errors).dropna(subset=list(errors))
     scored = scorable.groupBy("district").agg(F.array(*scores).alias("scores"))
     return scored.select("district", F.inline("scores"))
 
 
+def _departures(observations: DataFrame) -> DataFrame:
+    """The slots that have all the ``_LAGS``, each as a departure from the district's daily cycle.
+
+    The cycle comes from the slots before the test week, which are marked as ``known``.
+    """
+    district = Window.partitionBy("district")
+    test_start = first_test_slot(timed_readings(observations))
+    courses = _with_recent(day_courses(observations), days=2).withColumn("test_start", test_start)
+    known_slots = F.col("test_start") - F.col("day") * SLOTS_PER_DAY
+    cycle = (
+        F.avg(F.when(known_slots > phase, F.col("temps")[phase])).over(district)
+        for phase in range(SLOTS_PER_DAY)
+    )
+
+    def usual(slots_before: int) -> Column:
+        """The cycle's level then, or yesterday's value for a time of day not seen before."""
+        level = F.col("cycle")[time_of_day(F.col("phase") - slots_before)]
+        return F.coalesce(level, _earlier(SLOTS_PER_DAY + slots_before % SLOTS_PER_DAY))
+
+    departures = {name: _earlier(slots) - usual(slots) for name, slots in _LAGS.items()}
+    return (
+        unpack_slots(courses.withColumn("cycle", F.array(*cycle)))
+        .withColumns({**departures, "known": F.col("slot") < F.col("test_start")})
+        .select("district", "slot", "temp", "known", usual(0).alias("usual"), *departures)
+        .dropna()
+    )
+
+
 def autoregressive_forecast(observations: DataFrame) -> DataFrame:
     """One-slot-ahead forecasts for the test week, from a seasonal autoregression per district.
 
@@ -54,39 +93,26 @@ def autoregressive_forecast(observations: DataFrame) -> DataFrame:
     ``(1 - aB)(1 - bB^8) d = noise``, where ``B`` steps back one slot. ``a`` and then ``b`` are
     fitted by least squares on the values before the test week.
     """
-    values = slot_temperatures(observations)
-    known = F.col("slot") < first_test_slot(timed_readings(observations))
     district = Window.partitionBy("district")
-    known_mean = F.avg(F.when(F.col("known"), F.col("temp")))
-    cycle = F.coalesce(
-        known_mean.over(Window.partitionBy("district", time_of_day("slot"))),
-        known_mean.over(district),
-    )
-    lags = {f"back_{n}": _earlier("departure", n) for n in (1, SLOTS_PER_DAY, SLOTS_PER_DAY + 1)}
-    usable = (
-        values.withColumn("known", known)
-        .withColumn("cycle", cycle)
-        .withColumn("departure", F.col("temp") - F.col("cycle"))
-        .withColumns(lags)
-        .dropna(subset=list(lags))
-    )
 
     def slope(target: Column, source: Column) -> Column:
         """Least squares through the origin. The added one keeps a flat series at zero."""
         source = F.when(F.col("known"), source)
         return F.sum(source * target).over(district) / (F.sum(source * source).over(district) + 1)
 
-    now, last_poll, yesterday, before_that = map(F.col, ["departure", *lags])
+    now, last_poll, yesterday, before_that = map(F.col, _LAGS)
     carried = F.col("a") * last_poll
     yesterdays_surprise = yesterday - F.col("a") * before_that
-    fitted = usable.withColumns(
-        {"a": slope(now, last_poll), "examples": F.count_if("known").over(district)}
-    ).withColumn("b", slope(now - carried, yesterdays_surprise))
+    fitted = (
+        _departures(observations)
+        .withColumns({"a": slope(now, last_poll), "examples": F.count_if("known").over(district)})
+        .withColumn("b", slope(now - carried, yesterdays_surprise))
+    )
     return fitted.where(~F.col("known") & (F.col("examples") >= MIN_AUTOREGRESSION_VALUES)).select(
         "district",
         slot_start(F.col("slot")).alias("slot"),
         F.col("temp").alias("actual"),
-        (F.col("cycle") + carried + F.col("b") * yesterdays_surprise).alias("predicted"),
+        (F.col("usual") + carried + F.col("b") * yesterdays_surprise).alias("predicted"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, chord_squared, reach
-from skyledger.operators.spatial import (
+from skyledger.operators.grid import (
     bounding_box,
     box_gap_squared,
     boxes_within,

@@ -5,7 +5,7 @@ it had. A window over one district's aggregated rows is therefore bounded by the
 a catch-all name that holds a large share of the table.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import SLOTS_PER_DAY, floor_div, slot_of, time_of_day
@@ -41,15 +41,25 @@ def day_courses(observations: DataFrame) -> DataFrame:
     return by_day.agg(F.array(*temps).alias("temps"))
 
 
-def slot_temperatures(observations: DataFrame) -> DataFrame:
-    """The mean ``temp`` of each district and polling ``slot``, partitioned by district.
+def course_days_away(days: int) -> Column:
+    """The district's ``temps`` that many days later, or earlier; all null if that day has none."""
+    that_day = Window.partitionBy("district").orderBy("day").rangeBetween(days, days)
+    return F.coalesce(F.first("temps").over(that_day), F.array_repeat(F.lit(None), SLOTS_PER_DAY))
+
+
+def unpack_slots(courses: DataFrame) -> DataFrame:
+    """One row per filled slot of each day, with its ``temp``, ``slot`` and ``phase`` in the day.
 
-    A day's slots cross both shuffles as one row, and are taken apart only afterwards.
+    Shuffles and windows cost far less on whole days, so this is best done last.
     """
-    days = day_courses(observations).repartition("district")
-    slots = days.select("district", "day", F.posexplode("temps").alias("phase", "temp")).dropna()
-    slot = F.col("day") * SLOTS_PER_DAY + F.col("phase")
-    return slots.select("district", slot.alias("slot"), "temp")
+    slots = courses.select("*", F.posexplode("temps").alias("phase", "temp")).dropna(subset="temp")
+    return slots.withColumn("slot", F.col("day") * SLOTS_PER_DAY + F.col("phase"))
+
+
+def slot_temperatures(observations: DataFrame) -> DataFrame:
+    """The mean ``temp`` of each district and polling ``slot``, partitioned by district."""
+    courses = day_courses(observations).repartition("district")
+    return unpack_slots(courses).select("district", "slot", "temp")
 
 
 def daily_temperatures(history: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def with_neighbours(
     """
 
     def link(unsettled: DataFrame, *bucket: Column) -> DataFrame:
-        window = Window.partitionBy(*keys, *bucket).orderBy(order)
+        window = Window.partitionBy(*bucket, *keys).orderBy(order)
         found = {"before": F.lag(item).over(window), "after": F.lead(item).over(window)}
         return unsettled.withColumns({side: F.coalesce(side, found[side]) for side in found})
 
@@ -74,7 +74,7 @@ def as_of_join(
         .withColumn(order, F.col("mark")[order])
     )
 
-    in_bucket = Window.partitionBy(*keys, "bucket")
+    in_bucket = Window.partitionBy("bucket", *keys)
     forward = so_far(in_bucket.orderBy(order, "is_probe"))
     backward = so_far(in_bucket.orderBy(F.desc(order), F.desc("is_probe")))
     return (

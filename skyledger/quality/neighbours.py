@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, chord_squared, reach
 from skyledger.functions.times import slot_start
+from skyledger.operators.grid import bounding_box, boxes_within, place_points, points_near_boxes
 from skyledger.operators.linkage import clique_name
 from skyledger.operators.readings import slot_temperatures
 from skyledger.operators.skew import join_lookup
-from skyledger.operators.spatial import bounding_box, boxes_within, place_points, points_near_boxes
 from skyledger.runtime import stage
 
 MIN_NEIGHBOURS = 3

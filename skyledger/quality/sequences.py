@@ -24,7 +24,7 @@ def stuck_readings(observations: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("temp", "humidity", "pressure")).alias("measures"))
         .withColumn("minute", floor_div(F.unix_micros("timestamp"), MINUTE))
     )
-    in_minute = Window.partitionBy("district", "minute").orderBy("timestamp")
+    in_minute = Window.partitionBy("minute", "district").orderBy("timestamp")
     measures = F.col("measures")
     pieces = (
         readings.withColumns(

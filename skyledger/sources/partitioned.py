@@ -38,9 +38,11 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The whole table; empty if it has not been written yet."""
-        if not self.exists():
-            return small_table(self.spark, [], self.schema)
-        return self._scan([self.path])
+        return self._scan([self.path] if self.exists() else [])
+
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The rows of some partitions, without even listing the files of the others."""
+        return self._scan(self._folders(values))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` belong to."""
@@ -67,7 +69,7 @@ class PartitionedTable:
         )
 
     def revise(self, values: Sequence, revision: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions by ``revision`` of their stored rows, without listing the rest.
+        """Replace some partitions by ``revision`` of their stored rows, which must not empty any.
 
         Spark swaps a partition by dropping the old folder first, so a crash at that moment would
         lose stored rows. The new content is therefore saved beside the table before the swap, and
@@ -77,11 +79,11 @@ class PartitionedTable:
         if not values:
             return
         folders = self._folders(values)
+        revised = revision(self._scan(folders)).select(*self.schema.names)
         if not folders:
-            self.overwrite_partitions(revision(small_table(self.spark, [], self.schema)))
+            self.overwrite_partitions(revised)
             return
         pending = files.WorkFolder(self.spark, self.path, _PENDING)
-        revised = revision(self._scan(folders)).select(*self.schema.names)
         revised.write.parquet(f"{pending.path}/rows")
         files.make_folder(self.spark, f"{pending.path}/{_READY}")
         self._apply(pending.path)
@@ -126,6 +128,8 @@ class PartitionedTable:
         return [f"{self.path}/{n}" for n in files.children(self.spark, self.path) if n in wanted]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 

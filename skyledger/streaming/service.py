@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -32,11 +32,12 @@ class Folders:
     history: str
     quarantine: str
     progress: str
+    merge_log: str
 
     @classmethod
     def under(cls, root: str) -> "Folders":
         """The standard layout below one shared folder."""
-        return cls(*(f"{root}/{name}" for name in ("raw", "history", "quarantine", "progress")))
+        return cls(*(f"{root}/{field.name}" for field in fields(cls)))
 
 
 class Consumer:
@@ -67,6 +68,7 @@ class Consumer:
             self.history,
             quarantine_path=f"{folders.quarantine}/rows",
             progress_path=f"{folders.progress}/merge",
+            log_path=folders.merge_log,
             zone=zone,
         )
 
@@ -74,18 +76,18 @@ class Consumer:
         """Keep landing the topic and merge it every day, until the stream is stopped or fails."""
         with self._landing(every) as stream:
             while not stream.awaitTermination(seconds_until(merge_time, self.merge.zone)):
-                self.merge.run()
+                self.merge.merge_new()
 
     def serve_once(self) -> None:
         """One day of ``serve`` without the waiting: merge as soon as the stream has caught up."""
         with self._landing("100 milliseconds") as stream:
             stream.processAllAvailable()
-            self.merge.run()
+            self.merge.merge_new()
 
     @contextmanager
     def _landing(self, every: str) -> Iterator[StreamingQuery]:
         """Merge the raw rows that an earlier run left behind, then start landing."""
-        self.merge.run()
+        self.merge.merge_new()
         stream = self.landing.start(self.spark, every)
         try:
             yield stream
@@ -116,5 +118,5 @@ def build_history(
     subject = Subject.as_published(topic.name, topic.schema_id)
     consumer = Consumer(current.sparkSession, topic, lambda _: subject, folders, publisher.zone)
     consumer.landing.start(consumer.spark).awaitTermination()
-    consumer.merge.run()
+    consumer.merge.merge_new()
     return consumer.history.read()

@@ -13,10 +13,11 @@ from pyspark.sql.types import StructType
 from skyledger.analytics import climate, queries, trailing
 from skyledger.operators import skew
 from skyledger.operators.components import connected_components
+from skyledger.operators.grid import place_points
 from skyledger.operators.linkage import clique_name, linked_cliques
+from skyledger.operators.proximity import nearest_neighbours, totals_within
 from skyledger.operators.quantiles import histogram_quantiles
 from skyledger.operators.series import as_of_join, with_neighbours
-from skyledger.operators.spatial import nearest_neighbours, place_points, totals_within
 from skyledger.quality.neighbours import neighbour_check
 from skyledger.runtime import collect_bounded, small_table
 from skyledger.schemas import LOCATION, RECORD

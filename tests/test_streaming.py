@@ -63,6 +63,7 @@ def test_restarts_and_replays_land_and_quarantine_each_message_once(spark, consu
     landed = rows_of(consumer.landing.read(spark), "msg_offset", "timestamp", "run")
     assert landed == [(0, at(), 1), (2, at(), 2), (3, None, 2)]
     assert quarantined(spark, consumer.landing) == [(1, "short_frame")]
+    assert rows_of(replace(consumer.landing, run=2).resume_report(spark)) == [(0, 1, 2, 1, 2)]
 
 
 def test_a_strict_landing_fails_and_the_next_passes_expired_files(spark, consumer, tmp_path):
@@ -113,14 +114,15 @@ def test_raw_files_are_merged_once_and_latecomers_wait_for_the_next_run(consumer
             write_file(tmp_path / "raw/late.parquet", [observation(temp=1.0)], RECORD)
             return super().merge_batch(raw, batch)
 
-    assert consumer.merge.run() == []
+    assert consumer.merge.merge_new() == []
     write_file(tmp_path / "raw/early.parquet", [observation(), observation("Birch")], RECORD)
-    assert [r.row_count for r in OverlappedByLanding(**vars(consumer.merge)).run()] == [2]
+    assert [r.row_count for r in OverlappedByLanding(**vars(consumer.merge)).merge_new()] == [2]
     forget_last_commit(tmp_path / "progress" / "merge")
-    assert [report.row_count for report in consumer.merge.run()] == [2, 1]
+    assert [report.row_count for report in consumer.merge.merge_new()] == [2, 1]
     written = data_files(tmp_path)
-    assert consumer.merge.run() == [] and data_files(tmp_path) == written
+    assert consumer.merge.merge_new() == [] and data_files(tmp_path) == written
     assert rows_of(consumer.history.read(), "district", "temp") == [("Alder", 1.0), ("Birch", 30.0)]
+    assert rows_of(consumer.merge.read_log(), "consumed", "stored") == [(1, 2), (2, 2)]
 
 
 def test_the_service_merges_leftovers_first_and_can_start_again(spark, consumer, tmp_path):
