@@ -15,102 +15,162 @@ def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's day in figures."""
+    """Each district's day in figures.
+
+    Impossible values count as observations but are kept out of the extremes.
+    """
     return daily.daily_summary(read_history(spark, data_dir))
 
 
 def daylight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day length and day and night temperatures per district and date."""
+    """Day length and day and night temperatures per district and date.
+
+    Splitting by the sun instead of the clock keeps seasons and longitudes comparable.
+    """
     return daily.daylight_summary(read_history(spark, data_dir))
 
 
 def hottest_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten hottest listed districts of each day."""
+    """The ten hottest listed districts of each day.
+
+    Unlisted districts are left out, so that a respelled name cannot take a second place.
+    """
     return daily.hottest_districts(read_history(spark, data_dir), _locations(spark, data_dir))
 
 
 def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three or more days on which a district felt like 35 degrees or more."""
+    """Runs of three or more days on which a district felt like 35 degrees or more.
+
+    Sustained heat does more harm than one hot afternoon.
+    """
     return daily.heat_spells(read_history(spark, data_dir))
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly totals by district, map cell and overall."""
+    """Weekly totals by district, map cell and overall.
+
+    A dashboard can drill down through it without touching the history.
+    """
     return daily.dashboard_rollup(read_history(spark, data_dir), _locations(spark, data_dir))
 
 
 def trailing_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperature range and mean of the 24 hours up to every reading."""
+    """The temperature range and mean of the 24 hours up to every reading.
+
+    Unlike a calendar day, the period means the same at any hour.
+    """
     return trailing.trailing_day_stats(read_history(spark, data_dir))
 
 
 def resample_three_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regular three-hourly temperature series per district."""
+    """A regular three-hourly temperature series per district.
+
+    Polls land at irregular moments, while charts and models want even steps.
+    """
     return timeline.resample(read_history(spark, data_dir))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperatures unusual for their district and time of day, going by the two weeks before."""
+    """Temperatures unusual for their district and time of day, going by the two weeks before.
+
+    Only earlier data is used, so a finding never changes once it is made.
+    """
     return timeline.temperature_anomalies(read_history(spark, data_dir))
 
 
 def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each weather condition is followed by another at the next poll."""
+    """How each weather condition is followed by another at the next poll.
+
+    The shares show how persistent each kind of weather is.
+    """
     return timeline.condition_transitions(read_history(spark, data_dir))
 
 
 def daily_cycle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's usual temperature and chance of rain by time of day."""
+    """Each district's usual temperature and chance of rain by time of day.
+
+    The quantiles give a normal band to draw today's readings against.
+    """
     return climate.daily_cycle_profile(read_history(spark, data_dir))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's winds by direction."""
+    """Each district's winds by direction.
+
+    Calm readings are counted apart, since their direction means nothing.
+    """
     return climate.wind_rose(read_history(spark, data_dir))
 
 
 def district_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's typical temperature, apart from day-to-day weather."""
+    """Each district's typical temperature, apart from day-to-day weather.
+
+    A plain mean would flatter a district that happened to be silent during a cold week.
+    """
     return climate.district_levels(read_history(spark, data_dir))
 
 
 def nearest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's five nearest others within 50 kilometres."""
+    """Each place's five nearest others within 50 kilometres.
+
+    They are the candidates to stand in for a place that fails to report.
+    """
     return nearest_neighbours(place_points(_locations(spark, data_dir)), count=5, radius_m=50_000)
 
 
 def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places grouped into contiguous built-up areas."""
+    """Places grouped into contiguous built-up areas.
+
+    One poll or one report line per town is often enough.
+    """
     return maps.location_clusters(_locations(spark, data_dir))
 
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rain events followed from place to place and poll to poll."""
+    """Rain events followed from place to place and poll to poll.
+
+    It turns many wet readings into a few events with an origin, a duration and an extent.
+    """
     return maps.rain_systems(_locations(spark, data_dir), read_history(spark, data_dir))
 
 
 def temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's temperatures on a grid of a twentieth of a degree."""
+    """Each day's temperatures on a grid of a twentieth of a degree.
+
+    Grid points far from every place are left out rather than guessed.
+    """
     return maps.temperature_map(_locations(spark, data_dir), read_history(spark, data_dir))
 
 
 def fill_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily temperatures for places that did not report."""
+    """Estimated daily temperatures for places that did not report.
+
+    The later the wave that reached a place, the less its estimate deserves trust.
+    """
     return maps.fill_from_neighbours(_locations(spark, data_dir), read_history(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily distribution of each main measure."""
+    """The daily distribution of each main measure.
+
+    A shift in all districts at once usually means a changed unit, not changed weather.
+    """
     return sketches.measure_quantiles(read_history(spark, data_dir))
 
 
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct observations and districts per day, week and overall, from stored daily sketches."""
+    """Distinct observations and districts per day, week and overall, from stored daily sketches.
+
+    Distinct counts do not add up across days, but the sketches do.
+    """
     observations = pooled(*read_tables(spark, data_dir, "merged_observations", "raw_observations"))
     stored = write_table(sketches.daily_sketches(observations), scratch_folder(spark, "sketches"))
     return sketches.distinct_counts(stored)
 
 
 def approx_heavy_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """District names that hold a hundredth of the history or more."""
+    """District names that hold a hundredth of the history or more.
+
+    In a large deployment such a name is a catch-all that hides many places.
+    """
     return sketches.heavy_districts(read_history(spark, data_dir))

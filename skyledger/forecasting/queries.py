@@ -8,41 +8,65 @@ from skyledger.sources.tables import read_history, read_table
 
 
 def forecast_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of naive forecasts, which every model has to beat."""
+    """The errors of naive forecasts, which every model has to beat.
+
+    All methods are scored on the same slots, so their errors can be compared.
+    """
     return temperature.backtest_baselines(read_history(spark, data_dir))
 
 
 def forecast_autoregressive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's temperatures of the last week, forecast one poll ahead."""
+    """Each district's temperatures of the last week, forecast one poll ahead.
+
+    That week is held out, so the errors are those to expect in use.
+    """
     return temperature.autoregressive_forecast(read_history(spark, data_dir))
 
 
 def forecast_trend_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's next five days, with an 80% band."""
+    """Each district's next five days, with an 80% band.
+
+    The model is simple enough to stay sensible days ahead.
+    """
     return temperature.trend_season_forecast(read_history(spark, data_dir))
 
 
 def forecast_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day of the last week, forecast from the two days before by one shared model."""
+    """Each day of the last week, forecast from the two days before by one shared model.
+
+    Sharing the model lets a district with a short history borrow from all the others.
+    """
     return day_ahead.backtest_day_ahead(read_history(spark, data_dir))
 
 
 def rain_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of rain at each poll of the last week, given the polls before it."""
+    """The chance of rain at each poll of the last week, given the polls before it.
+
+    That week is held out, so the probabilities can be checked against what happened.
+    """
     return rain.backtest_rain(read_history(spark, data_dir))
 
 
 def estimate_missing_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated visibility for recent polls and for those that lack one."""
+    """Estimated visibility for recent polls and for those that lack one.
+
+    A missing visibility is the commonest reason to reject an otherwise complete poll.
+    """
     return visibility.estimate_visibility(read_table(spark, data_dir, "current_responses"))
 
 
 def climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Districts in four groups of similar daily temperature cycles."""
+    """Districts in four groups of similar daily temperature cycles.
+
+    Districts in one group can share a model or a chart.
+    """
     return groups.climate_groups(read_history(spark, data_dir))
 
 
 def unusual_weather_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row, scored against the weather that the history shows to be normal."""
+    """Every landed row, scored against the weather that the history shows to be normal.
+
+    Sorted by score, it is a work list for whoever checks the data.
+    """
     normal = NormalWeather.fit(read_history(spark, data_dir))
     return normal.score(read_table(spark, data_dir, "raw_observations"))

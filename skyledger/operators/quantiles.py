@@ -31,7 +31,8 @@ def exact_quantiles(
 
     def in_one_task(small: DataFrame) -> DataFrame:
         quantiles = F.percentile(column, list(fractions)).alias("quantiles")
-        return small.groupBy(*keys).agg(quantiles, *aggregates)
+        # A partial result holds all its values, so shuffling the plain rows is the cheaper way.
+        return small.repartition(*keys).groupBy(*keys).agg(quantiles, *aggregates)
 
     def by_histogram(large: DataFrame) -> DataFrame:
         found = histogram_quantiles(large, keys, column, fractions)

@@ -40,7 +40,10 @@ def _stored_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records published for the current conditions of listed locations."""
+    """The records published for the current conditions of listed locations.
+
+    They are decoded back from the message folder, so this is exactly what a consumer would see.
+    """
     publisher = ingest.Publisher.under(scratch_folder(spark, "ingest-current"))
     locations, responses = read_tables(spark, data_dir, "locations", "current_responses")
     ingest.ingest_current(locations, responses, publisher)
@@ -48,7 +51,10 @@ def ingest_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_current_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each poll gets when it stops at its first invalid response."""
+    """How far each poll gets when it stops at its first invalid response.
+
+    For deployments that would rather have a partial poll fail loudly than skip a place.
+    """
     publisher = ingest.Publisher.under(scratch_folder(spark, "ingest-strictly"))
     tables = read_tables(spark, data_dir, "locations", "current_responses")
     polls = ingest.ingest_current_strictly(*tables, publisher)
@@ -62,7 +68,10 @@ def ingest_current_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_backfill(
     spark: SparkSession, data_dir: str, now: datetime = RECORDING_TIME
 ) -> DataFrame:
-    """The records that a backfill publishes, each with its step."""
+    """The records that a backfill publishes, each with its step.
+
+    Backfills fill in what polls missed. A request that fails is kept as a reject, not retried.
+    """
     folder = scratch_folder(spark, "ingest-backfill")
     publisher = ingest.Publisher.under(folder)
     locations, responses = read_tables(spark, data_dir, "locations", "history_responses")
@@ -73,7 +82,10 @@ def ingest_backfill(
 
 
 def fetch_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of one request per place and recorded poll, with one retry."""
+    """The outcome of one request per place and recorded poll, with one retry.
+
+    It separates trouble in reaching the provider from trouble in what the provider says.
+    """
     locations, responses = read_tables(spark, data_dir, "locations", "current_responses")
     provider = ReplayProvider(responses)
     folder = scratch_folder(spark, "current-answers")
@@ -83,7 +95,10 @@ def fetch_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_history(spark: SparkSession, data_dir: str, now: datetime = RECORDING_TIME) -> DataFrame:
-    """The outcome of each request of a backfill, before any body is read."""
+    """The outcome of each request of a backfill, before any body is read.
+
+    It shows how much of a backfill the provider answered at all.
+    """
     locations, responses = read_tables(spark, data_dir, "locations", "history_responses")
     marks, folder = _stored_marks(spark, data_dir), scratch_folder(spark, "history-answers")
     answers = ingest.scan_historical(locations, marks, now, ArchiveProvider(responses), folder)
@@ -92,7 +107,10 @@ def fetch_history(spark: SparkSession, data_dir: str, now: datetime = RECORDING_
 
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes of the message that each landed row is published as."""
+    """The bytes of the message that each landed row is published as.
+
+    Republishing stored rows rebuilds a lost topic or seeds a new one.
+    """
     publisher = ingest.Publisher.under(scratch_folder(spark, "publish"))
     publisher.publish_observations(read_table(spark, data_dir, "raw_observations"))
     published = parse_event_time(replay.published_records(spark, publisher.topic))
@@ -100,28 +118,40 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid responses of both feeds as one typed table."""
+    """The valid responses of both feeds as one typed table.
+
+    The feeds nest and name their fields differently; downstream jobs should not have to care.
+    """
     tables = read_tables(spark, data_dir, "current_responses", "history_responses")
     accepted, _ = replay.sort_responses(*tables, scratch_folder(spark, "responses"))
     return accepted.select("feed", "response_id", *RECORD_COLUMNS)
 
 
 def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses of both feeds that cannot become a record, and why."""
+    """The responses of both feeds that cannot become a record, and why.
+
+    A sudden run of one reason or field is usually the first sign of a change at the provider.
+    """
     tables = read_tables(spark, data_dir, "current_responses", "history_responses")
     _, rejected = replay.sort_responses(*tables, scratch_folder(spark, "responses"))
     return rejected.select("feed", "response_id", "name", "status", "reason", "fields")
 
 
 def normalize_historical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of historical responses in either shape, flat or wrapped."""
+    """The records of historical responses in either shape, flat or wrapped.
+
+    Wrapped bodies are otherwise rejected, although they hold a complete reading.
+    """
     responses = read_table(spark, data_dir, "history_responses")
     accepted, _ = split_rejects(feeds.normalize_historical(responses, unwrap=True))
     return accepted.select("response_id", "wrapped", *RECORD_COLUMNS)
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's undecodable messages, as quarantined."""
+    """The topic's undecodable messages, as quarantined.
+
+    Their bytes are kept, so that the producer at fault can be found and the data recovered.
+    """
     messages, versions = read_tables(spark, data_dir, "topic_messages", "schema_versions")
     folder = scratch_folder(spark, "quarantine")
     rejects = replay.quarantine_undecodable(messages, resolve_schemas(versions), folder)
@@ -130,20 +160,29 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_to_latest_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole topic in its subject's latest schema."""
+    """The whole topic in its subject's latest schema.
+
+    Readers get one set of columns, with defaults for fields that older messages lack.
+    """
     messages, versions = read_tables(spark, data_dir, "topic_messages", "schema_versions")
     folder = scratch_folder(spark, "replay")
     return replay.replay_into_latest_schema(messages, resolve_schemas(versions), folder)
 
 
 def load_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the submitted location lists."""
+    """The entries of the submitted location lists.
+
+    Entries that cannot be polled are marked rather than dropped, so that their sender can be told.
+    """
     lists = read_table(spark, data_dir, "location_lists")
     return sync.read_submitted_lists(lists, scratch_folder(spark, "quarantine")).drop("received_at")
 
 
 def update_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location table after the submitted lists are applied."""
+    """The location table after the submitted lists are applied.
+
+    Lists add and move places but never remove one, so a short list cannot end a series.
+    """
     tables = read_tables(spark, data_dir, "locations", "location_lists")
     return sync.update_locations(*tables, scratch_folder(spark, "locations"))
 
@@ -154,14 +193,20 @@ def backfill_plan(
     now: datetime = RECORDING_TIME,
     policy: requests.BackfillPolicy = requests.BackfillPolicy(),
 ) -> DataFrame:
-    """The requests that the next backfill would send."""
+    """The requests that the next backfill would send.
+
+    Provider calls are metered, so it pays to look before sending them.
+    """
     located = places(read_table(spark, data_dir, "locations"))
     grid = requests.backfill_grid(located, _stored_marks(spark, data_dir), now, policy)
     return requests.history_requests(grid)
 
 
 def backfill_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each location's next backfill would spend calls on readings already stored."""
+    """How much of each location's next backfill would spend calls on readings already stored.
+
+    A high share argues for ``gap_backfill_plan`` instead.
+    """
     plan = backfill_plan(spark, data_dir)
     return requests.redundant_requests(plan, _stored_keys(spark, data_dir))
 
@@ -169,19 +214,28 @@ def backfill_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_extend_history(
     spark: SparkSession, data_dir: str, now: datetime = RECORDING_TIME
 ) -> DataFrame:
-    """The instants to request before each location's oldest stored reading."""
+    """The instants to request before each location's oldest stored reading.
+
+    The usual backfill only refreshes recent days; this one makes the history longer.
+    """
     locations, history = read_tables(spark, data_dir, "locations", "merged_observations")
     return requests.backfill_grid(listed_names(locations), requests.low_water_marks(history), now)
 
 
 def gap_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's 40 most recent polling slots without a reading."""
+    """Each location's 40 most recent polling slots without a reading.
+
+    It spends the daily allowance of calls where data is missing.
+    """
     observations = pooled(*read_tables(spark, data_dir, "merged_observations", "raw_observations"))
     return requests.gap_grid(listed_names(read_table(spark, data_dir, "locations")), observations)
 
 
 def merge_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after the landed rows are upserted into it."""
+    """The history after the landed rows are upserted into it.
+
+    This is the everyday merge: late and revised rows are taken in and no stored key is lost.
+    """
     folder = scratch_folder(spark, "merge")
     history = store_history(read_history(spark, data_dir), f"{folder}/history")
     merge.merge_daily(table_path(data_dir, "raw_observations"), history, f"{folder}/quarantine")
@@ -189,14 +243,20 @@ def merge_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after the landed rows replace the dates they touch."""
+    """The history after the landed rows replace the dates they touch.
+
+    Use it to reload whole days. A single late row would wipe out the rest of its date.
+    """
     history = store_history(read_history(spark, data_dir), scratch_folder(spark, "history"))
     merge.replace_dates(table_path(data_dir, "raw_observations"), history)
     return history.read()
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging the landed rows would add or lose, per date."""
+    """What merging the landed rows would add or lose, per date.
+
+    Look at it before replacing dates, which cannot be undone.
+    """
     tables = read_tables(spark, data_dir, "raw_observations", "merged_observations")
     return merge.preview_merge(*tables)
 
@@ -204,8 +264,11 @@ def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def repartition_by_zone(
     spark: SparkSession, data_dir: str, zone: str = "America/St_Johns"
 ) -> DataFrame:
-    """The history refiled under another zone's dates, with each row's local time there."""
-    history = read_table(spark, data_dir, "merged_observations")
+    """The history refiled under another zone's dates, with each row's local time there.
+
+    Readers elsewhere can then prune by their own days, daylight saving included.
+    """
+    history = read_history(spark, data_dir)
     refiled = layout.refile_by_zone(history, scratch_folder(spark, "refiled"), zone)
     return refiled.read().select(
         "district",
@@ -218,7 +281,10 @@ def repartition_by_zone(
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's daily summary after the landed rows are applied to it."""
+    """The history's daily summary after the landed rows are applied to it.
+
+    Only touched dates are recomputed, so the cost follows the new data and not the history.
+    """
     history, raw = read_tables(spark, data_dir, "merged_observations", "raw_observations")
     summary = DailySummary(spark, scratch_folder(spark, "summary"))
     summary.build(history)

@@ -18,92 +18,143 @@ def _all_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily calls, throttling and failures per feed."""
+    """Daily calls, throttling and failures per feed.
+
+    It tells an outage from an exhausted quota, and shows whether retries made up for either.
+    """
     return provider.call_health(*_responses(spark, data_dir))
 
 
 def provider_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name under which the provider files each configured location."""
+    """The name under which the provider files each configured location.
+
+    Locations that share a name end up as one district unless polls use the configured name.
+    """
     return provider.provider_names(read_table(spark, data_dir, "current_responses"))
 
 
 def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each location's polls match the historical feed."""
+    """How closely each location's polls match the historical feed.
+
+    The history mixes both feeds, which is only sound if they measure the same thing.
+    """
     return provider.feed_agreement(*_responses(spark, data_dir))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every JSON path and type in the provider's bodies."""
+    """Every JSON path and type in the provider's bodies.
+
+    A new, vanished or retyped member shows here before it shows as rejects.
+    """
     return census.field_census(*_responses(spark, data_dir))
 
 
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema versions still being written on each topic."""
+    """The schema versions still being written on each topic.
+
+    It says when an old version can be retired, and exposes producers with unregistered ids.
+    """
     return topic.schema_usage(*read_tables(spark, data_dir, "topic_messages", "schema_versions"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges missing from the message log."""
+    """The offset ranges missing from the message log.
+
+    The consumer carries on past expired messages, so this is where such losses become visible.
+    """
     return topic.offset_gaps(read_table(spark, data_dir, "topic_messages"))
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late records reach the topic."""
+    """How late records reach the topic.
+
+    It says how many past dates a daily merge has to rewrite, and when a date can be called final.
+    """
     messages, versions = read_tables(spark, data_dir, "topic_messages", "schema_versions")
     return topic.arrival_delays(messages, resolve_schemas(versions))
 
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed rows quarantined for impossible values."""
+    """The landed rows quarantined for impossible values.
+
+    A well-typed record can still hold kelvins or a placeholder such as -999.
+    """
     raw = read_table(spark, data_dir, "raw_observations")
     _, quarantined = values.screen_readings(raw, scratch_folder(spark, "screened"))
     return quarantined.select("district", "timestamp", "violations", "violation_count")
 
 
 def dew_point_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored dew point against the formula."""
+    """Every stored dew point against the formula.
+
+    Polls compute the dew point and backfills pass it through, so the two can drift apart.
+    """
     return values.audit_dew_points(read_history(spark, data_dir))
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations stored or landed more than once."""
+    """Observations stored or landed more than once.
+
+    Plain repeats only waste space; conflicting ones mean that the merge's choice matters.
+    """
     return values.repeated_keys(_all_observations(spark, data_dir))
 
 
 def location_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's span of readings, and whether it is cold, stale or fresh."""
+    """Each location's span of readings, and whether it is cold, stale or fresh.
+
+    A cold location is often just spelled differently by the provider.
+    """
     locations = read_table(spark, data_dir, "locations")
     return coverage.location_freshness(locations, _all_observations(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a district missed at least one poll."""
+    """The periods in which a district missed at least one poll.
+
+    Gaps shared by all districts point to the poller, and lone ones to a source.
+    """
     return coverage.reporting_gaps(_all_observations(spark, data_dir))
 
 
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How completely the listed locations reported on each date."""
+    """How completely the listed locations reported on each date.
+
+    It says which days are whole enough to report on.
+    """
     tables = read_tables(spark, data_dir, "merged_observations", "locations")
     return coverage.daily_completeness(*tables)
 
 
 def match_district_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The configured name behind each stored district spelling."""
+    """The configured name behind each stored district spelling.
+
+    A backfill looks up exact names, so a respelled district makes its location start cold.
+    """
     tables = read_tables(spark, data_dir, "merged_observations", "locations")
     return coverage.match_district_names(*tables)
 
 
 def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a source kept returning the same measurements."""
+    """Stretches in which a source kept returning the same measurements.
+
+    A frozen source passes every range check and quietly flattens averages.
+    """
     return sequences.stuck_readings(read_history(spark, data_dir))
 
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single readings that jump away from both neighbours in time."""
+    """Single readings that jump away from both neighbours in time.
+
+    They are plausible on their own, but would set false daily highs and lows.
+    """
     return sequences.temperature_spikes(read_history(spark, data_dir))
 
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperatures more than four degrees from the median within ten kilometres."""
+    """Temperatures more than four degrees from the median within ten kilometres.
+
+    It catches a source that is steadily wrong, which no check on its own series can.
+    """
     tables = read_tables(spark, data_dir, "locations", "merged_observations")
     return neighbours.neighbour_check(*tables)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.plans.ingest import Publisher
 from skyledger.plans.replay import published_records
 from skyledger.runtime import scratch_folder
-from skyledger.schemas import RECORD_COLUMNS
+from skyledger.schemas import RECORD, RECORD_COLUMNS
 from skyledger.sources.batches import append_batch
 from skyledger.sources.partitioned import store_history
 from skyledger.sources.registry import Subject, resolve_schemas
@@ -61,24 +61,33 @@ def _run_view(spark: SparkSession, data_dir: str, kind: type[LiveView]) -> DataF
 
 
 def stream_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after the whole topic has landed."""
+    """The raw table after the whole topic has landed.
+
+    It keeps repeats and late rows, so that every later table can be rebuilt from it.
+    """
     landing = _landing(spark, data_dir)
     landing.start(spark).awaitTermination()
     return landing.read(spark).select(*RECORD_COLUMNS)
 
 
 def stream_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after the topic has landed without exact repeats."""
+    """The raw table after the topic has landed without exact repeats.
+
+    Retries and overlapping backfills send many records twice; revisions still land.
+    """
     landing = _landing(spark, data_dir)
     landing.start_distinct(spark).awaitTermination()
     return landing.read(spark).select(*RECORD_COLUMNS)
 
 
 def consumer_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after the consumer has started on a copy of the tables and merged the topic."""
+    """The history after the consumer has started on a copy of the tables and merged the topic.
+
+    It is one day of the standing service: leftover rows first, then the topic.
+    """
     folders = Folders.under(scratch_folder(spark, "consumer"))
     store_history(read_history(spark, data_dir), folders.history)
-    append_batch(read_table(spark, data_dir, "raw_observations"), folders.raw)
+    append_batch(scan_parquet(spark, table_path(data_dir, "raw_observations"), RECORD), folders.raw)
     topic, schemas = _retained_topic(data_dir), _schemas(spark, data_dir)
     consumer = Consumer(spark, topic, schemas, folders)
     consumer.serve_once()
@@ -86,14 +95,20 @@ def consumer_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feeds_to_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A history built from nothing but the two feeds' responses."""
+    """A history built from nothing but the two feeds' responses.
+
+    It is the way to start a new deployment from an archive, or to recover a lost one.
+    """
     folder = scratch_folder(spark, "rebuild")
     streams = _response_streams(spark, data_dir)
     return build_history(*streams, Publisher.under(folder), Folders.under(folder))
 
 
 def stream_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages published from both response streams, each with the response it came from."""
+    """The messages published from both response streams, each with the response it came from.
+
+    It suits collectors that drop responses into a folder and know nothing of messages.
+    """
     folder = scratch_folder(spark, "publishing")
     publisher = Publisher.under(folder)
     streams = _response_streams(spark, data_dir)
@@ -106,32 +121,47 @@ def stream_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling 24-hour figures per district."""
+    """Rolling 24-hour figures per district.
+
+    A backfill that lands days late still corrects the windows it belongs to.
+    """
     return _run_view(spark, data_dir, WindowStats)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's newest landed record."""
+    """Each district's newest landed record.
+
+    It serves "the weather now" without a scan of the history.
+    """
     return _run_view(spark, data_dir, LatestConditions)
 
 
 def stream_rain_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's rain episodes."""
+    """Each district's rain episodes.
+
+    They say when it rained and for how long, rather than at which polls.
+    """
     return _run_view(spark, data_dir, RainEpisodes)
 
 
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed readings that beat their district's stored record high or low."""
+    """The landed readings that beat their district's stored record high or low.
+
+    Each is either remarkable weather or a faulty source, and worth a look as it arrives.
+    """
     folder = scratch_folder(spark, "alerts")
     stream = stream_table(spark, data_dir, "raw_observations")
-    history = read_table(spark, data_dir, "merged_observations")
+    history = read_history(spark, data_dir)
     query = raise_record_alerts(stream, history, f"{folder}/alerts", f"{folder}/progress")
     query.awaitTermination()
     return scan_parquet(spark, f"{folder}/alerts", ALERT)
 
 
 def stream_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each failed poll with the retry that recovered it, if any."""
+    """Each failed poll with the retry that recovered it, if any.
+
+    Those without one are the polls that only a backfill can still make up for.
+    """
     folder = scratch_folder(spark, "recovery")
     ledger = RecoveryLedger(spark, f"{folder}/calls")
     stream = stream_table(spark, data_dir, "current_responses")

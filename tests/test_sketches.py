@@ -50,6 +50,14 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     assert not periods
 
 
+def test_heavy_districts_are_those_above_the_share(spark, data_dir):
+    exact = pd.read_parquet(table_path(data_dir, "merged_observations")).district.value_counts()
+    total, found = exact.sum(), queries.approx_heavy_districts(spark, data_dir).collect()
+    must, may = (set(exact[exact >= share * total].index) for share in (0.01, 0.005))
+    assert must <= {row.district for row in found} <= may
+    assert all(tuple(row) == (row.district, exact[row.district], total) for row in found)
+
+
 def test_heavy_districts_stand_out_from_more_names_than_the_sketch_holds(spark):
     total, turn = 200_000, F.col("id") % 1000
     name = F.when(turn < 333, "catch-all").when(turn < 343, "").when(turn < 347, "too light")

@@ -115,6 +115,7 @@ def test_raw_files_are_merged_once_and_latecomers_wait_for_the_next_run(consumer
             return super().merge_batch(raw, batch)
 
     assert consumer.merge.merge_new() == []
+    write_file(tmp_path / "raw/_unfinished-1/part.parquet", [observation("Half written")], RECORD)
     write_file(tmp_path / "raw/early.parquet", [observation(), observation("Birch")], RECORD)
     assert [r.row_count for r in OverlappedByLanding(**vars(consumer.merge)).merge_new()] == [2]
     forget_last_commit(tmp_path / "progress" / "merge")
