@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system, as any process can use it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The bytes of the file at ``path``; 0 for a folder or a missing path."""
     file_system, location = _resolve(spark, path)
