@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, with randomly rotated one-bit codes (Gao and Long, 2024).
 
 A vector's offset from the centre is rotated at random, and only the signs are kept. With one scalar
-they give an unbiased estimate of its inner product with any query, and with a second a bound on that
-estimate's error. Only vectors whose upper bound could still place them are scored exactly.
+they give an unbiased estimate of its inner product with any query, and with a second a bound on
+that estimate's error. Only vectors whose upper bound could still place them are scored exactly.
 """
 
 import math
@@ -31,7 +31,7 @@ class Quantiser:
     rotation: np.ndarray
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's packed signs, their scale, and the standard error for a query of length 1."""
+        """Each vector's packed signs, their scale, and the standard error for a unit query."""
         rotated = (vectors - self.centre) @ self.rotation
         bits, squares, spread = rotated.shape[1], (rotated**2).sum(axis=1), abs(rotated).sum(axis=1)
         scales = np.divide(squares, spread, out=np.zeros(len(vectors)), where=spread > 0)
@@ -39,13 +39,13 @@ class Quantiser:
         return _packed(rotated > 0), scales, errors
 
     def estimate(self, query: np.ndarray, words: np.ndarray, scales: np.ndarray) -> np.ndarray:
-        """Inner products of ``query`` with coded vectors; ``words`` has one row per word of the codes.
+        """Inner products of ``query`` with coded vectors, whose codes are columns of ``words``.
 
         The query is rounded to a few bit planes, so that the work is exclusive-or and bit counts.
         """
         rotated, top = query @ self.rotation, 2**_QUERY_BITS - 1
         step = abs(rotated).max() / top
-        # Level n stands for (2n - top) steps: a sum of powers of two, each with the sign of one bit.
+        # Level n stands for 2n - top steps: a sum of powers of two, each signed by one bit.
         levels = np.rint((rotated / step + top) / 2).astype(np.uint8)
         disagreement = np.zeros(len(scales), np.int32)
         for plane in reversed(range(_QUERY_BITS)):
@@ -65,7 +65,7 @@ class CodeIndex:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows with an id and a finite ``embedding`` that is not zero."""
+    """``vec_id`` and ``vector`` of the rows with an id and a finite, non-zero ``embedding``."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
@@ -77,9 +77,9 @@ def build_index(
 ) -> CodeIndex:
     """Code every one of the ``usable_vectors``.
 
-    The centre is the median of at most ``max_sample`` vectors, so that outliers do not move it. A code
-    has one bit per dimension but at least ``min_bits``, since longer codes have tighter bounds.
-    Vectors shorter than the longest count as padded with zeros.
+    The centre is the median of at most ``max_sample`` vectors, so that outliers do not move it. A
+    code has one bit per dimension but at least ``min_bits``, since longer codes have tighter
+    bounds. Vectors shorter than the longest count as padded with zeros.
     """
     vectors = usable_vectors(embeddings)
     size, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
@@ -111,11 +111,12 @@ def nearest_neighbours(
     """For each row of ``queries``, the ``k`` other indexed vectors with the greatest inner product.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, which is exact in double
-    precision. A true neighbour is missed only if its estimate is too low by more than ``confidence``
-    standard errors. Ties go to the smaller id, and with fewer than ``k`` candidates all are returned.
+    precision. A true neighbour is missed only if its estimate is too low by more than
+    ``confidence`` standard errors. Ties go to the smaller id, and with fewer than ``k`` candidates
+    all are returned.
 
-    Only ``usable_vectors`` are queries, and none finds its own id. Rows that share an id count as one,
-    with their best score. Other columns are ignored, and an empty table gives no rows.
+    Only ``usable_vectors`` are queries, and none finds its own id. Rows that share an id count as
+    one, with their best score. Other columns are ignored, and an empty table gives no rows.
 
     Both sides are dealt into blocks by id, so copies of a vector spread evenly. One task scans one
     block of codes for one block of queries, and nothing is broadcast.
@@ -164,7 +165,7 @@ def _search_tile(
 
     def search(query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         estimates = quantiser.estimate(query, words, scales)
-        # The exact scores of the most promising vectors set the bar that others must be able to reach.
+        # The exact scores of the most promising vectors set the bar for all others.
         rows = np.argpartition(estimates, -min(4 * k, len(ids)))[-4 * k :]
         rows = rows[ids[rows] != query_id]
         rows, scores = best_of(rows, (vectors[rows] * query).sum(axis=1))
@@ -179,7 +180,8 @@ def _search_tile(
     query_ids, asked = queries["vec_id"].to_numpy(), _padded(queries["query"], width)
     starts = run_starts(query_ids)
     for query_id, own in zip(query_ids[starts], np.split(asked, starts[1:])):
-        rows, scores = best_of(*map(np.concatenate, zip(*(search(query_id, query) for query in own))))
+        parts = zip(*(search(query_id, query) for query in own))
+        rows, scores = best_of(*map(np.concatenate, parts))
         yield pa.record_batch([np.full(len(rows), query_id), ids[rows], scores], schema=_FOUND)
 
 

@@ -26,9 +26,9 @@ def host_of(url: Column | str) -> Column:
 def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
     """For each ``host``, its ``n_rows`` of pages and its winning ``paths``, most votes first.
 
-    A path wins with at least ``min_votes`` and ``min_share`` of its host's votes. A site can so have
-    several templates, but no more than ``1 / min_share``. Ties go to the greater summed score, then
-    to the first path by name. A page without prose casts no vote.
+    A path wins with at least ``min_votes`` and ``min_share`` of its host's votes. A site can so
+    have several templates, but no more than ``1 / min_share``. Ties go to the greater summed score,
+    then to the first path by name. A page without prose casts no vote.
     """
 
     @F.arrow_udf("path string, score long")
@@ -39,7 +39,8 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
 
     hosted = pages.select(host_of("url").alias("host"), "html").dropna(subset="host")
     votes = hosted.select("host", best_container("html").alias("best")).groupBy("host", "best.path")
-    tally = stage(votes.agg(F.count("*").alias("votes"), F.sum("best.score").alias("score")), "votes")
+    tally = votes.agg(F.count("*").alias("votes"), F.sum("best.score").alias("score"))
+    tally = stage(tally, "votes")
     hosts = tally.groupBy("host").agg(
         F.sum("votes").alias("n_rows"),
         F.sum(F.when(F.col("path").isNotNull(), F.col("votes"))).alias("cast"),
@@ -56,32 +57,34 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
-    """Each row's ``page_id`` and ``url``, and the main ``text`` of its whole ``html``, with ``n_chars``.
+    """Each row's ``page_id``, ``url``, the main ``text`` of its whole ``html``, and ``n_chars``.
 
-    The text is read at the first of its host's ``winning_paths`` that the page has, and otherwise at
-    the page's own best path. ``path`` says where, and ``by_consensus`` which of the two. Menus,
-    headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
-    out. Character references are decoded and blocks are joined by one blank.
+    The text is read at the first of its host's ``winning_paths`` that the page has, and otherwise
+    at the page's own best path. ``path`` says where, and ``by_consensus`` which of the two. Menus,
+    headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
+    left out. Character references are decoded and blocks are joined by one blank.
 
     Null or empty markup gives an empty text, and broken markup is read as far as it goes. A page
-    whose ``url`` is null or has no host is judged alone. Repeated rows all vote and are all returned,
-    other columns are ignored, and an empty table gives no rows.
+    whose ``url`` is null or has no host is judged alone. Repeated rows all vote and are all
+    returned, other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = pa.struct({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()})
         for batch in batches:
             read = map(_read_page, each_text(batch["html"]), batch["paths"].to_pylist())
-            yield batch.select(["page_id", "url"]).append_column("found", pa.array(list(read), found))
+            results = pa.array(list(read), found)
+            yield batch.select(["page_id", "url"]).append_column("found", results)
 
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host_of("url").alias("host"))
-    guided = salted_lookup(rows, winning_paths(pages, min_votes, min_share), "host", F.col("page_id"))
+    winners = winning_paths(pages, min_votes, min_share)
+    guided = salted_lookup(rows, winners, "host", F.col("page_id"))
     extracted = guided.drop("host").mapInArrow(
         extract,
         "page_id long, url string, found struct<text: string, path: string, by_consensus: boolean>",
     )
     n_chars = F.length("found.text").cast("long").alias("n_chars")
-    return extracted.select("page_id", "url", "found.text", n_chars, "found.path", "found.by_consensus")
+    return extracted["page_id", "url", "found.text", n_chars, "found.path", "found.by_consensus"]
 
 
 def _read_page(markup: str, winners: list[str] | None) -> tuple[str, str | None, bool]:

@@ -61,10 +61,10 @@ class _Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table of ``width`` counts per hash, in ``2 ** shard_bits`` files that begin with ``prefix``.
+    """A table of ``width`` counts per hash, in ``2 ** shard_bits`` files named after ``prefix``.
 
-    With 32 ``stored_bits``, about one absent hash in 100 million is mistaken for a present one. With
-    64 the whole hash is compared.
+    With 32 ``stored_bits``, about one absent hash in 100 million is mistaken for a present one.
+    With 64 the whole hash is compared.
     """
 
     prefix: str
@@ -137,7 +137,8 @@ class MappedArrays:
         end = shard.bucket_starts[buckets + 1].astype(np.int64)
         for power in reversed(range(int((end - at).max()).bit_length())):
             probe = at + (2**power - 1)
-            at += ((probe < end) & (shard.remainders.take(probe, mode="clip") < remainders)) << power
+            too_low = (probe < end) & (shard.remainders.take(probe, mode="clip") < remainders)
+            at += too_low << power
         hits = np.flatnonzero((at < end) & (shard.remainders.take(at, mode="clip") == remainders))
         rows = shard.codes[at[hits]].astype(np.int64)
         rare = np.flatnonzero(rows == _RARE)
@@ -163,7 +164,7 @@ def _locate(location: str) -> tuple[filesystems.FileSystem, str]:
 
 
 def _on_local_disk(location: str) -> str:
-    """A path that can be mapped. A remote file is fetched once per executor, into Spark's own folder."""
+    """A path to map. A remote file is fetched once per executor, into Spark's own folder."""
     system, path = _locate(location)
     if isinstance(system, filesystems.LocalFileSystem):
         return path

@@ -59,9 +59,10 @@ def fingerprint_texts(
 ) -> DataFrame:
     """The ``keys``, the ``carry`` columns and the ``fingerprint`` of each whole ``text``.
 
-    A fingerprint lists one hexadecimal signature for each of ``subset_shares``, parted by colons; it
-    is blank where the text has no term of that subset. With fewer than ``min_terms`` terms in the
-    lexicon there is too little to go by, and the first signature is the hash of the text itself.
+    A fingerprint lists one hexadecimal signature for each of ``subset_shares``, parted by colons;
+    it is blank where the text has no term of that subset. With fewer than ``min_terms`` terms in
+    the lexicon there is too little to go by, and the first signature is the hash of the text
+    itself.
 
     Equal texts have equal fingerprints, and a null text is empty. Rows with the same keys and text
     give one row, and a null key is a key like any other. Other columns are ignored, and an empty
@@ -77,7 +78,7 @@ def fingerprint_texts(
         F.struct(*carry).alias("carried"),
         F.transform(_distinct_terms(text), lambda term: F.xxhash64(term)).alias("terms"),
     )
-    terms = texts.select(*names, "digest", "carried", F.posexplode_outer("terms").alias("at", "term"))
+    terms = texts.select("*", F.posexplode_outer("terms").alias("at", "term"))
     known = lexicon.terms.select("term", F.lit(True).alias("known"))
     if lexicon.size <= max_broadcast_terms:
         known = F.broadcast(known)

@@ -14,8 +14,8 @@ _SMALLEST_SHARE = 64
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column) -> DataFrame:
     """``rows`` with the other columns of ``lookup``, which are null where it lacks their ``key``.
 
-    ``lookup`` has one row per key, whose ``n_rows`` says how many of ``rows`` have that key. Rows of
-    a large key are dealt over several tasks by ``spread_by``, and only such keys are copied. The
+    ``lookup`` has one row per key, whose ``n_rows`` says how many of ``rows`` have that key. Rows
+    of a large key are dealt over several tasks by ``spread_by``, and only such keys are copied. The
     lookup is written first, so Spark knows its size and leaves ``rows`` in place if it is small.
     """
     lookup = stage(lookup, "lookup")

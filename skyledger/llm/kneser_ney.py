@@ -47,7 +47,7 @@ class _Tokens(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Tokens":
-        # A trailing blank leaves an empty string after the last word, which serves as the end token.
+        # A trailing blank leaves an empty string after the last word, which is the end token.
         lowered, blank = pc.ascii_lower(texts.cast(pa.string()).fill_null("")), " "
         ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(lowered, "", blank))
         words = pc.ascii_split_whitespace(ended)
@@ -57,7 +57,7 @@ class _Tokens(NamedTuple):
         return cls(np.fromiter(hashes, np.uint64), coded.indices.to_numpy(), owners)
 
     def padded(self, ids: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, with start tokens before each text, and the place of each real token."""
+        """All ids in a row, with start tokens before each text, and where the real tokens are."""
         places = np.arange(len(self.texts)) + (self.texts + 1) * (order - 1)
         stream = np.full(places[-1] + 1, _START, narrow(ids).dtype)
         stream[places] = narrow(ids)[self.indices]
@@ -84,10 +84,10 @@ class KneserNeyModel:
     def score(self, text: Column | str) -> Column:
         """A struct that rates a whole text, without a shuffle.
 
-        ``score`` is its log10 probability and ``perplexity`` that per token. ``n_tokens`` includes the
-        end, ``n_known`` counts tokens seen in training, and ``base_score`` is the log10 probability
-        under add-one unigrams, as a yardstick. A null text is empty, and so has one token. All
-        unknown words share one place in the vocabulary.
+        ``score`` is its log10 probability and ``perplexity`` that per token. ``n_tokens`` includes
+        the end, ``n_known`` counts tokens seen in training, and ``base_score`` is the log10
+        probability under add-one unigrams, as a yardstick. A null text is empty, and so has one
+        token. All unknown words share one place in the vocabulary.
         """
 
         @F.arrow_udf(from_arrow_schema(pa.schema(_SCORES)))
@@ -152,9 +152,10 @@ def fit_kneser_ney(
 ) -> KneserNeyModel:
     """Count every n-gram of every row's whole ``text``, unpruned, and store the model.
 
-    It is written to the new ``folder``, by default below the shared folder, in shards of up to about
-    ``shard_size`` entries. A task needs some 100 bytes for each, and larger shards pack the shuffle
-    better. The model takes about five bytes an n-gram, and every scoring executor maps all of it.
+    It is written to the new ``folder``, by default below the shared folder, in shards of up to
+    about ``shard_size`` entries. A task needs some 100 bytes for each, and larger shards pack the
+    shuffle better. The model takes about five bytes an n-gram, and every scoring executor maps all
+    of it.
 
     A null text is empty, repeated rows count as often as they occur, and other columns are ignored.
     An empty table gives a model in which every token is unknown and has probability 1.
@@ -201,7 +202,8 @@ def _store_vocabulary(texts: DataFrame, folder: str, shard_size: int) -> Vocabul
             uses = rows["uses"].to_numpy()[order]
             # Frequent words get small ids, which pack well.
             ranks = np.argsort(np.argsort(-uses, kind="stable"))
-            table.write(shard, hashes[order], [_FIRST_WORD + (ranks << table.shard_bits) + shard, uses])
+            ids = _FIRST_WORD + (ranks << table.shard_bits) + shard
+            table.write(shard, hashes[order], [ids, uses])
             return pa.table({"shard": [shard]})
 
         shard = F.shiftright(F.shiftrightunsigned("word", 1), 63 - table.shard_bits)

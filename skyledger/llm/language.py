@@ -102,8 +102,9 @@ class LanguageModel:
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest language, ``lang_pred``, and its probability, ``score``.
 
-        The whole text is read, and nothing else. A null text or one without a letter is ``und`` with
-        score 0, as is every text if no language was learned. Ties go to the first language by name.
+        The whole text is read, and nothing else. A null text or one without a letter is ``und``
+        with score 0, as is every text if no language was learned. Ties go to the first language by
+        name.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -172,8 +173,9 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose ``text`` is, with at least ``min_score``, in one of ``languages``.
 
-    By default every learned language is wanted. Texts without a letter always go. A model that knows
-    no language has no grounds to reject any other text. All columns are kept, without a shuffle.
+    By default every learned language is wanted. Texts without a letter always go. A model that
+    knows no language has no grounds to reject any other text. All columns are kept, without a
+    shuffle.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
@@ -182,7 +184,9 @@ def keep_identified(
     return documents.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
 
 
-def train_ftrl(examples: list[Example], shape: tuple[int, int], ftrl: Ftrl, seed: int) -> np.ndarray:
+def train_ftrl(
+    examples: list[Example], shape: tuple[int, int], ftrl: Ftrl, seed: int
+) -> np.ndarray:
     """Softmax weights, features by languages, after ``ftrl.epochs`` shuffled passes."""
     pulls, squares = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
 
@@ -267,7 +271,7 @@ def _sample_features(labelled: DataFrame, space: NgramSpace, limit: int, seed: i
         labelled.join(F.broadcast(sizes), "lang")
         .withColumn("place", draw(seed, "doc_id") * F.col("count"))
         .where((F.col("place") < quota) & F.col("text").rlike(r"\p{L}"))
-        .select("place", "lang", F.xxhash64("text").alias("digest"), count_ngrams("text").alias("n"))
+        .withColumns({"digest": F.xxhash64("text"), "n": count_ngrams("text")})
         .orderBy("place", "lang", "digest")
         .limit(limit)
         .select("lang", "digest", "n.features", "n.counts")

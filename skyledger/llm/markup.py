@@ -24,10 +24,10 @@ _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup
-    promo related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar""".split()
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion footer
+    gdpr header masthead menu modal nav navbar navigation newsletter notice notices pager
+    pagination popup promo related replies reply respond share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar""".split()
 )
 # A name that starts with one of these, like has-sidebar, describes its element's surroundings.
 _MODIFIERS = {"has", "no", "with", "without", "tag", "category"}
@@ -68,7 +68,8 @@ class Element:
             self.marks |= _furniture_words(values)
         if self.container is self:
             self.step = tag + _generalised_names(values)
-            self.path_hash = zlib.crc32(f"/{self.step}".encode(), parent.container.path_hash if parent else 0)
+            above = parent.container.path_hash if parent else 0
+            self.path_hash = zlib.crc32(f"/{self.step}".encode(), above)
         self.own_text = self.own_links = self.text = self.prose = self.score = 0
         self.links, self.titles = int(tag == "a"), int(tag in ("h1", "main"))
         self.is_article = tag == "article"
@@ -95,8 +96,9 @@ def _furniture_words(values: dict[str, str]) -> set[str]:
 
 
 def _generalised_names(values: dict[str, str]) -> str:
-    classes = [name for name in values.get("class", "").split() if name.split("-")[0] not in _MODIFIERS]
-    names = [f".{name}" for name in classes] or [f"#{name}" for name in values.get("id", "").split()]
+    classes = values.get("class", "").split()
+    names = [f".{name}" for name in classes if name.split("-")[0] not in _MODIFIERS]
+    names = names or [f"#{name}" for name in values.get("id", "").split()]
     return "".join(sorted({re.sub(r"(?<![a-z\d])\d+|\d{3,}", "*", name.lower()) for name in names}))
 
 
@@ -117,7 +119,7 @@ class Page:
         return best if best.score else None
 
     def at(self, path: str) -> list[Element]:
-        """The containers with a path. Of nameless ones, which a path cannot tell apart, the best."""
+        """The containers with a path; of nameless ones, which it cannot tell apart, the best."""
         wanted = zlib.crc32(path.encode())
         found = [container for container in self._containers if container.path_hash == wanted]
         return [max(found, key=_merit)] if found and found[0].step in ("div", "td") else found
@@ -138,7 +140,7 @@ class Page:
             for _ in range(len(stack) - depths[tag][-1]):
                 depths[stack.pop().tag].pop()
 
-        parts = _MARKUP.split(markup.removeprefix("﻿"))
+        parts = _MARKUP.split(markup.removeprefix("\ufeff"))
         self._add_text(stack[-1], parts[0])
         for slash, tag, attributes, text in zip(*(parts[start::5] for start in range(2, 6))):
             tag = (tag or "").lower()
@@ -179,7 +181,8 @@ class Page:
             # What holds the title and most of the text wraps the article, whatever it is called.
             wraps = (element.titles or element.is_article) and 2 * element.text > root.text
             wraps = wraps and (element.titles or not root.titles)
-            heads_article = element.marks == {"header"} and (element.in_article or element.tag in _HEADINGS)
+            is_title = element.in_article or element.tag in _HEADINGS
+            heads_article = element.marks == {"header"} and is_title
             if element.parent.dropped or element.marks and not (wraps or heads_article):
                 element.dropped = True
 
@@ -205,7 +208,8 @@ class Page:
                 parent.prose += element.prose
                 parent.links += element.links
                 groups = container is element or element.tag in _LISTS
-                element.dropped = groups and element.links > 1 and not (element.prose or element.titles)
+                only_links = element.links > 1 and not (element.prose or element.titles)
+                element.dropped = groups and only_links
                 nested[parent.container] += element.score * (not element.dropped)
 
 

@@ -29,8 +29,8 @@ class Recipe:
     weight, by their path from the root. Any other value, null included, has ``default_weight``, and
     weight 0 leaves a branch out.
 
-    The budget is ``total_tokens`` or, without that, ``corpus_share`` times the tokens of the corpus.
-    No document is used more than ``max_epochs`` times.
+    The budget is ``total_tokens`` or, without that, ``corpus_share`` times the tokens of the
+    corpus. No document is used more than ``max_epochs`` times.
     """
 
     weights: Mapping[str, Mapping[str, float]]
@@ -75,8 +75,8 @@ def mix(documents: DataFrame, recipe: Recipe, tokens: Column | None = None) -> D
 
     A leaf's documents form a stream, epoch after epoch, each in its own seeded order of ``doc_id``.
     The mixture takes every document that starts within the leaf's budget, so a leaf exceeds its
-    budget by less than one document and no text is cut. ``tokens`` counts a row's tokens, by default
-    ``word_tokens`` of its ``text``; a row counts as at least one.
+    budget by less than one document and no text is cut. ``tokens`` counts a row's tokens, by
+    default ``word_tokens`` of its ``text``; a row counts as at least one.
 
     Null levels form nodes of their own. Rows with the same ``doc_id`` in a leaf, null included, are
     all counted and are taken together. A column already named ``epoch`` is replaced, other columns
@@ -87,7 +87,9 @@ def mix(documents: DataFrame, recipe: Recipe, tokens: Column | None = None) -> D
     tokens = F.greatest(word_tokens("text") if tokens is None else tokens.cast("long"), F.lit(1))
     path = recipe.leaf().alias("path")
     sizes = stage(documents.select("doc_id", path, tokens.alias("tokens")), "token-counts")
-    leaves = sizes.groupBy("path").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n_rows"))
+    leaves = sizes.groupBy("path").agg(
+        F.sum("tokens").alias("tokens"), F.count("*").alias("n_rows")
+    )
     plan = plan_budgets(stage(leaves, "leaves"), recipe).select(
         "path",
         "n_rows",
@@ -124,14 +126,15 @@ def plan_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
             leaves.groupBy(F.slice(path, 1, depth).alias("path"))
             .agg(supply.alias("supply"))
             .where(F.col("supply") > 0)
-            .withColumns({"weight": recipe.weight(path, depth), "parent": F.slice(path, 1, depth - 1)})
+            .withColumn("weight", recipe.weight(path, depth))
+            .withColumn("parent", F.slice(path, 1, depth - 1))
         )
         nodes = _share_out(children.join(nodes.toDF("parent", "pot"), "parent"))
     return leaves.join(nodes, "path", "left").withColumn("budget", F.zeroifnull("budget"))
 
 
 def _share_out(children: DataFrame) -> DataFrame:
-    """Fill siblings to one level of tokens per weight, each up to its supply, until the pot is spent."""
+    """Fill siblings to one level of tokens per weight, each up to its supply, from their pot."""
     family = Window.partitionBy("parent")
     scarcest_first = family.orderBy(F.col("supply") / F.col("weight"), "path")
     richest_first = family.orderBy((F.col("supply") / F.col("weight")).desc(), F.desc("path"))
@@ -142,7 +145,8 @@ def _share_out(children: DataFrame) -> DataFrame:
     share = F.least(F.col("supply").cast("double"), F.max("level").over(family) * F.col("weight"))
     # The tokens lost by rounding down go to the largest remainders.
     whole = F.floor("share")
-    rank = F.row_number().over(family.orderBy(whole >= F.col("supply"), whole - F.col("share"), "path"))
+    in_line = family.orderBy(whole >= F.col("supply"), whole - F.col("share"), "path")
+    rank = F.row_number().over(in_line)
     extra = (rank <= F.col("pot") - F.sum(whole).over(family)).cast("long")
     shared = children.withColumn("level", level).withColumn("share", share)
     return shared.select("path", (whole + extra).alias("budget"))
@@ -151,8 +155,8 @@ def _share_out(children: DataFrame) -> DataFrame:
 def _last_places(placed: DataFrame) -> DataFrame:
     """The ``last`` place that starts within the ``rest`` of each leaf's budget, in its final epoch.
 
-    A leaf of ``size`` rows is cut by draw into about the square root of that many ranges. Their sums
-    show which range the budget ends in, and only that one is put in order.
+    A leaf of ``size`` rows is cut by draw into about the square root of that many ranges. Their
+    sums show which range the budget ends in, and only that one is put in order.
     """
     ranged = placed.where(F.col("rest") > 0).withColumn(
         "range", F.floor(F.col("place.draw") * F.ceil(F.sqrt("size")))

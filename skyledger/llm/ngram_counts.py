@@ -2,8 +2,8 @@
 
 The longest n-grams are counted from the texts. Each distinct n-gram then adds one to the count of
 its suffix, which makes that a continuation count, and adds its own count to the totals of its
-prefix, which is its context. Rows are always dealt by the hash of the whole n-gram and summed before
-they are sent, so a frequent word or pair weighs no more on a task than a rare one.
+prefix, which is its context. Rows are always dealt by the hash of the whole n-gram and summed
+before they are sent, so a frequent word or pair weighs no more on a task than a rare one.
 
 A corpus has nearly as many distinct trigrams as words. To keep the shuffle near the size of the
 text, rows travel in compressed blocks of word ids rather than one by one.
@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skyledger.llm.hash_arrays import HashArrays, hash_rows, leading, narrow
 from skyledger.llm.text import run_starts, runs
 
-# What is kept of a shorter n-gram: its count and, as a context, the sum of its continuations' counts
-# and how many of them have a count of one, of two, and of more.
+# What is kept of a shorter n-gram: its count and, as a context, the sum of its continuations'
+# counts and how many of them have a count of one, of two, and of more.
 COUNTS = ("count", "total", "ones", "twos", "larger")
 
 # A row is a block for ``shard``, or the ``tally`` of a finished shard on its way to the result.
@@ -68,7 +68,9 @@ def to_blocks(words: Columns, counts: Columns, shard_bits: int) -> pa.RecordBatc
 def store_levels(blocks: DataFrame, order: int, shard_bits: int, folder: str) -> list[Level]:
     """Write the n-grams of every order from 1 up to that of ``blocks``, in one job."""
     tables = {
-        length: HashArrays(f"{folder}/order-{length}", shard_bits, len(COUNTS) if length < order else 1)
+        length: HashArrays(
+            f"{folder}/order-{length}", shard_bits, width=len(COUNTS) if length < order else 1
+        )
         for length in range(order, 0, -1)
     }
     for length, table in tables.items():
@@ -84,7 +86,7 @@ def store_levels(blocks: DataFrame, order: int, shard_bits: int, folder: str) ->
 
 
 def _store_level(blocks: DataFrame, length: int, table: HashArrays) -> DataFrame:
-    """Write the n-grams of one length, and return the blocks for those that are one word shorter."""
+    """Write the n-grams of one length, and return the blocks for those one word shorter."""
 
     def store(received: pa.Table) -> pa.Table:
         return _store_shard(length, table, received)
@@ -134,8 +136,10 @@ def _sum_by_ngram(words: Columns, counts: Columns) -> tuple[np.ndarray, Columns,
 
 def _pack(column: np.ndarray, codec: pa.Codec) -> list[bytes]:
     """The first bytes of all values, then the second and so on; the high ones shrink to little."""
+    if not column.any():
+        return []
     planes = narrow(column).view(np.uint8).reshape(len(column), -1).T
-    return [codec.compress(plane.tobytes(), asbytes=True) for plane in planes] if column.any() else []
+    return [codec.compress(plane.tobytes(), asbytes=True) for plane in planes]
 
 
 def _unpack(planes: Sequence[bytes], rows: int, codec: pa.Codec) -> np.ndarray:
@@ -151,4 +155,5 @@ def _from_blocks(blocks: pa.Table) -> Columns:
         [_unpack(planes, block["rows"], codec) for planes in block["planes"]]
         for block in blocks.to_pylist()
     )
-    return [np.concatenate(column) for column in zip(*([narrow(a.cumsum()), *b] for a, *b in parts))]
+    restored = ([narrow(steps.cumsum()), *others] for steps, *others in parts)
+    return [np.concatenate(column) for column in zip(*restored)]

@@ -58,10 +58,11 @@ def format_preferences(
     are the spans of each completion that carry loss. ``status`` is ``identical`` if the sides never
     part, ``no_answer`` if a completion has nothing to learn from, and otherwise ``ok``.
 
-    Turn numbers only give the order: nulls come first, and ties go by role and then text. A repeated
-    row counts once. A null text is empty and a null role is the template's ``missing_role``. A side
-    without rows is an empty conversation, rows without a ``conv_id`` belong to no pair, other
-    columns are ignored and empty tables give no rows. No text is shortened.
+    Turn numbers only give the order: nulls come first, and ties go by role and then text. A
+    repeated row counts once. A null text is empty and a null role is the template's
+    ``missing_role``. A side without rows is an empty conversation, rows without a ``conv_id``
+    belong to no pair, other columns are ignored and empty tables give no rows. No text is
+    shortened.
 
     There is one shuffle, before which repeats collapse. A group is one example, so it is no larger
     than the row that it becomes, however many examples share their turns.

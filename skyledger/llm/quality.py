@@ -131,7 +131,7 @@ class QualityModel:
     curve: tuple[np.ndarray, np.ndarray]
 
     def score(self, statistics: Column | str) -> Column:
-        """The chance, 0 to 1, that a text with these ``text_statistics`` is good; 0 without words."""
+        """The chance that a text with these ``text_statistics`` is good; 0 if it has no word."""
 
         @F.arrow_udf("double")
         def score_quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -181,7 +181,7 @@ def fit_quality_model(
         scale = np.maximum(spread, 0.03)
         features = FourierFeatures.draw(np.array(centre), scale, n_features, bandwidth, seed)
         gram, moments = _normal_equations(examples, features, mean_label)
-        # By eigenvalues: the threaded LU of some OpenBLAS builds hangs in a process that has forked.
+        # By eigenvalues: the threaded LU of some OpenBLAS builds hangs after a fork.
         inverse = np.linalg.pinv(gram + ridge * np.eye(features.size), hermitian=True)
         weights = inverse @ moments
         steps = _leave_one_out_steps(examples, features, inverse, weights, mean_label)
@@ -189,7 +189,9 @@ def fit_quality_model(
     return QualityModel(features, weights, mean_label, curve)
 
 
-def keep_good(documents: DataFrame, model: QualityModel, min_score: float = ACCEPT_FROM) -> DataFrame:
+def keep_good(
+    documents: DataFrame, model: QualityModel, min_score: float = ACCEPT_FROM
+) -> DataFrame:
     """The rows whose ``text`` scores at least ``min_score``, with all columns and no shuffle."""
     return documents.where(model.score(text_statistics("text")) >= min_score)
 

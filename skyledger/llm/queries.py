@@ -43,7 +43,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     model = fit_language_model(documents.where(~held_out(4)))
     found = model.identify("text").alias("found")
-    return documents.select("doc_id", found).select("doc_id", held_out(4).alias("held_out"), "found.*")
+    identified = documents.select("doc_id", found)
+    return identified.select("doc_id", held_out(4).alias("held_out"), "found.*")
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's SimHash of three-word shingles, and its group of copies within three bits."""
+    """Every document's SimHash of three-word shingles, and its group within three bits."""
     documents = read_corpus_table(spark, data_dir, "documents")
     groups = simhash.near_duplicate_groups(documents, shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
@@ -81,14 +82,14 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 embeddings with the greatest inner product for every one whose id is divisible by 20."""
+    """The 20 nearest embeddings, by inner product, to each whose id is divisible by 20."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % 20 == 0)
     return binary_codes.nearest_neighbours(binary_codes.build_index(embeddings), queries, k=20)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each document is good, by a model that never saw the held-out quarter's labels."""
+    """The chance that each document is good, learned without the held-out quarter's labels."""
     documents = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels")
     measured = stage(quality.measure_documents(documents), "statistics")

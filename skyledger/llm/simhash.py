@@ -28,8 +28,8 @@ _SHINGLES_AT_ONCE = 2**15
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """The 64 bits, as a long, that are set in over half of the XXH64 hashes of a text's shingles.
 
-    Words are parted by ASCII white space, with A to Z in lower case. A shingle counts as often as it
-    occurs. A text with fewer words is one shingle, and a null text or one without words is 0.
+    Words are parted by ASCII white space, with A to Z in lower case. A shingle counts as often as
+    it occurs. A text with fewer words is one shingle, and a null text or one without words is 0.
     """
 
     @F.arrow_udf("long")
@@ -56,7 +56,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's ``doc_id``, the ``fingerprint`` of its whole ``text``, and its ``component_id``.
 
-    See ``simhash`` for odd texts and ``group_fingerprints`` for the groups. Other columns are ignored.
+    See ``simhash`` for odd texts and ``group_fingerprints`` for the groups. Other columns are
+    ignored.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     return group_fingerprints(documents.select("doc_id", fingerprint), max_distance)
@@ -71,7 +72,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "semi")
     place = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY row.text)")
     return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
 
@@ -87,8 +88,8 @@ def group_fingerprints(
     fingerprint has no component, and an empty table gives no rows.
 
     ``trees`` vantage-point trees deal the fingerprints into overlapping shards of about
-    ``shard_size``; neither changes the result. A shard reports one link for each fingerprint that it
-    connects, not every pair.
+    ``shard_size``; neither changes the result. A shard reports one link for each fingerprint that
+    it connects, not every pair.
     """
     rows = stage(fingerprints.select("doc_id", "fingerprint"), "fingerprints")
     counted = rows.dropna(subset="fingerprint").groupBy("fingerprint")
@@ -104,7 +105,8 @@ def group_fingerprints(
         F.min("first_id").alias("component_id"), F.count("*").alias("n_rows")
     )
     named = salted_lookup(linked, names, "component", F.col("fingerprint"))
-    lookup = distinct.join(named.select("fingerprint", "component_id"), "fingerprint", "left").select(
+    known = distinct.join(named.select("fingerprint", "component_id"), "fingerprint", "left")
+    lookup = known.select(
         "fingerprint", "n_rows", F.coalesce("component_id", "first_id").alias("component_id")
     )
     grouped = salted_lookup(rows, lookup, "fingerprint", F.col("doc_id"))
@@ -112,7 +114,7 @@ def group_fingerprints(
 
 
 def _links(points: DataFrame, max_distance: int, shard_size: int, trees: int) -> DataFrame:
-    """Edges ``src`` and ``dst`` that connect the same distinct fingerprints as all close pairs do."""
+    """Edges ``src`` and ``dst`` that connect the same fingerprints as all close pairs do."""
     metrics = forest_metrics(max_distance, trees)
     rate = min(_SAMPLE_PER_SHARD / shard_size, _LARGEST_SAMPLE / max(points.count(), 1))
     sample = np.sort(_unsigned(points.where(draw(0, "fingerprint") < rate).toArrow()))

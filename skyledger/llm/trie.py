@@ -24,7 +24,7 @@ class DoubleArrayTrie:
 
     @classmethod
     def build(cls, entries: Mapping[str, int]) -> "DoubleArrayTrie":
-        """A trie of non-empty keys. Each node's children go to the first place where all of them fit."""
+        """A trie of non-empty keys. A node's children go to the first place where they all fit."""
         alphabet = {letter: n for n, letter in enumerate(sorted(set("".join(entries))), start=1)}
         taken = bytearray([1]) + bytes(len(alphabet) + 1)
         base, check, value = {}, {}, {}
@@ -72,7 +72,8 @@ class DoubleArrayTrie:
         starts, nodes = np.arange(len(points)), np.full(len(points), _ROOT, np.int32)
         for length in range(1, self.longest + 1):
             children = self.base.take(nodes) + symbols.take(starts + (length - 1), mode="clip")
-            alive = (self.check.take(children, mode="clip") == nodes) & (room.take(starts) >= length)
+            is_child = self.check.take(children, mode="clip") == nodes
+            alive = is_child & (room.take(starts) >= length)
             going_on = np.flatnonzero(alive)
             starts, nodes = starts.take(going_on), children.take(going_on)
             values = self.value.take(nodes)

@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding with the unigram model (Kudo, 2018).
 
-A text is cut into the pieces whose log scores have the greatest sum. A blank is put before the text,
-blanks are matched by the pieces' white-space marker, and a character that no piece covers is spelled
-in byte pieces. Nothing is normalised, so decoding gives back exactly the text that was encoded.
+A text is cut into the pieces whose log scores have the greatest sum. A blank is put before the
+text, blanks are matched by the pieces' white-space marker, and a character that no piece covers is
+spelled in byte pieces. Nothing is normalised, so decoding gives back exactly the text that was
+encoded.
 """
 
 import os
@@ -46,7 +47,8 @@ class PieceModel:
     ) -> "PieceModel":
         """A model from pieces in the order of their ids, among them ``<0x00>`` to ``<0xFF>``.
 
-        ``special`` maps the ids that no text is encoded to, such as ``<s>``, to what they decode as.
+        ``special`` maps the ids that no text is encoded to, such as ``<s>``, to what they decode
+        as.
         """
         ids = {piece: number for number, piece in enumerate(pieces) if number not in special}
         byte_ids = [ids.pop(f"<0x{byte:02X}>", None) for byte in range(256)]
@@ -155,7 +157,7 @@ def _lengths(lists: pa.Array) -> np.ndarray:
 
 
 def load_model(path: str | None = None) -> PieceModel:
-    """Read a SentencePiece model file, by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``.
+    """Read a SentencePiece model file, by default ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``.
 
     A unigram file holds log probabilities, which are used as they are. A byte-pair file holds only
     negated merge ranks, which are turned into log probabilities by Zipf's law. Its ids keep their
@@ -178,9 +180,9 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
 
     The ids are decoded again on the spot, and ``round_trip`` says whether that gave the text back.
 
-    A null or empty text has no tokens. The marker itself and the names of special pieces are ordinary
-    text. Of equally good cuts, the one whose last piece is longest wins. Repeated rows are all
-    returned, other columns are ignored, and an empty table gives no rows. There is no shuffle.
+    A null or empty text has no tokens. The marker itself and the names of special pieces are
+    ordinary text. Of equally good cuts, the one whose last piece is longest wins. Repeated rows are
+    all returned, other columns are ignored, and an empty table gives no rows. There is no shuffle.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

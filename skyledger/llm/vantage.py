@@ -6,8 +6,8 @@ inner branch reaches ``radius`` past the boundary at which the outer one begins,
 stays together in a branch, and nothing across branches need be compared.
 
 The overlap is copied at every level, and it shrinks with the radius. A forest exploits that: if the
-bits are cut into ``n`` fields, a close pair is within ``radius // n`` on at least one of them, so one
-tree per field finds the same pairs with far thinner overlaps.
+bits are cut into ``n`` fields, a close pair is within ``radius // n`` on at least one of them, so
+one tree per field finds the same pairs with far thinner overlaps.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ _VANTAGES_TRIED = 4
 
 
 class Metric(NamedTuple):
-    """Hamming distance on the bits of ``mask``, and the distance within which points stay together."""
+    """Hamming distance on the bits of ``mask``; points within ``radius`` stay together."""
 
     mask: int
     radius: int

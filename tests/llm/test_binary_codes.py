@@ -37,7 +37,7 @@ def recall(found: dict, vectors: np.ndarray, k: int) -> float:
 
 def test_blocks_of_uneven_vectors_find_nearly_every_neighbour(spark):
     random = np.random.default_rng(0)
-    vectors = (random.normal(size=(3_000, 150)) * random.lognormal(size=(3_000, 1)) + 2).astype("f4")
+    vectors = np.float32(random.normal(size=(3_000, 150)) * random.lognormal(size=(3_000, 1)) + 2)
     vectors[7] *= 1e30
     rows = table(spark, enumerate(vectors.tolist()))
     asked = rows.where("vec_id % 30 = 0")

@@ -31,7 +31,7 @@ def extracted(spark, rows):
         f"<div class='cookieNotice'>{LONG}</div><p class=ad-slot>{LONG}<div role=dialog>x</div>",
         f"<form><label>{LONG}</label><textarea></form>x</textarea></form><button>Go</button>",
         f'<script>a="</p><p>{LONG}"</script><style>p>b{{}}</style><!-- <p>{LONG} -->',
-        f'<div hidden>{LONG}</div><div style="display: none">{LONG}</div><svg/><noscript>x</noscript>',
+        f'<div hidden>{LONG}</div><p style="display: none">{LONG}</p><svg/><noscript>x</noscript>',
         '<div><h3>More</h3><ul><li><a href="/a">One</a> | <li><a href="/b">Two</a></ul></div>',
     ],
 )
@@ -50,7 +50,7 @@ def test_furniture_is_left_out_beside_and_within_the_article(frame, furniture):
         ("<article>a<table><tr><td>b<td>c<tr><td>d</table>e</article>", "a b c d e"),
         ("<header><h1>Site</h1></header><article><header><h2>T</h2></header>x</article>", "T x"),
         (f"<form><div class=sidebar-layout><main>{STORY}</main></div></form>", STORY),
-        (f"<div class=part>{STORY}</div><div class=ad>Buy</div><div class=part>End", f"{STORY} End"),
+        (f"<div class=a>{STORY}</div><div class=ad>Buy</div><div class=a>End", f"{STORY} End"),
         ("<head><title>t</title><body></div>plain &#" + "0" * 5_000 + "65;", "plain A"),
         ("<header><h1>Site</h1></header><article></article><footer>Legal</footer>", ""),
     ],
@@ -59,7 +59,7 @@ def test_markup_becomes_plain_blocks(markup, text):
     assert alone(markup) == text
 
 
-@given(st.lists(st.sampled_from("< > / p div a li td tr = ' \" class=- ! -- & # 9 svg".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>/='\"!&#9 ", *"p div a li td tr class=- -- svg".split()])))
 @settings(deadline=None, max_examples=300)
 def test_no_markup_is_too_broken(parts):
     assert "  " not in alone("".join(parts))
@@ -73,7 +73,8 @@ def test_a_host_outvotes_a_misleading_page(spark):
         )
 
     rows = [(n, f"https://Big.example/{n}", page(n, 200, 20)) for n in range(150)]
-    rows += [(n, "http://big.example:80", f"<section class=z>{STORY}</section>") for n in range(150, 180)]
+    other_template = f"<section class=z>{STORY}</section>"
+    rows += [(n, "http://big.example:80", other_template) for n in range(150, 180)]
     misleading = page(0, 10, 900)
     rows += [(200, "//me@big.example?x", misleading), (201, "http://other.example", misleading)]
     rows += [(202, "https://big.example", f"<main>{STORY}</main>")]

@@ -69,7 +69,8 @@ def test_repeated_rows_and_null_keys(spark, lexicon):
     rows = [(1, TEXTS[0], "a"), (1, TEXTS[0], "a"), (None, TEXTS[1], "b"), (None, None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, code string")
     found = imatch.fingerprint_texts(table, lexicon, carry=["code"])
-    assert Counter(row[:2] for row in found.collect()) == {(1, "a"): 1, (None, "b"): 1, (None, None): 1}
+    expected = Counter([(1, "a"), (None, "b"), (None, None)])
+    assert Counter(row[:2] for row in found.collect()) == expected
 
 
 def test_an_empty_table_and_a_plan_without_python(spark, sample_dir):

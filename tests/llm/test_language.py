@@ -43,7 +43,7 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
-    texts = [None, "", " 12 ?! 😀", "́", prose(7), prose(8, lang="north")]
+    texts = [None, "", " 12 ?! 😀", "\u0301", prose(7), prose(8, lang="north")]
     frame = with_clashes(documents(spark, texts), "score", "lang_pred")
     rows = identified(frame, model)
     assert [tuple(rows[n])[1:] for n in range(4)] == [("und", 0.0)] * 4
@@ -84,6 +84,7 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
     truth = queries.read_corpus_table(spark, sample_dir, "documents")
     hidden = truth.withColumn("lang", F.when(held_out(4), "hidden").otherwise(F.col("lang")))
     hidden.write.parquet(str(tmp_path / "documents.parquet"))
-    rows = queries.language_id(spark, str(tmp_path)).where("held_out").join(truth, "doc_id").collect()
+    found = queries.language_id(spark, str(tmp_path))
+    rows = found.where("held_out").join(truth, "doc_id").collect()
     accuracy = np.mean([row.lang_pred == row.lang for row in rows])
     assert accuracy > 0.98 and abs(np.mean([row.score for row in rows]) - accuracy) < 0.05

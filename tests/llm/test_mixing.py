@@ -45,7 +45,8 @@ def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark):
     rows = [(n, "hot" if n % 10 else f"cold{n % 20}", 1 + n * 7 % 23) for n in range(2_000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, n long")
     recipe = Recipe({"source": {"hot": 5, "cold0": 2}}, total_tokens=12_000, max_epochs=3, seed=5)
-    draws = table.withColumn("draws", F.array(*(draw(5, F.lit(e).cast("long"), "doc_id") for e in range(3))))
+    epochs = (F.lit(epoch).cast("long") for epoch in range(3))
+    draws = table.withColumn("draws", F.array(*(draw(5, epoch, "doc_id") for epoch in epochs)))
     expected, drawn = [], draws.collect()
     for source, budget in {"hot": 7_500, "cold0": 3_000, "cold10": 1_500}.items():
         own = [row for row in drawn if row.source == source]
@@ -54,20 +55,22 @@ def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark):
             budget -= row.n
 
     def taken(frame, recipe):
-        return sorted(map(tuple, mix(frame, recipe, F.col("n")).select("doc_id", "epoch").collect()))
+        return sorted(mix(frame, recipe, F.col("n")).select("doc_id", "epoch").collect())
 
     assert taken(table.repartition(5), recipe) == sorted(expected)
     assert taken(table, replace(recipe, seed=6)) != sorted(expected)
 
 
 def test_nulls_repeats_and_clashing_columns_pass_through(spark):
-    rows = [(1, None, None, None, None), (None, "", "en", None, 0), (2, "a " * 300_000, None, "s", 1)]
+    long = "a " * 300_000
+    rows = [(1, None, None, None, None), (None, "", "en", None, 0), (2, long, None, "s", 1)]
     rows += [(3, "twice over", "en", "s", 10)] * 2
     clashes = ("path", "row", "salt", "last", "tokens", "full_epochs", "a.b", "epoch")
     table = with_clashes(spark.createDataFrame(rows, DOCUMENTS), *clashes)
     mixed = mix(table, Recipe({"lang": {}, "source": {}}, corpus_share=9, max_epochs=2))
     expected = [(*row[:-1], epoch) for row in table.collect() for epoch in (0, 1)]
-    assert mixed.columns == table.columns and Counter(map(tuple, mixed.collect())) == Counter(expected)
+    assert mixed.columns == table.columns
+    assert Counter(map(tuple, mixed.collect())) == Counter(expected)
 
 
 def test_an_empty_table_and_a_bad_recipe(spark):
@@ -82,7 +85,7 @@ def test_a_large_key_is_spread_over_tasks(spark):
     session.conf.set("spark.sql.adaptive.enabled", False)
     rows = session.range(6_000).withColumn("key", F.when(F.col("id") > 0, F.least("id", F.lit(99))))
     lookup = rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("id").alias("first"))
-    joined = salted_lookup(rows, lookup, "key", F.col("id")).withColumn("task", F.spark_partition_id())
-    found = joined.collect()
+    joined = salted_lookup(rows, lookup, "key", F.col("id"))
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
     assert len(found) == 6_000 and all(row.first == row.key for row in found)
     assert max(Counter(row.task for row in found).values()) < 1_500

@@ -39,7 +39,8 @@ def test_each_stage_removes_what_it_is_for(spark, sample_dir):
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows(spark, sample_dir, name):
     rows = [(n or None, text, None, None, None) for n, text in enumerate(ODD_TEXTS)] * 2
-    docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS).coalesce(2), "score", "domain", "row")
+    table = spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
+    docs = with_clashes(table, "score", "domain", "row")
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
     assert {row.doc_id for row in result.collect()} <= {row[0] for row in rows}
     assert name == "sentencepiece" or tuple(result.columns) == corpus_pipeline.DOCUMENT_COLUMNS

@@ -19,7 +19,8 @@ def masked(row, side):
 
 def test_the_common_prefix_is_the_prompt_and_only_later_answers_carry_loss(spark):
     opening = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "2+2?")]
-    chosen = [*opening, (1, 3, "assistant", "4 😀"), (1, 4, "user", "Ta"), (1, 5, "assistant", "Bye")]
+    chosen = [*opening, (1, 3, "assistant", "4 😀")]
+    chosen += [(1, 4, "user", "Ta"), (1, 5, "assistant", "Bye")]
     rejected = [*opening, (1, 3, "assistant", "5"), (1, 4, "user", "Ta")]
     row = formatted(spark, chosen[::-1], rejected)[1]
     assert (row.n_prompt_turns, row.status) == (3, "ok")

@@ -5,7 +5,7 @@ import pytest
 
 from skyledger.llm import quality, queries
 from skyledger.llm.quality import FourierFeatures, fit_quality_model, measure_documents
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 LABELS = "doc_id long, quality int"
 
@@ -81,6 +81,7 @@ def test_the_isotonic_curve_equals_its_definition():
 
 def test_held_out_documents_are_classified(spark, sample_dir):
     labels = queries.read_corpus_table(spark, sample_dir, "labels")
-    rows = queries.quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
+    found = queries.quality_scores(spark, sample_dir)
+    rows = found.where("held_out").join(labels, "doc_id").collect()
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in rows if row.quality == label]) > 0.9

@@ -30,7 +30,8 @@ def clustered_points(count: int) -> np.ndarray:
     chance, points = random.Random(0), [0]
     while len(points) < count:
         origin = chance.choice([points[0], points[-1], chance.getrandbits(64)])
-        points.append(origin ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 5))))
+        flipped = chance.sample(range(64), chance.randint(0, 5))
+        points.append(origin ^ sum(1 << bit for bit in flipped))
     return np.array(points, np.uint64)
 
 

@@ -33,7 +33,8 @@ def test_the_trie_finds_every_key_at_every_position(keys, text):
     entries = {key: number for number, key in enumerate(keys)}
     walked = DoubleArrayTrie.build(entries).matches(code_points(text), np.arange(len(text), 0, -1))
     found = {match for _, starts, values in walked for match in zip(starts, values)}
-    assert found == {(n, entries[k]) for k in keys for n in range(len(text)) if text.startswith(k, n)}
+    places = range(len(text))
+    assert found == {(n, entries[key]) for key in keys for n in places if text.startswith(key, n)}
 
 
 @pytest.mark.parametrize("letters", ["ab", "ab▁"])
@@ -71,7 +72,8 @@ def test_any_text_survives_the_round_trip(model, texts):
 def test_documents_are_encoded_whole_and_decode_again(spark, model):
     texts = [*ODD_TEXTS, prose(0, 400_000), "a" * 20_000, "one"]
     encoded = unigram.encode_documents(with_clashes(documents(spark, texts), "token_ids"), model)
-    rows, decoded = by_id(encoded), by_id(unigram.decode_documents(with_clashes(encoded, "text"), model))
+    rows = by_id(encoded)
+    decoded = by_id(unigram.decode_documents(with_clashes(encoded, "text"), model))
     assert [decoded[n].text for n in range(len(texts))] == [text or "" for text in texts]
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows.values())
     assert rows[0].token_ids == [] and min(rows[7].token_ids) > 2
