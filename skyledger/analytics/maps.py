@@ -1,6 +1,7 @@
 """Reports that use where places are: towns, rain systems and interpolated temperatures."""
 
 import math
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -13,10 +14,12 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.grid import place_points
 from skyledger.operators.linkage import clique_name, linked_cliques
 from skyledger.operators.locations import places
-from skyledger.operators.proximity import search_depth, totals_within
+from skyledger.operators.narrowing import MAX_PAIRS
+from skyledger.operators.proximity import may_be_crowded, totals_within
 from skyledger.operators.readings import daily_temperatures
-from skyledger.operators.skew import join_lookup
-from skyledger.runtime import MAX_DATES, array_literal, collect_bounded, stage, union_all
+from skyledger.operators.skew import every_combination, join_lookup
+from skyledger.runtime import scratch_folder, stage, staged
+from skyledger.sources.tables import scan_parquet, write_table
 
 GRID_POINTS_PER_DEGREE = 20
 # Places nearer to a grid point than this weigh as if they were this far away.
@@ -114,34 +117,40 @@ def _grid_points_near(located: DataFrame, radius_m: int) -> DataFrame:
 
 
 def fill_from_neighbours(
-    locations: DataFrame, history: DataFrame, radius_m: int = 3000
+    locations: DataFrame, history: DataFrame, radius_m: int = 3000, max_pairs: int = MAX_PAIRS
 ) -> DataFrame:
     """Daily temperatures for silent places, spread outward in waves from those that reported.
 
     A place takes the mean of its neighbours as soon as it has any with a value. Those can only be
-    from the wave before, so each wave looks at that wave alone. Places at one position always get
-    the same answer and are worked on as one.
+    from the wave before, so each wave looks only beside that one, and writes only what it reaches.
+    Places at one position always get the same answer and are worked on as one.
     """
     daily = stage(daily_temperatures(history).withColumnRenamed("district", "name"), "daily")
-    dates = collect_bounded(daily.select("date").distinct(), MAX_DATES, "dates")
-    points = place_points(locations)
-    calendar = array_literal([row.date for row in dates], "date")
-    expected = points.withColumn("date", F.explode(calendar))
-    silent = expected.join(daily, ["name", "date"], "left_anti")
-
-    site, depth = ["date", *AXES], search_depth(points, radius_m)
-    waiting = silent.groupBy(*site).agg(F.count("*").alias("places"))
+    points = stage(place_points(locations), "points")
+    expected = every_combination(points, daily.select("date").distinct())
+    silent = stage(expected.join(daily, ["name", "date"], "left_anti"), "silent")
+
+    site = ["date", *AXES]
+    sites = stage(silent.groupBy(*site).agg(F.count("*").alias("places")), "sites")
     reporting = daily.join(points, "name").groupBy(*site)
     front = reporting.agg(F.sum("temp").alias("total"), F.count("*").alias("sources"))
-    waves = []
+    crowd = max_pairs if may_be_crowded(points, radius_m, max_pairs) else None
+    folder, recent, scratch = scratch_folder(points.sparkSession, "waves"), [], ExitStack()
+
+    def keep(rows: DataFrame, label: str) -> DataFrame:
+        return scratch.enter_context(staged(rows, label))
+
     for number in count(1):
-        outcome = stage(totals_within(waiting, front, radius_m, ["date"], depth), "wave")
-        waiting = outcome.where(F.col("sources").isNull()).select(*site, "places")
-        wave = outcome.dropna().withColumn("temp", F.col("total") / F.col("sources"))
-        waves.append(wave.withColumn("fill_round", F.lit(number)))
+        with scratch:
+            reached = totals_within(sites, front, radius_m, ["date"], crowd, keep)
+            # A site beside the front that has a value already got it in one of the last two waves.
+            for earlier in recent:
+                reached = reached.join(earlier, site, "left_anti")
+            mean = {"temp": F.col("total") / F.col("sources"), "fill_round": F.lit(number)}
+            wave = write_table(reached.withColumns(mean), f"{folder}/{number}")
         if wave.isEmpty():
             break
-        total = F.col("temp") * F.col("places")
+        recent, total = [*recent[-1:], wave], F.col("temp") * F.col("places")
         front = wave.select(*site, total.alias("total"), F.col("places").alias("sources"))
-    filled = silent.join(union_all(waves), site, "left")
+    filled = silent.join(scan_parquet(points.sparkSession, folder, wave.schema), site, "left")
     return filled.select("date", "name", "temp", "fill_round", "sources")

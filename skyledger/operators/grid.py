@@ -95,12 +95,9 @@ def boxes_within(boxes: DataFrame, radius_m: int, on: Sequence[str] = ()) -> Dat
 def points_near_boxes(
     boxes: DataFrame, points: DataFrame, radius_m: int, on: Sequence[str] = ()
 ) -> DataFrame:
-    """Join each box to the points, as ``other_*``, that are within ``radius_m`` of any part of it.
-
-    ``near_all`` is true for those within that distance of every part.
-    """
+    """Join each box to the points, as ``other_*``, that are within ``radius_m`` of any part."""
     limit = reach(radius_m)
     probes = with_cells_around(boxes, limit, 2 * limit, "low_", "high_")
     targets = prefixed(with_cell(points, 2 * limit), "other_", keep=(*on, *CELL))
-    joined = probes.join(targets, [*on, *CELL]).where(nearest_in_box("other_") < limit**2)
-    return joined.withColumn("near_all", farthest_in_box("other_") < limit**2).drop(*CELL)
+    near = nearest_in_box("other_") < limit**2
+    return probes.join(targets, [*on, *CELL]).where(near).drop(*CELL)

@@ -1,6 +1,5 @@
 """Searches around each point whose cost does not grow with the square of a town's size."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,68 +15,96 @@ from skyledger.operators.grid import (
     with_cell,
     with_cells_around,
 )
+from skyledger.operators.narrowing import (
+    MAX_PAIRS,
+    OTHER_AXES,
+    Keep,
+    area_name,
+    in_reach,
+    narrowed_pairs,
+    settle,
+)
 from skyledger.operators.skew import join_lookup
-from skyledger.runtime import stage, union_all
+from skyledger.runtime import stage
 
-_FINEST_CELL_M = 4
-_POINTS_PER_CELL = 64
+# Searches start from cells down to this size. Crowded ones are split further, without a limit.
+_FINEST_START_M = 64
 _SIZED_CELL = ["size", *CELL]
 
 
-def search_depth(points: DataFrame, radius_m: int) -> int:
-    """The ``depth`` for ``totals_within`` that leaves the fullest cell with a few dozen points."""
+def may_be_crowded(points: DataFrame, radius_m: int, max_pairs: int = MAX_PAIRS) -> bool:
+    """Whether some of ``points`` lie so densely that ``totals_within`` should look for crowds."""
     cells = with_cell(points.select(*AXES).distinct(), 2 * reach(radius_m)).groupBy(*CELL).count()
-    fullest = cells.agg(F.max("count")).first()[0] or 1
-    return max(math.ceil(math.log(fullest / _POINTS_PER_CELL, 16)), 0)
+    return not cells.where(F.col("count") ** 2 > max_pairs).isEmpty()
 
 
 def totals_within(
-    points: DataFrame, others: DataFrame, radius_m: int, on: Sequence[str] = (), depth: int = 0
+    points: DataFrame,
+    others: DataFrame,
+    radius_m: int,
+    on: Sequence[str] = (),
+    max_pairs: int | None = MAX_PAIRS,
+    keep: Keep = stage,
 ) -> DataFrame:
-    """For each distinct point, the sums of the measures of the ``others`` within ``radius_m``.
+    """For each distinct point with any ``others`` within ``radius_m``, the sums of their measures.
 
-    The sums are null for a point with none. Cells are cut into quarters along each axis ``depth``
-    times. A part wholly in reach adds its subtotal at once, so that in a dense town only the points
-    along the edge of the circle are looked at one by one.
+    Where points crowd, what all those of an area have in reach is summed once for them. Without
+    ``max_pairs`` no crowds are looked for, which saves a pass if there are known to be none.
     """
     measures = [name for name in others.columns if name not in (*on, *AXES)]
     sums = [F.sum(name).alias(name) for name in measures]
-    limit, cell = reach(radius_m), [*on, *CELL]
-    size = 2 * limit
-    undecided, shares = with_cells_around(points, limit, size), [points]
-    for _ in range(depth):
-        part = F.array(*(F.floor(F.col(axis) / (size / 4)) for axis in AXES)).alias("part")
-        parts = with_cell(others, size).groupBy(*cell, part).agg(*bounding_box(), *sums)
-        touching = join_lookup(undecided, parts, cell).where(nearest_in_box("") < limit**2)
-        inside = farthest_in_box("") < limit**2
-        shares.append(touching.where(inside).select(*points.columns, *measures))
-        finer = {name: F.col("part")[index] for index, name in enumerate(CELL)}
-        undecided = touching.where(~inside).withColumns(finer).select(*points.columns, *CELL)
-        size /= 4
-    singles = prefixed(with_cell(others, size), "other_", keep=(*cell, *measures))
-    near = undecided.join(singles, cell).where(chord_squared("", "other_") < limit**2)
-    shares.append(near.select(*points.columns, *measures))
-    return union_all(shares).groupBy(*points.columns).agg(*sums)
-
-
-def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFrame:
+    limit, area = reach(radius_m), area_name([*on, *CELL]).alias("area")
+    probes = with_cells_around(points, limit, 2 * limit).select(*points.columns, area)
+    nearby = with_cell(others, 2 * limit).select(area, *AXES, *measures)
+    nearby = prefixed(nearby, "other_", keep=("area", *measures))
+
+    def condense(rows: DataFrame) -> DataFrame:
+        return settle(rows, radius_m).groupBy("area", *OTHER_AXES).agg(*sums)
+
+    if max_pairs is None:
+        pairs = probes.join(nearby, "area")
+    else:
+        pairs = narrowed_pairs(probes, nearby, condense, max_pairs, keep)
+    return pairs.where(in_reach(radius_m)).groupBy(*points.columns).agg(*sums)
+
+
+def nearest_neighbours(
+    points: DataFrame, count: int, radius_m: int, max_pairs: int = MAX_PAIRS
+) -> DataFrame:
     """Each named point's ``count`` nearest others within ``radius_m``, ties going by name.
 
     Places that share a position share one search. It finds one more than is needed, since each of
     them then has to leave itself out.
     """
     enough = count + 1
-    gridded = stage(_on_every_grid(_first(points, enough, "name"), radius_m), "gridded-points")
-    searches = _search_areas(gridded, enough, radius_m)
-    found = (
-        with_cells_around(searches, F.col("margin"), F.col("size"))
+    gridded = _on_every_grid(stage(_first(points, AXES, enough, "name"), "points"), radius_m)
+    searches = stage(_search_areas(gridded, enough, radius_m), "searches")
+    boxes = searches.groupBy("area", "size").agg(F.max("margin").alias("margin"), *bounding_box())
+    nearby = (
+        with_cells_around(boxes, F.col("margin"), F.col("size"), "low_", "high_")
         .join(prefixed(gridded, "other_", keep=_SIZED_CELL), _SIZED_CELL)
+        .where(nearest_in_box("other_") <= F.col("margin") ** 2)
+        .select("area", "other_name", *OTHER_AXES)
+    )
+
+    def contenders(rows: DataFrame) -> DataFrame:
+        """Drop each place that, even at its nearest, trails enough others at their farthest."""
+        best, worst = (
+            F.struct(distance_m(bound("other_")).alias("metres"), "other_name")
+            for bound in (nearest_in_box, farthest_in_box)
+        )
+        leaders = _first(rows.select("area", worst.alias("bar")), ["area"], enough, "bar")
+        bars = leaders.groupBy("area").agg(F.max("bar").alias("bar"))
+        return join_lookup(rows, bars, ["area"]).where(best <= F.col("bar"))
+
+    found = (
+        narrowed_pairs(searches.select("area", *AXES), nearby, contenders, max_pairs)
         .withColumn("distance_m", distance_m(chord_squared("", "other_")))
         .where(F.col("distance_m") <= radius_m)
     )
     order = ("distance_m", "other_name")
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("closest")
-    closest = _first(found, enough, *order).groupBy(*AXES).agg(in_order)
+    closest = _first(found, AXES, enough, *order).groupBy(*AXES).agg(in_order)
     others = F.filter("closest", lambda entry: entry.other_name != F.col("name"))
     ranked = join_lookup(points, closest, AXES).select(
         "name", F.posexplode(F.slice(others, 1, count)).alias("index", "entry")
@@ -90,21 +117,21 @@ def nearest_neighbours(points: DataFrame, count: int, radius_m: int) -> DataFram
     )
 
 
-def _first(rows: DataFrame, count: int, *order: str) -> DataFrame:
-    """The first rows of each position, with their ``turn``. The rest never reach the shuffle."""
-    turn = F.row_number().over(Window.partitionBy(*AXES).orderBy(*order))
+def _first(rows: DataFrame, keys: Sequence[str], count: int, *order: str) -> DataFrame:
+    """The first rows of each key, with their ``turn``. The rest never reach the shuffle."""
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("turn", turn).where(F.col("turn") <= count)
 
 
 def _on_every_grid(points: DataFrame, radius_m: int) -> DataFrame:
-    """Each point once per cell ``size``, halving from the radius down to a few metres."""
-    levels = max(radius_m // _FINEST_CELL_M, 1).bit_length()
+    """Each point once per cell ``size``, halving from the radius down."""
+    levels = max(radius_m // _FINEST_START_M, 1).bit_length()
     sizes = [reach(radius_m) / 2**level for level in range(levels)]
     return with_cell(points.withColumn("size", F.explode(F.lit(sizes))), F.col("size"))
 
 
 def _search_areas(gridded: DataFrame, enough: int, radius_m: int) -> DataFrame:
-    """Per position, the ``margin`` sure to hold ``enough`` points and the cell ``size`` to suit.
+    """Per position, the ``margin`` sure to hold ``enough`` points, and its ``area`` and ``size``.
 
     The finest cell around a position that still has that many bounds its search, so a dense town
     costs no more per place than open country.
@@ -115,6 +142,5 @@ def _search_areas(gridded: DataFrame, enough: int, radius_m: int) -> DataFrame:
     # The extra metre keeps every point whose rounded distance could tie with the last one taken.
     margin = F.least(F.when(sufficient, F.sqrt(farthest_in_box("")) + 1), F.lit(limit))
     options = join_lookup(gridded.where(F.col("turn") == 1), usable, _SIZED_CELL)
-    return options.groupBy(*AXES).agg(
-        F.min("size").alias("size"), F.min_by(margin, "size").alias("margin")
-    )
+    choice = F.struct("size", margin.alias("margin"), area_name(_SIZED_CELL).alias("area"))
+    return options.groupBy(*AXES).agg(F.min(choice).alias("finest")).select(*AXES, "finest.*")

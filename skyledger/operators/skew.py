@@ -1,5 +1,6 @@
 """Joins and per-group work on tables in which a few keys hold much of the data."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,23 @@ def join_lookup(
     return rows.join(lookup.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
+def every_combination(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each row of ``left`` with each row of ``right``, for results that are such a grid by nature.
+
+    Both sides are dealt into blocks and each pair of blocks is its own join key. Neither side need
+    be small, and the grid is made by many tasks even if both come from few.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, keys = 2 * math.isqrt(tasks), ["left_block", "right_block"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        numbered = rows.withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(blocks)))
+        copies = numbered.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return copies.repartition(tasks, *keys)
+
+    return dealt(left, *keys).join(dealt(right, *reversed(keys)), keys).drop(*keys)
+
+
 @dataclass(frozen=True)
 class LargeGroups:
     """The keys that are too large for the plain way of doing something."""

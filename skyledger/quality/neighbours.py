@@ -5,13 +5,23 @@ Two exact shortcuts avoid that. Counting clears most values without any median,
 remain share the neighbours that they have in common.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import AXES, chord_squared, reach
+from skyledger.functions.geo import AXES
 from skyledger.functions.times import slot_start
 from skyledger.operators.grid import bounding_box, boxes_within, place_points, points_near_boxes
 from skyledger.operators.linkage import clique_name
+from skyledger.operators.narrowing import (
+    MAX_PAIRS,
+    OTHER_AXES,
+    area_name,
+    in_reach,
+    narrowed_pairs,
+    settle,
+)
 from skyledger.operators.readings import slot_temperatures
 from skyledger.operators.skew import join_lookup
 from skyledger.runtime import stage
@@ -20,45 +30,48 @@ MIN_NEIGHBOURS = 3
 
 _AREA = ["slot", "clique"]
 _BAND = [*_AREA, "degree"]
+_BINS_PER_DEGREE = 1024
 
 
 def neighbour_check(
-    locations: DataFrame, observations: DataFrame, radius_m: int = 10_000, degrees: int = 4
+    locations: DataFrame,
+    observations: DataFrame,
+    radius_m: int = 10_000,
+    degrees: int = 4,
+    max_pairs: int = MAX_PAIRS,
 ) -> DataFrame:
     """Slots in which a place is more than ``degrees`` from the median of its neighbours."""
     points = place_points(locations).withColumn("clique", clique_name(radius_m))
     values = slot_temperatures(observations).withColumnRenamed("district", "name")
     values = values.join(points, "name").withColumn("degree", F.floor("temp"))
     values = stage(values, "slot-temperatures")
-    doubtful = stage(_doubtful_bands(values, radius_m, degrees), "doubtful-bands")
-
-    around = (
-        values.join(doubtful, _BAND, "left_semi")
-        .transform(join_lookup, _deciding_values(doubtful, values, radius_m), _AREA)
-        .where(chord_squared("", "other_") < reach(radius_m) ** 2)
-        .groupBy("name", "slot", "temp", "trimmed")
-        .agg(F.sort_array(F.collect_list("other_temp")).alias("temps"))
+    doubtful = values.join(_doubtful_bands(values, radius_m, degrees), _BAND, "left_semi")
+    doubtful = stage(doubtful.withColumn("area", area_name(_AREA)), "doubtful-values")
+
+    boxes = doubtful.groupBy("slot", "area").agg(*bounding_box())
+    nearby = points_near_boxes(boxes, values.select("slot", "temp", *AXES), radius_m, on=["slot"])
+    nearby = nearby.select("area", "other_temp", *OTHER_AXES, F.lit(1).alias("places"))
+    pairs = narrowed_pairs(doubtful, nearby, lambda rows: _condense(rows, radius_m), max_pairs)
+
+    # A place is among its own nearby rows, and is taken out of the counts again.
+    own = Window.partitionBy("name", "slot")
+    itself = (F.col("other_temp") >= F.col("temp")).cast("int")
+    ranked = pairs.where(in_reach(radius_m)).withColumns(
+        {
+            "neighbours": F.sum("places").over(own) - 1,
+            "rank": F.sum("places").over(own.orderBy("other_temp")) - itself,
+        }
     )
-    others = F.size("temps") - 1
-    median = (_nth_other((others - 1) / 2) + _nth_other(others / 2)) / 2
-    checked = around.select(
-        "name",
-        slot_start(F.col("slot")).alias("slot"),
-        "temp",
-        (others + 2 * F.col("trimmed")).alias("neighbours"),
-        median.alias("neighbour_median"),
+    beyond_half = 2 * F.col("rank") - F.col("neighbours")
+    low, high = (F.min(F.when(beyond_half >= least, F.col("other_temp"))) for least in (0, 1))
+    medians = ranked.groupBy("name", "slot", "temp", "neighbours").agg(
+        ((low + high) / 2).alias("neighbour_median")
     )
+    checked = medians.withColumn("slot", slot_start(F.col("slot")))
     differs = F.abs(F.col("temp") - F.col("neighbour_median")) > degrees
     return checked.where((F.col("neighbours") >= MIN_NEIGHBOURS) & differs)
 
 
-def _nth_other(position: Column) -> Column:
-    """An element of the sorted ``temps`` as if the place's own ``temp`` had been taken out."""
-    index = position.cast("int")
-    found = F.get("temps", index)
-    return F.when(found < F.col("temp"), found).otherwise(F.get("temps", index + 1))
-
-
 def _doubtful_bands(values: DataFrame, radius_m: int, degrees: int) -> DataFrame:
     """The bands (one slot, clique and whole degree) whose values might be flagged, with their box.
 
@@ -82,19 +95,26 @@ def _doubtful_bands(values: DataFrame, radius_m: int, degrees: int) -> DataFrame
     return counts.where(F.greatest("warmer", "cooler") >= needed).select(*bands.columns)
 
 
-def _deciding_values(doubtful: DataFrame, values: DataFrame, radius_m: int) -> DataFrame:
-    """Per slot and clique, the nearby values that can be the median for a doubtful one.
+def _condense(nearby: DataFrame, radius_m: int) -> DataFrame:
+    """Fewer rows, each standing for several ``places``, that give every median of an area.
 
-    A median stays the same if as many values are dropped below it as above it. Of the values that
-    all of the clique's doubtful places have in reach, ``trimmed`` are dropped from each end.
-    Enough are left in the middle to outweigh those that only some have in reach.
+    A histogram shows which values lie below, or above, the median of any point in the area's box,
+    whichever of the values along the edge it reaches. Only their side matters, so they are merged.
     """
-    boxes = doubtful.groupBy(*_AREA).agg(*bounding_box("low_", "high_"))
-    nearby = points_near_boxes(boxes, values.select("slot", "temp", *AXES), radius_m, on=["slot"])
-    in_order = Window.partitionBy(*_AREA).orderBy(F.desc("near_all"), "other_temp")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shared, fringe = (F.count_if(F.col("near_all") == flag).over(whole) for flag in (True, False))
-    trimmed = F.greatest(F.floor((shared - fringe - 3) / 2), F.lit(0))
-    central = F.row_number().over(in_order).between(trimmed + 1, shared - trimmed)
-    marked = nearby.withColumns({"trimmed": trimmed, "kept": central | ~F.col("near_all")})
-    return marked.where("kept").select(*_AREA, "trimmed", *(f"other_{c}" for c in ("temp", *AXES)))
+    nearest_bin = F.rint(F.col("other_temp") * _BINS_PER_DEGREE)
+    rows = settle(nearby, radius_m).withColumn("bin", nearest_bin)
+    histogram = rows.groupBy("area", "bin").agg(
+        F.sum("places").alias("possible"),
+        F.sum(F.when(F.col("other_x").isNull(), F.col("places")).otherwise(0)).alias("certain"),
+    )
+    area, sides = Window.partitionBy("area"), []
+    for order, extreme in ((F.asc("bin"), -math.inf), (F.desc("bin"), math.inf)):
+        so_far = area.orderBy(order)
+        beyond = F.sum("certain").over(area) - F.sum("certain").over(so_far)
+        sides.append(F.when(F.sum("possible").over(so_far) < beyond - 1, extreme))
+    outer = histogram.select("area", "bin", F.coalesce(*sides).alias("extreme"))
+    return (
+        join_lookup(rows, outer, ["area", "bin"])
+        .groupBy("area", F.coalesce("extreme", "other_temp").alias("other_temp"), *OTHER_AXES)
+        .agg(F.sum("places").alias("places"))
+    )

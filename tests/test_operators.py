@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.analytics import climate, queries, trailing
+from skyledger.analytics import climate, maps, queries, trailing
 from skyledger.operators import skew
 from skyledger.operators.components import connected_components
 from skyledger.operators.grid import place_points
@@ -19,12 +19,12 @@ from skyledger.operators.proximity import nearest_neighbours, totals_within
 from skyledger.operators.quantiles import histogram_quantiles
 from skyledger.operators.series import as_of_join, with_neighbours
 from skyledger.quality.neighbours import neighbour_check
-from skyledger.runtime import collect_bounded, small_table
-from skyledger.schemas import LOCATION, RECORD
+from skyledger.runtime import small_table
+from skyledger.schemas import HISTORY, LOCATION, RECORD
 from skyledger.sources.tables import read_history
 from skyledger.sql import statement_for
 from tests.builders import at, observation, table
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 def frame_of(spark, rows, columns: str):
@@ -96,10 +96,10 @@ def test_large_keys_are_broadcast_only_while_few(spark, monkeypatch, max_keys, r
     assert [key for key, in rows_of(routed)] == robust_keys
 
 
-def test_an_oversized_result_fails_instead_of_being_cut(spark):
-    assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="more than 2 rows"):
-        collect_bounded(spark.range(3), 2, "rows")
+def test_every_combination_is_made_once_without_a_cross_join(spark):
+    grid = skew.every_combination(spark.range(30), spark.range(7).toDF("other"))
+    assert rows_of(grid) == list(itertools.product(range(30), range(7)))
+    assert "Cartesian" not in plan_of(grid) and "NestedLoop" not in plan_of(grid)
 
 
 def test_components_of_a_graph_that_needs_several_passes(spark):
@@ -136,26 +136,27 @@ def distances(scattered) -> dict[tuple[str, str], int]:
     return {(a[0], b[0]): haversine(*a[1:], *b[1:]) for a in scattered for b in scattered}
 
 
-@pytest.mark.parametrize("depth", [0, 2])
-def test_totals_within_a_radius_do_not_depend_on_the_depth(spark, scattered, distances, depth):
+@pytest.mark.parametrize("max_pairs", [None, 1])
+def test_totals_within_a_radius_do_not_depend_on_splitting(spark, scattered, distances, max_pairs):
     points = place_points(small_table(spark, scattered, LOCATION))
     others = points.selectExpr("x", "y", "z", "1 AS places", "crc32(name) AS checksum")
     expected = []
     for name, *_ in scattered:
         near = [other for other, *_ in scattered if distances[name, other] <= 2500]
         expected.append((name, len(near), sum(zlib.crc32(other.encode()) for other in near)))
-    totals = totals_within(points, others, 2500, depth=depth)
+    totals = totals_within(points, others, 2500, max_pairs=max_pairs)
     assert_rows(rows_of(totals, "name", "places", "checksum"), expected)
 
 
-def test_nearest_neighbours_in_dense_and_empty_country(spark, scattered, distances):
+@pytest.mark.parametrize("max_pairs", [1, 10**9])
+def test_nearest_neighbours_in_dense_and_empty_country(spark, scattered, distances, max_pairs):
     expected = []
     for name, *_ in scattered:
         others = sorted((distances[name, other], other) for other, *_ in scattered if other != name)
         near = [(other, metres) for metres, other in others[:5] if metres <= 50_000]
         expected += [(name, position, *entry) for position, entry in enumerate(near, 1)]
     points = place_points(small_table(spark, scattered, LOCATION))
-    assert_rows(rows_of(nearest_neighbours(points, 5, 50_000)), expected)
+    assert_rows(rows_of(nearest_neighbours(points, 5, 50_000, max_pairs)), expected)
 
 
 @pytest.mark.parametrize("max_comparisons", [1, 4096])
@@ -168,7 +169,8 @@ def test_cliques_are_linked_exactly_if_two_points_are(spark, scattered, distance
     assert all(metres <= 3000 for (a, b), metres in distances.items() if node[a] == node[b])
 
 
-def test_neighbour_medians_are_exact_in_crowded_towns(spark, scattered, distances):
+@pytest.mark.parametrize("max_pairs", [1, 10**9])
+def test_neighbour_medians_are_exact_in_crowded_towns(spark, scattered, distances, max_pairs):
     rng = random.Random(10)
     temps = [{name: round(rng.gauss(20, spread)) for name, *_ in scattered} for spread in (1.5, 6)]
     expected = []
@@ -183,5 +185,13 @@ def test_neighbour_medians_are_exact_in_crowded_towns(spark, scattered, distance
         for name, temp in values.items()
     ]
     locations = small_table(spark, scattered, LOCATION)
-    found = neighbour_check(locations, table(spark, rows, RECORD), radius_m=6000)
+    found = neighbour_check(locations, table(spark, rows, RECORD), 6000, max_pairs=max_pairs)
     assert_rows(rows_of(found), expected)
+
+
+def test_a_chain_is_filled_wave_by_wave_and_read_back_in_one_scan(spark):
+    chain = small_table(spark, [(f"p{n}", 0.02 * n, 0.0) for n in (0, 1, 2, 3, 4, 9)], LOCATION)
+    filled = maps.fill_from_neighbours(chain, table(spark, [observation("p0")], HISTORY))
+    expected = [(f"p{n}", 30.0, n) for n in range(1, 5)] + [("p9", None, None)]
+    assert plan_of(filled).count(") Scan parquet") == 2
+    assert rows_of(filled, "name", "temp", "fill_round") == expected
