@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType
 
 from skyledger.defaults import ZONE
 from skyledger.functions.times import HOUR, SLOT, local_slot_of_day
@@ -10,11 +9,9 @@ from skyledger.functions.weather import is_wet, plausible, wind_sector
 from skyledger.operators.quantiles import MAX_GROUP_IN_ONE_TASK, exact_quantiles
 from skyledger.operators.readings import daily_temperatures, timed_readings
 from skyledger.operators.skew import LargeGroups
-from skyledger.runtime import MAX_DATES, cached, collect_bounded, small_table, stage
-from skyledger.schemas import struct_of
+from skyledger.runtime import cached, stage
 
 _CYCLE_QUANTILES = {"p10_temp": 0.1, "median_temp": 0.5, "p90_temp": 0.9}
-_EFFECTS = struct_of(date=DateType(), effect=DoubleType())
 
 
 def daily_cycle_profile(
@@ -71,9 +68,8 @@ def district_levels(
             residual = F.col("temp") - level.over(Window.partitionBy("district"))
             residuals = adjusted.select("date", residual.alias("residual"))
             medians = exact_quantiles(residuals, dates, "residual", [0.5])
-            found = collect_bounded(medians, MAX_DATES, "dates")
-            effects = small_table(spark, ((row.date, *row.quantiles) for row in found), _EFFECTS)
-            adjusted = cells.join(F.broadcast(effects), "date")
+            effects = medians.select("date", F.col("quantiles")[0].alias("effect"))
+            adjusted = cells.join(stage(effects, "effects"), "date")
         levels = adjusted.groupBy("district").agg(
             F.count("*").alias("days"), F.median("temp").alias("raw_median"), level.alias("level")
         )

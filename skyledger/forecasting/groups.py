@@ -1,7 +1,7 @@
 """Group districts whose days run a similar course of temperatures."""
 
 import math
-from itertools import accumulate, count
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,9 +25,7 @@ def daily_profiles(observations: DataFrame) -> DataFrame:
     return profiles.withColumn("mean_temp", total / SLOTS_PER_DAY).dropna(subset="mean_temp")
 
 
-def climate_groups(
-    observations: DataFrame, groups: int = 4, max_passes: int = 20, tolerance: float = 0.01
-) -> DataFrame:
+def climate_groups(observations: DataFrame, groups: int = 4, tolerance: float = 0.01) -> DataFrame:
     """Cluster daily profiles by k-means, until a pass gains less than ``tolerance`` of the cost.
 
     The search starts from equal groups in order of mean temperature and each pass can only lower
@@ -37,7 +35,7 @@ def climate_groups(
     profiles = _equal_groups(daily_profiles(observations), groups)
     centres = [summary.centre for summary in _summarise(profiles.withColumn("cost", F.lit(0.0)))]
     assigned, previous_cost = profiles, math.inf
-    for passes in count(1) if centres else ():
+    while centres:
         assigned = _assign(profiles, centres)
         summaries = _summarise(assigned)
         centres = [summary.centre for summary in summaries]
@@ -45,7 +43,7 @@ def climate_groups(
         worst = max(summary.worst for summary in summaries)
         if len(centres) < groups and worst.cost > _SAME_PROFILE:
             centres.append(worst.profile)
-        elif cost >= (1 - tolerance) * previous_cost or passes >= max_passes:
+        elif cost >= (1 - tolerance) * previous_cost:
             break
         previous_cost = cost
     return assigned.select("district", "mean_temp", "cluster")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, MINUTE, NEXT_POLL_WITHIN, floor_div, shifted
+from skyledger.functions.times import HOUR, DAY, NEXT_POLL_WITHIN, floor_div, shifted
 from skyledger.operators.readings import timed_readings
 from skyledger.operators.series import run_number, with_neighbours
 
@@ -15,25 +15,25 @@ SPIKE_DEGREES = 8.0
 def stuck_readings(observations: DataFrame) -> DataFrame:
     """Runs of at least four readings over nine hours with one temperature, humidity and pressure.
 
-    Runs are first found within each minute. One that neither opens nor closes its minute is too
-    short to count, so at most two runs per minute go on to be chained across a district's history.
+    Runs are first found within each day. Only those that open or close their day, or are long
+    enough by themselves, go on to be chained across a district's history: at most four a day.
     """
     readings = (
         observations.where(F.col("timestamp").isNotNull())
         .groupBy("timestamp", "district")
         .agg(F.max(F.struct("temp", "humidity", "pressure")).alias("measures"))
-        .withColumn("minute", floor_div(F.unix_micros("timestamp"), MINUTE))
+        .withColumn("day", floor_div(F.unix_micros("timestamp"), DAY))
     )
-    in_minute = Window.partitionBy("minute", "district").orderBy("timestamp")
+    in_day = Window.partitionBy("day", "district").orderBy("timestamp")
     measures = F.col("measures")
     pieces = (
         readings.withColumns(
             {
-                "piece": run_number(measures == F.lag(measures).over(in_minute), in_minute),
-                "closes": F.lead("timestamp").over(in_minute).isNull(),
+                "piece": run_number(measures == F.lag(measures).over(in_day), in_day),
+                "closes": F.lead("timestamp").over(in_day).isNull(),
             }
         )
-        .groupBy("district", "minute", "piece", "measures")
+        .groupBy("district", "day", "piece", "measures")
         .agg(
             F.min("timestamp").alias("started"),
             F.max("timestamp").alias("ended"),
@@ -41,11 +41,11 @@ def stuck_readings(observations: DataFrame) -> DataFrame:
             F.bool_or("closes").alias("closes"),
         )
     )
-    opens = F.col("piece") == 1
+    opens, long_enough = F.col("piece") == 1, F.col("ended") >= shifted("started", STUCK_FOR)
     in_district = Window.partitionBy("district").orderBy("started")
     continues = opens & (measures == F.lag(measures).over(in_district))
     runs = (
-        pieces.where(opens | F.col("closes"))
+        pieces.where(opens | F.col("closes") | long_enough)
         .withColumn("run", run_number(continues, in_district))
         .groupBy("district", "run", "measures")
         .agg(
@@ -54,8 +54,7 @@ def stuck_readings(observations: DataFrame) -> DataFrame:
             F.sum("readings").alias("readings"),
         )
     )
-    lasting = F.col("ended") >= shifted("started", STUCK_FOR)
-    lasting &= F.col("readings") >= STUCK_READINGS
+    lasting = long_enough & (F.col("readings") >= STUCK_READINGS)
     return runs.where(lasting).select("district", "started", "ended", "readings", "measures.*")
 
 
@@ -67,7 +66,7 @@ def temperature_spikes(observations: DataFrame) -> DataFrame:
         .groupBy("district", F.unix_micros("timestamp").alias("at"))
         .agg(F.max("temp").alias("temp"))
     )
-    linked = with_neighbours(readings, ["district"], "at", [MINUTE], F.struct(at, "temp"))
+    linked = with_neighbours(readings, ["district"], "at", [DAY], F.struct(at, "temp"))
     rises = [F.col("temp").cast("double") - F.col(f"{side}.temp") for side in ("before", "after")]
     direction = F.when(F.least(*rises) > SPIKE_DEGREES, "up")
     direction = direction.when(F.greatest(*rises) < -SPIKE_DEGREES, "down")
