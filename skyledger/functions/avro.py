@@ -1,4 +1,4 @@
-"""Avro bodies of flat records with string, int and float fields, a column at a time.
+"""Avro bodies of flat records with text, number and boolean fields, a column at a time.
 
 Spark's own ``from_avro`` needs an extra package and reads every row with one schema, while a topic
 mixes schema versions. Here each step handles one field of a whole Arrow batch, so no Python code
@@ -13,12 +13,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, FloatType, IntegerType, StringType
-
-from skyledger.schemas import struct_of
-
-SPARK_TYPES = {"string": StringType(), "int": IntegerType(), "float": FloatType()}
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "float": pa.float32()}
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import BinaryType, StructType
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "long": pa.int64(),
+    "float": pa.float32(),
+    "double": pa.float64(),
+}
+_WHOLE, _REAL = ("int", "long"), ("float", "double")
 
 # The well-formed UTF-8 byte sequences, from RFC 3629.
 _UTF8 = (
@@ -29,20 +35,33 @@ _UTF8 = (
 
 
 class Field(NamedTuple):
-    """One field of a flat Avro record schema."""
+    """One field of a flat Avro record schema.
+
+    An optional field is a union of null and its type; ``null_branch`` is the place of null in it.
+    """
 
     name: str
     type: str
-    default: str | int | float | None = None
+    default: str | bool | int | float | None = None
+    null_branch: int | None = None
 
     def reads(self, written: "Field") -> bool:
-        """Whether ``written`` can fill this field. Avro lets an int stand in for a float."""
-        promoted = (written.type, self.type) == ("int", "float")
-        return written.name == self.name and (written.type == self.type or promoted)
+        """Whether ``written`` can fill this field. Numbers convert, except reals to integers."""
+        sources = _WHOLE + _REAL if self.type in _REAL else _WHOLE if self.type in _WHOLE else ()
+        return written.name == self.name and written.type in (self.type, *sources)
+
+
+def record_type(fields: Sequence[Field]) -> StructType:
+    """The Spark type of a record with ``fields``."""
+    return from_arrow_type(_arrow_record(fields))
+
+
+def _arrow_record(fields: Sequence[Field]) -> pa.DataType:
+    return pa.struct([(field.name, ARROW_TYPES[field.type]) for field in fields])
 
 
 def to_avro_body(fields: Sequence[Field]) -> Column:
-    """The Avro encoding of the columns named by ``fields``, none of which may be null."""
+    """The Avro encoding of the columns named by ``fields``. Only optional ones may be null."""
 
     def encode(*columns: pa.Array) -> pa.Array:
         parts = [part for pair in zip(fields, columns) for part in _encode_field(*pair)]
@@ -59,11 +78,12 @@ def from_avro_body(
 
     Each body is read with the one of ``writers`` that its ``schema_id`` names. Fields are matched
     by name, and one that the writer lacks takes the reader's default. Trailing bytes are ignored.
+    A record is not whole if an integer does not fit its field, or a required field is null.
     """
 
     def decode(bodies: pa.Array, ids: pa.Array) -> pa.Array:
         ids = ids.fill_null(-1).to_numpy()
-        parts = [pa.nulls(1, pa.struct([(f.name, _ARROW_TYPES[f.type]) for f in reader]))]
+        parts = [pa.nulls(1, _arrow_record(reader))]
         position = np.zeros(len(ids), np.int64)
         for writer_id in writers.keys() & np.unique(ids).tolist():
             rows = np.flatnonzero(ids == writer_id)
@@ -71,9 +91,8 @@ def from_avro_body(
             parts.append(_decode_records(bodies.take(rows), writers[writer_id], reader))
         return pa.concat_arrays(parts).take(position)
 
-    record = struct_of(**{field.name: SPARK_TYPES[field.type] for field in reader})
     # Without the mark, a filter on the result would make Spark decode every body twice.
-    return F.arrow_udf(decode, record).asNondeterministic()(body, schema_id)
+    return F.arrow_udf(decode, record_type(reader)).asNondeterministic()(body, schema_id)
 
 
 def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -84,21 +103,32 @@ def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def _varints(numbers: pa.Array) -> pa.Array:
     signed = numbers.to_numpy().astype(np.int64)
-    rest = ((signed << 1) ^ (signed >> 63))[:, None] >> np.arange(0, 35, 7)
+    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
+    rest = zigzag[:, None] >> np.arange(0, numbers.type.bit_width, 7, dtype=np.uint64)
     used = rest > 0
     used[:, 0] = True
-    septets = (rest & 0x7F) | np.where(rest > 0x7F, 0x80, 0)
+    septets = np.where(rest > 0x7F, rest | 0x80, rest)
     return _binary(septets[used].astype(np.uint8), used.sum(axis=1))
 
 
 def _encode_field(field: Field, values: pa.Array) -> list[pa.Array]:
-    if values.null_count:
-        raise ValueError(f"cannot encode a record without {field.name}")
-    if field.type == "int":
+    if field.null_branch is None:
+        if values.null_count:
+            raise ValueError(f"cannot encode a record without {field.name}")
+        return _encode_values(field.type, values)
+    given, stand_in = values.is_valid(), pa.scalar(0).cast(values.type)
+    branches = pc.if_else(given, 1 - field.null_branch, field.null_branch)
+    parts = _encode_values(field.type, values.fill_null(stand_in))
+    return [_varints(branches), *(pc.if_else(given, part, b"") for part in parts)]
+
+
+def _encode_values(avro_type: str, values: pa.Array) -> list[pa.Array]:
+    if avro_type == "string":
+        return [_varints(pc.binary_length(values)), values.cast(pa.binary())]
+    if avro_type in _WHOLE:
         return [_varints(values)]
-    if field.type == "float":
-        return [_binary(values.to_numpy().astype("<f4"), np.full(len(values), 4))]
-    return [_varints(pc.binary_length(values)), values.cast(pa.binary())]
+    fixed = values.to_numpy(zero_copy_only=False)
+    return [_binary(fixed, np.full(len(fixed), fixed.itemsize))]
 
 
 class _Cursors:
@@ -116,29 +146,31 @@ class _Cursors:
         self.sound &= self.at + size <= self.end
         self.at = np.where(self.sound, self.at + size, self.at)
 
-    def _varints(self) -> np.ndarray:
-        byte = self.data[self.at]
-        zigzag, size = (byte & 0x7F).astype(np.int64), np.ones(len(byte), np.int64)
+    def _varints(self, bits: int, given: np.ndarray | bool = True) -> np.ndarray:
+        byte = self.data[self.at] * given
+        zigzag, size = (byte & 0x7F).astype(np.uint64), np.ones(len(byte), np.int64)
         unfinished = np.flatnonzero(byte > 0x7F)
         for index in range(1, 10):
             if not len(unfinished):
                 break
             byte = self.data[self.at[unfinished] + index]
-            zigzag[unfinished] |= (byte & 0x7F).astype(np.int64) << min(7 * index, 35)
+            zigzag[unfinished] |= (byte & 0x7F).astype(np.uint64) << 7 * index
             size[unfinished] += 1
-            unfinished = unfinished[byte > 0x7F]
+            # The tenth byte has room for one bit only.
+            unfinished = unfinished[byte > (0x7F if index < 9 else 1)]
         self.sound[unfinished] = False
-        self.sound &= zigzag < 1 << 32
-        self._advance(size)
-        return ((zigzag >> 1) ^ -(zigzag & 1)).astype(np.int32)
-
-    def _floats(self) -> np.ndarray:
-        values = self.data[self.at[:, None] + np.arange(4)].view("<f4").ravel()
-        self._advance(4)
+        self.sound &= zigzag <= 2**bits - 1
+        self._advance(size * given)
+        return ((zigzag >> 1) ^ -(zigzag & 1)).astype(f"int{bits}")
+
+    def _fixed(self, layout: str, given: np.ndarray | bool) -> np.ndarray:
+        width = np.dtype(layout).itemsize
+        values = self.data[self.at[:, None] + np.arange(width)].view(layout).ravel()
+        self._advance(width * given)
         return values
 
-    def _strings(self) -> pa.Array:
-        size = self._varints()
+    def _strings(self, given: np.ndarray | bool) -> pa.Array:
+        size = self._varints(32, given)
         self.sound &= size >= 0
         start = self.at
         self._advance(size)
@@ -154,22 +186,44 @@ class _Cursors:
             self.sound &= well_formed.to_numpy(zero_copy_only=False)
             return pc.if_else(well_formed, texts, None).cast(pa.string())
 
-    def read(self, avro_type: str) -> pa.Array:
+    def _values(self, avro_type: str, given: np.ndarray | bool) -> pa.Array:
+        """The next value of each body. Where none is ``given``, nothing is consumed."""
         if avro_type == "string":
-            return self._strings()
-        return pa.array(self._varints() if avro_type == "int" else self._floats())
+            return self._strings(given)
+        if avro_type == "boolean":
+            return pa.array(self._fixed("u1", given) == 1)
+        bits = ARROW_TYPES[avro_type].bit_width
+        if avro_type in _WHOLE:
+            return pa.array(self._varints(bits, given))
+        return pa.array(self._fixed(f"<f{bits // 8}", given))
+
+    def read(self, field: Field) -> pa.Array:
+        if field.null_branch is None:
+            return self._values(field.type, True)
+        branches = self._varints(32)
+        self.sound &= (branches == 0) | (branches == 1)
+        given = branches != field.null_branch
+        return pc.if_else(given, self._values(field.type, given), None)
+
+    def convert(self, values: pa.Array, wanted: Field) -> pa.Array:
+        """``values`` in the type of ``wanted``. A body whose value it cannot hold is not sound."""
+        converted = values.cast(ARROW_TYPES[wanted.type], safe=False)
+        if wanted.type in _WHOLE and converted.type != values.type:
+            self.sound &= np.asarray(pc.equal(converted, values).fill_null(True))
+        if wanted.null_branch is None and values.null_count:
+            self.sound &= np.asarray(values.is_valid())
+        return converted
 
 
 def _decode_records(bodies: pa.Array, writer: Sequence[Field], reader: Sequence[Field]) -> pa.Array:
     cursors = _Cursors(bodies)
-    written = [(field, cursors.read(field.type)) for field in writer]
+    written = [(field, cursors.read(field)) for field in writer]
 
     def column(wanted: Field) -> pa.Array:
-        arrow_type = _ARROW_TYPES[wanted.type]
         for field, values in written:
             if wanted.reads(field):
-                return values.cast(arrow_type, safe=False)
-        return pa.repeat(pa.scalar(wanted.default, arrow_type), len(bodies))
+                return cursors.convert(values, wanted)
+        return pa.repeat(pa.scalar(wanted.default, ARROW_TYPES[wanted.type]), len(bodies))
 
     columns, names = [column(field) for field in reader], [field.name for field in reader]
     return pa.StructArray.from_arrays(columns, names, mask=pa.array(~cursors.sound))

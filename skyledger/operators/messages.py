@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from skyledger.defaults import RECORD_SCHEMA_ID, ZONE
 from skyledger.functions.avro import Field, from_avro_body, to_avro_body
 from skyledger.operators.records import to_iso_strings
-from skyledger.schemas import RECORD_COLUMNS
 from skyledger.sources.registry import RECORD_FIELDS, Subject
 
 MAGIC = b"\x00"
@@ -29,16 +28,18 @@ def encode_messages(
     schema_id: int = RECORD_SCHEMA_ID,
     zone: str = ZONE,
     headers: Sequence[str] = (),
+    fields: Sequence[Field] = RECORD_FIELDS,
 ) -> DataFrame:
     """One message per complete record, with its times as ISO text in ``zone``.
 
-    The columns named in ``headers`` travel beside the value, to trace a message to its origin.
+    ``fields`` are those of the schema registered as ``schema_id``. The columns named in ``headers``
+    travel beside the value, to trace a message to its origin.
     """
-    texts = to_iso_strings(records.select(*headers, *RECORD_COLUMNS), zone)
+    texts = to_iso_strings(records.select(*headers, *(field.name for field in fields)), zone)
     header = F.lit(MAGIC + schema_id.to_bytes(HEADER_BYTES - 1, "big"))
     pairs = [part for name in headers for part in (F.lit(name), F.col(name).cast("string"))]
     return texts.select(
-        F.concat(header, to_avro_body(RECORD_FIELDS)).alias("msg_value"),
+        F.concat(header, to_avro_body(fields)).alias("msg_value"),
         F.create_map(*pairs).cast("map<string,string>").alias("headers"),
     )
 

@@ -5,24 +5,30 @@ import logging
 import time
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, NamedTuple
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.defaults import RECORD_SCHEMA_ID, TOPIC
 from skyledger.functions.avro import Field
-from skyledger.runtime import collect_bounded
 from skyledger.schemas import RECORD
 
 log = logging.getLogger(__name__)
 
 SUBJECT_SUFFIX = "-value"
-MAX_VERSIONS = 10_000
 
-_DEFAULT_TYPES = {"string": (str,), "int": (int,), "float": (int, float)}
+_DEFAULT_TYPES = {
+    "string": (str,),
+    "boolean": (bool,),
+    "int": (int,),
+    "long": (int,),
+    "float": (int, float),
+    "double": (int, float),
+}
 
 # Messages carry the record with its timestamp as ISO text.
 RECORD_FIELDS = tuple(
@@ -48,16 +54,23 @@ class SchemaVersion(NamedTuple):
 
 @dataclass(frozen=True)
 class Subject:
-    """The usable schemas of one topic, oldest first."""
+    """The usable schemas of one topic, oldest first, and the ids of those that were ``refused``."""
 
     topic: str
     versions: tuple[SchemaVersion, ...]
+    refused: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, topic: str, entries: Iterable[tuple[int, int, str]]) -> "Subject":
-        """From ``(version, schema_id, schema_text)`` entries, leaving out unusable schemas."""
-        parsed = (SchemaVersion(*ids, record_fields(text)) for *ids, text in sorted(entries))
-        return cls(topic, tuple(version for version in parsed if version.fields))
+        """From ``(version, schema_id, schema_text)`` entries. Unusable schemas are logged."""
+        versions, refused = [], []
+        for version, schema_id, text in sorted(entries):
+            try:
+                versions.append(SchemaVersion(version, schema_id, record_fields(text)))
+            except ValueError as fault:
+                log.warning("schema %d of %s cannot be read: %s", schema_id, topic, fault)
+                refused.append(schema_id)
+        return cls(topic, tuple(versions), tuple(refused))
 
     @classmethod
     def as_published(cls, topic: str = TOPIC, schema_id: int = RECORD_SCHEMA_ID) -> "Subject":
@@ -69,39 +82,51 @@ class Subject:
         """The fields behind each schema id."""
         return {version.schema_id: version.fields for version in self.versions}
 
+    def version_of(self, schema_id: Column) -> Column:
+        """The version that a schema id has in this subject; null for an unknown id."""
+        pairs = (F.lit(part) for one in self.versions for part in (one.schema_id, one.version))
+        return F.create_map(*pairs).cast("map<bigint,int>")[schema_id]
+
     @property
     def latest_fields(self) -> tuple[Field, ...]:
         """The latest version's fields: the record's, then the others in the order they appeared.
 
         A version that only reorders its fields therefore never moves a table's columns.
         """
-        appeared = [field.name for version in self.versions for field in version.fields]
-        latest = self.versions[-1].fields if self.versions else ()
-        added = (field for field in latest if field.name not in RECORD.names)
-        return RECORD_FIELDS + tuple(sorted(added, key=lambda field: appeared.index(field.name)))
+        later = (field.name for version in self.versions for field in version.fields)
+        appeared = [*RECORD.names, *later]
+        latest = self.versions[-1].fields if self.versions else RECORD_FIELDS
+        return tuple(sorted(latest, key=lambda field: appeared.index(field.name)))
 
 
 def _field(entry: Mapping[str, Any]) -> Field:
-    kind = entry["type"]["type"] if isinstance(entry["type"], dict) else entry["type"]
+    is_union = isinstance(entry["type"], list)
+    branches = entry["type"] if is_union else [entry["type"]]
+    kinds = [branch["type"] if isinstance(branch, dict) else branch for branch in branches]
+    values = [kind for kind in kinds if kind != "null"]
+    if len(values) != 1 or len(kinds) != 1 + is_union or values[0] not in _DEFAULT_TYPES:
+        raise ValueError(f"{entry['name']} is not a plain or optional text, number or boolean")
     default = entry.get("default")
-    return Field(entry["name"], kind, default if type(default) in _DEFAULT_TYPES[kind] else None)
+    default = default if type(default) in _DEFAULT_TYPES[values[0]] else None
+    return Field(entry["name"], values[0], default, kinds.index("null") if is_union else None)
 
 
 def record_fields(schema_text: str) -> tuple[Field, ...]:
-    """The fields of a flat Avro record schema; none unless it can fill the whole record."""
+    """The fields of a flat Avro record schema; a ``ValueError`` unless they fill the record."""
     try:
         fields = tuple(_field(entry) for entry in json.loads(schema_text)["fields"])
-    except (ValueError, KeyError, TypeError):
-        return ()
-    complete = all(any(wanted.reads(field) for field in fields) for wanted in RECORD_FIELDS)
-    return fields if complete else ()
+    except (KeyError, TypeError) as error:
+        raise ValueError("it is not a record schema") from error
+    if lacking := [one.name for one in RECORD_FIELDS if not any(map(one.reads, fields))]:
+        raise ValueError(f"it lacks {', '.join(lacking)}")
+    return fields
 
 
 def resolve_schemas(schema_versions: DataFrame, topic: str = TOPIC) -> Subject:
     """Look up a topic's schemas in a table of registered versions."""
     entries = schema_versions.where(F.col("subject") == topic + SUBJECT_SUFFIX)
     entries = entries.select("version", "schema_id", "schema_text")
-    return Subject.of(topic, collect_bounded(entries, MAX_VERSIONS, f"schemas for {topic}"))
+    return Subject.of(topic, entries.collect())
 
 
 def _call_json(url: str, payload: Mapping[str, Any] | None = None) -> Any:
@@ -121,14 +146,20 @@ class RegistryService:
     call: Callable[..., Any] = _call_json
 
     def subject(self, topic: str) -> Subject:
-        """Every usable version registered for a topic."""
-        found = (self._ask(topic, f"/{version}") for version in self._ask(topic))
+        """Every usable version of a topic. Versions never change, so each is fetched only once."""
+        keys = [(topic, f"/{version}") for version in self._ask(topic)]
+        self._fetched.update({key: self._ask(*key) for key in keys if key not in self._fetched})
+        found = (self._fetched[key] for key in keys)
         return Subject.of(topic, ((one["version"], one["id"], one["schema"]) for one in found))
 
     def register_record(self, topic: str) -> int:
         """Register the observation record, which is a no-op if it is known, and return its id."""
         return self._ask(topic, payload={"schema": RECORD_SCHEMA_TEXT})["id"]
 
+    @cached_property
+    def _fetched(self) -> dict[tuple[str, str], Any]:
+        return {}
+
     def _ask(self, topic: str, suffix: str = "", payload: Mapping[str, Any] | None = None) -> Any:
         url = f"{self.url.rstrip('/')}/subjects/{quote(topic + SUBJECT_SUFFIX)}/versions{suffix}"
         for _ in range(self.attempts - 1):

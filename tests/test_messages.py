@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from skyledger.operators.feeds import normalize_historical
 from skyledger.operators.messages import decode_messages, encode_messages
-from skyledger.plans import queries
+from skyledger.plans import queries, replay
 from skyledger.schemas import MESSAGE, RECORD, RECORD_COLUMNS, RESPONSE, SCHEMA_VERSION
 from skyledger.sources.registry import (
     RECORD_SCHEMA_TEXT,
@@ -115,10 +115,59 @@ def test_fields_are_matched_by_name_and_gaps_take_the_latest_default(spark, subj
     assert [record[16:] for record in records] == [(-1, "unknown"), (9.5, "unknown"), (9.5, "poll")]
 
 
-def test_schemas_that_cannot_fill_the_record_count_as_unknown(spark):
-    unusable = ["{", "[]", schema_text(builders.V1[1:]), schema_text([*builders.V1, "extra:long"])]
+def wider_schema() -> str:
+    """The record with wider and optional fields, and more of them."""
+    changed = {"temp": "double", "visibility": "long", "clouds": ["int", "null"]}
+    changed |= {"gust": ["null", "float"], "note": [{"type": "string"}, "null"]}
+    changed |= {"micros": "long", "wet": "boolean", "windy": ["null", "boolean"]}
+    types = dict(field.split(":") for field in builders.V1) | changed
+    fields = [{"name": name, "type": kind} for name, kind in types.items()]
+    return json.dumps({"type": "record", "name": "Weather", "fields": fields})
+
+
+def java_frame(spark, text: str, record: dict) -> bytes:
+    """A message of schema id 2, encoded by the Java Avro library."""
+    avro, sink = spark._jvm.org.apache.avro, spark._jvm.java.io.ByteArrayOutputStream()
+    schema = avro.Schema.Parser().parse(text)
+    unions = {"clouds": "int", "gust": "float", "note": "string", "windy": "boolean"}
+    tagged = {key: {kind: record[key]} for key, kind in unions.items() if record[key] is not None}
+    source = avro.io.DecoderFactory.get().jsonDecoder(schema, json.dumps(record | tagged))
+    datum = avro.generic.GenericDatumReader(schema).read(None, source)
+    encoder = avro.io.EncoderFactory.get().directBinaryEncoder(sink, None)
+    avro.generic.GenericDatumWriter(schema).write(datum, encoder)
+    return b"\0\0\0\0\2" + sink.toByteArray()
+
+
+def test_optional_and_wider_fields_agree_with_the_java_avro_library(spark):
+    subject = Subject.of("weather_topic", [(1, 1, RECORD_SCHEMA_TEXT), (2, 2, wider_schema())])
+    plain = {name: observation(timestamp="soon")[name] for name in RECORD_COLUMNS}
+    full = plain | {"gust": 9.5, "note": "é", "micros": -(2**63), "wet": True, "windy": False}
+    sparse = full | {"temp": 0.1, "gust": None, "note": None, "micros": 2**63 - 1, "windy": None}
+    records = [full, sparse, full | {"visibility": 2**40, "wet": False}, full | {"clouds": None}]
+    values = [java_frame(spark, wider_schema(), record) for record in records]
+
+    log = table(spark, (message(n, value) for n, value in enumerate(values)), MESSAGE)
+    wide = decode_messages(log.coalesce(1), subject, subject.latest_fields).select("record.*")
+    assert [row.asDict() for row in wide.collect()] == records
+    again = encode_messages(wide, 2, fields=subject.writers[2]).collect()
+    assert [row.msg_value for row in again] == values
+    narrow = decode(spark, subject, [*values, *(values[1][:size] for size in range(-14, 0))])
+    assert [row.reason for row in narrow] == [None, None] + ["bad_body"] * 16
+    assert narrow[0].record.asDict() == plain
+
+
+def test_a_replay_quarantines_what_it_cannot_decode(spark, subject, tmp_path):
+    log = table(spark, [message(0, frame(observation())), message(1, b"junk")], MESSAGE)
+    assert replay.replay_into_latest_schema(log, subject, f"{tmp_path}/replay").count() == 1
+    held = spark.read.parquet(f"{tmp_path}/replay/outcome=rejected")
+    assert rows_of(held, "msg_offset", "msg_value", "reason") == [(1, b"junk", "short_frame")]
+
+
+def test_schemas_that_cannot_fill_the_record_count_as_unknown(spark, caplog):
+    unusable = ["{", "[]", schema_text(builders.V1[1:]), schema_text([*builders.V1, "extra:bytes"])]
     subject = Subject.of("weather_topic", ((n, n, text) for n, text in enumerate(unusable, 1)))
-    assert not subject.versions
+    assert not subject.versions and subject.refused == (1, 2, 3, 4)
+    assert "schema 3 of weather_topic cannot be read: it lacks district" in caplog.text
     assert decode(spark, subject, [frame(observation())])[0].reason == "unknown_schema"
 
 
@@ -138,6 +187,7 @@ def test_the_registry_client_waits_for_the_service():
     with pytest.raises(URLError):
         service.subject("weather_topic")
     assert service.subject("weather_topic") == Subject.as_published(schema_id=9)
+    assert service.subject("weather_topic").versions and calls.count(f"{versions}/1") == 1
     assert service.register_record("weather_topic") == 9
 
 
