@@ -54,7 +54,11 @@ def reach(radius_m: int) -> float:
 def coordinate_text(degrees: Column) -> Column:
     """The shortest plain decimal that reads back as ``degrees``: ``0.0003``, never ``3.0E-4``."""
     text = degrees.cast("string")
-    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]|0$", "")
-    zeros = F.repeat(F.lit("0"), F.substring_index(text, "E-", -1).try_cast("int") - 1)
+    # Before version 19, Java can print a tiny number with a digit more than it needs.
+    shorter = F.format_string("%.15E", degrees)
+    excess = text.rlike(r"\.\d{16}") & (shorter.try_cast("double") == degrees)
+    scientific = F.when(excess, shorter).otherwise(text)
+    digits = F.regexp_replace(F.substring_index(scientific, "E", 1), r"[-.]|0+$", "")
+    zeros = F.repeat(F.lit("0"), F.substring_index(scientific, "E-", -1).try_cast("int") - 1)
     plain = F.concat(F.when(degrees < 0, "-0.").otherwise("0."), zeros, digits)
     return F.when(text.contains("E-"), plain).otherwise(text)

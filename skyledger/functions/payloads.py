@@ -6,6 +6,7 @@ which it finds no fault. The few others are read again as ``VARIANT`` values, wh
 member's type and can tell a mistyped member from a broken body.
 """
 
+import secrets
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -36,8 +37,8 @@ EPOCH = JsonType("bigint", "BIGINT", "timestamp_seconds(if({0} >= 0 AND {0} < 1e
 Layout = Mapping[str, tuple[JsonType, str]]
 
 # Both parsers stop after the first JSON value. A body is therefore parsed as the first element of
-# an array, and is whole only if this mark turns up as the second.
-_MARK = "end_of_body_5f0c1e"
+# an array, and is whole only if this mark turns up as the second. No sender can know the mark.
+_MARK = f"end_{secrets.token_hex(8)}"
 _MARKED_BODY = f"""concat('[', body, ',{{"{_MARK}":true}}]')"""
 _STRICT = {
     "allowSingleQuotes": "false",

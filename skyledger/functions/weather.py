@@ -51,6 +51,15 @@ def dew_point(temp: Column, humidity: Column) -> Column:
     return round_measure(F.try_divide(MAGNUS_B * gamma, MAGNUS_A - gamma))
 
 
+def dew_point_or_limit(temp: Column, humidity: Column) -> Column:
+    """``dew_point``, or the temperature itself where the formula's last division has no value.
+
+    That takes saturated air, whose dew point is its temperature, or values far from any weather.
+    """
+    in_domain = (humidity > 0) & (temp.cast("double") != -MAGNUS_B)
+    return F.coalesce(dew_point(temp, humidity), F.when(in_domain, temp))
+
+
 def is_wet() -> Column:
     """Whether ``weather_id`` reports thunder (2xx), drizzle (3xx) or rain (5xx)."""
     return F.col("weather_id").between(200, 599)

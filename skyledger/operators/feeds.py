@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.payloads import EPOCH, FLOAT, INT, STRING, Layout, extract_payload
-from skyledger.functions.weather import dew_point
+from skyledger.functions.weather import dew_point, dew_point_or_limit
 from skyledger.operators.records import conform_schema
 from skyledger.runtime import union_all
 from skyledger.schemas import RECORD_COLUMNS
@@ -71,15 +71,20 @@ def _with_reason(rows: DataFrame, feed: str) -> DataFrame:
     return conform_schema(rows).withColumns(outcome).drop("well_formed")
 
 
-def normalize_current(responses: DataFrame, *, configured_name: bool = False) -> DataFrame:
+def normalize_current(
+    responses: DataFrame, *, configured_name: bool = False, pass_poles: bool = False
+) -> DataFrame:
     """Read current-conditions responses: stamped with the fetch time, dew point computed.
 
     The provider files many places under one name. With ``configured_name`` the district is the
-    name that was asked about instead, so that a merge keeps those places apart.
+    name that was asked about instead, so that a merge keeps those places apart. A response is
+    rejected if its dew point has no finite value. With ``pass_poles`` it needs only some humidity
+    and a temperature other than -237.7.
     """
+    formula = dew_point_or_limit if pass_poles else dew_point
     derived = {
         "timestamp": F.col("fetched_at"),
-        "dew_point": dew_point(F.col("temp"), F.col("humidity")),
+        "dew_point": formula(F.col("temp"), F.col("humidity")),
     }
     if configured_name:
         derived["district"] = F.when(F.col("district").isNotNull(), F.col("name"))
@@ -98,10 +103,14 @@ def normalize_historical(responses: DataFrame, *, unwrap: bool = False) -> DataF
 
 
 def union_feeds(
-    current: DataFrame, history: DataFrame, *, configured_name: bool = False
+    current: DataFrame,
+    history: DataFrame,
+    *,
+    configured_name: bool = False,
+    pass_poles: bool = False,
 ) -> DataFrame:
     """Both feeds normalised into one table, repeats kept."""
-    polls = normalize_current(current, configured_name=configured_name)
+    polls = normalize_current(current, configured_name=configured_name, pass_poles=pass_poles)
     return polls.unionByName(normalize_historical(history))
 
 

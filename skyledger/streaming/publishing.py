@@ -16,11 +16,12 @@ def publish_feeds(
     every: str | None = None,
     *,
     configured_name: bool = False,
+    pass_poles: bool = True,
 ) -> StreamingQuery:
     """Turn two streams of responses into messages on one topic, keeping rejects with a reason."""
 
     def publish(responses: DataFrame, batch: str) -> None:
         publisher.publish_responses(responses, batch=batch)
 
-    normalized = union_feeds(current, history, configured_name=configured_name)
-    return start_batches(normalized, publish, progress_path, every)
+    feeds = union_feeds(current, history, configured_name=configured_name, pass_poles=pass_poles)
+    return start_batches(feeds, publish, progress_path, every)

@@ -38,6 +38,7 @@ def test_a_body_must_be_exactly_one_json_object(spark):
     good = json.dumps(history_body())
     broken = [None, "", "null", "7", "<html>", good[:-1], f"[{good}]", good.replace('"', "'")]
     broken += [good + tail for tail in ("x", "]", "]}", ",{}", ',"a":1', good)]
+    broken += [good + ',{"end_of_body_5f0c1e":true}']
     broken += [followed_by(history_body(), f'"x": {bad}') for bad in ("NaN", "tru", "01", '"\t"')]
     found = faults(normalize_historical(responses(spark, [f"\n\t {good}\r\n", *broken])))
     assert found == [None] + ["bad_json"] * len(broken)
@@ -61,6 +62,15 @@ def test_each_bad_member_is_named_and_spares_its_siblings(spark):
     assert faults(normalize_current(responses(spark, bodies))) == list(expected)
 
 
+def test_a_dew_point_without_a_finite_value_is_rejected_unless_poles_may_pass(spark):
+    readings = [(1e20, 100), (-237.7, 70), (30, 0), (30, 100)]
+    rows = responses(spark, [current_body(*reading) for reading in readings])
+    assert faults(normalize_current(rows)) == ["dew_point", "dew_point", "dew_point", None]
+    lenient = normalize_current(rows, pass_poles=True)
+    assert faults(lenient) == [None, "dew_point", "dew_point", None]
+    assert lenient.where("dew_point = temp").count() == 2
+
+
 def test_the_last_of_a_repeated_member_counts(spark):
     bodies = [
         followed_by(history_body(), '"humidity": 55'),

@@ -111,6 +111,7 @@ def test_timestamps_become_text_inside_structs_too(spark):
 def test_coordinates_are_shortest_plain_decimals(spark):
     rng = random.Random(2)
     values = [0.0, 87.0, -180.0, 0.0003, -1e-5, 1.25e-7, 0.001, 0.1 + 0.2]
+    values += [2.0**power for power in range(-60, 8)]
     values += [round(rng.uniform(-180, 180), rng.randrange(9)) for _ in range(500)]
     values += [rng.uniform(-1, 1) * 10 ** rng.randrange(-6, 3) for _ in range(500)]
     found = evaluate(spark, "degrees double", values, geo.coordinate_text(F.col("degrees")))
