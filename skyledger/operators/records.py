@@ -63,17 +63,18 @@ def parse_event_time(
 
 
 def with_date(rows: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Add the local ``date`` that a row is filed under, however late it arrives.
+    """Add the local ``date`` that a row is filed under, however late or far off it is."""
+    return rows.withColumn("date", local_date("timestamp", zone))
 
-    It is null without a timestamp, and for one so far off that its year has no four-digit name.
-    """
-    day = local_date("timestamp", zone)
-    return rows.withColumn("date", F.when(F.year(day).between(1, 9999), day))
+
+def undated(rows: DataFrame) -> DataFrame:
+    """The rows that have no timestamp, and so cannot be filed under a date."""
+    return rows.where(F.col("timestamp").isNull())
 
 
-def undated(rows: DataFrame, zone: str = ZONE) -> DataFrame:
-    """The rows that cannot be filed under a date."""
-    return with_date(rows, zone).where(F.col("date").isNull()).drop("date")
+def on_dates(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """The rows filed under some dates, given as text. A partitioned table reads no others."""
+    return rows.where(F.col("date").isin([F.lit(text).cast("date") for text in dates]))
 
 
 def keep_latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -85,11 +86,13 @@ def keep_latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     timed = F.col("timestamp").isNotNull()
     versions = union_all(
-        rows.where(timed).select(*HISTORY.names, F.lit(rank).alias("rank"))
-        for rank, rows in enumerate([stored, incoming])
+        rows.select(*HISTORY.names, F.lit(rank).alias("rank"))
+        for rank, rows in enumerate([stored, incoming.where(timed)])
     )
-    winners = versions.groupBy("timestamp", "district", "date").agg(
-        F.max(F.struct("rank", *VALUE_COLUMNS)).alias("winner")
+    # Rows without a key take the same pass, grouped with their exact copies and then restored.
+    keyless = F.when(~timed, F.to_json(F.struct(*VALUE_COLUMNS)))
+    winners = versions.groupBy("timestamp", "district", "date", keyless).agg(
+        F.max(F.struct("rank", *VALUE_COLUMNS)).alias("winner"), F.count("*").alias("copies")
     )
-    latest = winners.select("district", "timestamp", "winner.*", "date").drop("rank")
-    return latest.unionByName(stored.where(~timed))
+    copies = F.sequence(F.lit(1), F.when(timed, 1).otherwise(F.col("copies")))
+    return winners.select("*", "winner.*", F.explode(copies)).select(*HISTORY.names)

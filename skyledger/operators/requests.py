@@ -1,10 +1,9 @@
 """Decide what to ask the provider: the polls to make and the past instants to backfill."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.defaults import ZONE
@@ -12,7 +11,6 @@ from skyledger.functions.geo import coordinate_text
 from skyledger.functions.times import (
     DAY,
     HOUR,
-    epoch_micros,
     floor_div,
     floor_to_hour,
     instant_literal,
@@ -20,7 +18,8 @@ from skyledger.functions.times import (
     slot_of,
     slot_start,
 )
-from skyledger.runtime import array_literal, union_all
+from skyledger.operators.skew import every_combination
+from skyledger.runtime import union_all
 
 # The provider's two endpoints.
 CURRENT_ENDPOINT = "/2.5/weather"
@@ -47,12 +46,16 @@ def _path(endpoint: str, *more: Column) -> Column:
     return F.concat(*where, *more, F.lit("&units=metric"))
 
 
-def current_requests(places: DataFrame, polls: Sequence[datetime]) -> DataFrame:
-    """One request per place and scheduled poll. Paths never hold the access key."""
-    schedule = array_literal([epoch_micros(poll) for poll in polls], "bigint")
+def one_poll(spark: SparkSession, due: datetime) -> DataFrame:
+    """A schedule of a single poll."""
+    return spark.range(1).select(instant_literal(due).alias("requested_at"))
+
+
+def current_requests(places: DataFrame, polls: DataFrame) -> DataFrame:
+    """One request per place and ``requested_at`` of ``polls``. Paths never hold the access key."""
     paths = places.select("name", _path(CURRENT_ENDPOINT).alias("path"))
-    requests = paths.withColumn("poll", F.explode(schedule))
-    return requests.select("name", F.timestamp_micros("poll").alias("requested_at"), "path")
+    requests = every_combination(paths, polls.select("requested_at"))
+    return requests.select("name", "requested_at", "path")
 
 
 def history_requests(plan: DataFrame) -> DataFrame:

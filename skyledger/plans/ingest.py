@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.defaults import ZONE
@@ -61,29 +61,38 @@ class Publisher:
         self, normalized: DataFrame, *headers: str, batch: str | None = None
     ) -> PublishReport:
         """Publish normalised responses; a reject keeps its original body and gains a reason."""
-        with staged(normalized, "responses") as checked:
+        counts = Observation()
+        with staged(_counting(normalized, counts), "responses") as checked:
             accepted, rejected = split_rejects(checked)
             self.send(accepted, ("feed", "response_id", *headers), batch)
-            append_batch(as_received(rejected), self.rejects_path, batch)
-            return self._report(checked)
+            return self._finish(counts, as_received(rejected), batch)
 
     def publish_observations(self, observations: DataFrame) -> PublishReport:
         """Publish or replay stored observations; rows that lack a field are rejected whole."""
-        checked = conform_schema(observations)
-        accepted, rejected = split_rejects(checked)
-        self.send(accepted, ())
-        append_batch(rejected, self.rejects_path)
-        return self._report(checked)
+        checked, counts = conform_schema(observations), Observation()
+        self.send(split_rejects(_counting(checked, counts))[0], ())
+        return self._finish(counts, split_rejects(checked)[1])
 
-    def _report(self, checked: DataFrame) -> PublishReport:
-        total, rejected = checked.agg(F.count("*"), F.count("reason")).first()
-        log.info("%s: %d published, %d rejected", self.topic.name, total - rejected, rejected)
-        return PublishReport(total - rejected, rejected)
+    def _finish(
+        self, counts: Observation, rejected: DataFrame, batch: str | None = None
+    ) -> PublishReport:
+        report = PublishReport(**counts.get)
+        if report.rejected:
+            append_batch(rejected, self.rejects_path, batch)
+        log.info("%s: %d published, %d rejected", self.topic.name, *report)
+        return report
+
+
+def _counting(checked: DataFrame, counts: Observation) -> DataFrame:
+    """``checked``, whose first use also fills ``counts`` with the fields of a report."""
+    published = F.count_if(F.col("reason").isNull())
+    rejected = F.count("reason")
+    return checked.observe(counts, published.alias("published"), rejected.alias("rejected"))
 
 
 def scan_current(
     locations: DataFrame,
-    polls: Sequence[datetime],
+    polls: DataFrame,
     provider: Provider,
     answers_path: str,
     retry_pause_seconds: float = 0,
@@ -132,7 +141,8 @@ def ingest_current_strictly(
     """
     listed = only_listed(responses, locations)
     turn = F.struct("fetched_at", "response_id", "name", "status")
-    with staged(normalize_current(listed, configured_name=configured_name), "polls") as checked:
+    normalized = normalize_current(listed, configured_name=configured_name, pass_poles=True)
+    with staged(normalized, "polls") as checked:
         _, invalid = split_rejects(checked)
         append_batch(as_received(invalid), publisher.rejects_path)
         stops = stage(invalid.groupBy("requested_at").agg(F.min(turn).alias("stop")), "stops")

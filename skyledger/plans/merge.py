@@ -2,14 +2,13 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.defaults import ZONE
-from skyledger.operators.records import keep_latest_versions, undated, with_date
-from skyledger.runtime import MAX_DATES, collect_bounded, union_all
+from skyledger.operators.records import keep_latest_versions, on_dates, undated, with_date
+from skyledger.runtime import union_all
 from skyledger.schemas import KEY_COLUMNS, RECORD
 from skyledger.sources.batches import append_batch
 from skyledger.sources.partitioned import PartitionedTable
@@ -22,15 +21,17 @@ log = logging.getLogger(__name__)
 class MergeReport:
     """The raw rows that a merge found: how many per date, and how many without a timestamp."""
 
-    rows_by_date: dict[date, int]
+    rows_by_date: dict[str, int]
     undated_rows: int
 
     @classmethod
     def of(cls, dated: DataFrame) -> "MergeReport":
         """Count rows by their ``date`` column."""
-        counts = dict(collect_bounded(dated.groupBy("date").count(), MAX_DATES, "dates"))
-        undated = counts.pop(None, 0)
-        return cls(dict(sorted(counts.items())), undated)
+        counted = dated.groupBy("date").count()
+        counted = counted.selectExpr("unix_date(date)", "string(date)", "count")
+        by_day = {day: (text, count) for day, text, count in counted.collect()}
+        _, undated_rows = by_day.pop(None, (None, 0))
+        return cls(dict(by_day[day] for day in sorted(by_day)), undated_rows)
 
     @property
     def row_count(self) -> int:
@@ -38,12 +39,12 @@ class MergeReport:
         return sum(self.rows_by_date.values()) + self.undated_rows
 
     @property
-    def touched_dates(self) -> list[date]:
-        """The dates that have raw rows, in order."""
+    def touched_dates(self) -> list[str]:
+        """The dates that have raw rows, in order and as ISO text."""
         return list(self.rows_by_date)
 
     def __str__(self) -> str:
-        dates = ", ".join(map(str, self.touched_dates)) or "none"
+        dates = ", ".join(self.touched_dates) or "none"
         return f"{self.row_count} raw rows, {self.undated_rows} without a timestamp; dates: {dates}"
 
 
@@ -52,8 +53,7 @@ def upsert_history(raw: DataFrame, history: PartitionedTable, zone: str = ZONE)
     incoming = with_date(raw, zone)
     report = MergeReport.of(incoming)
     log.info("merging into %s: %s", history.path, report)
-    dated = incoming.where(F.col("date").isNotNull())
-    history.revise(report.touched_dates, lambda stored: keep_latest_versions(stored, dated))
+    history.revise(report.touched_dates, lambda stored: keep_latest_versions(stored, incoming))
     return report
 
 
@@ -68,7 +68,7 @@ def merge_daily(
     report = upsert_history(raw, history, zone)
     if report.undated_rows:
         known = scan_parquet(history.spark, quarantine_path, RECORD)
-        append_batch(undated(raw, zone).exceptAll(known), quarantine_path)
+        append_batch(undated(raw).exceptAll(known), quarantine_path)
     return report
 
 
@@ -90,7 +90,7 @@ def preview_merge(raw: DataFrame, stored: DataFrame, zone: str = ZONE) -> DataFr
     """Per touched date, the keys that an upsert would add and a replacement would lose."""
     timed = F.col("timestamp").isNotNull()
     incoming = with_date(raw.where(timed), zone)
-    touched = stored.where(timed & F.col("date").isin(MergeReport.of(incoming).touched_dates))
+    touched = on_dates(stored.where(timed), MergeReport.of(incoming).touched_dates)
     both = union_all(
         rows.select("date", *KEY_COLUMNS, F.lit(rows is incoming).alias("is_raw"))
         for rows in (incoming, touched)

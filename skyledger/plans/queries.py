@@ -15,7 +15,8 @@ from skyledger.operators import feeds, requests
 from skyledger.operators.locations import listed_names, places
 from skyledger.operators.readings import pooled
 from skyledger.operators.records import parse_event_time, split_rejects
-from skyledger.plans import ingest, layout, merge, replay, sync
+from skyledger.plans import ingest, layout, merge, reconciliation, replay, sync
+from skyledger.plans.curation import CuratedHistory
 from skyledger.plans.summary import DailySummary
 from skyledger.runtime import scratch_folder
 from skyledger.schemas import OBSERVATION_KEY, RECORD_COLUMNS
@@ -290,3 +291,25 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.build(history)
     summary.refresh(history, raw)
     return summary.table.read()
+
+
+def curate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table: one plausible reading per configured location and polling slot.
+
+    Models and dashboards can read it without knowing of repeats, respellings or faulty values.
+    """
+    curated = CuratedHistory(spark, scratch_folder(spark, "curated"))
+    tables = read_tables(spark, data_dir, "merged_observations", "raw_observations", "locations")
+    curated.build(*tables)
+    return curated.read().drop("date")
+
+
+def reconcile_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each observation on the topic is merged, landed, stored otherwise or missing.
+
+    Run it before messages expire, while what was lost on the way can still be replayed.
+    """
+    messages, versions = read_tables(spark, data_dir, "topic_messages", "schema_versions")
+    tables = read_tables(spark, data_dir, "raw_observations", "merged_observations")
+    subject, folder = resolve_schemas(versions), scratch_folder(spark, "replay")
+    return reconciliation.reconcile_topic(messages, subject, *tables, folder).keys

@@ -1,7 +1,6 @@
 """A stored daily temperature summary that follows late and revised readings."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, FloatType, Long
 
 from skyledger.defaults import ZONE
 from skyledger.operators.readings import timed_readings
-from skyledger.operators.records import with_date
+from skyledger.operators.records import on_dates, with_date
 from skyledger.schemas import struct_of
 from skyledger.sources.partitioned import PartitionedTable
 
@@ -41,12 +40,12 @@ class DailySummary:
         """Summarise every date of the history."""
         self.table.overwrite_partitions(_summarise(_temps(history, "stored"), refreshed=False))
 
-    def refresh(self, history: DataFrame, raw: DataFrame) -> list[date]:
+    def refresh(self, history: DataFrame, raw: DataFrame) -> list[str]:
         """Recompute, and return, the dates that ``raw`` touches. Raw values beat stored ones."""
         incoming = _temps(with_date(raw, self.zone), "raw")
         dates = self.table.partitions_of(incoming)
         if dates:
-            stored = _temps(history.where(F.col("date").isin(dates)), "stored")
+            stored = _temps(on_dates(history, dates), "stored")
             both = stored.unionByName(incoming)
             self.table.overwrite_partitions(_summarise(both, refreshed=True))
         return sorted(dates)

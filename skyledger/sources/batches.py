@@ -1,22 +1,63 @@
 """Append-only Parquet folders that take each batch of rows exactly once."""
 
 import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources import files
 
 
+def has_batch(spark: SparkSession, folder: str, batch: str) -> bool:
+    """Whether ``folder`` holds the batch of that name."""
+    return files.exists(spark, f"{folder}/batch={batch}")
+
+
 def append_batch(rows: DataFrame, folder: str, batch: str | None = None) -> None:
     """Add ``rows`` to ``folder`` as the subfolder of ``batch``, unless that batch is there.
 
     The files are written under a hidden name and then renamed, so a reader sees all of a batch or
     none of it, and a replayed batch is recognised and skipped. Without a name the batch is new.
     """
-    spark = rows.sparkSession
-    target = f"{folder}/batch={batch or uuid.uuid4().hex}"
-    if files.exists(spark, target):
+    spark, batch = rows.sparkSession, batch or uuid.uuid4().hex
+    if has_batch(spark, folder, batch):
         return
-    unfinished = files.WorkFolder(spark, folder, "_unfinished-")
-    rows.write.parquet(unfinished.path)
-    files.rename(spark, unfinished.path, target)
+    draft = files.WorkFolder(spark, folder, "_unfinished-")
+    with draft.discarded_on_error():
+        rows.write.parquet(draft.path)
+    draft.rename(f"{folder}/batch={batch}")
+
+
+class Outbox:
+    """Delivers the parts of a batch to several folders once, even if readers take them away.
+
+    A batch is written below ``path`` and sealed by one rename. Its subfolders are then moved to the
+    folders that ``targets`` names for them, and the emptied batch stays as a receipt. A stream
+    replays only its last batch, so an outbox discards each of its own receipts when it has made the
+    next.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, targets: Mapping[str, str]):
+        self._spark, self._path, self._targets = spark, path, targets
+        self._receipt: files.WorkFolder | None = None
+
+    def send(self, batch: str, write: Callable[[str], object]) -> None:
+        """Have ``write`` fill a new folder, unless ``batch`` was sealed before, and deliver it."""
+        if has_batch(self._spark, self._path, batch):
+            self.flush()
+            return
+        draft = files.WorkFolder(self._spark, self._path, "draft-")
+        with draft.discarded_on_error():
+            write(draft.path)
+        draft.rename(f"{self._path}/batch={batch}")
+        self.flush()
+        if self._receipt:
+            self._receipt.discard()
+        self._receipt = draft
+
+    def flush(self) -> None:
+        """Deliver whatever was sealed but has not been delivered."""
+        for batch in files.children(self._spark, self._path, "batch=*"):
+            for part, folder in self._targets.items():
+                if files.exists(self._spark, sealed := f"{self._path}/{batch}/{part}"):
+                    files.rename(self._spark, sealed, f"{folder}/{batch}")

@@ -1,12 +1,15 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,12 +25,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes of the file at ``path``; 0 for a folder or a missing path."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
-
-
 def children(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """The sorted names directly inside a folder that match a glob; none if it is missing."""
     file_system, location = _resolve(spark, path)
@@ -44,12 +41,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished folder its final name, in one step."""
-    file_system, location = _resolve(spark, source)
-    if not file_system.rename(location, _resolve(spark, target)[1]):
+    """Give a file or folder an unused name in one step, creating the folders above it."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], location):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def timed_name() -> str:
+    """A new name that sorts by the time it was made, so that folders can be expired by age."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 class WorkFolder:
     """A folder name that this object invents, and therefore the only thing it may remove."""
 
@@ -57,6 +62,20 @@ class WorkFolder:
         self._spark = spark
         self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
 
+    def rename(self, target: str) -> None:
+        """Give the folder another unused name."""
+        rename(self._spark, self.path, target)
+        self.path = target
+
+    @contextmanager
+    def discarded_on_error(self) -> Iterator[None]:
+        """Leave no half-written files behind if the block fails."""
+        try:
+            yield
+        except BaseException:
+            self.discard()
+            raise
+
     def discard(self) -> None:
         """Remove the folder and everything written to it."""
         file_system, location = _resolve(self._spark, self.path)

@@ -1,28 +1,28 @@
 """A partitioned Parquet folder whose partitions are replaced whole, by one writer at a time."""
 
-import math
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.defaults import MAX_ROWS_PER_FILE
-from skyledger.runtime import MAX_DATES, collect_bounded, small_table
+from skyledger.runtime import small_table
 from skyledger.schemas import HISTORY, KEY_COLUMNS
 from skyledger.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "_pending-"
-_READY = "_ready"
-_APPLIED = "_applied"
+_REPLACED = "_replaced"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """The folder at ``path``, partitioned by the date or integer ``column`` of ``schema``.
 
-    Once a revised partition outgrows one file, its files are cut and sorted along ``order``.
+    Each file is sorted along ``order``. Partitions are named by their value as text, since Spark's
+    dates reach beyond Python's.
     """
 
     spark: SparkSession
@@ -42,12 +42,14 @@ class PartitionedTable:
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions, without even listing the files of the others."""
-        return self._scan(self._folders(values))
+        wanted = {f"{self.column}={_NULL_PARTITION if v is None else v}" for v in values}
+        present = files.children(self.spark, self.path)
+        return self._scan([f"{self.path}/{name}" for name in present if name in wanted])
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that ``rows`` belong to."""
-        touched = collect_bounded(rows.select(self.column).distinct(), MAX_DATES, "partitions")
-        return [row[0] for row in touched]
+        touched = rows.select(self.column).distinct().select(F.col(self.column).cast("string"))
+        return [row[0] for row in touched.collect()]
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all other files alone.
@@ -59,35 +61,30 @@ class PartitionedTable:
 
     def write_as_arranged(self, rows: DataFrame) -> None:
         """``overwrite_partitions`` for rows that the caller has already spread over tasks."""
-        (
-            rows.select(*self.schema.names)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", self.max_rows_per_file)
-            .partitionBy(self.column)
-            .parquet(self.path)
-        )
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to their partitions as new files."""
+        self._writer(rows.hint("rebalance", self.column)).mode("append").parquet(self.path)
 
     def revise(self, values: Sequence, revision: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by ``revision`` of their stored rows, which must not empty any.
 
-        Spark swaps a partition by dropping the old folder first, so a crash at that moment would
-        lose stored rows. The new content is therefore saved beside the table before the swap, and
-        the next call finishes a swap that was cut short.
+        The new files are written once, under a hidden name, and then each partition is swapped by
+        renaming. The next call finishes a swap that was cut short. Nothing is deleted: what a
+        partition held before is kept below ``_replaced`` until its owner expires it.
         """
         self.recover()
         if not values:
             return
-        folders = self._folders(values)
-        revised = revision(self._scan(folders)).select(*self.schema.names)
-        if not folders:
-            self.overwrite_partitions(revised)
-            return
-        pending = files.WorkFolder(self.spark, self.path, _PENDING)
-        revised.write.parquet(f"{pending.path}/rows")
-        files.make_folder(self.spark, f"{pending.path}/{_READY}")
-        self._apply(pending.path)
-        pending.discard()
+        draft = files.WorkFolder(self.spark, self.path, "_unfinished-")
+        with draft.discarded_on_error():
+            revised = revision(self.read_partitions(values))
+            replace(self, path=draft.path).overwrite_partitions(revised)
+        draft.rename(f"{self.path}/{_PENDING}{files.timed_name()}")
+        self._swap(draft.path)
+        draft.discard()
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes`` in place of the rows with their ``keys``, which fix the partition."""
@@ -99,33 +96,19 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish the swap of a revision that was saved whole but never fully applied."""
         for name in files.children(self.spark, self.path, f"{_PENDING}*"):
-            marks = files.children(self.spark, f"{self.path}/{name}", "_*")
-            if _READY in marks and _APPLIED not in marks:
-                self._apply(f"{self.path}/{name}")
-
-    def _apply(self, pending: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{pending}/rows")
-        if files_needed := self._ordered_files(rows):
-            keys = (self.column, *self.order)
-            arranged = rows.repartitionByRange(files_needed, *keys).sortWithinPartitions(*keys)
-            self.write_as_arranged(arranged)
-        else:
-            self.overwrite_partitions(rows)
-        files.make_folder(self.spark, f"{pending}/{_APPLIED}")
-
-    def _ordered_files(self, rows: DataFrame) -> int:
-        """How many ranges to cut ``rows`` into; none if every partition fits one file."""
-        if not self.order:
-            return 0
-        sizes = collect_bounded(rows.groupBy(self.column).count(), MAX_DATES, "partitions")
-        if all(size <= self.max_rows_per_file for _, size in sizes):
-            return 0
-        # Ranges come from a sample, so they are aimed a little below the limit.
-        return math.ceil(sum(size for _, size in sizes) / (0.8 * self.max_rows_per_file))
-
-    def _folders(self, values: Iterable) -> list[str]:
-        wanted = {f"{self.column}={_NULL_PARTITION if v is None else v}" for v in values}
-        return [f"{self.path}/{n}" for n in files.children(self.spark, self.path) if n in wanted]
+            self._swap(f"{self.path}/{name}")
+
+    def _swap(self, pending: str) -> None:
+        replaced = f"{self.path}/{_REPLACED}/{pending.rpartition(_PENDING)[2]}"
+        for name in files.children(self.spark, pending, f"{self.column}=*"):
+            if files.exists(self.spark, f"{self.path}/{name}"):
+                files.rename(self.spark, f"{self.path}/{name}", f"{replaced}/{name}")
+            files.rename(self.spark, f"{pending}/{name}", f"{self.path}/{name}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        in_order = rows.select(*self.schema.names).sortWithinPartitions(self.column, *self.order)
+        writer = in_order.write.option("maxRecordsPerFile", self.max_rows_per_file)
+        return writer.partitionBy(self.column)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -137,7 +120,7 @@ class PartitionedTable:
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The stored history: observations filed by their local date.
 
-    Keeping a district's rows together lets readers skip files and aggregate before they shuffle.
+    Keeping a district's rows together lets readers skip pages and aggregate before they shuffle.
     """
     return PartitionedTable(spark, path, HISTORY, order=KEY_COLUMNS)
 

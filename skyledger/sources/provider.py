@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -21,12 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from skyledger.functions.times import EPOCH
-from skyledger.runtime import collect_bounded, union_all
+from skyledger.runtime import union_all
 from skyledger.schemas import RESPONSE
 from skyledger.sources.tables import write_table
 
-MAX_POLLS = 1_000_000
 REQUEST_KEY = ["name", "requested_at"]
 ANSWER_COLUMNS = ("response_id", "fetched_at", "status", "body", "error")
 _CALL_RESULT = StructType([RESPONSE[name] for name in ANSWER_COLUMNS[1:]])
@@ -109,9 +107,7 @@ def _play_back(
         .where(F.col("turn") == nth)
         .select(*REQUEST_KEY, F.struct(*ANSWER_COLUMNS).alias("answer"))
     )
-    # Requests are exploded from a short list of places, so they start out in very few tasks.
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(cores, *REQUEST_KEY).join(answers, REQUEST_KEY, "left")
+    return requests.join(answers, REQUEST_KEY, "left")
 
 
 @dataclass(frozen=True)
@@ -125,11 +121,9 @@ class ReplayProvider:
         order = [F.asc("fetched_at"), F.asc("response_id")]
         return _play_back(requests, self.responses, order, attempt)
 
-    def polls(self) -> list[datetime]:
+    def polls(self) -> DataFrame:
         """The scheduled polls that the recording covers."""
-        instants = self.responses.select(F.unix_micros("requested_at")).distinct()
-        micros = sorted(row[0] for row in collect_bounded(instants, MAX_POLLS, "polls"))
-        return [EPOCH + timedelta(microseconds=value) for value in micros]
+        return self.responses.select("requested_at").distinct()
 
 
 @dataclass(frozen=True)

@@ -11,22 +11,6 @@ from skyledger.runtime import small_table
 from skyledger.schemas import TABLES
 from skyledger.sources import files
 
-# Columns that take far longer to parse than to read, and the file sizes at which that matters.
-_PAYLOADS = {"body", "msg_value"}
-_MIN_SPREAD_BYTES = 2**19
-_MAX_SPREAD_BYTES_PER_CORE = 2**25
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal a lone file of payloads out to all cores; it has only as many splits as row groups."""
-    spark = rows.sparkSession
-    if _PAYLOADS.isdisjoint(rows.columns):
-        return rows
-    cores = spark.sparkContext.defaultParallelism
-    if _MIN_SPREAD_BYTES <= files.file_size(spark, path) <= cores * _MAX_SPREAD_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
-
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows at or below ``path``. A missing path is an empty table; other errors are raised."""
@@ -39,26 +23,21 @@ def stream_parquet(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    batch_bytes: int | None = MAX_BATCH_BYTES,
+    batch_bytes: int = MAX_BATCH_BYTES,
     skip_missing: bool = False,
 ) -> DataFrame:
-    """The files at or below ``path`` as a stream, starting with those already there.
-
-    Without ``batch_bytes`` a micro-batch takes all the files that are new.
-    """
-    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    """The files at or below ``path`` as a stream, starting with those already there."""
     # The file source accepts a single file only when it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     name = re.sub(r"[\\{}\[\],*?]", r"\\\g<0>", name)
-    stream = (
+    return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)
         # By default a delivery is skipped if its files are a week older than the newest one.
         .option("maxFileAge", "36500d")
-        .options(ignoreMissingFiles=skip_missing, **limit)
+        .options(ignoreMissingFiles=skip_missing, maxBytesPerTrigger=batch_bytes)
         .parquet(f"{parent}{slash}{{{name}}}")
     )
-    return _spread(stream, path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -89,8 +68,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    path = table_path(data_dir, name)
-    return _spread(spark.read.schema(TABLES[name]).parquet(path), path)
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -12,6 +12,9 @@ from skyledger.schemas import MESSAGE
 from skyledger.sources.batches import append_batch
 from skyledger.sources.tables import scan_parquet, stream_parquet
 
+# Spark numbers the rows of each task from a multiple of this.
+_IDS_PER_TASK = 2**33
+
 
 class Topic(Protocol):
     """A named message log, and the id under which its readers know the record's schema."""
@@ -25,6 +28,9 @@ class Topic(Protocol):
     def read_messages(self, spark: SparkSession) -> DataFrame:
         """Stream the log from its earliest message, carrying on past any that expired unread."""
 
+    def retained(self, spark: SparkSession) -> DataFrame:
+        """Every message that the log still holds, as a batch table."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -36,9 +42,17 @@ class FolderTopic:
     batch_bytes: int = MAX_BATCH_BYTES
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        """Append the messages. With no broker to number them, offsets are per batch."""
+        """Append the messages, each task's to a partition of its own.
+
+        Offsets go on from the last that the partition retains. With no broker to hand them out,
+        only one job may publish at a time.
+        """
+        own = self.retained(messages.sparkSession).where(F.col("topic") == self.name)
+        ends = own.groupBy("msg_partition").agg(F.max("msg_offset") + 1)
+        starts = ends.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+        row_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
         logged = messages.select(
-            F.monotonically_increasing_id().alias("msg_offset"),
+            (F.zeroifnull(starts[F.spark_partition_id()]) + row_in_task).alias("msg_offset"),
             F.spark_partition_id().alias("msg_partition"),
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("msg_time"),
@@ -80,6 +94,10 @@ class KafkaTopic:
         source = spark.readStream.format("kafka").options(**self.source_options())
         return from_kafka_rows(source.load())
 
+    def retained(self, spark: SparkSession) -> DataFrame:
+        """The topic from its earliest offsets to its present ones."""
+        return from_kafka_rows(spark.read.format("kafka").options(**self.source_options()).load())
+
     def sink_options(self) -> dict[str, str]:
         """Settings of the Kafka sink."""
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.client_options}

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import FloatType, StringType
+from pyspark.sql.types import DateType, FloatType, StringType
 
 from skyledger.operators.readings import timed_readings
-from skyledger.runtime import stage
+from skyledger.operators.records import with_date
+from skyledger.runtime import stage, staged
 from skyledger.schemas import OBSERVATION_KEY, struct_of
-from skyledger.sources.batches import append_batch
-from skyledger.sources.tables import scan_parquet
+from skyledger.sources.partitioned import PartitionedTable
 from skyledger.streaming.runner import start_batches
 
 ALERT = struct_of(OBSERVATION_KEY, temp=FloatType(), kind=StringType(), record_temp=FloatType())
@@ -51,13 +51,16 @@ def raise_record_alerts(
     """Append one alert for each reading that beats a record, however often that reading arrives.
 
     The records are taken from ``history`` once, at the start. The alerts already written are the
-    only state, which leaves the query stateless and its join open to adaptive execution.
+    only state, which leaves the query stateless and its join open to adaptive execution. They
+    are filed by date, and a batch reads only the dates that it has alerts for.
     """
     records = stage(record_temperatures(history), "records")
+    alerts = PartitionedTable(stream.sparkSession, alerts_path, struct_of(ALERT, date=DateType()))
 
-    def alert(observations: DataFrame, batch: str) -> None:
-        raised = scan_parquet(observations.sparkSession, alerts_path, ALERT)
-        new = broken_records(observations, records).join(raised, _READING, "left_anti")
-        append_batch(new, alerts_path, batch)
+    def alert(observations: DataFrame, _batch: str) -> None:
+        found = with_date(broken_records(observations, records))
+        with staged(found, "alerts", alerts.spark) as broken:
+            if dates := alerts.partitions_of(broken):
+                alerts.append(broken.join(alerts.read_partitions(dates), _READING, "left_anti"))
 
     return start_batches(stream.select(*_READING), alert, progress_path, every)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
-    FloatType,
     IntegerType,
     LongType,
     StringType,
+    StructType,
     TimestampType,
 )
 
 from skyledger.defaults import ZONE
+from skyledger.functions.avro import Field, record_type
 from skyledger.operators.messages import (
     QUARANTINE_COLUMNS,
     decode_messages,
@@ -26,23 +28,25 @@ from skyledger.operators.messages import (
     keep_rejected_bytes,
 )
 from skyledger.operators.records import parse_event_time, split_rejects
-from skyledger.runtime import cached, once, staged, union_all
-from skyledger.schemas import RECORD, VALUE_COLUMNS, struct_of
-from skyledger.sources.batches import append_batch
-from skyledger.sources.registry import Subject
-from skyledger.sources.tables import scan_parquet
+from skyledger.runtime import once, staged, union_all
+from skyledger.schemas import struct_of
+from skyledger.sources.batches import Outbox
+from skyledger.sources.files import timed_name
+from skyledger.sources.registry import RECORD_FIELDS, Subject
+from skyledger.sources.tables import scan_parquet, write_split
 from skyledger.sources.topics import Topic
 from skyledger.streaming.runner import start_batches, start_changes
 
 # A raw row is the record plus where it came from and which run of the job landed it.
 _ORIGIN = struct_of(
-    msg_partition=IntegerType(), msg_offset=LongType(), msg_time=TimestampType(), run=IntegerType()
+    msg_partition=IntegerType(),
+    msg_offset=LongType(),
+    msg_time=TimestampType(),
+    schema_id=LongType(),
+    run=IntegerType(),
 )
-RAW = struct_of(RECORD, _ORIGIN)
 _MESSAGE_ID = ["msg_partition", "msg_offset", "msg_time"]
-_QUARANTINED = struct_of(
-    _ORIGIN, topic=StringType(), msg_value=BinaryType(), schema_id=LongType(), reason=StringType()
-)
+_QUARANTINED = struct_of(_ORIGIN, topic=StringType(), msg_value=BinaryType(), reason=StringType())
 
 
 class UndecodableMessage(ValueError):
@@ -55,7 +59,11 @@ class Landing:
 
     ``schemas`` gives the subject of a topic name. It is asked for every batch, so a newly
     registered version is understood without a restart. A ``strict`` landing fails at an undecodable
-    message before it writes anything of that batch.
+    message and lands nothing of that batch. The three folders must be on one file system.
+
+    Messages of every version are read as ``fields``. By default those are the record's, to which
+    wider numbers are narrowed; a subject's ``latest_fields`` keep added and widened values as they
+    are.
     """
 
     topic: Topic
@@ -66,11 +74,12 @@ class Landing:
     zone: str = ZONE
     strict: bool = False
     run: int | None = None
+    fields: tuple[Field, ...] = RECORD_FIELDS
 
     def start(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress, or from the earliest message if there is none."""
-        messages = self.topic.read_messages(spark)
-        return start_batches(messages, self.land_batch, self.progress_path, every)
+        land = partial(self.land_batch, self._outbox(spark))
+        return start_batches(self.topic.read_messages(spark), land, self.progress_path, every)
 
     def start_distinct(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
         """Land only the first copy of each record, however late its repeats come.
@@ -83,33 +92,49 @@ class Landing:
         rows = keep_rejected_bytes(rows.withColumn("reason", F.coalesce("reason", untimed)))
         # Streams shuffle every copy to the task that holds its key, so thin them out beforehand.
         leads = F.arrow_udf(_first_in_batch, BooleanType()).asNondeterministic()("identity")
-        thinned = rows.withColumn("identity", once(_identity())).withColumn("leads", leads)
-        first_copies = thinned.where("leads").dropDuplicates(["identity"])
-        return start_changes(first_copies, self._store, self.progress_path, every)
+        named = rows.withColumn("identity", once(_identity(self.fields)))
+        first_copies = named.withColumn("leads", leads).where("leads").dropDuplicates(["identity"])
+        store = partial(self._store, self._outbox(spark))
+        return start_changes(first_copies.select(*rows.columns), store, self.progress_path, every)
 
-    def land_batch(self, messages: DataFrame, batch: str) -> None:
-        """Decode a batch once and store it. Parts that an earlier attempt stored are skipped."""
-        with cached(keep_rejected_bytes(self._decode(messages))) as rows:
-            self._store(rows, batch)
+    def land_batch(self, outbox: Outbox, messages: DataFrame, batch: str) -> None:
+        """Decode a batch and store it in one pass, unless an earlier attempt did."""
+        self._store(outbox, keep_rejected_bytes(self._decode(messages)), batch)
 
     def retry_quarantined(self, spark: SparkSession) -> int:
         """Land the quarantined messages whose schema has since been registered, and count them.
 
-        The quarantine is left as it is; a message that the raw table already has is skipped.
+        The quarantine is left as it is. A ledger beside the saved progress lists what was rescued,
+        so no message lands twice even after its raw row is gone.
         """
+        ledger = f"{self.progress_path}/rescued"
+        targets = {"ids": ledger, "records": self.raw_path}
+        outbox = Outbox(spark, f"{self.progress_path}/rescue-outbox", targets)
+        outbox.flush()
         held = scan_parquet(spark, self.quarantine_path, _QUARANTINED)
-        readable, _ = split_rejects(self._decode(held.where(F.col("reason") == "unknown_schema")))
-        with staged(readable.select(*RAW.names), "readable") as candidates:
-            # Narrowing the raw table down first lets the few candidates be the broadcast side.
-            landed = self.read(spark).join(candidates, _MESSAGE_ID, "left_semi")
-            with staged(candidates.join(landed, _MESSAGE_ID, "left_anti"), "rescued") as rescued:
-                if count := rescued.count():
-                    append_batch(rescued, self.raw_path)
-                return count
+        waiting = held.where(F.col("reason") == "unknown_schema").join(
+            scan_parquet(spark, ledger, _ORIGIN), _MESSAGE_ID, "left_anti"
+        )
+        readable, _ = split_rejects(self._decode(waiting))
+        with staged(readable.select(*self.raw_schema.names), "rescued") as rescued:
+
+            def write(folder: str) -> None:
+                rescued.select(*_MESSAGE_ID).write.parquet(f"{folder}/ids")
+                rescued.write.parquet(f"{folder}/records")
+
+            if count := rescued.count():
+                outbox.send(timed_name(), write)
+            return count
+
+    @property
+    def raw_schema(self) -> StructType:
+        """The columns of the raw table."""
+        types = {field.name: field.dataType for field in record_type(self.fields)}
+        return struct_of(struct_of(**types | {"timestamp": TimestampType()}), _ORIGIN)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The raw table."""
-        return scan_parquet(spark, self.raw_path, RAW)
+        """The raw table: what has landed and has not been retired by a merge."""
+        return scan_parquet(spark, self.raw_path, self.raw_schema)
 
     def resume_report(self, spark: SparkSession) -> DataFrame:
         """Per partition, what earlier runs and this ``run`` landed and the offsets between them.
@@ -129,29 +154,41 @@ class Landing:
         )
 
     def _decode(self, messages: DataFrame) -> DataFrame:
-        decoded = decode_messages(messages, self.schemas(self.topic.name))
+        decoded = decode_messages(messages, self.schemas(self.topic.name), self.fields)
         rows = parse_event_time(flatten_record(decoded, *QUARANTINE_COLUMNS), self.zone)
         return rows.withColumn("run", F.lit(self.run).cast("int"))
 
-    def _store(self, rows: DataFrame, batch: str) -> None:
-        records, rejects = split_rejects(rows)
-        if self.strict and (bad := rejects.first()):
-            raise UndecodableMessage(
-                f"{bad.reason} at {bad.topic} partition {bad.msg_partition} offset {bad.msg_offset}"
-            )
-        # Rejects go first: a schema registered before a replay then cannot make a message vanish.
-        append_batch(rejects.select(*_QUARANTINED.names), self.quarantine_path, batch)
-        append_batch(records.select(*RAW.names), self.raw_path, batch)
+    def _outbox(self, spark: SparkSession) -> Outbox:
+        targets = {"outcome=rejected": self.quarantine_path, "outcome=accepted": self.raw_path}
+        return Outbox(spark, f"{self.progress_path}/outbox", targets)
+
+    def _store(self, outbox: Outbox, rows: DataFrame, batch: str) -> None:
+        def write(folder: str) -> None:
+            _, rejects = write_split(rows, F.col("reason").isNotNull(), folder)
+            if self.strict and (bad := rejects.first()):
+                place = f"{bad.topic} partition {bad.msg_partition} offset {bad.msg_offset}"
+                raise UndecodableMessage(f"{bad.reason} at {place}")
+
+        outbox.send(batch, write)
+
+
+def stream_observations(
+    spark: SparkSession, topic: Topic, subject: Subject, zone: str = ZONE
+) -> DataFrame:
+    """The topic's decodable records as a stream, for readers that keep their own progress."""
+    decodable, _ = split_rejects(decode_messages(topic.read_messages(spark), subject))
+    return parse_event_time(flatten_record(decodable), zone)
 
 
-def _identity() -> Column:
+def _identity(fields: tuple[Field, ...]) -> Column:
     """A digest that equal records share. A reject's is that of its message, so each is kept."""
     # Adding zero turns -0.0 into 0.0, and JSON spells every NaN alike.
     values = (
-        (F.col(name) + 0.0 if RECORD[name].dataType == FloatType() else F.col(name)).alias(name)
-        for name in VALUE_COLUMNS
+        (F.col(name) + 0.0 if kind in ("float", "double") else F.col(name)).alias(name)
+        for name, kind, *_ in fields
+        if name != "timestamp"
     )
-    record = F.to_json(F.struct("district", F.unix_micros("timestamp"), *values))
+    record = F.to_json(F.struct(F.unix_micros("timestamp"), *values))
     message = F.to_json(F.struct("msg_partition", "msg_offset", F.unix_micros("msg_time")))
     return F.unhex(F.sha2(F.when(F.col("reason").isNull(), record).otherwise(message), 256))
 

@@ -57,6 +57,11 @@ def start_batches(
     return start(stream.sparkSession, writer, progress_path, every)
 
 
+def batch_number(batch: str) -> int:
+    """A batch's place in its query, from 0, given the name that ``start_batches`` gave it."""
+    return int(batch.rpartition("-")[2])
+
+
 def start_changes(
     stateful: DataFrame, handle: BatchHandler, progress_path: str, every: str | None = None
 ) -> StreamingQuery:

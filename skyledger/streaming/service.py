@@ -1,5 +1,6 @@
 """The consumer as a whole, and the path from recorded responses to a merged history."""
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,17 +10,26 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, TimestampType
 
 from skyledger.defaults import ZONE
 from skyledger.plans.ingest import Publisher
+from skyledger.runtime import small_table
+from skyledger.schemas import struct_of
+from skyledger.sources.batches import append_batch
 from skyledger.sources.partitioned import history_table
 from skyledger.sources.registry import Subject
+from skyledger.sources.tables import scan_parquet
 from skyledger.sources.topics import Topic
 from skyledger.streaming.landing import Landing
 from skyledger.streaming.merging import RawMerge
 from skyledger.streaming.publishing import publish_feeds
 
+log = logging.getLogger(__name__)
+
 MERGE_TIME = time(4, 0)
+MERGE_RETRY_SECONDS = 900
+MERGE_FAILURE = struct_of(failed_at=TimestampType(), error=StringType())
 # Each batch with messages adds a subfolder to the raw table, so batches should not be too frequent.
 LANDING_INTERVAL = "30 seconds"
 
@@ -33,6 +43,8 @@ class Folders:
     quarantine: str
     progress: str
     merge_log: str
+    merge_failures: str
+    retired: str
 
     @classmethod
     def under(cls, root: str) -> "Folders":
@@ -52,7 +64,7 @@ class Consumer:
         zone: str = ZONE,
         strict: bool = False,
     ):
-        self.spark = spark
+        self.spark, self.folders = spark, folders
         self.history = history_table(spark, folders.history)
         self.landing = Landing(
             topic,
@@ -67,27 +79,63 @@ class Consumer:
             folders.raw,
             self.history,
             quarantine_path=f"{folders.quarantine}/rows",
-            progress_path=f"{folders.progress}/merge",
+            retired_path=folders.retired,
             log_path=folders.merge_log,
             zone=zone,
         )
 
-    def serve(self, merge_time: time = MERGE_TIME, every: str = LANDING_INTERVAL) -> None:
-        """Keep landing the topic and merge it every day, until the stream is stopped or fails."""
-        with self._landing(every) as stream:
-            while not stream.awaitTermination(seconds_until(merge_time, self.merge.zone)):
-                self.merge.merge_new()
+    def serve(
+        self,
+        merge_time: time = MERGE_TIME,
+        every: str = LANDING_INTERVAL,
+        retry_seconds: int = MERGE_RETRY_SECONDS,
+    ) -> None:
+        """Keep landing the topic, and merge at start-up and every day, until the stream ends.
+
+        A merge that fails is reported and tried again after ``retry_seconds``; landing goes on.
+        """
+        merged = self.try_merge()
+        with self.landing_live(every) as stream:
+            while not stream.awaitTermination(
+                seconds_until(merge_time, self.merge.zone) if merged else retry_seconds
+            ):
+                merged = self.try_merge()
 
     def serve_once(self) -> None:
-        """One day of ``serve`` without the waiting: merge as soon as the stream has caught up."""
-        with self._landing("100 milliseconds") as stream:
-            stream.processAllAvailable()
+        """One day of ``serve`` without the waiting. If the last merge fails, its error is raised.
+
+        It merges once the messages that were there at the start have landed, however busy the
+        topic.
+        """
+        self.try_merge()
+        self.landing.start(self.spark).awaitTermination()
+        with self.landing_live():
+            self.merge.merge_new()
+
+    def try_merge(self) -> bool:
+        """Merge what waits, and say whether that worked. After a failure the input still waits."""
+        try:
             self.merge.merge_new()
+        except Exception as error:
+            log.exception("the merge into %s failed", self.history.path)
+            self._record_failure(f"{type(error).__name__}: {error}")
+            return False
+        return True
+
+    def merge_failures(self) -> DataFrame:
+        """When each failed merge failed, and with what error."""
+        return scan_parquet(self.spark, self.folders.merge_failures, MERGE_FAILURE)
+
+    def _record_failure(self, error: str) -> None:
+        failure = small_table(self.spark, [(datetime.now(timezone.utc), error)], MERGE_FAILURE)
+        try:
+            append_batch(failure, self.folders.merge_failures)
+        except Exception:
+            log.exception("the failure could not be written to %s", self.folders.merge_failures)
 
     @contextmanager
-    def _landing(self, every: str) -> Iterator[StreamingQuery]:
-        """Merge the raw rows that an earlier run left behind, then start landing."""
-        self.merge.merge_new()
+    def landing_live(self, every: str = LANDING_INTERVAL) -> Iterator[StreamingQuery]:
+        """Keep the topic landing for the length of a block."""
         stream = self.landing.start(self.spark, every)
         try:
             yield stream
@@ -114,7 +162,8 @@ def build_history(
     """
     topic = publisher.topic
     progress = f"{folders.progress}/publishing"
-    publish_feeds(current, history, publisher, progress, configured_name=True).awaitTermination()
+    rules = {"configured_name": True, "pass_poles": False}
+    publish_feeds(current, history, publisher, progress, **rules).awaitTermination()
     subject = Subject.as_published(topic.name, topic.schema_id)
     consumer = Consumer(current.sparkSession, topic, lambda _: subject, folders, publisher.zone)
     consumer.landing.start(consumer.spark).awaitTermination()

@@ -28,9 +28,7 @@ from skyledger.operators.readings import timed_readings
 from skyledger.operators.series import run_number
 from skyledger.schemas import RECORD, VALUE_COLUMNS, struct_of
 from skyledger.sources.partitioned import PartitionedTable
-from skyledger.streaming.runner import start_changes
-
-DISTRICT_BUCKETS = 16
+from skyledger.streaming.runner import batch_number, start_changes
 
 
 class LiveView(ABC):
@@ -46,11 +44,11 @@ class LiveView(ABC):
         self, stream: DataFrame, progress_path: str, every: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of observations, resuming with the state in ``progress_path``."""
+        return start_changes(self.aggregate(stream), self.store, progress_path, every)
 
-        def store(changes: DataFrame, _batch: str) -> None:
-            self.table.upsert(changes, self.keys)
-
-        return start_changes(self.aggregate(stream), store, progress_path, every)
+    def store(self, changes: DataFrame, batch: str) -> None:
+        """Write the rows that a batch changed, touching only their partitions."""
+        self.table.upsert(changes, self.keys)
 
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""
@@ -91,18 +89,40 @@ class WindowStats(LiveView):
 
 
 class LatestConditions(LiveView):
-    """Each district's newest record, whatever the order of arrival, and how many were ``seen``."""
+    """Each district's newest record, whatever the order of arrival, and how many were ``seen``.
+
+    Any batch touches districts all over the table, so a batch writes only its changed rows, as a
+    part of its own, and readers take each district's last version. Every ``snapshot_every`` batches
+    a part holds all districts instead. Parts are reused in a ring that always spares the last
+    snapshot.
+    """
 
+    snapshot_every = 16
     keys = ("district",)
-    schema = struct_of(RECORD, seen=LongType(), bucket=IntegerType())
+    schema = struct_of(RECORD, seen=LongType(), part=IntegerType())
 
     def aggregate(self, observations: DataFrame) -> DataFrame:
         timed = observations.where(F.col("timestamp").isNotNull())
         newest = timed.groupBy("district").agg(
             F.max(F.struct("timestamp", *VALUE_COLUMNS)).alias("newest"), F.count("*").alias("seen")
         )
-        bucket = F.pmod(F.hash("district"), F.lit(DISTRICT_BUCKETS))
-        return newest.select("district", "newest.*", "seen", bucket.alias("bucket"))
+        return newest.select("district", "newest.*", "seen")
+
+    def store(self, changes: DataFrame, batch: str) -> None:
+        number, ring = batch_number(batch), 2 * self.snapshot_every
+        if number and number % self.snapshot_every == 0:
+            parts = (earlier % ring for earlier in range(number - self.snapshot_every, number))
+            stored = self.table.read_partitions(parts).drop("part")
+            changes = self._last_versions(stored.unionByName(changes))
+        self.table.overwrite_partitions(changes.withColumn("part", F.lit(number % ring)))
+
+    def read(self) -> DataFrame:
+        return self._last_versions(super().read())
+
+    @staticmethod
+    def _last_versions(rows: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*rows.columns), "seen").alias("last")
+        return rows.groupBy("district").agg(last).select("last.*")
 
 
 class RainEpisodes(LiveView):

@@ -1,17 +1,18 @@
 """Merging into the history and maintaining it."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from skyledger.plans.layout import compact_files, describe_dates
-from skyledger.plans.merge import merge_daily, replace_dates
+from skyledger.plans.layout import compact_files, describe_dates, refile_by_zone
+from skyledger.plans.merge import merge_daily, preview_merge, replace_dates
 from skyledger.plans.summary import DailySummary
 from skyledger.quality.values import screen_readings
 from skyledger.schemas import HISTORY, RECORD
+from skyledger.sources.files import rename
 from skyledger.sources.partitioned import PartitionedTable, history_table, store_history
 from tests.builders import at, observation, table, write_file
 from tests.compare import data_files, rows_of
@@ -36,7 +37,7 @@ def test_merges_into_one_date_lose_nothing_and_leave_other_files_alone(history,
     merge(history, tmp_path, "night", [observation(timestamp=at(hours=3))])
     rows = [observation(timestamp=at(hours=6)), observation(timestamp=at(days=-10))]
     report = merge(history, tmp_path, "day", rows)
-    assert (report.row_count, report.touched_dates) == (2, [date(2024, 2, 20), FIRST])
+    assert (report.row_count, report.touched_dates) == (2, ["2024-02-20", str(FIRST)])
     kept = rows_of(history.read().where(f"date <= '{FIRST}'"), "timestamp")
     assert kept == [(at(days=-10),), (at(),), (at(hours=3),), (at(hours=6),)]
     files = data_files(tmp_path / "history")
@@ -66,19 +67,21 @@ def test_missing_or_empty_input_does_nothing_but_other_faults_are_raised(history
         merge_daily(str(raw), history, quarantine)
 
 
-def test_a_crash_in_the_middle_of_a_swap_loses_no_stored_row(spark, history, tmp_path):
-    class CrashesWhileSwapping(PartitionedTable):
-        def overwrite_partitions(self, rows):
-            for path in (tmp_path / "history" / f"date={FIRST}").iterdir():
-                path.unlink()
-            raise ConnectionError("the old files are gone and the new ones are not in place")
+@pytest.mark.parametrize("renames", range(5))
+def test_a_crash_between_any_two_renames_loses_no_row(history, tmp_path, monkeypatch, renames):
+    allowed = [True] * renames
 
-    rows = [observation(timestamp=at(hours=3))]
-    with pytest.raises(ConnectionError):
-        merge(CrashesWhileSwapping(spark, history.path, HISTORY), tmp_path, "raw", rows)
+    def crashing_rename(*arguments):
+        allowed.pop()
+        rename(*arguments)
+
+    rows = [observation(timestamp=at(hours=hours)) for hours in (3, 27)]
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr("skyledger.sources.files.rename", crashing_rename)
+        merge(history, tmp_path, "raw", rows)
     merge(history, tmp_path, "raw", rows)
+    assert history.read().count() == 5
     merge(history, tmp_path, "later", [observation(timestamp=at(hours=6))])
-    merge(history, tmp_path, "last", [observation(timestamp=at(days=3))])
     kept = rows_of(history.read().where(f"date = '{FIRST}'"), "timestamp")
     assert kept == [(at(),), (at(hours=3),), (at(hours=6),)]
 
@@ -129,7 +132,7 @@ def test_a_summary_refresh_rewrites_only_touched_dates(spark, history, tmp_path)
     landed = [observation(temp=10.0), observation(timestamp=at(hours=3), temp=20.0)]
     raw = table(spark, landed, RECORD)
     for _ in range(2):
-        assert summary.refresh(history.read(), raw) == [FIRST]
+        assert summary.refresh(history.read(), raw) == [str(FIRST)]
         figures = rows_of(summary.table.read(), "date", "readings", "mean_temp", "refreshed")
         assert figures == [(FIRST, 2, 15.0, True), (SECOND, 1, 30.0, False)]
     assert untouched and untouched.items() <= data_files(tmp_path / "summary").items()
@@ -140,3 +143,28 @@ def test_screening_keeps_every_row_whole_on_one_side(spark, tmp_path):
     passing, quarantined = screen_readings(rows, str(tmp_path / "screened"))
     assert rows_of(quarantined, "violations", "violation_count") == [("timestamp,temp", 2)] * 2
     assert rows_of(passing.union(quarantined.select(*RECORD.names))) == rows_of(rows)
+
+
+def test_a_placeholder_timestamp_gets_a_date_of_its_own(spark, history, tmp_path):
+    def dates(rows):
+        return {text for (text,) in rows.selectExpr("string(date)").collect()}
+
+    far, placeholder = "+10000-01-01", datetime.fromisoformat("9999-12-31T23:59:59Z")
+    rows = [observation() | {"timestamp": placeholder}]
+    raw, expected = table(spark, rows, RECORD), dates(history.read()) | {far}
+    assert dates(preview_merge(raw, history.read())) == {far}
+    for _ in range(2):
+        assert merge(history, tmp_path, "raw", rows).rows_by_date == {far: 1}
+    replace_dates(str(tmp_path / "raw"), history)
+    assert dates(history.read()) == expected and history.read().count() == 5
+    refiled = refile_by_zone(history.read(), str(tmp_path / "refiled"), "Asia/Tokyo")
+    assert dates(refiled.read()) == expected
+    summary = DailySummary(spark, str(tmp_path / "summary"))
+    assert summary.refresh(history.read(), raw) == [far] and dates(summary.table.read()) == {far}
+
+
+def test_refiling_writes_every_record_column(spark, history, tmp_path):
+    refile_by_zone(history.read(), str(tmp_path / "refiled"), "America/St_Johns")
+    written = spark.read.parquet(str(tmp_path / "refiled"))
+    assert rows_of(written, *RECORD.names) == rows_of(history.read(), *RECORD.names)
+    assert (tmp_path / "refiled" / "date=2024-02-29").is_dir()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.locations import apply_lists
-from skyledger.operators.requests import BackfillPolicy, backfill_grid, high_water_marks
+from skyledger.operators.requests import BackfillPolicy, backfill_grid, high_water_marks, one_poll
 from skyledger.plans import ingest, queries, replay, sync
 from skyledger.schemas import LOCATION, OBSERVATION_KEY, RECORD, RESPONSE
 from skyledger.sources.provider import ArchiveProvider, HttpProvider
@@ -112,7 +112,7 @@ def test_the_service_is_called_once_per_attempt_and_the_key_is_never_stored(spar
 
     provider = HttpProvider("https://provider.invalid/data/", KEY, tasks=2, get=get)
     locations = listing(spark, "Fine", "Throttled", "Down")
-    answers = ingest.scan_current(locations, [at()], provider, str(tmp_path / "answers"))
+    answers = ingest.scan_current(locations, one_poll(spark, at()), provider, f"{tmp_path}/answers")
     outcomes = {row.name: (row.answers, row.status) for row in answers.collect()}
     assert outcomes == {"Fine": (1, 200), "Throttled": (2, 200), "Down": (2, None)}
     stored = str(spark.read.parquet(str(tmp_path / "answers")).collect()) + repr(provider)
@@ -150,3 +150,17 @@ def test_bad_lists_are_quarantined_and_good_ones_apply_only_once(spark, awkward_
     updated = apply_lists(locations, lists).select(*LOCATION.names)
     again = apply_lists(updated, lists)
     assert rows_of(again.where("outcome = 'unchanged'"), *LOCATION.names) == rows_of(updated)
+
+
+def test_offsets_go_on_from_one_publication_to_the_next(spark, publisher):
+    for _ in range(3):
+        publisher.publish_observations(table(spark, [observation()] * 2, RECORD).coalesce(1))
+    places = rows_of(publisher.topic.retained(spark), "msg_partition", "msg_offset")
+    assert places == [(0, offset) for offset in range(6)]
+
+
+def test_a_strict_poll_is_not_stopped_by_a_pole_of_the_dew_point_formula(spark, publisher):
+    bodies = [current_body(1e20, 100), current_body(), current_body(-237.7), current_body()]
+    responses = table(spark, (response(n, body) for n, body in enumerate(bodies)), RESPONSE)
+    polls = ingest.ingest_current_strictly(listing(spark, "Alder"), responses, publisher)
+    assert rows_of(polls, "published", "failed_response_id") == [(2, 2)]

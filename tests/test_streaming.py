@@ -1,5 +1,6 @@
 """Streams across batches, restarts and failures. The corrupt messages are made up for the tests."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, time
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger.plans.ingest import Publisher
 from skyledger.schemas import HISTORY, MESSAGE, RECORD, RESPONSE, TABLES
+from skyledger.sources.files import rename
 from skyledger.sources.registry import Subject
 from skyledger.sources.tables import read_history, scan_parquet, stream_parquet, table_path
 from skyledger.sources.topics import FolderTopic
@@ -21,7 +23,7 @@ from skyledger.streaming.recovery import RecoveryLedger
 from skyledger.streaming.service import Consumer, Folders, build_history, seconds_until
 from skyledger.streaming.views import LatestConditions, RainEpisodes, WindowStats
 from tests import builders
-from tests.builders import at, frame, message, observation, response, write_file
+from tests.builders import at, frame, message, observation, response, table, write_file
 from tests.compare import assert_matches_sql, data_files, rows_of
 
 
@@ -93,6 +95,87 @@ def test_a_landing_learns_of_new_schemas_and_rescues_early_messages(spark, consu
     assert rows_of(landing.read(spark), "msg_offset") == [(1,)]
     assert [landing.retry_quarantined(spark) for _ in range(2)] == [1, 0]
     assert rows_of(landing.read(spark), "msg_offset", "district") == [(0, "Alder"), (1, "Alder")]
+    consumer.merge.merge_new()
+    assert landing.retry_quarantined(spark) == 0 and landing.read(spark).isEmpty()
+
+
+def crash_on_moving_into(patch, folder: str) -> None:
+    """Make the next rename into ``folder`` fail, as a crash just before it would."""
+
+    def crashing_rename(spark, source, target):
+        if target.startswith(folder):
+            patch.undo()
+            raise ConnectionError("crashed on purpose")
+        rename(spark, source, target)
+
+    patch.setattr("skyledger.sources.files.rename", crashing_rename)
+
+
+def test_a_batch_sealed_before_a_crash_is_delivered_once(spark, consumer, tmp_path, monkeypatch):
+    send(tmp_path, 0, frame(observation()), frame(observation(), 7))
+    crash_on_moving_into(monkeypatch, consumer.folders.raw)
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        consumer.landing.start(spark).awaitTermination()
+    entries = [(n, n, builders.schema_text(builders.LAYOUTS[n])) for n in (1, 7)]
+    landing = replace(consumer.landing, schemas=lambda topic: Subject.of(topic, entries))
+    landing.start(spark).awaitTermination()
+    crash_on_moving_into(monkeypatch, consumer.folders.raw)
+    with pytest.raises(ConnectionError):
+        landing.retry_quarantined(spark)
+    landing.retry_quarantined(spark)
+    assert rows_of(landing.read(spark), "msg_offset") == [(0,), (1,)]
+
+
+def test_a_replayed_batch_does_not_land_again_once_retired(spark, consumer, tmp_path):
+    send(tmp_path, 0, frame(observation()))
+    consumer.serve_once()
+    forget_last_commit(tmp_path / "progress" / "landing")
+    consumer.landing.start(spark).awaitTermination()
+    assert not list((tmp_path / "raw").iterdir()) and consumer.history.read().count() == 1
+    assert not (tmp_path / "quarantine").exists()
+
+
+@pytest.mark.parametrize("folder", ["history", "merge_log", "retired"])
+def test_a_stopped_merge_loses_and_repeats_nothing(spark, consumer, tmp_path, monkeypatch, folder):
+    write_file(tmp_path / "raw/1.parquet", [observation(), observation(timestamp=None)], RECORD)
+    crash_on_moving_into(monkeypatch, str(tmp_path / folder))
+    assert not consumer.try_merge() and consumer.landing.read(spark).count() == 2
+    write_file(tmp_path / "raw/2.parquet", [observation(temp=1.0)], RECORD)
+    assert consumer.try_merge() and consumer.landing.read(spark).isEmpty()
+    assert rows_of(consumer.history.read(), "temp") == [(1.0,)]
+    assert rows_of(consumer.merge.read_log(), "consumed") == [(1,), (1,)]
+    assert spark.read.parquet(consumer.merge.quarantine_path).count() == 1
+
+
+def test_landing_outlives_a_failed_merge_which_is_retried(spark, consumer, tmp_path, monkeypatch):
+    def merge_is_due(*_):
+        [landing] = spark.streams.active
+        landing.processAllAvailable()
+        if consumer.history.exists():
+            landing.stop()
+        return 1
+
+    monkeypatch.setattr(service, "seconds_until", merge_is_due)
+    send(tmp_path, 0, frame(observation()))
+    with monkeypatch.context() as patch:
+        crash_on_moving_into(patch, consumer.folders.history)
+        consumer.serve(every="100 milliseconds", retry_seconds=1)
+    assert rows_of(consumer.merge_failures(), "error") == [("ConnectionError: crashed on purpose",)]
+    assert consumer.history.read().count() == 1
+
+
+def test_serving_once_ends_although_messages_keep_coming(consumer, tmp_path):
+    def one_more_for_every_batch(topic: str) -> Subject:
+        offset = len(list((tmp_path / "messages").iterdir()))
+        assert offset < 5
+        arrival = send(tmp_path / "next", offset, frame(observation()))
+        arrival.rename(tmp_path / "messages" / arrival.name)
+        return Subject.as_published(topic)
+
+    send(tmp_path, 0, frame(observation()))
+    consumer.landing = replace(consumer.landing, schemas=one_more_for_every_batch)
+    consumer.serve_once()
+    assert consumer.history.read().count() == 1
 
 
 def test_repeats_stay_out_across_restarts_but_revisions_land(spark, consumer, tmp_path):
@@ -118,8 +201,8 @@ def test_raw_files_are_merged_once_and_latecomers_wait_for_the_next_run(consumer
     write_file(tmp_path / "raw/_unfinished-1/part.parquet", [observation("Half written")], RECORD)
     write_file(tmp_path / "raw/early.parquet", [observation(), observation("Birch")], RECORD)
     assert [r.row_count for r in OverlappedByLanding(**vars(consumer.merge)).merge_new()] == [2]
-    forget_last_commit(tmp_path / "progress" / "merge")
-    assert [report.row_count for report in consumer.merge.merge_new()] == [2, 1]
+    assert list(data_files(tmp_path / "raw")) == ["late.parquet"]
+    assert [report.row_count for report in consumer.merge.merge_new()] == [1]
     written = data_files(tmp_path)
     assert consumer.merge.merge_new() == [] and data_files(tmp_path) == written
     assert rows_of(consumer.history.read(), "district", "temp") == [("Alder", 1.0), ("Birch", 30.0)]
@@ -129,14 +212,16 @@ def test_raw_files_are_merged_once_and_latecomers_wait_for_the_next_run(consumer
 def test_the_service_merges_leftovers_first_and_can_start_again(spark, consumer, tmp_path):
     leftovers = [observation(), observation(timestamp=None)]
     write_file(tmp_path / "raw/leftovers.parquet", leftovers, RECORD)
-    undatable = (frame(observation(timestamp=text)) for text in ("soon", "9999-12-31T23:59:59Z"))
-    send(tmp_path, 0, frame(observation(temp=1.0)), *undatable)
+    far_off = (frame(observation(timestamp=text)) for text in ("soon", "9999-12-31T23:59:59Z"))
+    send(tmp_path, 0, frame(observation(temp=1.0)), *far_off)
     consumer.serve_once()
     written = data_files(tmp_path)
     consumer.serve_once()
     assert data_files(tmp_path) == written and not spark.streams.active
-    assert rows_of(consumer.history.read(), "temp") == [(1.0,)]
-    assert spark.read.parquet(consumer.merge.quarantine_path).count() == 3
+    stored = consumer.history.read().selectExpr("temp", "string(date)")
+    assert rows_of(stored) == [(30.0, "+10000-01-01"), (1.0, "2024-03-01")]
+    assert consumer.merge.read_log().count() == 3
+    assert spark.read.parquet(consumer.merge.quarantine_path).count() == 2
 
 
 def test_the_daily_merge_runs_while_the_stream_is_live(spark, consumer, tmp_path, monkeypatch):
@@ -224,3 +309,45 @@ def test_an_alert_is_raised_once_however_often_its_reading_arrives(spark, tmp_pa
     run_in_parts(spark, tmp_path, "raw_observations", tmp_path, start)
     raised = rows_of(scan_parquet(spark, alerts, ALERT), "kind", "temp", "record_temp")
     assert raised == [("high", 31.0, 30.0), ("low", 29.0, 30.0)]
+
+
+def deliver(spark, folder, number: int, rows, start) -> None:
+    """Add one file of observations to a stream's input, and let the stream take it."""
+    write_file(folder / "in" / f"{number}.parquet", rows, RECORD)
+    start(stream_parquet(spark, f"{folder}/in", RECORD), f"{folder}/progress").awaitTermination()
+
+
+@contextmanager
+def untouchable(folder):
+    """Make the files below a folder unreadable for a block, and check that none is rewritten."""
+    contents = {folder / name: (folder / name).read_bytes() for name in data_files(folder)}
+    for path in contents:
+        path.write_bytes(b"spoiled for the test")
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == b"spoiled for the test"
+        path.write_bytes(content)
+
+
+def test_a_small_delivery_leaves_stored_conditions_unread_and_the_table_bounded(spark, tmp_path):
+    view = LatestConditions(spark, str(tmp_path / "view"))
+    view.snapshot_every = 2
+    deliver(spark, tmp_path, 0, [observation(f"d{n}") for n in range(40)], view.start)
+    with untouchable(tmp_path / "view"):
+        deliver(spark, tmp_path, 1, [observation("d1")], view.start)
+    for number in range(2, 6):
+        deliver(spark, tmp_path, number, [observation("d2", at(hours=number))], view.start)
+    assert view.read().count() == 40 and len(data_files(tmp_path / "view")) == 4
+    changed = rows_of(view.read().where("seen > 1"), "seen", "timestamp")
+    assert changed == [(2, at()), (5, at(hours=5))]
+
+
+def test_alerts_of_other_dates_are_neither_read_nor_written(spark, tmp_path):
+    def start(stream, progress):
+        history = table(spark, [observation()], HISTORY)
+        return raise_record_alerts(stream, history, f"{tmp_path}/alerts", progress)
+
+    deliver(spark, tmp_path, 0, [observation(temp=31.0)], start)
+    with untouchable(tmp_path / "alerts"):
+        deliver(spark, tmp_path, 1, [observation(timestamp=at(days=1), temp=31.0)], start)
+    assert scan_parquet(spark, f"{tmp_path}/alerts", ALERT).count() == 2
