@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of ``documents`` and ignore any others. An empty input gives an empty output.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
+the last return the columns of ``documents`` and ignore any others. An empty input gives an empty
+output.
 """
 
 from dataclasses import replace
@@ -29,8 +30,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages, and drop texts that are not likely to be in any one of them.
 
-    Texts without a letter go. A document is judged by its text alone, so a null ``lang`` is no reason
-    to drop it, and ``lang`` is passed on as it was.
+    Texts without a letter go. A document is judged by its text alone, so a null ``lang`` is no
+    reason to drop it, and ``lang`` is passed on as it was.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return language.keep_identified(docs, language.fit_language_model(docs))
