@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.joins import salted_lookup
-from skyledger.llm.markup import Page
+from skyledger.llm.markup import Element, Page
 from skyledger.llm.text import each_text
 from skyledger.runtime import stage
 
@@ -59,7 +59,7 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
     """Each row's ``page_id``, ``url``, the main ``text`` of its whole ``html``, and ``n_chars``.
 
-    The text is read at the first of its host's ``winning_paths`` that the page has, and otherwise
+    The text is read at the first of its host's ``winning_paths`` that fits the page, and otherwise
     at the page's own best path. ``path`` says where, and ``by_consensus`` which of the two. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
     left out. Character references are decoded and blocks are joined by one blank.
@@ -89,9 +89,18 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
 
 def _read_page(markup: str, winners: list[str] | None) -> tuple[str, str | None, bool]:
     page = Page(markup)
+    best = page.best()
+    if best is None:
+        return "", None, False
     for path in winners or ():
-        if containers := page.at(path):
+        containers = page.at(path)
+        if containers and not _of_another_template(containers, best, winners):
             return page.text_of(containers), path, True
-    if best := page.best():
-        return page.text_of(page.at(best.path)), best.path, False
-    return "", None, False
+    return page.text_of(page.at(best.path)), best.path, False
+
+
+def _of_another_template(agreed: list[Element], best: Element, winners: list[str]) -> bool:
+    """Whether a page has a winning path only by chance, and its article somewhere else."""
+    if best.is_titled_article:
+        return not any(container.is_titled_article for container in agreed)
+    return not any(container.score for container in agreed) and best.path in winners

@@ -21,13 +21,16 @@ _BLOCKS |= set("hgroup hr li p pre summary tbody tfoot th thead tr".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "p": _BLOCKS}
 _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 
-# Words in a class, id or role that mark what surrounds an article.
+# Words in a class, id or role that mark what surrounds an article, and stems that do so even as
+# part of a longer word.
 _FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion footer
-    gdpr header masthead menu modal nav navbar navigation newsletter notice notices pager
-    pagination popup promo related replies reply respond share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar""".split()
+    """ad ads alert aside complementary contentinfo copyright dialog disclaimer discussion foot gdpr
+    header masthead modal navigation pager pagination promo rail recommended related replies reply
+    respond responses share sharing side signup social toolbar topbar trending""".split()
+)
+_FURNITURE_STEMS = re.compile(
+    "^ad(box|slot|sby|unit)|advert|banner|breadcrumb|comment(?!ar)|consent|cookie|footer|menu"
+    "|nav(bar)?$|newsletter|notice|popup|sidebar|sponsor|subscribe(?!r)"
 )
 # A name that starts with one of these, like has-sidebar, describes its element's surroundings.
 _MODIFIERS = {"has", "no", "with", "without", "tag", "category"}
@@ -74,6 +77,11 @@ class Element:
         self.links, self.titles = int(tag == "a"), int(tag in ("h1", "main"))
         self.is_article = tag == "article"
 
+    @property
+    def is_titled_article(self) -> bool:
+        """Whether this container plainly is an article: prose under a title of its own."""
+        return bool(self.is_article and self.titles and self.prose)
+
     @property
     def path(self) -> str:
         """The tags and classes of the containers down to this one, with numbers left out."""
@@ -92,7 +100,8 @@ def _is_hidden(values: dict[str, str]) -> bool:
 def _furniture_words(values: dict[str, str]) -> set[str]:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return _FURNITURE_WORDS & {w for words in split for w in words if words[0] not in _MODIFIERS}
+    own = (word for words in split for word in words if words[0] not in _MODIFIERS)
+    return {word for word in own if word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word)}
 
 
 def _generalised_names(values: dict[str, str]) -> str:

@@ -1,9 +1,13 @@
 """Main-text extraction. All pages here are made up for the tests, some broken on purpose."""
 
+import html
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skyledger.llm import queries
 from skyledger.llm.extraction import extract_main_text
 from skyledger.llm.markup import Page
 from tests.llm.corpus import by_id, prose, with_clashes
@@ -29,6 +33,7 @@ def extracted(spark, rows):
         f"<nav>{LONG}</nav><aside><p>{LONG}</aside><footer>{LONG}</footer>",
         f'<div id="comments"><article><p>{LONG}</p></article></div>',
         f"<div class='cookieNotice'>{LONG}</div><p class=ad-slot>{LONG}<div role=dialog>x</div>",
+        f"<ol class=commentlist><li>{LONG}</ol><div id=topnav>{LONG}</div><p class=adbox>x</p>",
         f"<form><label>{LONG}</label><textarea></form>x</textarea></form><button>Go</button>",
         f'<script>a="</p><p>{LONG}"</script><style>p>b{{}}</style><!-- <p>{LONG} -->',
         f'<div hidden>{LONG}</div><p style="display: none">{LONG}</p><svg/><noscript>x</noscript>',
@@ -87,6 +92,26 @@ def test_a_host_outvotes_a_misleading_page(spark):
     assert (found[202].text, found[202].by_consensus) == (STORY, False)
 
 
+def test_templates_of_one_host_do_not_mislead_each_other(spark):
+    templates = [
+        f"<div><h1>Title</h1><p>{STORY}</div>",
+        f"<div><div>A word from elsewhere.</div><div><h1>Title</h1><p>{STORY}</div></div>",
+        f"<div></div><section>Title<p>{STORY}</section>",
+    ]
+    pages = [templates[n] for n in (0, 0, 0, 0, 1, 1, 2, 2)]
+    found = extracted(spark, [(n, "//a.example", page) for n, page in enumerate(pages)]).collect()
+    assert {(row.text, row.by_consensus) for row in found} == {(f"Title {STORY}", True)}
+
+
+def test_sample_pages_give_their_articles(spark, sample_dir):
+    pages = queries.read_corpus_table(spark, sample_dir, "pages")
+    rows = queries.html_extraction(spark, sample_dir).join(pages, "page_id").collect()
+    assert len(rows) == pages.count()
+    for row in rows:
+        article = row.html.partition("<article>")[2].partition("</article>")[0]
+        assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 def test_nulls_repeats_and_huge_pages(spark):
     deep, wide = "<div>" * 30_000 + "deep 😀", "<article>" + "<p><b>word" * 100_000
     rows = [(1, None, None), (2, "", ""), (3, "no host", deep), (4, "//a.example", wide)]
