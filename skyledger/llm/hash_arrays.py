@@ -93,7 +93,7 @@ class HashArrays:
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
         table = pa.table(lists, arrays._fields)
 
-        system, path = _locate(self._file(shard))
+        system, path = locate(self._file(shard))
         unfinished = f"{path}.{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished) as sink:
             with pa.ipc.new_file(sink, table.schema) as writer:
@@ -153,7 +153,7 @@ class MappedArrays:
         return self._mapped[shard]
 
 
-def _locate(location: str) -> tuple[filesystems.FileSystem, str]:
+def locate(location: str) -> tuple[filesystems.FileSystem, str]:
     """The Arrow file system and path for a location as Hadoop writes it."""
     scheme, colon, rest = location.partition(":")
     if not colon or "/" in scheme:
@@ -165,7 +165,7 @@ def _locate(location: str) -> tuple[filesystems.FileSystem, str]:
 
 def _on_local_disk(location: str) -> str:
     """A path to map. A remote file is fetched once per executor, into Spark's own folder."""
-    system, path = _locate(location)
+    system, path = locate(location)
     if isinstance(system, filesystems.LocalFileSystem):
         return path
     copy = os.path.join(SparkFiles.getRootDirectory(), uuid.uuid5(uuid.NAMESPACE_URL, location).hex)

@@ -4,24 +4,26 @@ A text's tokens are its words, parted by ASCII white space and with A to Z in lo
 one end token. Its first words have start tokens as their context.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.llm.hash_arrays import HashArrays, MappedArrays, bits_for, hash_rows, narrow
+from skyledger.llm.hash_arrays import HashArrays, MappedArrays, bits_for, hash_rows, locate, narrow
 from skyledger.llm.ngram_counts import BLOCKS, Level, store_levels, to_blocks
 from skyledger.llm.text import byte_slices
 from skyledger.runtime import scratch_folder, staged
 from skyledger.sources import files
 
+_MANIFEST = "model.json"
 _START, _FIRST_WORD = 1, 2
 # Used where the counts of counts are too few, or too odd, to estimate discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -164,6 +166,8 @@ def fit_kneser_ney(
         raise ValueError("the order of a model is at least 1")
     spark, texts = documents.sparkSession, documents.select("text")
     folder = files.qualified(spark, folder or scratch_folder(spark, "kneser-ney"))
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
     files.make_folder(spark, folder)
     vocabulary = _store_vocabulary(texts, folder, shard_size)
     shard_bits = bits_for(vocabulary.tokens, shard_size)
@@ -176,7 +180,27 @@ def fit_kneser_ney(
             yield to_blocks(words, [np.ones(len(places), np.uint8)], shard_bits)
 
     blocks = texts.mapInArrow(count_ngrams, from_arrow_schema(BLOCKS))
-    return KneserNeyModel(vocabulary, tuple(store_levels(blocks, order, shard_bits, folder)))
+    model = KneserNeyModel(vocabulary, tuple(store_levels(blocks, order, shard_bits, folder)))
+    system, path = locate(f"{folder}/{_MANIFEST}")
+    with system.open_output_stream(path) as manifest:
+        manifest.write(json.dumps(asdict(model), default=sorted).encode())
+    return model
+
+
+def load_kneser_ney(spark: SparkSession, folder: str) -> KneserNeyModel:
+    """The model that ``fit_kneser_ney`` stored in ``folder``, which may have been moved since."""
+    folder = files.qualified(spark, folder)
+    system, path = locate(f"{folder}/{_MANIFEST}")
+    with system.open_input_stream(path) as manifest:
+        saved = json.loads(manifest.read())
+
+    def restored(part: dict) -> dict:
+        prefix = f"{folder}/{part['table']['prefix'].rpartition('/')[2]}"
+        table = HashArrays(**part["table"] | {"prefix": prefix})
+        return part | {"table": table, "shards": frozenset(part["shards"])}
+
+    levels = tuple(Level(**restored(level)) for level in saved["levels"])
+    return KneserNeyModel(Vocabulary(**restored(saved["vocabulary"])), levels)
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[_Tokens]:

@@ -1,6 +1,7 @@
 """The n-gram model, against one written with dictionaries."""
 
 import math
+import shutil
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ import pytest
 
 from skyledger.llm import hash_arrays, queries
 from skyledger.llm.hash_arrays import HashArrays, MappedArrays, leading
-from skyledger.llm.kneser_ney import discounts, fit_kneser_ney
+from skyledger.llm.kneser_ney import discounts, fit_kneser_ney, load_kneser_ney
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 
@@ -82,6 +83,15 @@ def test_an_empty_table_gives_a_model_that_knows_nothing(spark):
     assert rated(spark, model, []) == []
 
 
+def test_a_stored_model_can_be_loaded_elsewhere_and_is_never_overwritten(spark, tmp_path):
+    training, texts = documents(spark, [prose(0)]), [prose(0), prose(1)]
+    model = fit_kneser_ney(training, folder=f"{tmp_path}/model")
+    with pytest.raises(FileExistsError):
+        fit_kneser_ney(training, folder=f"{tmp_path}/model")
+    copy = shutil.copytree(f"{tmp_path}/model", f"{tmp_path}/a copy")
+    assert rated(spark, load_kneser_ney(spark, copy), texts) == rated(spark, model, texts)
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert discounts(100, 50, 20, 10) == pytest.approx((0.5, 1.4, 2.0))
     assert discounts(5, 0, 1, 1) == discounts(1, 1, 90, 1) == (0.5, 1.0, 1.5)
@@ -94,7 +104,7 @@ def test_hash_arrays_return_what_was_stored(tmp_path, monkeypatch, remote):
     values = [random.zipf(1.3, 20_000) % 2**40, random.integers(3, size=20_000)]
     if remote:
         store = filesystems.SubTreeFileSystem("/", filesystems.LocalFileSystem())
-        monkeypatch.setattr(hash_arrays, "_locate", lambda location: (store, location[1:]))
+        monkeypatch.setattr(hash_arrays, "locate", lambda location: (store, location[1:]))
         monkeypatch.setattr(hash_arrays.SparkFiles, "getRootDirectory", lambda: str(tmp_path))
     table = HashArrays(str(tmp_path / "table"), shard_bits=2, width=2)
     for shard in range(4):
