@@ -44,13 +44,13 @@ class Outbox:
     def send(self, batch: str, write: Callable[[str], object]) -> None:
         """Have ``write`` fill a new folder, unless ``batch`` was sealed before, and deliver it."""
         if has_batch(self._spark, self._path, batch):
-            self.flush()
+            self._deliver(f"batch={batch}")
             return
         draft = files.WorkFolder(self._spark, self._path, "draft-")
         with draft.discarded_on_error():
             write(draft.path)
         draft.rename(f"{self._path}/batch={batch}")
-        self.flush()
+        self._deliver(f"batch={batch}")
         if self._receipt:
             self._receipt.discard()
         self._receipt = draft
@@ -58,6 +58,9 @@ class Outbox:
     def flush(self) -> None:
         """Deliver whatever was sealed but has not been delivered."""
         for batch in files.children(self._spark, self._path, "batch=*"):
-            for part, folder in self._targets.items():
-                if files.exists(self._spark, sealed := f"{self._path}/{batch}/{part}"):
-                    files.rename(self._spark, sealed, f"{folder}/{batch}")
+            self._deliver(batch)
+
+    def _deliver(self, name: str) -> None:
+        for part, folder in self._targets.items():
+            if files.exists(self._spark, sealed := f"{self._path}/{name}/{part}"):
+                files.rename(self._spark, sealed, f"{folder}/{name}")
