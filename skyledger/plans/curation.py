@@ -55,7 +55,7 @@ class CuratedHistory:
         draft = files.WorkFolder(self.spark, self.path, "_unfinished-")
         with draft.discarded_on_error():
             passing = checked.where(F.col("reason").isNull())
-            self._clean_table(draft.path).overwrite_partitions(self._one_per_slot(passing))
+            self._clean_table(draft.path).append(self._one_per_slot(passing))
             rejected = checked.where(F.col("reason").isNotNull()).select(*REJECTED.names)
             rejected.write.parquet(f"{draft.path}/rejects")
         draft.rename(f"{self.path}/edition={files.timed_name()}")

@@ -1,15 +1,19 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,8 +34,8 @@ def children(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(status.getPath().getName() for status in matching)
+    matching = file_system.listStatus(location, _hadoop(spark, "fs.GlobFilter")(pattern))
+    return sorted(entry.getName() for entry in _hadoop(spark, "fs.FileUtil").stat2Paths(matching))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -40,14 +44,26 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Give files or folders unused names, in order and each in one step.
+
+    They must be on one file system. The folders above the new names are created.
+    """
+    if not moves:
+        return
+    file_system, location = _resolve(spark, moves[0][0])[0], _hadoop(spark, "fs.Path")
+    for parent in {target.rpartition("/")[0] for _, target in moves}:
+        file_system.mkdirs(location(parent))
+    for source, target in moves:
+        if file_system.exists(destination := location(target)):
+            raise FileExistsError(target)
+        if not file_system.rename(location(source), destination):
+            raise OSError(f"could not rename {source} to {target}")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder an unused name in one step, creating the folders above it."""
-    file_system, location = _resolve(spark, target)
-    if file_system.exists(location):
-        raise FileExistsError(target)
-    file_system.mkdirs(location.getParent())
-    if not file_system.rename(_resolve(spark, source)[1], location):
-        raise OSError(f"could not rename {source} to {target}")
+    """Give one file or folder an unused name."""
+    rename_all(spark, [(source, target)])
 
 
 def timed_name() -> str:

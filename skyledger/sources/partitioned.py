@@ -1,7 +1,7 @@
 """A partitioned Parquet folder whose partitions are replaced whole, by one writer at a time."""
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ _REPLACED = "_replaced"
 class PartitionedTable:
     """The folder at ``path``, partitioned by the date or integer ``column`` of ``schema``.
 
-    Each file is sorted along ``order``. Partitions are named by their value as text, since Spark's
-    dates reach beyond Python's.
+    Revised and appended files are sorted along ``order``. Partitions are named by their value as
+    text, since Spark's dates reach beyond Python's.
     """
 
     spark: SparkSession
@@ -64,9 +64,11 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to their partitions as new files."""
-        self._writer(rows.hint("rebalance", self.column)).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, folder: str | None = None) -> None:
+        """Add ``rows`` as new files to their partitions, in the table or in another ``folder``."""
+        spread = rows.hint("rebalance", self.column)
+        in_order = spread.sortWithinPartitions(self.column, *self.order)
+        self._writer(in_order).mode("append").parquet(folder or self.path)
 
     def revise(self, values: Sequence, revision: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by ``revision`` of their stored rows, which must not empty any.
@@ -80,8 +82,7 @@ class PartitionedTable:
             return
         draft = files.WorkFolder(self.spark, self.path, "_unfinished-")
         with draft.discarded_on_error():
-            revised = revision(self.read_partitions(values))
-            replace(self, path=draft.path).overwrite_partitions(revised)
+            self.append(revision(self.read_partitions(values)), draft.path)
         draft.rename(f"{self.path}/{_PENDING}{files.timed_name()}")
         self._swap(draft.path)
         draft.discard()
@@ -100,15 +101,16 @@ class PartitionedTable:
 
     def _swap(self, pending: str) -> None:
         replaced = f"{self.path}/{_REPLACED}/{pending.rpartition(_PENDING)[2]}"
+        stored, moves = set(files.children(self.spark, self.path)), []
         for name in files.children(self.spark, pending, f"{self.column}=*"):
-            if files.exists(self.spark, f"{self.path}/{name}"):
-                files.rename(self.spark, f"{self.path}/{name}", f"{replaced}/{name}")
-            files.rename(self.spark, f"{pending}/{name}", f"{self.path}/{name}")
+            if name in stored:
+                moves.append((f"{self.path}/{name}", f"{replaced}/{name}"))
+            moves.append((f"{pending}/{name}", f"{self.path}/{name}"))
+        files.rename_all(self.spark, moves)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        in_order = rows.select(*self.schema.names).sortWithinPartitions(self.column, *self.order)
-        writer = in_order.write.option("maxRecordsPerFile", self.max_rows_per_file)
-        return writer.partitionBy(self.column)
+        writer = rows.select(*self.schema.names).write.partitionBy(self.column)
+        return writer.option("maxRecordsPerFile", self.max_rows_per_file)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

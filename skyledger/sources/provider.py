@@ -107,7 +107,8 @@ def _play_back(
         .where(F.col("turn") == nth)
         .select(*REQUEST_KEY, F.struct(*ANSWER_COLUMNS).alias("answer"))
     )
-    return requests.join(answers, REQUEST_KEY, "left")
+    # Requests are exploded from a short list of places, so they start out in too few tasks.
+    return requests.repartition(*REQUEST_KEY).join(answers, REQUEST_KEY, "left")
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from skyledger.plans.merge import merge_daily, preview_merge, replace_dates
 from skyledger.plans.summary import DailySummary
 from skyledger.quality.values import screen_readings
 from skyledger.schemas import HISTORY, RECORD
-from skyledger.sources.files import rename
+from skyledger.sources.files import rename_all
 from skyledger.sources.partitioned import PartitionedTable, history_table, store_history
 from tests.builders import at, observation, table, write_file
 from tests.compare import data_files, rows_of
@@ -71,13 +71,14 @@ def test_missing_or_empty_input_does_nothing_but_other_faults_are_raised(history
 def test_a_crash_between_any_two_renames_loses_no_row(history, tmp_path, monkeypatch, renames):
     allowed = [True] * renames
 
-    def crashing_rename(*arguments):
-        allowed.pop()
-        rename(*arguments)
+    def crashing_renames(spark, moves):
+        for move in moves:
+            allowed.pop()
+            rename_all(spark, [move])
 
     rows = [observation(timestamp=at(hours=hours)) for hours in (3, 27)]
     with monkeypatch.context() as patch, pytest.raises(IndexError):
-        patch.setattr("skyledger.sources.files.rename", crashing_rename)
+        patch.setattr("skyledger.sources.files.rename_all", crashing_renames)
         merge(history, tmp_path, "raw", rows)
     merge(history, tmp_path, "raw", rows)
     assert history.read().count() == 5
