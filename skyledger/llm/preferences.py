@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import once
+from skyledger.runtime import once, union_all
+
+SIDES = ("chosen", "rejected")
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -47,10 +49,16 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance, lambda state: state["spans"])
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
-) -> DataFrame:
-    """One training example for each ``conv_id`` in two tables of ``turn``, ``role`` and ``text``.
+def pair_up(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Two tables of turns as the one that ``format_preferences`` takes."""
+    return union_all(
+        turns.select("conv_id", F.lit(side).alias("side"), "turn", "role", "text")
+        for side, turns in zip(SIDES, (chosen, rejected))
+    )
+
+
+def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """One example per ``conv_id`` from rows of ``side``, ``turn``, ``role`` and ``text``.
 
     The longest run of opening turns with the same roles and texts on both sides is the ``prompt``,
     of ``n_prompt_turns`` turns. What follows is ``chosen`` and ``rejected``, so that the prompt and
@@ -60,28 +68,23 @@ def format_preferences(
 
     Turn numbers only give the order: nulls come first, and ties go by role and then text. A
     repeated row counts once. A null text is empty and a null role is the template's
-    ``missing_role``. A side without rows is an empty conversation, rows without a ``conv_id``
-    belong to no pair, other columns are ignored and empty tables give no rows. No text is
-    shortened.
+    ``missing_role``. A side without rows is an empty conversation, rows without a ``conv_id`` or
+    one of the ``SIDES`` belong to no pair, other columns are ignored and an empty table gives no
+    rows. No text is shortened.
 
     There is one shuffle, before which repeats collapse. A group is one example, so it is no larger
     than the row that it becomes, however many examples share their turns.
     """
-
-    def turns_of(side: DataFrame, name: str) -> DataFrame:
-        role = F.coalesce("role", F.lit(template.missing_role)).alias("role")
-        turn = F.struct("turn", role, F.coalesce("text", F.lit("")).alias("text"))
-        return side.where(F.col("conv_id").isNotNull()).select("conv_id", turn.alias(name))
-
-    sides = ("chosen", "rejected")
+    role = F.coalesce("role", F.lit(template.missing_role)).alias("role")
+    turn = F.struct("turn", role, F.coalesce("text", F.lit("")).alias("text"))
+    gathered = {side: F.collect_set(F.when(F.col("side") == side, turn)) for side in SIDES}
     pairs = (
-        turns_of(chosen, "chosen")
-        .unionByName(turns_of(rejected, "rejected"), allowMissingColumns=True)
+        turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES))
         .groupBy("conv_id")
-        .agg(*(F.sort_array(F.collect_set(side)).alias(side) for side in sides))
+        .agg(*(F.sort_array(own).alias(side) for side, own in gathered.items()))
         .withColumn("shared", once(_common_prefix(F.col("chosen"), F.col("rejected"))))
     )
-    rests = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in sides}
+    rests = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in SIDES}
     examples = pairs.select(
         "conv_id",
         F.col("shared").alias("n_prompt_turns"),

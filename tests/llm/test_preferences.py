@@ -1,6 +1,6 @@
 """Preference pairs. All chat turns here are made up for the tests."""
 
-from skyledger.llm.preferences import ChatTemplate, format_preferences
+from skyledger.llm.preferences import ChatTemplate, format_preferences, pair_up
 from tests.compare import plan_of
 from tests.llm.corpus import by_id, with_clashes
 
@@ -9,8 +9,10 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def formatted(spark, chosen, rejected, **options):
     sides = (spark.createDataFrame(rows, TURNS) for rows in (chosen, rejected))
-    clashing = (with_clashes(side, "chosen", "prompt", "shared", "status") for side in sides)
-    return by_id(format_preferences(*clashing, **options), "conv_id")
+    turns = pair_up(*(with_clashes(side, "side") for side in sides))
+    strays = turns.selectExpr("99L", "explode(array('other', NULL))", "turn", "role", "text")
+    clashing = with_clashes(turns.union(strays), "chosen", "prompt", "shared", "status")
+    return by_id(format_preferences(clashing.coalesce(2), **options), "conv_id")
 
 
 def masked(row, side):
@@ -53,5 +55,5 @@ def test_nulls_ties_repeats_and_lone_sides(spark):
 def test_empty_tables_and_a_plan_without_python(spark, sample_dir):
     assert formatted(spark, [], []) == {}
     turns = spark.read.parquet(f"{sample_dir}/conversations.parquet")
-    plan = plan_of(format_preferences(turns, turns))
+    plan = plan_of(format_preferences(pair_up(turns, turns)))
     assert plan.count(") Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
