@@ -97,7 +97,7 @@ def fingerprint_texts(
         .groupBy(*names, "digest")
         .agg(
             F.first("carried", ignorenulls=True).alias("carried"),
-            F.sort_array(F.collect_list("code")).alias("codes"),
+            F.sort_array(F.array_distinct(F.collect_list("code"))).alias("codes"),
         )
     )
     signatures = [

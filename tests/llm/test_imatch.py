@@ -71,6 +71,7 @@ def test_repeated_rows_and_null_keys(spark, lexicon):
     found = imatch.fingerprint_texts(table, lexicon, carry=["code"])
     expected = Counter([(1, "a"), (None, "b"), (None, None)])
     assert Counter(row[:2] for row in found.collect()) == expected
+    assert [found.where("doc_id = 1").first().fingerprint] == prints(spark, lexicon, TEXTS[:1])
 
 
 def test_an_empty_table_and_a_plan_without_python(spark, sample_dir):
