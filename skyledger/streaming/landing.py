@@ -76,6 +76,10 @@ class Landing:
     run: int | None = None
     fields: tuple[Field, ...] = RECORD_FIELDS
 
+    def __post_init__(self) -> None:
+        if taken := {field.name for field in self.fields} & {*_QUARANTINED.names, "outcome"}:
+            raise ValueError(f"the raw table has its own columns named {', '.join(sorted(taken))}")
+
     def start(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress, or from the earliest message if there is none."""
         land = partial(self.land_batch, self._outbox(spark))
