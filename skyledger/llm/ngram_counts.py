@@ -9,7 +9,7 @@ A corpus has nearly as many distinct trigrams as words. To keep the shuffle near
 text, rows travel in compressed blocks of word ids rather than one by one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,12 +29,16 @@ BLOCKS = pa.schema(
     {
         "shard": pa.int64(),
         "rows": pa.int64(),
-        "planes": pa.list_(pa.list_(pa.binary())),
+        "widths": pa.binary(),
+        "planes": pa.binary(),
         "order": pa.int64(),
         "tally": pa.list_(pa.int64()),
     }
 )
 
+# Planes differ in their statistics, so each is compressed by itself unless it is shorter than this.
+_SMALLEST_FRAME = 512
+
 Columns = list[np.ndarray]
 
 
@@ -57,12 +61,18 @@ def to_blocks(words: Columns, counts: Columns, shard_bits: int) -> pa.RecordBatc
     # With the first word in order, only the small steps between its ids are sent.
     order = np.argsort(shards << 40 | words[0].astype(np.int64))
     shards, first, *others = (column[order] for column in (shards, *words, *counts))
-    codec, blocks = pa.Codec("zstd"), []
-    for part in runs(shards):
-        columns = [np.diff(first[part].astype(np.int64), prepend=0), *(c[part] for c in others)]
-        planes = [_pack(column, codec) for column in columns]
-        blocks.append({"shard": shards[part.start], "rows": len(columns[0]), "planes": planes})
-    return pa.RecordBatch.from_pylist(blocks, BLOCKS)
+    starts, steps = run_starts(shards), np.diff(first, prepend=first[:1])
+    steps[starts] = first[starts]
+    columns = [_byte_planes(column) for column in (steps, *others)]
+    widths, planes, codec = bytes(map(len, columns)), np.concatenate(columns), pa.Codec("zstd")
+
+    def block(part: slice) -> dict:
+        rows, data = part.stop - part.start, planes[:, part].tobytes()
+        size = max(rows, _SMALLEST_FRAME)
+        frames = b"".join(codec.compress(data[at : at + size]) for at in range(0, len(data), size))
+        return {"shard": shards[part.start], "rows": rows, "widths": widths, "planes": frames}
+
+    return pa.RecordBatch.from_pylist(list(map(block, runs(shards))), BLOCKS)
 
 
 def store_levels(blocks: DataFrame, order: int, shard_bits: int, folder: str) -> list[Level]:
@@ -134,26 +144,29 @@ def _sum_by_ngram(words: Columns, counts: Columns) -> tuple[np.ndarray, Columns,
     return hashes[firsts], [column[firsts] for column in words], list(map(summed, counts))
 
 
-def _pack(column: np.ndarray, codec: pa.Codec) -> list[bytes]:
-    """The first bytes of all values, then the second and so on; the high ones shrink to little."""
-    if not column.any():
-        return []
-    planes = narrow(column).view(np.uint8).reshape(len(column), -1).T
-    return [codec.compress(plane.tobytes(), asbytes=True) for plane in planes]
-
-
-def _unpack(planes: Sequence[bytes], rows: int, codec: pa.Codec) -> np.ndarray:
-    values = np.zeros((rows, max(len(planes), 1)), np.uint8)
-    for index, plane in enumerate(planes):
-        values[:, index] = np.frombuffer(codec.decompress(plane, rows), np.uint8)
-    return values.view(f"u{values.shape[1]}").ravel()
+def _byte_planes(column: np.ndarray) -> np.ndarray:
+    """The first bytes of all values, then the second, and so on as far as any is used."""
+    used = (int(column.max()).bit_length() + 7) // 8
+    return np.ascontiguousarray(column.view(np.uint8).reshape(len(column), -1).T[:used])
 
 
 def _from_blocks(blocks: pa.Table) -> Columns:
-    codec = pa.Codec("zstd")
-    parts = (
-        [_unpack(planes, block["rows"], codec) for planes in block["planes"]]
-        for block in blocks.to_pylist()
-    )
-    restored = ([narrow(steps.cumsum()), *others] for steps, *others in parts)
-    return [np.concatenate(column) for column in zip(*restored)]
+    sizes = blocks["rows"].to_numpy()
+    widths = np.frombuffer(b"".join(blocks["widths"].to_pylist()), np.uint8).reshape(len(sizes), -1)
+    widest, codec = widths.max(axis=0), pa.Codec("zstd")
+    # Which of all the planes each block has; the others are zero.
+    present = np.hstack([np.arange(most) < own[:, None] for own, most in zip(widths.T, widest)])
+    planes, starts = np.zeros((present.shape[1], sizes.sum()), np.uint8), sizes.cumsum() - sizes
+    for frames, used, start, rows in zip(blocks["planes"].to_pylist(), present, starts, sizes):
+        data = np.frombuffer(codec.decompress(frames, used.sum() * rows), np.uint8)
+        planes[used, start : start + rows] = data.reshape(-1, rows)
+
+    def values(own: np.ndarray) -> np.ndarray:
+        column = np.zeros(own.shape[1], np.min_scalar_type(256 ** len(own) - 1))
+        for index, plane in enumerate(own):
+            column |= plane.astype(column.dtype) << 8 * index
+        return column
+
+    steps, *others = map(values, np.split(planes, widest.cumsum()[:-1]))
+    first = steps.cumsum()
+    return [narrow(first - np.repeat(first[starts] - steps[starts], sizes)), *others]
