@@ -8,6 +8,7 @@ of its best container, and each page is then read at the path that its host agre
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +29,26 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
 
     A path wins with at least ``min_votes`` and ``min_share`` of its host's votes. A site can so
     have several templates, but no more than ``1 / min_share``. Ties go to the greater summed score,
-    then to the first path by name. A page without prose casts no vote.
+    then to the first path by name. A page without prose casts no vote, and pages with the same text
+    at a path cast only one, so that neither copies nor a notice on every page can carry a host.
     """
 
-    @F.arrow_udf("path string, score long")
+    @F.arrow_udf("path string, digest long, score long")
     def best_container(markup: pa.Array) -> pa.Array:
-        found = (Page(text).best() for text in each_text(markup))
-        votes = [(best.path, round(best.score)) if best else (None, 0) for best in found]
-        return pa.array(votes, pa.struct({"path": pa.string(), "score": pa.int64()}))
+        ballot = pa.struct({"path": pa.string(), "digest": pa.int64(), "score": pa.int64()})
+        return pa.array(list(map(_vote, each_text(markup))), ballot)
 
     hosted = pages.select(host_of("url").alias("host"), "html").dropna(subset="host")
-    votes = hosted.select("host", best_container("html").alias("best")).groupBy("host", "best.path")
-    tally = votes.agg(F.count("*").alias("votes"), F.sum("best.score").alias("score"))
+    tally = (
+        hosted.select("host", best_container("html").alias("best"))
+        .groupBy("host", "best.path", "best.digest")
+        .agg(F.count("*").alias("pages"), F.max("best.score").alias("score"))
+        .groupBy("host", "path")
+        .agg(F.count("*").alias("votes"), *(F.sum(name).alias(name) for name in ("pages", "score")))
+    )
     tally = stage(tally, "votes")
     hosts = tally.groupBy("host").agg(
-        F.sum("votes").alias("n_rows"),
+        F.sum("pages").alias("n_rows"),
         F.sum(F.when(F.col("path").isNotNull(), F.col("votes"))).alias("cast"),
     )
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), -F.col("score"), "path")))
@@ -65,8 +71,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     left out. Character references are decoded and blocks are joined by one blank.
 
     Null or empty markup gives an empty text, and broken markup is read as far as it goes. A page
-    whose ``url`` is null or has no host is judged alone. Repeated rows all vote and are all
-    returned, other columns are ignored, and an empty table gives no rows.
+    whose ``url`` is null or has no host is judged alone. Repeated rows are all returned, other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,6 +93,14 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     return extracted["page_id", "url", "found.text", n_chars, "found.path", "found.by_consensus"]
 
 
+def _vote(markup: str) -> tuple[str | None, int, int]:
+    page = Page(markup)
+    if (best := page.best()) is None:
+        return None, 0, 0
+    digest = xxhash.xxh3_64_intdigest(page.text_of([best]).encode()) >> 1
+    return best.path, digest, round(best.score)
+
+
 def _read_page(markup: str, winners: list[str] | None) -> tuple[str, str | None, bool]:
     page = Page(markup)
     best = page.best()

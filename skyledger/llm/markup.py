@@ -32,6 +32,7 @@ _FURNITURE_STEMS = re.compile(
     "^ad(box|slot|sby|unit)|advert|banner|breadcrumb|comment(?!ar)|consent|cookie|footer|menu"
     "|nav(bar)?$|newsletter|notice|popup|sidebar|sponsor|subscribe(?!r)"
 )
+_ARTICLE_STEP = re.compile(r"^article|[.#](article|entry|post|story)(?=[.#]|$)")
 # A name that starts with one of these, like has-sidebar, describes its element's surroundings.
 _MODIFIERS = {"has", "no", "with", "without", "tag", "category"}
 _SEPARATORS = " \t\n\r\f\xa0|·•»›/,-"
@@ -75,7 +76,7 @@ class Element:
             self.path_hash = zlib.crc32(f"/{self.step}".encode(), above)
         self.own_text = self.own_links = self.text = self.prose = self.score = 0
         self.links, self.titles = int(tag == "a"), int(tag in ("h1", "main"))
-        self.is_article = tag == "article"
+        self.is_article = self.container is self and bool(_ARTICLE_STEP.search(self.step))
 
     @property
     def is_titled_article(self) -> bool:

@@ -78,14 +78,13 @@ def test_a_host_outvotes_a_misleading_page(spark):
         )
 
     rows = [(n, f"https://Big.example/{n}", page(n, 200, 20)) for n in range(150)]
-    other_template = f"<section class=z>{STORY}</section>"
-    rows += [(n, "http://big.example:80", other_template) for n in range(150, 180)]
+    rows += [(n, "http://big.example:80", f"<section class=z>Story {n}") for n in range(150, 180)]
     misleading = page(0, 10, 900)
     rows += [(200, "//me@big.example?x", misleading), (201, "http://other.example", misleading)]
     rows += [(202, "https://big.example", f"<main>{STORY}</main>")]
     found = by_id(extracted(spark, rows), "page_id")
     assert all(found[n].text == " ".join(prose(n, 200).split()) for n in range(150))
-    assert (found[150].text, found[150].by_consensus) == (STORY, True)
+    assert (found[150].text, found[150].by_consensus) == ("Story 150", True)
     assert found[200].text == " ".join(prose(0, 10).split())
     assert found[200].path == "/body/div.item-*.w/div.k7"
     assert found[201].path.endswith("k8") and not found[201].by_consensus
@@ -98,9 +97,17 @@ def test_templates_of_one_host_do_not_mislead_each_other(spark):
         f"<div><div>A word from elsewhere.</div><div><h1>Title</h1><p>{STORY}</div></div>",
         f"<div></div><section>Title<p>{STORY}</section>",
     ]
-    pages = [templates[n] for n in (0, 0, 0, 0, 1, 1, 2, 2)]
-    found = extracted(spark, [(n, "//a.example", page) for n, page in enumerate(pages)]).collect()
-    assert {(row.text, row.by_consensus) for row in found} == {(f"Title {STORY}", True)}
+    kinds = enumerate((0, 0, 0, 0, 1, 1, 2, 2))
+    rows = [(n, "//a.example", templates[kind].replace("Title", f"T{n}")) for n, kind in kinds]
+    for row in extracted(spark, rows).collect():
+        assert (row.text, row.by_consensus) == (f"T{row.page_id} {STORY}", True)
+
+
+def test_a_long_notice_on_every_page_does_not_win(spark):
+    articles = [" ".join(prose(n, 400 if n < 2 else 9).split()) for n in range(30)]
+    pages = (f"<div class=k1>{LONG}</div><div class=k2>{text}</div>" for text in articles)
+    found = by_id(extracted(spark, [(n, "//a.example", p) for n, p in enumerate(pages)]), "page_id")
+    assert [found[n].text for n in range(30)] == articles
 
 
 def test_sample_pages_give_their_articles(spark, sample_dir):
