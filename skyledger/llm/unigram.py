@@ -27,7 +27,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A character without a piece scores this much below the worst piece.
 _FALLBACK_PENALTY = 10.0
-_BYTES_AT_ONCE = 2**21
+_BYTES_AT_ONCE = 2**19
 _BLANK = ord(" ")
 
 
