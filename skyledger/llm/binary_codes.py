@@ -12,14 +12,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.sampling import draw
-from skyledger.llm.text import lists_of, matrix_of, run_starts
+from skyledger.llm.text import lists_of, matrix_of, run_starts, runs
+from skyledger.runtime import stage
 
 _WORD_BITS = 64
 _QUERY_BITS = 4
+# A vector at the centre has no error to allow for, but its estimate is still rounded.
+_ROUNDING = 1e-9
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -106,7 +109,6 @@ def nearest_neighbours(
     k: int,
     confidence: float = 2.5,
     values_per_block: int = 2**20,
-    queries_per_block: int = 1_024,
 ) -> DataFrame:
     """For each row of ``queries``, the ``k`` other indexed vectors with the greatest inner product.
 
@@ -118,31 +120,45 @@ def nearest_neighbours(
     Only ``usable_vectors`` are queries, and none finds its own id. Rows that share an id count as
     one, with their best score. Other columns are ignored, and an empty table gives no rows.
 
-    Both sides are dealt into blocks by id, so copies of a vector spread evenly. One task scans one
-    block of codes for one block of queries, and nothing is broadcast.
+    Both sides are dealt into blocks of up to ``values_per_block`` by id, so copies of a vector
+    spread evenly, and one task scans one block of codes for one block of queries. A few blocks of
+    codes go first. What they yield is a bar for each query, which few vectors of all the others can
+    reach.
     """
-    asked, width = usable_vectors(queries), len(index.quantiser.centre)
-    blocks = {
-        "code_block": max(math.ceil(index.size * width / values_per_block), 1),
-        "query_block": max(math.ceil(asked.count() / queries_per_block), 1),
-    }
+    asked, quantiser = usable_vectors(queries).toDF("query_id", "query"), index.quantiser
+    rows_per_block = max(values_per_block // len(quantiser.centre), 1)
+    code_blocks = max(math.ceil(index.size / rows_per_block), 1)
+    fewest_query_blocks = math.ceil(asked.count() / rows_per_block)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
 
-    def tiled(rows: DataFrame, own: str, other: str):
-        dealt = rows.withColumn(own, F.pmod(F.hash("vec_id", F.lit(own)), F.lit(blocks[own])))
-        every = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
-        return dealt.withColumn(other, every).groupBy(*blocks)
-
-    quantiser = index.quantiser
-
-    def search(codes: pa.Table, block: pa.Table) -> pa.Table:
+    def search_tile(codes: pa.Table, block: pa.Table) -> pa.Table:
         found = _search_tile(quantiser, codes, block, k, confidence) if codes.num_rows else []
         return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
-    found = (
-        tiled(index.rows, "code_block", "query_block")
-        .cogroup(tiled(asked.toDF("vec_id", "query"), "query_block", "code_block"))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
+    def search(barred: DataFrame, scanned: range) -> DataFrame:
+        parts = range(max(fewest_query_blocks, math.ceil(cores / len(scanned))))
+        codes = index.rows.withColumn("code_block", F.pmod(F.hash("vec_id"), F.lit(code_blocks)))
+        codes = codes.where(F.col("code_block").between(scanned[0], scanned[-1]))
+        barred = barred.withColumn("query_block", F.pmod(F.hash("query_id"), F.lit(len(parts))))
+        tiles = _tiled(codes, "query_block", parts).cogroup(_tiled(barred, "code_block", scanned))
+        return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+
+    first = math.isqrt(code_blocks)
+    best = _top(search(asked.withColumn("bar", F.lit(-math.inf)), range(first)), k)
+    if first < code_blocks:
+        best = stage(best, "neighbours")
+        bars = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("bar"))
+        barred = asked.join(bars, "query_id", "left").fillna({"bar": -math.inf})
+        best = _top(best.drop("rank").unionByName(search(barred, range(first, code_blocks))), k)
+    return best
+
+
+def _tiled(rows: DataFrame, other_side: str, blocks: range) -> GroupedData:
+    every = F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
+    return rows.withColumn(other_side, every).groupBy("code_block", "query_block")
+
+
+def _top(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -163,26 +179,28 @@ def _search_tile(
         order = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
         return rows[order], scores[order]
 
-    def search(query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(query_id: int, query: np.ndarray, bar: float) -> tuple[np.ndarray, np.ndarray]:
         estimates = quantiser.estimate(query, words, scales)
-        # The exact scores of the most promising vectors set the bar for all others.
-        rows = np.argpartition(estimates, -min(4 * k, len(ids)))[-4 * k :]
+        ceilings = estimates + errors * np.linalg.norm(query)
+        if bar == -np.inf:
+            # The exact scores of the most promising vectors set the bar for the others.
+            rows = np.argpartition(estimates, -min(4 * k, len(ids)))[-4 * k :]
+            rows = rows[ids[rows] != query_id]
+            rows, scores = best_of(rows, (vectors[rows] * query).sum(axis=1))
+            ceilings[rows], bar = np.inf, scores[-1] if len(scores) == k else bar
+        rows = np.flatnonzero(ceilings >= bar - _ROUNDING * abs(bar))
         rows = rows[ids[rows] != query_id]
-        rows, scores = best_of(rows, (vectors[rows] * query).sum(axis=1))
-        bar = scores[-1] if len(scores) == k else -np.inf
-        hopeful = estimates + errors * np.linalg.norm(query) >= bar
-        hopeful[rows] = True
-        rows = np.flatnonzero(hopeful & (ids != query_id))
         scores = (vectors[rows] * query).sum(axis=1)
         return rows[scores >= bar], scores[scores >= bar]
 
-    queries = queries.sort_by("vec_id")
-    query_ids, asked = queries["vec_id"].to_numpy(), _padded(queries["query"], width)
-    starts = run_starts(query_ids)
-    for query_id, own in zip(query_ids[starts], np.split(asked, starts[1:])):
-        parts = zip(*(search(query_id, query) for query in own))
+    queries = queries.sort_by("query_id")
+    query_ids, bars = queries["query_id"].to_numpy(), queries["bar"].to_numpy()
+    asked = _padded(queries["query"], width)
+    for own in runs(query_ids):
+        parts = zip(*map(search, query_ids[own], asked[own], bars[own]))
         rows, scores = best_of(*map(np.concatenate, parts))
-        yield pa.record_batch([np.full(len(rows), query_id), ids[rows], scores], schema=_FOUND)
+        columns = [np.full(len(rows), query_ids[own.start]), ids[rows], scores]
+        yield pa.record_batch(columns, schema=_FOUND)
 
 
 def _first_copies(ids: np.ndarray, vectors: np.ndarray, wanted: int) -> np.ndarray:

@@ -41,8 +41,7 @@ def test_blocks_of_uneven_vectors_find_nearly_every_neighbour(spark):
     vectors[7] *= 1e30
     rows = table(spark, enumerate(vectors.tolist()))
     asked = rows.where("vec_id % 30 = 0")
-    options = {"values_per_block": 150_000, "queries_per_block": 40}
-    found = ranked(nearest_neighbours(build_index(rows), asked, 10, **options))
+    found = ranked(nearest_neighbours(build_index(rows), asked, 10, values_per_block=90_000))
     assert len(found) == 100 and recall(found, vectors, 10) > 0.99
 
 
