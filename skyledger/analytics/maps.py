@@ -1,7 +1,6 @@
 """Reports that use where places are: towns, rain systems and interpolated temperatures."""
 
 import math
-from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +17,7 @@ from skyledger.operators.narrowing import MAX_PAIRS
 from skyledger.operators.proximity import may_be_crowded, totals_within
 from skyledger.operators.readings import daily_temperatures
 from skyledger.operators.skew import every_combination, join_lookup
-from skyledger.runtime import scratch_folder, stage, staged
+from skyledger.runtime import scratch_folder, scratch_scope, stage
 from skyledger.sources.tables import scan_parquet, write_table
 
 GRID_POINTS_PER_DEGREE = 20
@@ -135,14 +134,10 @@ def fill_from_neighbours(
     reporting = daily.join(points, "name").groupBy(*site)
     front = reporting.agg(F.sum("temp").alias("total"), F.count("*").alias("sources"))
     crowd = max_pairs if may_be_crowded(points, radius_m, max_pairs) else None
-    folder, recent, scratch = scratch_folder(points.sparkSession, "waves"), [], ExitStack()
-
-    def keep(rows: DataFrame, label: str) -> DataFrame:
-        return scratch.enter_context(staged(rows, label))
-
+    folder, recent = scratch_folder(points.sparkSession, "waves"), []
     for number in count(1):
-        with scratch:
-            reached = totals_within(sites, front, radius_m, ["date"], crowd, keep)
+        with scratch_scope():
+            reached = totals_within(sites, front, radius_m, ["date"], crowd)
             # A site beside the front that has a value already got it in one of the last two waves.
             for earlier in recent:
                 reached = reached.join(earlier, site, "left_anti")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from skyledger.cli.options import build_parser
-from skyledger.runtime import build_session
+from skyledger.runtime import build_session, scratch_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -12,4 +12,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    args.run(build_session(f"skyledger {args.command}"), args)
+    with scratch_scope():
+        args.run(build_session(f"skyledger {args.command}"), args)

@@ -22,8 +22,6 @@ OTHER_AXES = tuple(f"other_{axis}" for axis in AXES)
 # With no more rows near it than this, an area costs little per point however many it has.
 _FEW_ROWS = 32
 
-Keep = Callable[[DataFrame, str], DataFrame]
-
 
 def area_name(columns: Sequence[str]) -> Column:
     """A name for the area of the rows that share ``columns``."""
@@ -35,17 +33,16 @@ def narrowed_pairs(
     nearby: DataFrame,
     condense: Callable[[DataFrame], DataFrame],
     max_pairs: int = MAX_PAIRS,
-    keep: Keep = stage,
 ) -> DataFrame:
     """Join ``points`` to the ``nearby`` rows of their ``area``, after splitting the crowded areas.
 
     ``condense`` gets nearby rows together with the box of their area, and returns rows that give
     any point in that box the same answer. ``max_pairs`` says when an area is crowded, and so
-    affects only the cost. ``keep`` writes out each step.
+    affects only the cost.
     """
     own_columns, nearby_columns, pairs = points.columns, nearby.columns, []
     while True:
-        nearby = keep(nearby.select(*nearby_columns), "nearby")
+        nearby = stage(nearby.select(*nearby_columns), "nearby")
         boxes = points.groupBy("area").agg(F.count("*").alias("points"), *bounding_box())
         crowded = (
             nearby.groupBy("area")
@@ -56,11 +53,11 @@ def narrowed_pairs(
         )
         if crowded.isEmpty():
             return union_all([*pairs, points.join(nearby, "area")])
-        crowded = keep(crowded.drop("count", "points"), "crowded")
+        crowded = stage(crowded.drop("count", "points"), "crowded")
         pairs.append(points.join(crowded, "area", "left_anti").join(nearby, "area"))
 
         moved = points.join(crowded, "area").withColumns({"whole": F.col("area"), "area": _part()})
-        moved = keep(moved.select("whole", *own_columns), "points")
+        moved = stage(moved.select("whole", *own_columns), "points")
         parts = moved.groupBy("whole", "area").agg(*bounding_box())
         nearby = condense(join_lookup(nearby.withColumnRenamed("area", "whole"), parts, ["whole"]))
         points = moved.drop("whole")

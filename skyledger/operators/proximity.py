@@ -18,7 +18,6 @@ from skyledger.operators.grid import (
 from skyledger.operators.narrowing import (
     MAX_PAIRS,
     OTHER_AXES,
-    Keep,
     area_name,
     in_reach,
     narrowed_pairs,
@@ -44,7 +43,6 @@ def totals_within(
     radius_m: int,
     on: Sequence[str] = (),
     max_pairs: int | None = MAX_PAIRS,
-    keep: Keep = stage,
 ) -> DataFrame:
     """For each distinct point with any ``others`` within ``radius_m``, the sums of their measures.
 
@@ -64,7 +62,7 @@ def totals_within(
     if max_pairs is None:
         pairs = probes.join(nearby, "area")
     else:
-        pairs = narrowed_pairs(probes, nearby, condense, max_pairs, keep)
+        pairs = narrowed_pairs(probes, nearby, condense, max_pairs)
     return pairs.where(in_reach(radius_m)).groupBy(*points.columns).agg(*sums)
 
 

@@ -3,7 +3,8 @@
 import json
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources.files import WorkFolder
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(app_name: str) -> SparkSession:
     """The session of a command-line job; master and resources come from ``spark-submit``."""
@@ -34,7 +37,18 @@ def _scratch(spark: SparkSession, label: str) -> WorkFolder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         root = context.getCheckpointDir()
-    return WorkFolder(spark, f"{root.rstrip('/')}/skyledger/{context.applicationId}", f"{label}-")
+    folder = WorkFolder(spark, f"{root.rstrip('/')}/skyledger/{context.applicationId}", f"{label}-")
+    if scope := _SCOPE.get():
+        scope.callback(folder.discard)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes when it ends; save its results elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -46,7 +60,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts lineage in a way that survives the loss of any executor, and gives the optimizer the
-    true size of the result.
+    true size of the result. The files last until the enclosing ``scratch_scope``, if any, ends.
     """
     return _write_and_read(rows, rows.sparkSession, scratch_folder(rows.sparkSession, label))
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from skyledger.catalog import all_queries
 from skyledger.operators.locations import only_listed
 from skyledger.plans.merge import preview_merge
-from skyledger.runtime import scratch_folder
+from skyledger.runtime import scratch_folder, scratch_scope
 from skyledger.schemas import HISTORY, RECORD
+from skyledger.sources import files
 from skyledger.sources.partitioned import store_history
 from tests.builders import at, observation, table
 from tests.compare import plan_of
@@ -45,8 +46,9 @@ def test_scans_read_only_what_they_need(spark, sample_dir, name, columns, pushed
     assert re.search(rf"PushedFilters: .*\({pushed}", plan)
 
 
-def test_bodies_are_parsed_once_and_inside_the_jvm(spark, sample_dir):
-    plan = plan_of(all_queries()["normalize_historical"](spark, sample_dir))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_bodies_are_parsed_once_and_inside_the_jvm_at_any_size(spark, data_root, scale):
+    plan = plan_of(all_queries()["normalize_historical"](spark, str(data_root / scale)))
     assert plan.count("from_json") == 1
     assert "Python" not in plan and "Exchange" not in plan
 
@@ -85,6 +87,15 @@ def test_scratch_space_is_below_the_shared_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+def test_a_scope_frees_only_the_scratch_space_made_inside_it(spark):
+    folders = [scratch_folder(spark, "before")]
+    with scratch_scope():
+        folders.append(scratch_folder(spark, "inside"))
+        for folder in folders:
+            files.make_folder(spark, folder)
+    assert [files.exists(spark, folder) for folder in folders] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
