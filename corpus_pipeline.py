@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import language, mixing, quality, simhash, unigram
 from skyledger.llm.queries import MIXTURE, domain_of, read_corpus_table
-from skyledger.runtime import stage
+from skyledger.runtime import scratch_folder, scratch_scope
+from skyledger.sources.tables import write_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,5 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to a folder's ``documents``, writing each result as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
+        target = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = write_table(step(spark, docs, sf_dir), target)
     return docs
