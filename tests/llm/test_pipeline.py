@@ -51,3 +51,8 @@ def test_empty_tables_give_no_tokens(spark, sample_dir, tmp_path):
         empty = read_corpus_table(spark, sample_dir, name).limit(0)
         empty.write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_encodes_each_surviving_document_once(spark, data_root):
+    rows = by_id(corpus_pipeline.run(spark, str(data_root / "sf0.001")))
+    assert rows and all(row.round_trip and row.n_tokens for row in rows.values())
