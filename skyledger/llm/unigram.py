@@ -78,7 +78,9 @@ class PieceModel:
         word_starts = np.flatnonzero(begins).astype(np.int32)
         buffers = map(pa.py_buffer, (word_starts, data))
         words = pa.StringArray.from_buffers(len(word_starts) - 1, *buffers).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        parts = (words.dictionary[part] for part in byte_slices(words.dictionary, _BYTES_AT_ONCE))
+        encoded = pa.chunked_array(map(self._encode_words, parts), pa.list_(pa.int32()))
+        ids = encoded.combine_chunks().take(words.indices)
         offsets = ids.offsets.take(np.searchsorted(word_starts, text_starts))
         return pa.ListArray.from_arrays(offsets, ids.values)
 
