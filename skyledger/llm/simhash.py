@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.joins import salted_lookup
 from skyledger.llm.sampling import draw
 from skyledger.llm.text import each_utf8
-from skyledger.llm.vantage import ShardTree, close_pairs, forest_metrics, join_pairs
+from skyledger.llm.vantage import ShardTree, close_pairs, join_pairs
 from skyledger.operators.components import connected_components
 from skyledger.runtime import stage
 
@@ -21,7 +21,7 @@ SHINGLE_SEED = 42
 # The shard boundaries are placed with this many sampled fingerprints a shard. Beyond the largest
 # sample, shards grow instead of multiplying.
 _SAMPLE_PER_SHARD = 64
-_LARGEST_SAMPLE = 4_000_000
+_LARGEST_SAMPLE = 500_000
 _SHINGLES_AT_ONCE = 2**15
 
 
@@ -78,7 +78,7 @@ def drop_near_duplicates(
 
 
 def group_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 3, shard_size: int = 32_768, trees: int = 2
+    fingerprints: DataFrame, max_distance: int = 3, shard_size: int = 32_768
 ) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and a long ``fingerprint``.
 
@@ -87,16 +87,16 @@ def group_fingerprints(
     rows are all returned. A row without an id links others but names no component, a null
     fingerprint has no component, and an empty table gives no rows.
 
-    ``trees`` vantage-point trees deal the fingerprints into overlapping shards of about
-    ``shard_size``; neither changes the result. A shard reports one link for each fingerprint that
-    it connects, not every pair.
+    A vantage-point tree deals the fingerprints into overlapping shards of about ``shard_size``,
+    which does not change the result. A shard reports one link for each fingerprint that it
+    connects, not every pair.
     """
     rows = stage(fingerprints.select("doc_id", "fingerprint"), "fingerprints")
     counted = rows.dropna(subset="fingerprint").groupBy("fingerprint")
     distinct = stage(
         counted.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")), "distinct"
     )
-    links = _links(distinct.select("fingerprint"), max_distance, shard_size, trees)
+    links = _links(distinct.select("fingerprint"), max_distance, shard_size)
     pieces = connected_components(links).select(
         F.col("node").cast("long").alias("fingerprint"), "component"
     )
@@ -113,22 +113,20 @@ def group_fingerprints(
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
-def _links(points: DataFrame, max_distance: int, shard_size: int, trees: int) -> DataFrame:
+def _links(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Edges ``src`` and ``dst`` that connect the same fingerprints as all close pairs do."""
-    metrics = forest_metrics(max_distance, trees)
     rate = min(_SAMPLE_PER_SHARD / shard_size, _LARGEST_SAMPLE / max(points.count(), 1))
     sample = np.sort(_unsigned(points.where(draw(0, "fingerprint") < rate).toArrow()))
-    forest = [ShardTree.fit(sample, own, _SAMPLE_PER_SHARD) for own in metrics]
+    tree = ShardTree.fit(sample, max_distance, _SAMPLE_PER_SHARD)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, tree in enumerate(forest):
-                for rows, leaves in tree.route(_unsigned(batch)):
-                    yield batch.take(rows).append_column("shard", pa.array(leaves * trees + number))
+            for rows, leaves in tree.route(_unsigned(batch)):
+                yield batch.take(rows).append_column("shard", pa.array(leaves))
 
     def search(key: tuple, shard: pa.Table) -> pa.Table:
         held = np.sort(_unsigned(shard))
-        pairs = close_pairs(held, metrics[key[0].as_py() % trees], max_distance)
+        pairs = close_pairs(held, tree.metrics[key[0].as_py()], max_distance)
         roots = held[join_pairs(len(held), pairs)]
         ends = {"src": held[held != roots], "dst": roots[held != roots]}
         return pa.table({name: end.view(np.int64) for name, end in ends.items()})

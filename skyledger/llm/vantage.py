@@ -5,11 +5,13 @@ two points within ``radius`` of each other differ by at most ``radius`` in that
 inner branch reaches ``radius`` past the boundary at which the outer one begins, every close pair
 stays together in a branch, and nothing across branches need be compared.
 
-The overlap is copied at every level, and it shrinks with the radius. A forest exploits that: if the
-bits are cut into ``n`` fields, a close pair is within ``radius // n`` on at least one of them, so
-one tree per field finds the same pairs with far thinner overlaps.
+The overlap is copied at every level, and where distances bunch together it leaves little to prune.
+A node then forks instead: a close pair is within ``radius // 2`` on at least one half of the bits,
+so a subtree for each half finds the same pairs with far thinner overlaps. This also keeps a large
+group of near copies from ending up in one leaf.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,9 +19,14 @@ from typing import NamedTuple
 import numpy as np
 
 _BITS = 64
+ALL_BITS = 2**_BITS - 1
+
 _LEAF_POINTS = 384
 _PAIRS_AT_ONCE = 2**20
 _VANTAGES_TRIED = 4
+_FORK_SAMPLE = 2_048
+# The greatest share of the pairs that a split with an overlap, and a fork, may leave to compare.
+_AFTER_SPLIT, _AFTER_FORK = 0.8, 0.6
 
 
 class Metric(NamedTuple):
@@ -30,7 +37,7 @@ class Metric(NamedTuple):
 
 
 class Split(NamedTuple):
-    """Points up to ``reach`` from ``vantage`` go inward, and those beyond ``boundary`` outward."""
+    """Points up to ``reach`` from ``vantage`` go inward, and those from ``boundary`` on outward."""
 
     vantage: np.uint64
     mask: np.uint64
@@ -40,33 +47,49 @@ class Split(NamedTuple):
     def sides(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which points belong to the inner branch, and which to the outer."""
         distances = np.bitwise_count((points ^ self.vantage) & self.mask)
-        return distances <= self.reach, distances > self.boundary
-
-
-def forest_metrics(radius: int, trees: int) -> list[tuple[Metric, Metric]]:
-    """For each tree the metric of its field, then the full one for points that it cannot part."""
-    edges = [_BITS * index // trees for index in range(trees + 1)]
-    fields = (Metric(2**high - 2**low, radius // trees) for low, high in zip(edges, edges[1:]))
-    return [(field, Metric(2**_BITS - 1, radius)) for field in fields]
-
-
-def choose_split(
-    points: np.ndarray, metrics: tuple[Metric, ...], random: np.random.Generator
-) -> Split | None:
-    """The tried split that leaves the fewest pairs to compare; none if no split is worth making."""
-    for mask, radius in metrics:
-        fewest, best = 0.95 * len(points) ** 2, None
-        for vantage in points[random.integers(len(points), size=_VANTAGES_TRIED)]:
-            distances = np.bitwise_count((points ^ vantage) & np.uint64(mask))
-            within = np.bincount(distances, minlength=_BITS + 1 + radius).cumsum()
-            pairs = within[radius:] ** 2 + (len(points) - within[: _BITS + 1]) ** 2
-            boundary = int(pairs.argmin())
-            if pairs[boundary] < fewest:
-                fewest = pairs[boundary]
-                best = Split(vantage, np.uint64(mask), boundary, boundary + radius)
-        if best is not None:
-            return best
-    return None
+        return distances <= self.reach, distances >= self.boundary
+
+
+_BOTH_WAYS = Split(np.uint64(0), np.uint64(0), 0, 0)
+
+
+def _branch(
+    points: np.ndarray, metric: Metric, radius: int, random: np.random.Generator
+) -> tuple[Split, list[Metric]]:
+    """How a node divides, and the metrics of its two branches; none if it is best left whole."""
+    if split := _best_split(points, metric, random):
+        return split, [metric, metric]
+    # Once a field no longer tells the points apart, all the bits are taken up again.
+    sample = points[:: len(points) // _FORK_SAMPLE + 1]
+    return _BOTH_WAYS, _halves(sample, metric) or _halves(sample, Metric(ALL_BITS, radius))
+
+
+def _halves(points: np.ndarray, metric: Metric) -> list[Metric]:
+    """Two metrics that share out the bits which vary, or none if forking would not pay."""
+    ones = np.unpackbits(points[:, None].view(np.uint8), axis=1, bitorder="little").sum(axis=0)
+    minority = np.minimum(ones, len(points) - ones)
+    varying = (1 << int(bit) for bit in np.argsort(minority, kind="stable") if minority[bit])
+    bits = [bit for bit in varying if bit & metric.mask]
+    # Halving down to radius 0 leaves the pairs that are equal on one of this many fields.
+    fields = 2 ** metric.radius.bit_length()
+    masked = (points & np.uint64(sum(bits[field::fields])) for field in range(fields))
+    pairs = sum((np.unique_counts(values).counts ** 2).sum() for values in masked)
+    if not metric.radius or pairs > _AFTER_FORK * len(points) ** 2:
+        return []
+    return [Metric(sum(bits[half::2]), metric.radius // 2) for half in (0, 1)]
+
+
+def _best_split(points: np.ndarray, metric: Metric, random: np.random.Generator) -> Split | None:
+    """The tried split that leaves the fewest pairs to compare, if any is worth making."""
+    mask, radius = np.uint64(metric.mask), metric.radius
+    fewest, best = (_AFTER_SPLIT if radius else 1) * len(points) ** 2, None
+    for vantage in points[random.integers(len(points), size=_VANTAGES_TRIED)]:
+        distances = np.bitwise_count((points ^ vantage) & mask)
+        within = np.bincount(distances, minlength=_BITS + 1 + radius).cumsum()
+        pairs = within[radius:] ** 2 + (len(points) - within[: _BITS + 1]) ** 2
+        if pairs[last := int(pairs.argmin())] < fewest:
+            fewest, best = pairs[last], Split(vantage, mask, last + 1, last + radius)
+    return best
 
 
 @dataclass(frozen=True)
@@ -74,25 +97,29 @@ class ShardTree:
     """The upper levels of a tree, whose leaves are shards.
 
     ``splits`` has a row for each node. Its branches are the nodes ``inner`` and ``inner + 1``;
-    ``inner`` is 0 for a leaf.
+    ``inner`` is 0 for a leaf. A node answers for the pairs that are close under its one of
+    ``metrics``.
     """
 
     splits: np.ndarray
     inner: np.ndarray
+    metrics: list[Metric]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, metrics: tuple[Metric, ...], leaf_points: int) -> "ShardTree":
+    def fit(cls, sample: np.ndarray, radius: int, leaf_points: int) -> "ShardTree":
         """Split a sample down to ``leaf_points``. The sample affects balance, never the result."""
         random = np.random.default_rng(0)
-        members, splits, inner = [sample], [], []
-        for node, points in enumerate(members):
-            members[node] = None
-            split = choose_split(points, metrics, random) if len(points) > leaf_points else None
-            splits.append(tuple(map(int, split or (0, 0, 0, 0))))
-            inner.append(len(members) if split else 0)
-            if split:
-                members.extend(points[side] for side in split.sides(points))
-        return cls(np.array(splits, np.uint64), np.array(inner))
+        waiting, metrics, splits, inner = deque([sample]), [Metric(ALL_BITS, radius)], [], []
+        while waiting:
+            points, split, below = waiting.popleft(), _BOTH_WAYS, []
+            if len(points) > leaf_points:
+                split, below = _branch(points, metrics[len(splits)], radius, random)
+            splits.append(tuple(map(int, split)))
+            inner.append(len(metrics) if below else 0)
+            if below:
+                metrics += below
+                waiting.extend(points[side] for side in split.sides(points))
+        return cls(np.array(splits, np.uint64), np.array(inner), metrics)
 
     def route(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions in ``points`` and the shards that they fall in, level by level."""
@@ -108,20 +135,22 @@ class ShardTree:
 
 
 def close_pairs(
-    points: np.ndarray, metrics: tuple[Metric, ...], radius: int
+    points: np.ndarray, metric: Metric, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of pairs within ``radius``, in bounded pieces and possibly more than once.
 
-    Every pair that is also close under all of ``metrics`` is among them.
+    Every pair that is also close under ``metric`` is among them.
     """
     random = np.random.default_rng(0)
-    branches = [np.arange(len(points))]
+    branches = [(np.arange(len(points)), metric)]
     while branches:
-        rows = branches.pop()
+        rows, own = branches.pop()
         held = points[rows]
-        if len(rows) > _LEAF_POINTS and (split := choose_split(held, metrics, random)):
-            branches.extend(rows[side] for side in split.sides(held))
-            continue
+        if len(rows) > _LEAF_POINTS:
+            split, metrics = _branch(held, own, radius, random)
+            branches.extend((rows[side], one) for side, one in zip(split.sides(held), metrics))
+            if metrics:
+                continue
         step = max(_PAIRS_AT_ONCE // max(len(rows), 1), 1)
         for start in range(0, len(rows), step):
             near = np.bitwise_count(held[start : start + step, None] ^ held[start:]) <= radius

@@ -47,33 +47,38 @@ def test_the_query_equals_brute_force(spark, tmp_path):
     assert rows[12].component_id == 10 and rows[2].component_id == 0
 
 
-@pytest.mark.parametrize(("radius", "trees"), [(3, 2), (3, 1), (5, 3)])
-def test_overlapping_shards_lose_no_link(spark, radius, trees):
+@pytest.mark.parametrize("radius", [0, 3, 5])
+def test_overlapping_shards_lose_no_link(spark, radius):
     points = clustered_points(2_400)
     rows = list(enumerate(points.view(np.int64).tolist()))
     table = spark.createDataFrame(rows, "doc_id long, fingerprint long").coalesce(2)
-    found = by_id(simhash.group_fingerprints(table, radius, shard_size=300, trees=trees))
+    found = by_id(simhash.group_fingerprints(table, radius, shard_size=300))
     assert [found[n].component_id for n in range(len(points))] == plain_components(points, radius)
 
 
-@pytest.mark.parametrize("trees", [1, 2, 4])
-def test_pruned_trees_find_exactly_the_close_pairs(trees):
-    points = np.unique(clustered_points(5_000))
-    expected = np.argwhere(np.triu(np.bitwise_count(points[:, None] ^ points) <= 3, 1))
-    found = {
-        pair
-        for metrics in vantage.forest_metrics(3, trees)
-        for left, right in vantage.close_pairs(points, metrics, 3)
-        for pair in zip(left, right)
-    }
-    assert found == set(map(tuple, expected))
+def dense_cluster(draws: int) -> np.ndarray:
+    """Fingerprints of a large group of near copies, some of whose bits flip more than others."""
+    random = np.random.default_rng(0)
+    flips = random.random((draws, 64)) < random.exponential(0.05, 64)
+    return np.unique(np.packbits(flips, axis=1).view(np.uint64))
 
 
-def test_shards_are_small_and_overlap_little():
-    points = np.random.default_rng(0).integers(2**64, size=64_000, dtype=np.uint64)
-    tree = vantage.ShardTree.fit(points[:4_000], vantage.forest_metrics(3, 2)[0], leaf_points=64)
+@pytest.mark.parametrize("radius", [1, 3, 6])
+@pytest.mark.parametrize("make", [clustered_points, dense_cluster])
+def test_a_pruned_tree_finds_exactly_the_close_pairs(make, radius):
+    points = np.unique(make(4_000))
+    found = np.zeros((len(points), len(points)), bool)
+    for pairs in vantage.close_pairs(points, vantage.Metric(vantage.ALL_BITS, radius), radius):
+        found[pairs] = True
+    assert np.array_equal(found, np.triu(np.bitwise_count(points[:, None] ^ points) <= radius, 1))
+
+
+def test_shards_stay_small_even_within_a_dense_cluster():
+    random = np.random.default_rng(0)
+    points = np.append(random.integers(2**64, size=60_000, dtype=np.uint64), dense_cluster(60_000))
+    tree = vantage.ShardTree.fit(random.choice(points, len(points) // 32), 3, leaf_points=64)
     shards = np.concatenate([leaves for _, leaves in tree.route(points)])
-    assert np.bincount(shards).max() < 2_000 and len(shards) < 3 * len(points)
+    assert np.bincount(shards).max() < 2 * 32 * 64 and len(shards) < 10 * len(points)
 
 
 def test_one_document_of_each_group_stays(spark):
