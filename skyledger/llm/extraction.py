@@ -116,5 +116,5 @@ def _read_page(markup: str, winners: list[str] | None) -> tuple[str, str | None,
 def _of_another_template(agreed: list[Element], best: Element, winners: list[str]) -> bool:
     """Whether a page has a winning path only by chance, and its article somewhere else."""
     if best.is_titled_article:
-        return not any(container.is_titled_article for container in agreed)
+        return not any(one.is_titled_article or one.score > best.score for one in agreed)
     return not any(container.score for container in agreed) and best.path in winners

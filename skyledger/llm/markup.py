@@ -2,6 +2,7 @@
 
 import html
 import re
+import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable
@@ -47,7 +48,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NOTEWORTHY = re.compile("class|id|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 # A container passes this share of its score to the one around it, so the tightest one wins.
@@ -56,7 +57,13 @@ _ARTICLE_BONUS = 3
 
 
 class Element:
-    """An element, with the sums over all that it holds."""
+    """An element, with the sums over all that it holds.
+
+    ``block`` and ``container`` are the nearest of each kind, itself included, and ``marks`` are the
+    signs that it is furniture. Text is measured in characters outside links: ``text`` is all but
+    headings, ``prose`` what is kept of that, and ``score`` favours what lies directly within.
+    ``titles`` counts the ``h1`` and ``main`` elements.
+    """
 
     def __init__(self, parent: "Element | None", tag: str, attributes: str = ""):
         named = _ATTRIBUTE.findall(attributes) if _NOTEWORTHY.search(attributes) else ()
@@ -65,7 +72,6 @@ class Element:
         self.block = self if parent is None or tag in _BLOCKS else parent.block
         self.container = self if parent is None or tag in _CONTAINERS else parent.container
         self.in_link = "href" in attributes.lower() if tag == "a" else parent and parent.in_link
-        self.in_article = tag in ("article", "main") or parent and parent.in_article
         self.dropped = tag in _UNSEEN or bool(values) and _is_hidden(values)
         self.marks = {tag} & _FURNITURE
         if values and self.block.tag != "pre":
@@ -77,6 +83,7 @@ class Element:
         self.own_text = self.own_links = self.text = self.prose = self.score = 0
         self.links, self.titles = int(tag == "a"), int(tag in ("h1", "main"))
         self.is_article = self.container is self and bool(_ARTICLE_STEP.search(self.step))
+        self.in_article = self.is_article or tag == "main" or parent and parent.in_article
 
     @property
     def is_titled_article(self) -> bool:
@@ -101,7 +108,7 @@ def _is_hidden(values: dict[str, str]) -> bool:
 def _furniture_words(values: dict[str, str]) -> set[str]:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    own = (word for words in split for word in words if words[0] not in _MODIFIERS)
+    own = (w.rstrip(string.digits) for words in split for w in words if words[0] not in _MODIFIERS)
     return {word for word in own if word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word)}
 
 
@@ -188,13 +195,7 @@ class Page:
                 parent.text += element.text
                 parent.titles += element.titles
         for element in others:
-            # What holds the title and most of the text wraps the article, whatever it is called.
-            wraps = (element.titles or element.is_article) and 2 * element.text > root.text
-            wraps = wraps and (element.titles or not root.titles)
-            is_title = element.in_article or element.tag in _HEADINGS
-            heads_article = element.marks == {"header"} and is_title
-            if element.parent.dropped or element.marks and not (wraps or heads_article):
-                element.dropped = True
+            element.dropped |= element.parent.dropped or _is_furniture(element, root)
 
     def _score(self) -> None:
         """Add up prose from the inside out, and drop menus: groups of links without any prose."""
@@ -223,6 +224,14 @@ class Page:
                 nested[parent.container] += element.score * (not element.dropped)
 
 
+def _is_furniture(element: Element, page: Element) -> bool:
+    if element.marks == {"header"}:
+        return not (element.in_article or element.tag in _HEADINGS)
+    # What holds the title and most of the text wraps the article, whatever it is called.
+    holds_title = element.titles or element.is_article and not page.titles
+    return bool(element.marks) and not (holds_title and 2 * element.text > page.text)
+
+
 def _sets_apart(element: Element) -> bool:
     return element.dropped or element.tag == "a" or bool(element.marks)
 

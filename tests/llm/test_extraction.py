@@ -56,6 +56,7 @@ def test_furniture_is_left_out_beside_and_within_the_article(frame, furniture):
         ("<header><h1>Site</h1></header><article><header><h2>T</h2></header>x</article>", "T x"),
         (f"<form><div class=sidebar-layout><main>{STORY}</main></div></form>", STORY),
         (f"<div class=a>{STORY}</div><div class=ad>Buy</div><div class=a>End", f"{STORY} End"),
+        (f"<div id=header><h1>Site</h1>{LONG}</div><div class=c3ad9f>x<p class=ad2>Buy", "x"),
         ("<head><title>t</title><body></div>plain &#" + "0" * 5_000 + "65;", "plain A"),
         ("<header><h1>Site</h1></header><article></article><footer>Legal</footer>", ""),
     ],
