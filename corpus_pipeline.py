@@ -17,12 +17,24 @@ from skyledger.sources.tables import write_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's default batch is held several times over outside the heap, for no gain in speed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the folder's ``labels``, and drop what the classifier rejects.
 
     Null and blank texts always go. Without any label, all others stay.
     """
+    _use_small_batches(spark)
     labels = read_corpus_table(spark, sf_dir, "labels")
     model = quality.fit_quality_model(quality.measure_documents(docs), labels)
     return quality.keep_good(docs.select(*DOCUMENT_COLUMNS), model)
@@ -34,12 +46,14 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts without a letter go. A document is judged by its text alone, so a null ``lang`` is no
     reason to drop it, and ``lang`` is passed on as it was.
     """
+    _use_small_batches(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of SimHash copies, once."""
+    _use_small_batches(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -55,6 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each text into token ids and check that they decode to it. A null text has none."""
+    _use_small_batches(spark)
     return unigram.encode_documents(docs, unigram.load_model())
 
 
