@@ -6,7 +6,9 @@ increments, so a replayed batch writes the same rows again and counts nothing tw
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,12 +24,16 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from skyledger.defaults import ZONE
 from skyledger.functions.times import HOUR, SLOT_UTC_OFFSET, floor_div, local_date, shifted
 from skyledger.functions.weather import is_thunder, is_wet
 from skyledger.operators.readings import timed_readings
 from skyledger.operators.series import run_number
 from skyledger.schemas import RECORD, VALUE_COLUMNS, struct_of
 from skyledger.sources.partitioned import PartitionedTable
+from skyledger.sources.registry import Subject
+from skyledger.sources.topics import Topic
+from skyledger.streaming.landing import stream_observations
 from skyledger.streaming.runner import batch_number, start_changes
 
 
@@ -46,6 +52,36 @@ class LiveView(ABC):
         """Follow a stream of observations, resuming with the state in ``progress_path``."""
         return start_changes(self.aggregate(stream), self.store, progress_path, every)
 
+    def follow(
+        self,
+        topic: Topic,
+        schemas: Callable[[str], Subject],
+        progress_path: str,
+        every: str | None = None,
+        zone: str = ZONE,
+    ) -> None:
+        """Follow a topic until the stream ends.
+
+        A running stream knows only the schemas of its start. If another has been registered since,
+        the batch is abandoned and read again by a new stream, so none of its messages is missed.
+        """
+
+        def store_unless_outdated(changes: DataFrame, batch: str) -> None:
+            if schemas(topic.name) != subject:
+                raise RuntimeError(f"the schemas of {topic.name} have changed")
+            self.store(changes, batch)
+
+        while True:
+            subject = schemas(topic.name)
+            changes = self.aggregate(stream_observations(self.table.spark, topic, subject, zone))
+            query = start_changes(changes, store_unless_outdated, progress_path, every)
+            try:
+                query.awaitTermination()
+                return
+            except StreamingQueryException:
+                if schemas(topic.name) == subject:
+                    raise
+
     def store(self, changes: DataFrame, batch: str) -> None:
         """Write the rows that a batch changed, touching only their partitions."""
         self.table.upsert(changes, self.keys)

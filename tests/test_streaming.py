@@ -342,6 +342,19 @@ def test_a_small_delivery_leaves_stored_conditions_unread_and_the_table_bounded(
     assert changed == [(2, at()), (5, at(hours=5))]
 
 
+def test_a_view_misses_no_message_of_a_schema_registered_after_its_start(spark, tmp_path):
+    entries = [(n, n, builders.schema_text(builders.LAYOUTS[n])) for n in (1, 7)]
+    at_the_start = iter([entries[:1]])
+
+    def schemas(topic: str) -> Subject:
+        return Subject.of(topic, next(at_the_start, entries))
+
+    send(tmp_path, 0, frame(observation()), frame(observation("Birch"), 7), b"junk")
+    view = LatestConditions(spark, f"{tmp_path}/view")
+    view.follow(FolderTopic(f"{tmp_path}/messages"), schemas, f"{tmp_path}/progress")
+    assert rows_of(view.read(), "district", "seen") == [("Alder", 1), ("Birch", 1)]
+
+
 def test_alerts_of_other_dates_are_neither_read_nor_written(spark, tmp_path):
     def start(stream, progress):
         history = table(spark, [observation()], HISTORY)
