@@ -19,16 +19,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.hash_arrays import HashArrays, MappedArrays, bits_for, hash_rows, locate, narrow
 from skyledger.llm.ngram_counts import BLOCKS, Level, store_levels, to_blocks
+from skyledger.llm.routing import MESSAGES, FetchedArrays, Router
 from skyledger.llm.text import byte_slices
-from skyledger.runtime import scratch_folder, staged
+from skyledger.runtime import scratch_folder, stage, staged
 from skyledger.sources import files
 
+# The largest model that every executor maps whole: about 10 GB of files.
+MAX_MAPPED_ENTRIES = 2_000_000_000
+
 _MANIFEST = "model.json"
 _START, _FIRST_WORD = 1, 2
 # Used where the counts of counts are too few, or too odd, to estimate discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BYTES_AT_ONCE = 2**21
 _TOKENS_AT_ONCE = 2**19
+# Of a larger model, a task maps about one of this many parts of what an executor may.
+_TASKS_PER_EXECUTOR = 16
 _SCORES = pa.struct(
     {
         "n_tokens": pa.int64(),
@@ -39,6 +45,8 @@ _SCORES = pa.struct(
     }
 )
 
+_Counts = MappedArrays | FetchedArrays
+
 
 class _Tokens(NamedTuple):
     """Some texts as the ``hashes`` of their distinct tokens, and each token's index and text."""
@@ -83,8 +91,18 @@ class KneserNeyModel:
     vocabulary: Vocabulary
     levels: tuple[Level, ...]
 
+    @property
+    def entries(self) -> int:
+        """How many words and n-grams are stored, at about five bytes each."""
+        return self.vocabulary.distinct + sum(sum(level.tally[1:]) for level in self.levels)
+
+    @property
+    def tables(self) -> tuple[tuple[HashArrays, frozenset[int]], ...]:
+        """The words, then the n-grams of each length, so that a length is also a position."""
+        return tuple((part.table, part.shards) for part in (self.vocabulary, *self.levels))
+
     def score(self, text: Column | str) -> Column:
-        """A struct that rates a whole text, without a shuffle.
+        """A struct that rates a whole text, without a shuffle: each executor maps the whole model.
 
         ``score`` is its log10 probability and ``perplexity`` that per token. ``n_tokens`` includes
         the end, ``n_known`` counts tokens seen in training, and ``base_score`` is the log10
@@ -94,14 +112,15 @@ class KneserNeyModel:
 
         @F.arrow_udf(from_arrow_schema(pa.schema(_SCORES)))
         def score_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tables = [MappedArrays(t.table, t.shards) for t in (self.vocabulary, *self.levels)]
+            tables = [MappedArrays(*table) for table in self.tables]
             for texts in batches:
                 for part in byte_slices(texts, _BYTES_AT_ONCE):
-                    yield self._score(_Tokens.of(texts[part]), tables[0], tables[1:])
+                    yield self.score_tokens(_Tokens.of(texts[part]), tables[0], tables[1:])
 
         return score_text(text)
 
-    def _score(self, tokens: _Tokens, words: MappedArrays, ngrams: list[MappedArrays]) -> pa.Array:
+    def score_tokens(self, tokens: _Tokens, words: _Counts, ngrams: list[_Counts]) -> pa.Array:
+        """The ``score`` of some texts within a task, from the counts that it has at hand."""
         ids, counts = words.lookup(tokens.hashes)
         context = len(self.levels) - 1
         stream, places = tokens.padded(ids, len(self.levels))
@@ -122,15 +141,14 @@ class KneserNeyModel:
         columns = [n_tokens, n_known, base_score, score, 10 ** (-score / n_tokens)]
         return pa.StructArray.from_arrays(columns, fields=list(_SCORES))
 
-    def _chances(self, stream: np.ndarray, ngrams: list[MappedArrays]) -> np.ndarray:
+    def _chances(self, stream: np.ndarray, ngrams: list[_Counts]) -> np.ndarray:
         """The probability of each token that has a full context before it in ``stream``."""
         wanted = len(stream) - len(self.levels) + 1
         chances = np.full(wanted, 1 / (self.vocabulary.distinct + 1))
         total, ones, twos, *larger = self.levels[0].tally
         context = np.array([[total], [ones], [twos], [sum(larger)]], float)
         for length, (level, table) in enumerate(zip(self.levels, ngrams), start=1):
-            words = np.lib.stride_tricks.sliding_window_view(stream, length).T
-            found = table.lookup(hash_rows(words))
+            found = table.lookup(_ngram_hashes(stream, length))
             count, cuts = found[0, -wanted:], np.array([0, *discounts(*level.tally[1:5])])
             own = count - cuts[np.minimum(count, 3).astype(np.int64)]
             lent = cuts[1] * context[1] + cuts[2] * context[2] + cuts[3] * context[3]
@@ -139,6 +157,10 @@ class KneserNeyModel:
         return chances
 
 
+def _ngram_hashes(stream: np.ndarray, length: int) -> np.ndarray:
+    return hash_rows(np.lib.stride_tricks.sliding_window_view(stream, length).T)
+
+
 def discounts(ones: int, twos: int, threes: int, fours: int) -> tuple[float, ...]:
     """What is taken from a count of 1, of 2 and of more, given how many n-grams have each count."""
     have = (ones, twos, threes, fours)
@@ -156,8 +178,7 @@ def fit_kneser_ney(
 
     It is written to the new ``folder``, by default below the shared folder, in shards of up to
     about ``shard_size`` entries. A task needs some 100 bytes for each, and larger shards pack the
-    shuffle better. The model takes about five bytes an n-gram, and every scoring executor maps all
-    of it.
+    shuffle better. The model takes about five bytes an n-gram.
 
     A null text is empty, repeated rows count as often as they occur, and other columns are ignored.
     An empty table gives a model in which every token is unknown and has probability 1.
@@ -203,6 +224,68 @@ def load_kneser_ney(spark: SparkSession, folder: str) -> KneserNeyModel:
     return KneserNeyModel(Vocabulary(**restored(saved["vocabulary"])), levels)
 
 
+def score_documents(
+    documents: DataFrame, model: KneserNeyModel, max_mapped_entries: int = MAX_MAPPED_ENTRIES
+) -> DataFrame:
+    """Each row's ``doc_id`` and the fields of ``model.score`` for its ``text``, at any model size.
+
+    A model of up to ``max_mapped_entries`` is mapped by every executor. For a larger one, the
+    texts' n-grams are shuffled to tasks that each map a part of it. The scores are the same.
+    Repeated rows and null ids are all returned, other columns are ignored, and an empty table gives
+    no rows.
+    """
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    if model.entries <= max_mapped_entries:
+        rated = texts.select("doc_id", model.score("text").alias("rated"))
+    else:
+        part_bits = bits_for(model.entries * _TASKS_PER_EXECUTOR, max_mapped_entries)
+        rated = _score_by_shuffle(texts, model, Router(model.tables, part_bits))
+    return rated.select("doc_id", "rated.*")
+
+
+def _score_by_shuffle(texts: DataFrame, model: KneserNeyModel, router: Router) -> DataFrame:
+    """Pieces of the texts ask for the ids of their words, and then for their n-grams."""
+
+    def read(piece: pa.Table, answers: pa.Table) -> tuple[_Tokens, FetchedArrays, dict]:
+        tokens = _Tokens.of(piece["text"].combine_chunks())
+        words = FetchedArrays(answers, 0, tokens.hashes)
+        stream, _ = tokens.padded(words.lookup(tokens.hashes)[0], len(model.levels))
+        lengths = range(1, len(model.levels) + 1)
+        return tokens, words, {length: _ngram_hashes(stream, length) for length in lengths}
+
+    def ask_words(key: tuple, piece: pa.Table) -> pa.Table:
+        tokens = _Tokens.of(piece["text"].combine_chunks())
+        return router.requests(key[0].as_py(), 0, tokens.hashes)
+
+    def ask_ngrams(key: tuple, piece: pa.Table, answers: pa.Table) -> pa.Table:
+        wanted = read(piece, answers)[2].items()
+        return pa.concat_tables(router.requests(key[0].as_py(), *one) for one in wanted)
+
+    def rate(piece: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, words, wanted = read(piece, answers)
+        ngrams = [FetchedArrays(answers, *one) for one in wanted.items()]
+        rated = model.score_tokens(tokens, words, ngrams)
+        return pa.table({"doc_id": piece["doc_id"], "rated": rated})
+
+    pieces = _in_pieces(texts).groupBy("piece")
+    ids = stage(router.answers(pieces.applyInArrow(ask_words, MESSAGES)), "word-ids")
+    asked = pieces.cogroup(ids.groupBy("piece")).applyInArrow(ask_ngrams, MESSAGES)
+    answered = ids.unionByName(router.answers(asked)).groupBy("piece")
+    result = from_arrow_schema(pa.schema({"doc_id": pa.int64(), "rated": _SCORES}))
+    return pieces.cogroup(answered).applyInArrow(rate, result)
+
+
+def _in_pieces(texts: DataFrame) -> DataFrame:
+    """Deal rows into pieces of a few megabytes by their number, which spreads even equal rows.
+
+    The numbers are written down first, so that a repeated task finds the same pieces.
+    """
+    numbered = stage(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+    (size,) = numbered.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + F.count("*")).first()
+    piece = F.pmod(F.xxhash64("row"), F.lit(size // _BYTES_AT_ONCE + 1))
+    return numbered.select(piece.alias("piece"), "doc_id", "text")
+
+
 def _tokenised(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[_Tokens]:
     for batch in batches:
         for part in byte_slices(batch["text"], max_bytes):

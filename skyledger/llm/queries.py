@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import binary_codes, extraction, mixing, quality, simhash, unigram
-from skyledger.llm.kneser_ney import fit_kneser_ney
+from skyledger.llm.kneser_ney import fit_kneser_ney, score_documents
 from skyledger.llm.language import fit_language_model
 from skyledger.llm.sampling import held_out
 from skyledger.runtime import stage
@@ -63,15 +63,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a trigram model that never saw the held-out seventh."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model = fit_kneser_ney(documents.where(~held_out(7)), order=3)
-    return documents.select("doc_id", model.score("text").alias("rated")).select(
+    return score_documents(documents, model).select(
         "doc_id",
         held_out(7).alias("held_out"),
-        "rated.n_tokens",
-        "rated.n_known",
+        "n_tokens",
+        "n_known",
         F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
-        "rated.base_score",
-        "rated.score",
-        "rated.perplexity",
+        "base_score",
+        "score",
+        "perplexity",
     )
 
 

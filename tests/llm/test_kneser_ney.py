@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow.fs as filesystems
 import pytest
 
-from skyledger.llm import hash_arrays, queries
+from skyledger.llm import hash_arrays, kneser_ney, queries
 from skyledger.llm.hash_arrays import HashArrays, MappedArrays, leading
-from skyledger.llm.kneser_ney import discounts, fit_kneser_ney, load_kneser_ney
+from skyledger.llm.kneser_ney import discounts, fit_kneser_ney, load_kneser_ney, score_documents
+from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 
@@ -63,6 +64,22 @@ def test_scores_equal_the_plain_model(spark, order, shard_size):
     assert found[-1].perplexity == pytest.approx(10 ** (-found[-1].score / 81))
 
 
+def test_a_model_too_large_to_map_gives_the_same_scores(spark, monkeypatch):
+    training = [*(prose(seed, 200) for seed in range(40)), *ODD_TEXTS]
+    model = fit_kneser_ney(documents(spark, training), shard_size=900)
+    texts = [*ODD_TEXTS, *(prose(seed, 200) for seed in range(30, 50)), prose(99, 20_000)]
+    rows = [*enumerate(texts), *[(7, prose(1))] * 15, (None, None), (None, prose(2, lang="east"))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    table = with_clashes(table, "piece", "row", "rated", "score")
+    monkeypatch.setattr(kneser_ney, "_BYTES_AT_ONCE", 20_000)
+    mapped = score_documents(table, model, max_mapped_entries=model.entries)
+    routed = score_documents(table, model, max_mapped_entries=model.entries - 1)
+    assert "Exchange" not in plan_of(mapped) and "Exchange" in plan_of(routed)
+    found = Counter(routed.collect())
+    assert found == Counter(mapped.collect()) and found.total() == len(rows)
+    assert score_documents(documents(spark, []), model, model.entries - 1).collect() == []
+
+
 def test_a_very_long_text_is_counted_and_scored_whole(spark):
     texts = ["a b c a b d " * 100_000 + "e f"]
     (found,) = rated(spark, fit_kneser_ney(documents(spark, texts)), texts)
