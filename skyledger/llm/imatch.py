@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.joins import salted_lookup
 from skyledger.runtime import once, stage
 
 # The whole lexicon, then 31 subsets; every third has half the share of the terms.
@@ -24,11 +25,20 @@ MAX_BROADCAST_TERMS = 2_000_000
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A table of ``term`` hashes and their ``idf``, and its number of rows."""
+    """The ``size`` terms of an IDF band.
 
-    terms: DataFrame
+    ``counted`` has each ``term`` hash, its ``n_rows`` and ``idf``, and whether it is ``known``. It
+    also lists the terms that are too common to be known, which a join needs to spread over tasks.
+    """
+
+    counted: DataFrame
     size: int
 
+    @property
+    def terms(self) -> DataFrame:
+        """The ``term`` and ``idf`` of those within the band."""
+        return self.counted.where("known").select("term", "idf")
+
 
 def _distinct_terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")), "")
@@ -41,10 +51,12 @@ def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND
     rows and null texts too. Counts are summed within each task before they are shuffled.
     """
     terms = documents.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
-    counts = terms.groupBy(F.xxhash64("term").alias("term")).count()
-    rated = counts.select("term", F.ln(documents.count() / F.col("count")).alias("idf"))
-    kept = stage(rated.where(F.col("idf").between(*idf_band)), "lexicon")
-    return Lexicon(kept, kept.count())
+    counts = terms.groupBy(F.xxhash64("term").alias("term")).agg(F.count("*").alias("n_rows"))
+    rated = counts.withColumn("idf", F.ln(documents.count() / F.col("n_rows")))
+    lowest, highest = idf_band
+    frequent = rated.where(F.col("idf") <= highest).withColumn("known", F.col("idf") >= lowest)
+    counted = stage(frequent, "lexicon")
+    return Lexicon(counted, counted.where("known").count())
 
 
 def fingerprint_texts(
@@ -68,7 +80,8 @@ def fingerprint_texts(
     give one row, and a null key is a key like any other. Other columns are ignored, and an empty
     table gives no rows.
 
-    A lexicon of up to ``max_broadcast_terms`` is broadcast and a larger one is joined by a shuffle.
+    A lexicon of up to ``max_broadcast_terms`` is broadcast. A larger one is joined by a shuffle, in
+    which frequent terms and texts without a term are spread over many tasks.
     """
     text = F.coalesce("text", F.lit(""))
     names = [f"key_{index}" for index in range(len(keys))]
@@ -79,15 +92,12 @@ def fingerprint_texts(
         F.transform(_distinct_terms(text), lambda term: F.xxhash64(term)).alias("terms"),
     )
     terms = texts.select("*", F.posexplode_outer("terms").alias("at", "term"))
-    known = lexicon.terms.select("term", F.lit(True).alias("known"))
-    if lexicon.size <= max_broadcast_terms:
-        known = F.broadcast(known)
+    marked = _mark_known(terms, lexicon, max_broadcast_terms, F.xxhash64(*names, "digest"))
     # A text's first row always stays and alone carries its other columns. Terms are gathered and
     # sorted as 32-bit codes, which halves their size.
     first = F.zeroifnull("at") == 0
     gathered = (
-        terms.join(known, "term", "left")
-        .where(first | F.col("known"))
+        marked.where(first | F.col("known"))
         .select(
             *names,
             "digest",
@@ -113,6 +123,16 @@ def fingerprint_texts(
     )
 
 
+def _mark_known(terms: DataFrame, lexicon: Lexicon, max_broadcast: int, owner: Column) -> DataFrame:
+    """Add whether each row's ``term`` is ``known``; ``owner`` is a hash of the text's row."""
+    if lexicon.size <= max_broadcast:
+        known = lexicon.terms.select("term", F.lit(True).alias("known"))
+        return terms.join(F.broadcast(known), "term", "left")
+    # All nulls would meet in one task, so a text without a term asks for its own hash instead.
+    filled = terms.withColumn("term", F.coalesce("term", owner))
+    return salted_lookup(filled, lexicon.counted.drop("idf"), "term", owner)
+
+
 def _signature(codes: Column, share: float, subset: int) -> Column:
     """The hash of the sorted codes that fall in one random subset; null if none does."""
     limit = round(share * 2**32) - 2**31 - 1
