@@ -8,8 +8,10 @@ encoded.
 
 import os
 import re
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # A character without a piece scores this much below the worst piece.
 _FALLBACK_PENALTY = 10.0
 _BYTES_AT_ONCE = 2**19
+# With fewer stretches than this, a step of array operations costs more than a plain loop.
+_FEWEST_IN_STEP = 8
+_ROWS_AT_ONCE = 2**12
 _BLANK = ord(" ")
 
 
@@ -120,11 +125,20 @@ def _viterbi(lattice: np.ndarray, reach: np.ndarray, scores: np.ndarray) -> np.n
     """The piece of the best path that ends at each character; the last score's index elsewhere.
 
     ``reach`` is the end of the longest piece from each character. Wherever no piece crosses, the
-    search falls apart into stretches, and all stretches advance together one character at a time.
+    search falls apart into stretches, which advance together one character at a time. The few that
+    outlast all others are searched alone.
     """
     size, longest = lattice.shape
     ends = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(size))
     starts = np.append(0, ends + 1)[:-1]
+    picked = np.full(size, len(scores) - 1, lattice.dtype)
+    by_length = np.argsort(ends - starts)
+    together, alone = np.sort(by_length[:-_FEWEST_IN_STEP]), by_length[-_FEWEST_IN_STEP:]
+    for stretch in map(slice, starts[alone], ends[alone] + 1):
+        at, columns = _search_alone(lattice[stretch], scores)
+        picked[stretch][at] = lattice[stretch][at, columns]
+    starts, ends = starts[together], ends[together]
+
     best, chosen = np.zeros(size), np.zeros(size, np.int64)
     at, last, offset = starts, ends, 0
     while len(at):
@@ -138,7 +152,6 @@ def _viterbi(lattice: np.ndarray, reach: np.ndarray, scores: np.ndarray) -> np.n
         going_on = np.flatnonzero(at < last)
         at, last, offset = at[going_on] + 1, last[going_on], offset + 1
 
-    picked = np.full(size, len(scores) - 1, lattice.dtype)
     at, first = ends, starts
     while len(at):
         picked[at] = lattice[at, -chosen[at]]
@@ -148,6 +161,22 @@ def _viterbi(lattice: np.ndarray, reach: np.ndarray, scores: np.ndarray) -> np.n
     return picked
 
 
+def _search_alone(lattice: np.ndarray, scores: np.ndarray) -> tuple[list[int], list[int]]:
+    """The rows and columns of the best path through the lattice of one stretch."""
+    size, longest = lattice.shape
+    recent, winners = deque([0.0] * longest, maxlen=longest), []
+    for start in range(0, size, _ROWS_AT_ONCE):
+        for row in scores.take(lattice[start : start + _ROWS_AT_ONCE]).tolist():
+            totals = list(map(add, row, recent))
+            recent.append(best := max(totals))
+            winners.append(totals.index(best))
+    path, at = [], size - 1
+    while at >= 0:
+        path.append(at)
+        at -= longest - winners[at]
+    return path, [winners[at] for at in path]
+
+
 def _bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a new, unsliced array, and where each text starts and the last one ends."""
     starts = np.append(0, pc.binary_length(texts).to_numpy().cumsum())

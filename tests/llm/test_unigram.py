@@ -56,6 +56,12 @@ def test_the_best_path_has_the_greatest_score(letters):
         assert sum(scores[pieces[n]] for n in ids) == pytest.approx(best(marked))
 
 
+def test_a_long_run_is_cut_alike_alone_and_among_longer_ones(model):
+    run = "ab" * 300 + "a" * 4_000
+    longer = [run + "a" * more for more in range(1, 20)]
+    assert model.encode(pa.array([run]))[0] == model.encode(pa.array([run, *longer]))[0]
+
+
 def test_ties_byte_fallback_and_the_marker_itself():
     pieces, model = toy_model({"▁": -1, "a": -1, "aa": -2, "éa": -1})
     (ids,) = model.encode(pa.array(["aaa é▁éa"])).to_pylist()
