@@ -178,9 +178,10 @@ def _search_alone(lattice: np.ndarray, scores: np.ndarray) -> tuple[list[int], l
 
 
 def _bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a new, unsliced array, and where each text starts and the last one ends."""
-    starts = np.append(0, pc.binary_length(texts).to_numpy().cumsum())
-    return np.frombuffer(texts.buffers()[2] or b"", np.uint8, starts[-1]), starts
+    """The bytes of some texts, and where in them each text starts and the last one ends."""
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:

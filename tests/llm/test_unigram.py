@@ -75,6 +75,12 @@ def test_any_text_survives_the_round_trip(model, texts):
     assert model.decode(model.encode(pa.array(texts, pa.string()))).to_pylist() == texts
 
 
+@pytest.mark.parametrize("stem", ["word", "wörd"])
+def test_a_text_with_more_distinct_words_than_one_search_takes(model, stem):
+    texts = pa.array([" ".join(f"{stem}{number}" for number in range(120_000))])
+    assert model.decode(model.encode(texts)).equals(texts)
+
+
 def test_documents_are_encoded_whole_and_decode_again(spark, model):
     texts = [*ODD_TEXTS, prose(0, 400_000), "a" * 20_000, "one"]
     encoded = unigram.encode_documents(with_clashes(documents(spark, texts), "token_ids"), model)
