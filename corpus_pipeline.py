@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import language, mixing, quality, simhash, unigram
 from skyledger.llm.queries import MIXTURE, domain_of, read_corpus_table
 from skyledger.runtime import scratch_folder, scratch_scope
-from skyledger.sources.tables import write_table
+from skyledger.sources import files
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -84,9 +84,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to a folder's ``documents``, writing each result as Parquet for the next."""
+    return run_in(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def run_in(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """``run``, with each stage's result kept below ``work_dir`` under the stage's name.
+
+    A result gets its name only once it is whole, and a stage that has one is not run again. So
+    after a crash the same call carries on where it stopped. Other input needs another ``work_dir``.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, step in STAGES:
-        target = scratch_folder(spark, name)
-        with scratch_scope():
-            docs = write_table(step(spark, docs, sf_dir), target)
+        target = f"{work_dir}/{name}"
+        if not files.exists(spark, target):
+            draft = files.WorkFolder(spark, work_dir, "_unfinished-")
+            with scratch_scope(), draft.discarded_on_error():
+                step(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.rename(target)
+        docs = spark.read.parquet(target)
     return docs

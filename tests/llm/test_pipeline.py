@@ -56,3 +56,19 @@ def test_empty_tables_give_no_tokens(spark, sample_dir, tmp_path):
 def test_a_run_encodes_each_surviving_document_once(spark, data_root):
     rows = by_id(corpus_pipeline.run(spark, str(data_root / "sf0.001")))
     assert rows and all(row.round_trip and row.n_tokens for row in rows.values())
+
+
+def test_a_failed_run_carries_on_at_the_stage_that_failed(spark, sample_dir, tmp_path, monkeypatch):
+    def run_with(**conditions):
+        stages = [
+            (name, lambda _, docs, __, condition=condition: docs.where(condition))
+            for name, condition in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_in(spark, sample_dir, str(tmp_path))
+
+    failing = "assert_true(doc_id < 5, 'lost') IS NULL"
+    with pytest.raises(Exception, match="lost"):
+        run_with(first="doc_id < 10", second=failing)
+    assert [path.name for path in tmp_path.iterdir()] == ["first"]
+    assert by_id(run_with(first=failing, second="doc_id > 7")).keys() == {8, 9}
