@@ -2,7 +2,8 @@
 
 A site's pages share a template, so its articles lie at the same path of containers. Judged alone, a
 short article can lose to a long comment thread or sidebar. So every page first votes for the path
-of its best container, and each page is then read at the path that its host agreed on.
+of its best container, and each page is then read at the path that its host agreed on. The same vote
+exposes notices and adverts set into the article: paths whose text stays while the article changes.
 """
 
 from collections.abc import Iterator
@@ -11,12 +12,20 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger.llm.joins import salted_lookup
 from skyledger.llm.markup import Element, Page
 from skyledger.llm.text import each_text
 from skyledger.runtime import stage
 
+# A path inside the article belongs to the template once it has this many articles for each text.
+_ARTICLES_PER_INSET = 5
+_INSETS = pa.list_(pa.struct({"inset": pa.int64(), "wording": pa.int64()}))
+_BALLOT = pa.struct(
+    {"path": pa.string(), "digest": pa.int64(), "score": pa.int64(), "insets": _INSETS}
+)
+
 
 def host_of(url: Column | str) -> Column:
     """A URL's host name in lower case; null if it has none."""
@@ -31,20 +40,25 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
     have several templates, but no more than ``1 / min_share``. Ties go to the greater summed score,
     then to the first path by name. A page without prose casts no vote, and pages with the same text
     at a path cast only one, so that neither copies nor a notice on every page can carry a host.
+
+    ``insets`` are the hashes of paths within at least ``min_share`` of the host's articles that
+    hold the same few texts over and over. A passage shared among ordinary paragraphs is not one.
     """
 
-    @F.arrow_udf("path string, digest long, score long")
+    @F.arrow_udf(from_arrow_type(_BALLOT))
     def best_container(markup: pa.Array) -> pa.Array:
-        ballot = pa.struct({"path": pa.string(), "digest": pa.int64(), "score": pa.int64()})
-        return pa.array(list(map(_vote, each_text(markup))), ballot)
+        return pa.array(list(map(_vote, each_text(markup))), _BALLOT)
 
     hosted = pages.select(host_of("url").alias("host"), "html").dropna(subset="host")
-    tally = (
+    greatest = (F.max(f"best.{name}").alias(name) for name in ("score", "insets"))
+    ballots = (
         hosted.select("host", best_container("html").alias("best"))
         .groupBy("host", "best.path", "best.digest")
-        .agg(F.count("*").alias("pages"), F.max("best.score").alias("score"))
-        .groupBy("host", "path")
-        .agg(F.count("*").alias("votes"), *(F.sum(name).alias(name) for name in ("pages", "score")))
+        .agg(F.count("*").alias("pages"), *greatest)
+    )
+    ballots = stage(ballots.drop("digest"), "ballots")
+    tally = ballots.groupBy("host", "path").agg(
+        F.count("*").alias("votes"), *(F.sum(name).alias(name) for name in ("pages", "score"))
     )
     tally = stage(tally, "votes")
     hosts = tally.groupBy("host").agg(
@@ -59,7 +73,17 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
         .groupBy("host")
         .agg(ranked["path"].alias("paths"))
     )
-    return hosts.drop("cast").join(winners, "host", "left")
+    insets = (
+        ballots.select("host", F.inline("insets"))
+        .groupBy("host", "inset")
+        .agg(F.count("*").alias("articles"), F.count_distinct("wording").alias("wordings"))
+        .where(F.col("articles") >= _ARTICLES_PER_INSET * F.col("wordings"))
+        .join(hosts, "host")
+        .where(F.col("articles") >= min_share * F.col("cast"))
+        .groupBy("host")
+        .agg(F.collect_list("inset").alias("insets"))
+    )
+    return hosts.drop("cast").join(winners, "host", "left").join(insets, "host", "left")
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
@@ -78,7 +102,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = pa.struct({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()})
         for batch in batches:
-            read = map(_read_page, each_text(batch["html"]), batch["paths"].to_pylist())
+            agreed = (batch[name].to_pylist() for name in ("paths", "insets"))
+            read = map(_read_page, each_text(batch["html"]), *agreed)
             results = pa.array(list(read), found)
             yield batch.select(["page_id", "url"]).append_column("found", results)
 
@@ -93,15 +118,21 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     return extracted["page_id", "url", "found.text", n_chars, "found.path", "found.by_consensus"]
 
 
-def _vote(markup: str) -> tuple[str | None, int, int]:
+def _vote(markup: str) -> tuple[str | None, int, int, list[tuple[int, int]]]:
     page = Page(markup)
     if (best := page.best()) is None:
-        return None, 0, 0
-    digest = xxhash.xxh3_64_intdigest(page.text_of([best]).encode()) >> 1
-    return best.path, digest, round(best.score)
+        return None, 0, 0, []
+    insets = [(path, _digest(text)) for path, text in page.insets(best).items()]
+    return best.path, _digest(page.text_of([best])), round(best.score), insets
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _read_page(markup: str, winners: list[str] | None) -> tuple[str, str | None, bool]:
+def _read_page(
+    markup: str, winners: list[str] | None, insets: list[int] | None
+) -> tuple[str, str | None, bool]:
     page = Page(markup)
     best = page.best()
     if best is None:
@@ -109,7 +140,8 @@ def _read_page(markup: str, winners: list[str] | None) -> tuple[str, str | None,
     for path in winners or ():
         containers = page.at(path)
         if containers and not _of_another_template(containers, best, winners):
-            return page.text_of(containers), path, True
+            without = set(insets or ()) - {containers[0].path_hash}
+            return page.text_of(containers, without), path, True
     return page.text_of(page.at(best.path)), best.path, False
 
 

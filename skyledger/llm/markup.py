@@ -5,7 +5,7 @@ import re
 import string
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
 
 # Elements by their part in a page, after the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,6 +33,11 @@ _FURNITURE_STEMS = re.compile(
     "^ad(box|slot|sby|unit)|advert|banner|breadcrumb|comment(?!ar)|consent|cookie|footer|menu"
     "|nav(bar)?$|newsletter|notice|popup|sidebar|sponsor|subscribe(?!r)"
 )
+# Headings that announce reader comments in English, German, French and Spanish, with any count.
+_THREAD_HEADING = re.compile(
+    r"[\W\d]*+(readers?'? )?(comments?|replies|kommentare?|commentaires?|comentarios?)[\W\d]*+",
+    re.IGNORECASE,
+)
 _ARTICLE_STEP = re.compile(r"^article|[.#](article|entry|post|story)(?=[.#]|$)")
 # A name that starts with one of these, like has-sidebar, describes its element's surroundings.
 _MODIFIERS = {"has", "no", "with", "without", "tag", "category"}
@@ -62,13 +67,13 @@ class Element:
     ``block`` and ``container`` are the nearest of each kind, itself included, and ``marks`` are the
     signs that it is furniture. Text is measured in characters outside links: ``text`` is all but
     headings, ``prose`` what is kept of that, and ``score`` favours what lies directly within.
-    ``titles`` counts the ``h1`` and ``main`` elements.
+    ``titles`` counts the ``h1`` and ``main`` elements, and ``start`` the characters before it.
     """
 
-    def __init__(self, parent: "Element | None", tag: str, attributes: str = ""):
+    def __init__(self, parent: "Element | None", tag: str, attributes: str = "", start: int = 0):
         named = _ATTRIBUTE.findall(attributes) if _NOTEWORTHY.search(attributes) else ()
         values = {name.lower(): value.strip("\"'") for name, value in named}
-        self.parent, self.tag = parent, tag
+        self.parent, self.tag, self.start = parent, tag, start
         self.block = self if parent is None or tag in _BLOCKS else parent.block
         self.container = self if parent is None or tag in _CONTAINERS else parent.container
         self.in_link = "href" in attributes.lower() if tag == "a" else parent and parent.in_link
@@ -125,7 +130,10 @@ class Page:
     def __init__(self, markup: str):
         self._elements = [Element(None, "body")]
         self._pieces: list[tuple[Element, str]] = []
+        self._length = 0
+        self._announced: set[Element] = set()
         self._read(markup)
+        self._mark_threads()
         self._drop_furniture()
         self._score()
         self._containers = [e for e in self._elements if e.container is e and not e.dropped]
@@ -141,14 +149,34 @@ class Page:
         found = [container for container in self._containers if container.path_hash == wanted]
         return [max(found, key=_merit)] if found and found[0].step in ("div", "td") else found
 
-    def text_of(self, containers: Iterable[Element]) -> str:
-        """The blocks within ``containers`` in page order, with single blanks."""
+    def text_of(self, containers: Iterable[Element], without: Collection[int] = ()) -> str:
+        """The blocks within ``containers`` in page order, with single blanks.
+
+        Text that lies directly at one of the path hashes ``without`` is left out.
+        """
+        kept = (
+            text
+            for element, text in self._within(containers)
+            if element is None or element.container.path_hash not in without
+        )
+        return " ".join("".join(kept).split())
+
+    def insets(self, container: Element) -> dict[int, str]:
+        """By path hash, the text directly at each path below ``container`` that has minor prose."""
+        texts, sizes = defaultdict(list), defaultdict(int)
+        for element, text in self._within([container]):
+            if element and element.container != container and element.block.tag not in _HEADINGS:
+                texts[element.container.path_hash] += text.split()
+                sizes[element.container.path_hash] += len(text.strip(_SEPARATORS))
+        minor = (path for path, size in sizes.items() if 0 < 2 * size < container.prose)
+        return {path: " ".join(texts[path]) for path in minor}
+
+    def _within(self, containers: Iterable[Element]) -> Iterator[tuple[Element | None, str]]:
         inside = set(containers)
         for element in self._elements:
             if element.parent in inside and not element.dropped:
                 inside.add(element)
-        kept = (text for element, text in self._pieces if element is None or element in inside)
-        return " ".join("".join(kept).split())
+        return (piece for piece in self._pieces if piece[0] is None or piece[0] in inside)
 
     def _read(self, markup: str) -> None:
         stack, depths = self._elements[:1], defaultdict(list)
@@ -173,7 +201,7 @@ class Page:
                     close(stack[-1].block.tag)
                 if tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
                     depths[tag].append(len(stack))
-                    stack.append(Element(stack[-1], tag, attributes))
+                    stack.append(Element(stack[-1], tag, attributes, self._length))
                     self._elements.append(stack[-1])
             if text:
                 self._add_text(stack[-1], text)
@@ -182,10 +210,29 @@ class Page:
         if "&" in text:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         self._pieces.append((element, text))
+        opening = element.block.tag in _HEADINGS and element.container.start == self._length
+        if opening and element.block.tag != "h1" and _THREAD_HEADING.fullmatch(text):
+            self._announced.add(element.container)
+        size = len(text.strip(_SEPARATORS))
+        self._length += size
         if element.in_link:
-            element.own_links += len(text.strip(_SEPARATORS))
+            element.own_links += size
         else:
-            element.own_text += len(text.strip(_SEPARATORS))
+            element.own_text += size
+
+    def _mark_threads(self) -> None:
+        """Mark containers that open with a heading like "3 comments" and hold only entries.
+
+        Paragraphs of its own show that a container is instead a section about comments.
+        """
+        threads = set(self._announced)
+        for element in self._elements if threads else ():
+            block, container = element.block, element.container
+            direct = container in (block, block.parent) and block.tag not in _HEADINGS
+            if element.own_text and direct and not block.marks:
+                threads.discard(container)
+        for container in threads:
+            container.marks.add("comments")
 
     def _drop_furniture(self) -> None:
         root, *others = self._elements

@@ -38,6 +38,8 @@ def extracted(spark, rows):
         f'<script>a="</p><p>{LONG}"</script><style>p>b{{}}</style><!-- <p>{LONG} -->',
         f'<div hidden>{LONG}</div><p style="display: none">{LONG}</p><svg/><noscript>x</noscript>',
         '<div><h3>More</h3><ul><li><a href="/a">One</a> | <li><a href="/b">Two</a></ul></div>',
+        f"<div class=k3><h3>2 Comments</h3><div><b>Ann</b><p>{LONG}</div><div>Yes.</div></div>",
+        f"<section> <h2>Kommentare (1)</h2><ol><li><p>{LONG}</ol><form>Name</form></section>",
     ],
 )
 @pytest.mark.parametrize("frame", ["{1}<article>{0}</article>{1}", "<div class=x>{0}{1}</div>"])
@@ -111,6 +113,45 @@ def test_a_long_notice_on_every_page_does_not_win(spark):
     assert [found[n].text for n in range(30)] == articles
 
 
+def test_a_section_about_comments_is_kept():
+    section = "<section><h2>Comments</h2><p>They start with #.<div>Like this.</div></section>"
+    found = alone(f"<article><h1>Syntax</h1><p>{STORY}</p>{section}</article>")
+    assert found == f"Syntax {STORY} Comments They start with #. Like this."
+
+
+def test_unnamed_notices_and_adverts_inside_the_article_are_left_out(spark):
+    def page(n: int, text: str) -> str:
+        notice, advert = "We count <b>every</b> visit.", f"Buy brand {n % 3} today."
+        return (
+            f"<article><h1>T{n}</h1><div class=k1>{notice}</div><p>{text}</p>"
+            f"<div class=k2><div>{advert}</div></div><div class=k3>Quote {n}</div></article>"
+        )
+
+    articles = [" ".join(prose(n, 1 if n == 0 else 60).split()) for n in range(30)]
+    rows = [(n, "//a.example", page(n, text)) for n, text in enumerate(articles)]
+    for row in extracted(spark, rows).collect():
+        assert row.text == f"T{row.page_id} {articles[row.page_id]} Quote {row.page_id}"
+
+
+def test_text_that_articles_share_is_kept(spark):
+    own = [" ".join(prose(n, 60).split()) for n in range(12)]
+    templates = {
+        "//paragraph": ("<p>{own}<p>{story}", "{own} {story}"),
+        "//division": ("<div>{own}</div><div>{story}</div>", "{own} {story}"),
+        "//heading": ("<div><h2>Summary</h2></div><p>{own}", "Summary {own}"),
+        "//retitled": ("<h1>T{n}</h1><div>{story}</div>", "T{n} {story}"),
+        "//copied": ("<p>{story}</p><div>A caption.</div>", "{story} A caption."),
+    }
+    rows = [
+        (n, url, "<article>" + markup.format(n=n, own=text, story=STORY))
+        for url, (markup, _) in templates.items()
+        for n, text in enumerate(own)
+    ]
+    for row in extracted(spark, rows).collect():
+        n = row.page_id
+        assert row.text == templates[row.url][1].format(n=n, own=own[n], story=STORY)
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     pages = queries.read_corpus_table(spark, sample_dir, "pages")
     rows = queries.html_extraction(spark, sample_dir).join(pages, "page_id").collect()
