@@ -21,6 +21,8 @@ from skyledger.runtime import stage
 
 # A path inside the article belongs to the template once it has this many articles for each text.
 _ARTICLES_PER_INSET = 5
+# Only texts with this share of such a path's articles are left out, which also bounds their list.
+_WORDING_SHARE = 0.01
 _INSETS = pa.list_(pa.struct({"inset": pa.int64(), "wording": pa.int64()}))
 _BALLOT = pa.struct(
     {"path": pa.string(), "digest": pa.int64(), "score": pa.int64(), "insets": _INSETS}
@@ -41,8 +43,8 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
     then to the first path by name. A page without prose casts no vote, and pages with the same text
     at a path cast only one, so that neither copies nor a notice on every page can carry a host.
 
-    ``insets`` are the hashes of paths within at least ``min_share`` of the host's articles that
-    hold the same few texts over and over. A passage shared among ordinary paragraphs is not one.
+    ``insets`` are hashes of the few texts that recur at a path within at least ``min_share`` of
+    the host's articles. A passage shared among ordinary paragraphs is not one.
     """
 
     @F.arrow_udf(from_arrow_type(_BALLOT))
@@ -73,17 +75,26 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
         .groupBy("host")
         .agg(ranked["path"].alias("paths"))
     )
-    insets = (
-        ballots.select("host", F.inline("insets"))
-        .groupBy("host", "inset")
-        .agg(F.count("*").alias("articles"), F.count_distinct("wording").alias("wordings"))
+    insets = _repeated_insets(ballots, hosts, min_share)
+    return hosts.drop("cast").join(winners, "host", "left").join(insets, "host", "left")
+
+
+def _repeated_insets(ballots: DataFrame, hosts: DataFrame, min_share: float) -> DataFrame:
+    uses = ballots.select("host", F.inline("insets")).groupBy("host", "inset", "wording").count()
+    fixed_paths = (
+        uses.groupBy("host", "inset")
+        .agg(F.sum("count").alias("articles"), F.count("*").alias("wordings"))
         .where(F.col("articles") >= _ARTICLES_PER_INSET * F.col("wordings"))
         .join(hosts, "host")
         .where(F.col("articles") >= min_share * F.col("cast"))
+    )
+    return (
+        uses.where(F.col("count") > 1)
+        .join(fixed_paths, ["host", "inset"])
+        .where(F.col("count") >= _WORDING_SHARE * F.col("articles"))
         .groupBy("host")
-        .agg(F.collect_list("inset").alias("insets"))
+        .agg(F.collect_list("wording").alias("insets"))
     )
-    return hosts.drop("cast").join(winners, "host", "left").join(insets, "host", "left")
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
@@ -122,12 +133,13 @@ def _vote(markup: str) -> tuple[str | None, int, int, list[tuple[int, int]]]:
     page = Page(markup)
     if (best := page.best()) is None:
         return None, 0, 0, []
-    insets = [(path, _digest(text)) for path, text in page.insets(best).items()]
+    minor = (inset for inset in page.insets([best]).items() if 2 * len(inset[1]) < best.prose)
+    insets = [(path, _digest(text, path)) for path, text in minor]
     return best.path, _digest(page.text_of([best])), round(best.score), insets
 
 
-def _digest(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+def _digest(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
 def _read_page(
@@ -140,7 +152,9 @@ def _read_page(
     for path in winners or ():
         containers = page.at(path)
         if containers and not _of_another_template(containers, best, winners):
-            without = set(insets or ()) - {containers[0].path_hash}
+            repeated = set(insets or ())
+            nested = page.insets(containers) if repeated else {}
+            without = {at for at, text in nested.items() if _digest(text, at) in repeated}
             return page.text_of(containers, without), path, True
     return page.text_of(page.at(best.path)), best.path, False
 

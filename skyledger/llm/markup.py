@@ -161,15 +161,14 @@ class Page:
         )
         return " ".join("".join(kept).split())
 
-    def insets(self, container: Element) -> dict[int, str]:
-        """By path hash, the text directly at each path below ``container`` that has minor prose."""
-        texts, sizes = defaultdict(list), defaultdict(int)
-        for element, text in self._within([container]):
-            if element and element.container != container and element.block.tag not in _HEADINGS:
-                texts[element.container.path_hash] += text.split()
-                sizes[element.container.path_hash] += len(text.strip(_SEPARATORS))
-        minor = (path for path, size in sizes.items() if 0 < 2 * size < container.prose)
-        return {path: " ".join(texts[path]) for path in minor}
+    def insets(self, containers: list[Element]) -> dict[int, str]:
+        """By path hash, the text directly at each path below ``containers``, without headings."""
+        words = defaultdict(list)
+        for element, text in self._within(containers):
+            if element and element.block.tag not in _HEADINGS:
+                words[element.container.path_hash] += text.split()
+        own = {container.path_hash for container in containers}
+        return {path: " ".join(held) for path, held in words.items() if held and path not in own}
 
     def _within(self, containers: Iterable[Element]) -> Iterator[tuple[Element | None, str]]:
         inside = set(containers)

@@ -133,6 +133,14 @@ def test_unnamed_notices_and_adverts_inside_the_article_are_left_out(spark):
         assert row.text == f"T{row.page_id} {articles[row.page_id]} Quote {row.page_id}"
 
 
+def test_an_article_at_the_path_of_a_notice_is_kept(spark):
+    articles = [" ".join(prose(n, 60).split()) for n in range(12)]
+    pages = [f"<div>{articles[0]}</div>", *(f"<p>{a}<div>We count visits." for a in articles[1:])]
+    rows = [(n, "//a.example", f"<article><h1>T</h1>{page}") for n, page in enumerate(pages)]
+    for row in extracted(spark, rows).collect():
+        assert row.text == f"T {articles[row.page_id]}"
+
+
 def test_text_that_articles_share_is_kept(spark):
     own = [" ".join(prose(n, 60).split()) for n in range(12)]
     templates = {
