@@ -4,6 +4,9 @@ Very common terms say nothing about a text, and very rare ones are often noise.
 hash of a text's sorted distinct terms that lie between the two. One changed term changes it, so
 further signatures are taken over random subsets of the lexicon, which may miss the change. The
 subsets grow ever sparser: a small edit spares most of them, and a large one still spares a few.
+
+A text that is copied often enough makes its own terms too common for the lexicon. Where the lexicon
+covers little of a text, all of its terms therefore serve as a secondary lexicon.
 """
 
 import math
@@ -21,6 +24,8 @@ SUBSET_SHARES = tuple(2 ** (-number / 3) for number in range(32))
 # Terms in at most a tenth of the texts, and in at least one in 50,000.
 IDF_BAND = (math.log(10), math.log(50_000))
 MAX_BROADCAST_TERMS = 2_000_000
+# With a smaller share of a text's terms in the lexicon, those may all stem from an edit.
+_MIN_COVERAGE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -72,9 +77,11 @@ def fingerprint_texts(
     """The ``keys``, the ``carry`` columns and the ``fingerprint`` of each whole ``text``.
 
     A fingerprint lists one hexadecimal signature for each of ``subset_shares``, parted by colons;
-    it is blank where the text has no term of that subset. With fewer than ``min_terms`` terms in
-    the lexicon there is too little to go by, and the first signature is the hash of the text
-    itself.
+    it is blank where the text has no term of that subset. If the lexicon has fewer than
+    ``min_terms`` or under a third of a text's terms, signatures that would be blank are taken over
+    the same subset of all its terms. The others stay, so texts on both sides of these bounds can
+    still match. With fewer than ``min_terms`` the first signature covers all terms too, and only a
+    text without any term is hashed as it is.
 
     Equal texts have equal fingerprints, and a null text is empty. Rows with the same keys and text
     give one row, and a null key is a key like any other. Other columns are ignored, and an empty
@@ -91,30 +98,41 @@ def fingerprint_texts(
         F.struct(*carry).alias("carried"),
         F.transform(_distinct_terms(text), lambda term: F.xxhash64(term)).alias("terms"),
     )
-    terms = texts.select("*", F.posexplode_outer("terms").alias("at", "term"))
+    all_codes = F.array(F.transform("terms", lambda term: F.hash(term)))
+    padded = F.inline_outer(F.arrays_zip("terms", all_codes)).alias("term", "all_codes")
+    terms = texts.select(*names, "digest", "carried", padded)
     marked = _mark_known(terms, lexicon, max_broadcast_terms, F.xxhash64(*names, "digest"))
     # A text's first row always stays and alone carries its other columns. Terms are gathered and
     # sorted as 32-bit codes, which halves their size.
-    first = F.zeroifnull("at") == 0
+    first = F.col("all_codes").isNotNull()
     gathered = (
         marked.where(first | F.col("known"))
         .select(
             *names,
             "digest",
+            "all_codes",
             F.when(first, F.col("carried")).alias("carried"),
             F.when(F.col("known"), F.hash("term")).alias("code"),
         )
         .groupBy(*names, "digest")
         .agg(
             F.first("carried", ignorenulls=True).alias("carried"),
+            F.first("all_codes", ignorenulls=True).alias("all_codes"),
             F.sort_array(F.array_distinct(F.collect_list("code"))).alias("codes"),
         )
     )
+    enough = F.size("codes") >= min_terms
+    covered = enough & (F.size("codes") >= _MIN_COVERAGE * F.size("all_codes"))
+    gathered = gathered.withColumn("spare_codes", F.when(~covered, F.sort_array("all_codes")))
+    subsets = list(enumerate(subset_shares, seed * len(subset_shares)))
+    primary, secondary = (
+        [_signature(F.col(codes), share, subset) for subset, share in subsets]
+        for codes in ("codes", "spare_codes")
+    )
     signatures = [
-        _signature(F.col("codes"), share, seed * len(subset_shares) + number)
-        for number, share in enumerate(subset_shares)
+        F.coalesce(F.when(enough, primary[0]), secondary[0], F.col("digest")),
+        *map(F.coalesce, primary[1:], secondary[1:]),
     ]
-    signatures[0] = F.coalesce(F.when(F.size("codes") >= min_terms, signatures[0]), F.col("digest"))
     digits = F.transform(F.array(*signatures), lambda hashed: F.lpad(F.hex(hashed), 16, "0"))
     return gathered.select(
         *(F.col(name).alias(key) for key, name in zip(keys, names)),

@@ -78,3 +78,28 @@ def test_an_empty_table_and_a_plan_without_python(spark, sample_dir):
     empty = spark.read.parquet(f"{sample_dir}/documents.parquet").where("doc_id < 0")
     found = imatch.fingerprint_texts(empty, imatch.build_lexicon(empty))
     assert "Python" not in plan_of(found) and found.collect() == []
+
+
+def likeness_to_first(spark, found: list[str]) -> list[float]:
+    pairs = [imatch.likeness(F.lit(found[0]), F.lit(other)) for other in found[1:]]
+    return list(spark.range(1).select(*pairs).first())
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"])
+def test_near_copies_of_a_third_of_the_rows_are_found(spark, ending):
+    copied = prose(100, 300)
+    corpus = [*TEXTS[:60], *(copied + ending.format(n) for n in range(30))]
+    lexicon = imatch.build_lexicon(documents(spark, corpus))
+    words, others = copied.split(), TEXTS[1].split()
+    edits = [["unheard", *words[1:]], words[:225] + others[:75]]
+    texts = [copied, copied.upper(), *map(" ".join, edits), TEXTS[2]]
+    found = prints(spark, lexicon, texts)
+    recased, one_word, quarter, unrelated = likeness_to_first(spark, found)
+    assert 1 == recased > one_word > 0.5 > quarter > unrelated == 0
+    assert found == prints(spark, lexicon, texts, max_broadcast_terms=0)
+
+
+def test_an_edit_across_the_least_number_of_terms_keeps_a_likeness(spark, lexicon):
+    common = [term for term, count in IN_TEXTS.items() if count > len(TEXTS) / 2]
+    texts = [" ".join(common + sorted(IN_BAND)[:n]) for n in (4, 5)]
+    assert 0.5 < likeness_to_first(spark, prints(spark, lexicon, texts))[0] < 1
