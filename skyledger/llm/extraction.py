@@ -21,8 +21,6 @@ from skyledger.runtime import stage
 
 # A path inside the article belongs to the template once it has this many articles for each text.
 _ARTICLES_PER_INSET = 5
-# Only texts with this share of such a path's articles are left out, which also bounds their list.
-_WORDING_SHARE = 0.01
 _INSETS = pa.list_(pa.struct({"inset": pa.int64(), "wording": pa.int64()}))
 _BALLOT = pa.struct(
     {"path": pa.string(), "digest": pa.int64(), "score": pa.int64(), "insets": _INSETS}
@@ -43,10 +41,13 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
     then to the first path by name. A page without prose casts no vote, and pages with the same text
     at a path cast only one, so that neither copies nor a notice on every page can carry a host.
 
-    ``insets`` are hashes of the few texts that recur at a path within at least ``min_share`` of
-    the host's articles. A passage shared among ordinary paragraphs is not one.
+    ``insets`` are hashes of the paths within at least ``min_share`` of the host's articles whose
+    texts recur. A passage shared among ordinary paragraphs does not make one.
     """
+    return _count_votes(_cast_ballots(pages), min_votes, min_share)
 
+
+def _cast_ballots(pages: DataFrame) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_BALLOT))
     def best_container(markup: pa.Array) -> pa.Array:
         return pa.array(list(map(_vote, each_text(markup))), _BALLOT)
@@ -58,7 +59,10 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
         .groupBy("host", "best.path", "best.digest")
         .agg(F.count("*").alias("pages"), *greatest)
     )
-    ballots = stage(ballots.drop("digest"), "ballots")
+    return stage(ballots.drop("digest"), "ballots")
+
+
+def _count_votes(ballots: DataFrame, min_votes: int, min_share: float) -> DataFrame:
     tally = ballots.groupBy("host", "path").agg(
         F.count("*").alias("votes"), *(F.sum(name).alias(name) for name in ("pages", "score"))
     )
@@ -75,28 +79,68 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
         .groupBy("host")
         .agg(ranked["path"].alias("paths"))
     )
-    insets = _repeated_insets(ballots, hosts, min_share)
+    insets = _inset_paths(ballots, hosts, min_share)
     return hosts.drop("cast").join(winners, "host", "left").join(insets, "host", "left")
 
 
-def _repeated_insets(ballots: DataFrame, hosts: DataFrame, min_share: float) -> DataFrame:
-    uses = ballots.select("host", F.inline("insets")).groupBy("host", "inset", "wording").count()
-    fixed_paths = (
-        uses.groupBy("host", "inset")
-        .agg(F.sum("count").alias("articles"), F.count("*").alias("wordings"))
+def _inset_paths(ballots: DataFrame, hosts: DataFrame, min_share: float) -> DataFrame:
+    return (
+        _inset_uses(ballots)
+        .groupBy("host", "inset")
+        .agg(F.sum("articles").alias("articles"), F.count("*").alias("wordings"))
         .where(F.col("articles") >= _ARTICLES_PER_INSET * F.col("wordings"))
         .join(hosts, "host")
         .where(F.col("articles") >= min_share * F.col("cast"))
+        .groupBy("host")
+        .agg(F.collect_list("inset").alias("insets"))
     )
+
+
+def _inset_uses(ballots: DataFrame) -> DataFrame:
     return (
-        uses.where(F.col("count") > 1)
-        .join(fixed_paths, ["host", "inset"])
-        .where(F.col("count") >= _WORDING_SHARE * F.col("articles"))
-        .groupBy("host")
-        .agg(F.collect_list("wording").alias("insets"))
+        ballots.select("host", "pages", F.inline("insets"))
+        .groupBy("host", "inset", "wording")
+        .agg(F.count("*").alias("articles"), F.sum("pages").alias("pages"))
     )
 
 
+def _shared_wordings(ballots: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each ``host`` and ``wording`` on several pages, and whether articles have ``repeated`` it.
+
+    Those that only copies of one article share are listed so that a join can spread them.
+    """
+    return (
+        _inset_uses(ballots)
+        .where(F.col("pages") > 1)
+        .join(hosts.select("host", F.explode("insets").alias("inset")), ["host", "inset"])
+        .groupBy("host", "wording")
+        .agg(F.sum("pages").alias("n_rows"), F.max(F.col("articles") > 1).alias("repeated"))
+    )
+
+
+def _with_repeats(guided: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Add to each page those of its own wordings that its host ``repeats``; null if it has none."""
+
+    @F.arrow_udf("array<long>")
+    def wordings_of(markup: pa.Array, paths: pa.Array, insets: pa.Array) -> pa.Array:
+        found = map(_page_wordings, each_text(markup), paths.to_pylist(), insets.to_pylist())
+        return pa.array(list(found), pa.list_(pa.int64()))
+
+    keyed = guided.withColumn("page", F.xxhash64("page_id", "url", "html"))
+    own = keyed.where("templated").select(
+        "host", "page", F.explode(wordings_of("html", "paths", "insets")).alias("wording")
+    )
+    key = F.struct("host", "wording").alias("key")
+    lookup = wordings.select(key, "n_rows", "repeated")
+    repeats = (
+        salted_lookup(own.select("*", key), lookup, "key", F.col("page"))
+        .where("repeated")
+        .groupBy("host", "page")
+        .agg(F.collect_set("wording").alias("repeats"))
+    )
+    return keyed.join(stage(repeats, "repeats"), ["host", "page"], "left")
+
+
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
     """Each row's ``page_id``, ``url``, the main ``text`` of its whole ``html``, and ``n_chars``.
 
@@ -113,15 +157,19 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = pa.struct({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()})
         for batch in batches:
-            agreed = (batch[name].to_pylist() for name in ("paths", "insets"))
+            agreed = (batch[name].to_pylist() for name in ("paths", "repeats"))
             read = map(_read_page, each_text(batch["html"]), *agreed)
             results = pa.array(list(read), found)
             yield batch.select(["page_id", "url"]).append_column("found", results)
 
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host_of("url").alias("host"))
-    winners = winning_paths(pages, min_votes, min_share)
-    guided = salted_lookup(rows, winners, "host", F.col("page_id"))
-    extracted = guided.drop("host").mapInArrow(
+    ballots = _cast_ballots(pages)
+    hosts = stage(_count_votes(ballots, min_votes, min_share), "hosts")
+    wordings = stage(_shared_wordings(ballots, hosts), "wordings")
+    templated = wordings.groupBy("host").agg(F.max("repeated").alias("templated"))
+    guided = salted_lookup(rows, hosts.join(templated, "host", "left"), "host", F.col("page_id"))
+    guided = _with_repeats(guided, wordings)
+    extracted = guided["page_id", "url", "html", "paths", "repeats"].mapInArrow(
         extract,
         "page_id long, url string, found struct<text: string, path: string, by_consensus: boolean>",
     )
@@ -142,21 +190,34 @@ def _digest(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
+def _page_wordings(markup: str, winners: list[str] | None, insets: list[int] | None) -> list[int]:
+    page = Page(markup)
+    containers, _, agreed = _locate(page, winners)
+    nested = page.insets(containers) if agreed and insets else {}
+    return [_digest(text, at) for at, text in nested.items() if at in insets]
+
+
 def _read_page(
-    markup: str, winners: list[str] | None, insets: list[int] | None
+    markup: str, winners: list[str] | None, repeats: list[int] | None
 ) -> tuple[str, str | None, bool]:
     page = Page(markup)
+    containers, path, agreed = _locate(page, winners)
+    repeated = set(repeats or ())
+    nested = page.insets(containers) if repeated else {}
+    without = {at for at, text in nested.items() if _digest(text, at) in repeated}
+    return page.text_of(containers, without), path, agreed
+
+
+def _locate(page: Page, winners: list[str] | None) -> tuple[list[Element], str | None, bool]:
+    """The containers of a page's article, their path, and whether its host agreed on that."""
     best = page.best()
     if best is None:
-        return "", None, False
+        return [], None, False
     for path in winners or ():
         containers = page.at(path)
         if containers and not _of_another_template(containers, best, winners):
-            repeated = set(insets or ())
-            nested = page.insets(containers) if repeated else {}
-            without = {at for at, text in nested.items() if _digest(text, at) in repeated}
-            return page.text_of(containers, without), path, True
-    return page.text_of(page.at(best.path)), best.path, False
+            return containers, path, True
+    return page.at(best.path), best.path, False
 
 
 def _of_another_template(agreed: list[Element], best: Element, winners: list[str]) -> bool:

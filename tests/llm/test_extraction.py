@@ -133,6 +133,16 @@ def test_unnamed_notices_and_adverts_inside_the_article_are_left_out(spark):
         assert row.text == f"T{row.page_id} {articles[row.page_id]} Quote {row.page_id}"
 
 
+def test_any_number_of_rotating_adverts_is_left_out(spark):
+    def page(n: int) -> str:
+        return f"<article><h1>T{n}</h1><p>{STORY}</p><div>Buy brand {n % 200}.</div></article>"
+
+    rows = [(n, "//a.example", page(n)) for n in range(1_000)]
+    rows += [(None, "//a.example", page(n)) for n in (1, 1, 2)] + [(3, "//b.example", page(3))]
+    expected = [f"T{n} {STORY}" for n in (*range(1_000), 1, 1, 2)] + [f"T3 {STORY} Buy brand 3."]
+    assert sorted(row.text for row in extracted(spark, rows).collect()) == sorted(expected)
+
+
 def test_an_article_at_the_path_of_a_notice_is_kept(spark):
     articles = [" ".join(prose(n, 60).split()) for n in range(12)]
     pages = [f"<div>{articles[0]}</div>", *(f"<p>{a}<div>We count visits." for a in articles[1:])]
