@@ -17,13 +17,20 @@ from pyspark.sql.pandas.types import from_arrow_type
 from skyledger.llm.joins import salted_lookup
 from skyledger.llm.markup import Element, Page
 from skyledger.llm.text import each_text
-from skyledger.runtime import stage
+from skyledger.runtime import stage, union_all
 
 # A path inside the article belongs to the template once it has this many articles for each text.
+# So does a text that stands in a nameless container beside this many articles.
 _ARTICLES_PER_INSET = 5
 _INSETS = pa.list_(pa.struct({"inset": pa.int64(), "wording": pa.int64()}))
 _BALLOT = pa.struct(
-    {"path": pa.string(), "digest": pa.int64(), "score": pa.int64(), "insets": _INSETS}
+    {
+        "path": pa.string(),
+        "digest": pa.int64(),
+        "score": pa.int64(),
+        "insets": _INSETS,
+        "siblings": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -53,7 +60,7 @@ def _cast_ballots(pages: DataFrame) -> DataFrame:
         return pa.array(list(map(_vote, each_text(markup))), _BALLOT)
 
     hosted = pages.select(host_of("url").alias("host"), "html").dropna(subset="host")
-    greatest = (F.max(f"best.{name}").alias(name) for name in ("score", "insets"))
+    greatest = (F.max(f"best.{name}").alias(name) for name in ("score", "insets", "siblings"))
     ballots = (
         hosted.select("host", best_container("html").alias("best"))
         .groupBy("host", "best.path", "best.digest")
@@ -104,17 +111,36 @@ def _inset_uses(ballots: DataFrame) -> DataFrame:
     )
 
 
+def _sibling_uses(ballots: DataFrame) -> DataFrame:
+    """Wordings beside articles; ``repeated`` if beside many, or beside all of a path's few."""
+    votes = ballots.groupBy("host", "path").agg(F.count("*").alias("articles"))
+    few = votes.where(F.col("articles").between(2, _ARTICLES_PER_INSET - 1))
+    uses = (
+        ballots.select("host", "path", "pages", F.explode("siblings").alias("wording"))
+        .groupBy("host", "path", "wording")
+        .agg(F.count("*").alias("articles"), F.sum("pages").alias("pages"))
+        .where(F.col("pages") > 1)
+        .join(few.withColumn("always", F.lit(True)), ["host", "path", "articles"], "left")
+    )
+    many = F.col("articles") >= _ARTICLES_PER_INSET
+    return uses.withColumn("repeated", many | F.col("always").isNotNull())
+
+
 def _shared_wordings(ballots: DataFrame, hosts: DataFrame) -> DataFrame:
     """Each ``host`` and ``wording`` on several pages, and whether articles have ``repeated`` it.
 
     Those that only copies of one article share are listed so that a join can spread them.
     """
-    return (
+    insets = (
         _inset_uses(ballots)
         .where(F.col("pages") > 1)
         .join(hosts.select("host", F.explode("insets").alias("inset")), ["host", "inset"])
+        .withColumn("repeated", F.col("articles") > 1)
+    )
+    return (
+        union_all([insets, _sibling_uses(ballots)])
         .groupBy("host", "wording")
-        .agg(F.sum("pages").alias("n_rows"), F.max(F.col("articles") > 1).alias("repeated"))
+        .agg(F.sum("pages").alias("n_rows"), F.max("repeated").alias("repeated"))
     )
 
 
@@ -147,7 +173,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     The text is read at the first of its host's ``winning_paths`` that fits the page, and otherwise
     at the page's own best path. ``path`` says where, and ``by_consensus`` which of the two. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
-    left out. Character references are decoded and blocks are joined by one blank.
+    left out. Character references are decoded and blocks are joined by one blank. An article that
+    is spread over nameless sibling containers is read whole, without those that its host repeats.
 
     Null or empty markup gives an empty text, and broken markup is read as far as it goes. A page
     whose ``url`` is null or has no host is judged alone. Repeated rows are all returned, other
@@ -177,13 +204,19 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     return extracted["page_id", "url", "found.text", n_chars, "found.path", "found.by_consensus"]
 
 
-def _vote(markup: str) -> tuple[str | None, int, int, list[tuple[int, int]]]:
+def _vote(markup: str) -> tuple[str | None, int, int, list[tuple[int, int]], list[int]]:
     page = Page(markup)
     if (best := page.best()) is None:
-        return None, 0, 0, []
-    minor = (inset for inset in page.insets([best]).items() if 2 * len(inset[1]) < best.prose)
+        return None, 0, 0, [], []
+    containers = page.run_of(best)
+    minor = (inset for inset in page.insets(containers).items() if 2 * len(inset[1]) < best.prose)
     insets = [(path, _digest(text, path)) for path, text in minor]
-    return best.path, _digest(page.text_of([best])), round(best.score), insets
+    siblings = sorted(set(_sibling_wordings(page, containers).values()))
+    return best.path, _digest(page.text_of([best])), round(best.score), insets, siblings
+
+
+def _sibling_wordings(page: Page, containers: list[Element]) -> dict[Element, int]:
+    return {one: _digest(text, one.path_hash) for one, text in page.siblings(containers).items()}
 
 
 def _digest(text: str, seed: int = 0) -> int:
@@ -194,7 +227,8 @@ def _page_wordings(markup: str, winners: list[str] | None, insets: list[int] | N
     page = Page(markup)
     containers, _, agreed = _locate(page, winners)
     nested = page.insets(containers) if agreed and insets else {}
-    return [_digest(text, at) for at, text in nested.items() if at in insets]
+    within = [_digest(text, at) for at, text in nested.items() if at in insets]
+    return [*within, *_sibling_wordings(page, containers).values()]
 
 
 def _read_page(
@@ -205,7 +239,9 @@ def _read_page(
     repeated = set(repeats or ())
     nested = page.insets(containers) if repeated else {}
     without = {at for at, text in nested.items() if _digest(text, at) in repeated}
-    return page.text_of(containers, without), path, agreed
+    beside = _sibling_wordings(page, containers) if repeated else {}
+    kept = [container for container in containers if beside.get(container) not in repeated]
+    return page.text_of(kept, without), path, agreed
 
 
 def _locate(page: Page, winners: list[str] | None) -> tuple[list[Element], str | None, bool]:

@@ -95,6 +95,11 @@ class Element:
         """Whether this container plainly is an article: prose under a title of its own."""
         return bool(self.is_article and self.titles and self.prose)
 
+    @property
+    def is_nameless(self) -> bool:
+        """Whether neither tag, class nor id says what this container is for."""
+        return self.step in ("div", "td")
+
     @property
     def path(self) -> str:
         """The tags and classes of the containers down to this one, with numbers left out."""
@@ -144,10 +149,35 @@ class Page:
         return best if best.score else None
 
     def at(self, path: str) -> list[Element]:
-        """The containers with a path; of nameless ones, which it cannot tell apart, the best."""
+        """The containers with a path; of nameless ones, the best and its siblings."""
         wanted = zlib.crc32(path.encode())
         found = [container for container in self._containers if container.path_hash == wanted]
-        return [max(found, key=_merit)] if found and found[0].step in ("div", "td") else found
+        return self.run_of(max(found, key=_merit)) if found and found[0].is_nameless else found
+
+    def run_of(self, container: Element) -> list[Element]:
+        """A container and, if it is nameless, its like siblings from first to last with prose."""
+        if not container.is_nameless:
+            return [container]
+        alike = (other for other in self._containers if other.step == container.step)
+        beside = [other for other in alike if other.parent.container is container.parent.container]
+        filled = [at for at, other in enumerate(beside) if other.prose or other is container]
+        return beside[filled[0] : filled[-1] + 1]
+
+    def siblings(self, containers: list[Element]) -> dict[Element, str]:
+        """The text of each of several nameless ``containers`` that has prose, but for the best."""
+        best = max(containers, key=_merit, default=None)
+        held = {one: [] for one in containers if one.is_nameless and one.prose and one is not best}
+        if not held:
+            return {}
+        owners, current = dict(held), None
+        for element in self._elements:
+            if element.parent in owners and not element.dropped:
+                owners[element] = owners[element.parent]
+        for element, text in self._pieces:
+            current = owners.get(element) if element else current
+            if current is not None:
+                current.append(text)
+        return {one: " ".join("".join(texts).split()) for one, texts in held.items()}
 
     def text_of(self, containers: Iterable[Element], without: Collection[int] = ()) -> str:
         """The blocks within ``containers`` in page order, with single blanks.

@@ -113,6 +113,37 @@ def test_a_long_notice_on_every_page_does_not_win(spark):
     assert [found[n].text for n in range(30)] == articles
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class=content><div>{}</div><div><h2>{}</h2></div><div>{}</div></div>",
+        "<table><tr><td>{}<td><h2>{}</h2>{}<td><a href=/>Home</a></table>",
+        "<table><tr><td>{}<tr><td>{}<tr><td>{}</table>",
+        "<div><div>{}</div><div>{} {}</div></div><div><div>Another column.</div></div>",
+    ],
+)
+def test_an_article_in_several_nameless_containers_is_kept_whole(frame):
+    parts = ["a" * 600, "Later", "b" * 400]
+    for ordered in (parts, parts[::-1]):
+        assert alone(frame.format(*ordered)) == " ".join(ordered)
+
+
+def test_nameless_siblings_are_kept_unless_the_host_repeats_them(spark):
+    def parts(n: int) -> list[str]:
+        return [f"{n} {'a' * 600}", f"{n // 2} {'b' * 400}"]
+
+    def page(n: int) -> str:
+        first, second = parts(n)
+        blocks = ["We count visits.", first, f"<h3>Offer</h3><div>Brand {n % 4}</div>", second]
+        return "<div class=content>" + "".join(f"<div>{block}</div>" for block in blocks)
+
+    rows = [(n, "//a.example", page(n)) for n in [*range(20), *[0] * 10]]
+    found = extracted(spark, rows).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert (row.text, row.by_consensus) == (" ".join(parts(row.page_id)), True)
+
+
 def test_a_section_about_comments_is_kept():
     section = "<section><h2>Comments</h2><p>They start with #.<div>Like this.</div></section>"
     found = alone(f"<article><h1>Syntax</h1><p>{STORY}</p>{section}</article>")
