@@ -117,7 +117,8 @@ def fingerprint_texts(
         .groupBy(*names, "digest")
         .agg(
             F.first("carried", ignorenulls=True).alias("carried"),
-            F.first("all_codes", ignorenulls=True).alias("all_codes"),
+            # ``first`` would copy the whole array again for each of a text's terms.
+            F.collect_list("all_codes")[0].alias("all_codes"),
             F.sort_array(F.array_distinct(F.collect_list("code"))).alias("codes"),
         )
     )
