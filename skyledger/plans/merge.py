@@ -1,6 +1,7 @@
 """Move landed rows into the date-partitioned history, by upsert or by replacing dates."""
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.defaults import ZONE
 from skyledger.operators.records import keep_latest_versions, on_dates, undated, with_date
-from skyledger.runtime import union_all
+from skyledger.operators.repeats import repeated_hashes, with_suspects
+from skyledger.runtime import cached, small_scans, union_all
 from skyledger.schemas import KEY_COLUMNS, RECORD
 from skyledger.sources.batches import append_batch
 from skyledger.sources.partitioned import PartitionedTable
@@ -49,11 +51,23 @@ class MergeReport:
 
 
 def upsert_history(raw: DataFrame, history: PartitionedTable, zone: str = ZONE) -> MergeReport:
-    """Merge the raw rows that have a timestamp; only their dates are read and rewritten."""
+    """Merge the raw rows that have a timestamp; only their dates are read and rewritten.
+
+    A stored row whose key no other row has cannot lose, so it needs no comparison and no shuffle.
+    """
     incoming = with_date(raw, zone)
     report = MergeReport.of(incoming)
     log.info("merging into %s: %s", history.path, report)
-    history.revise(report.touched_dates, lambda stored: keep_latest_versions(stored, incoming))
+    with small_scans(history.spark), ExitStack() as caches:
+
+        def screen(stored: DataFrame) -> DataFrame:
+            keys = union_all(rows.select(*KEY_COLUMNS) for rows in (stored, incoming))
+            hashes = caches.enter_context(cached(repeated_hashes(keys, KEY_COLUMNS)))
+            return with_suspects(stored, KEY_COLUMNS, hashes)
+
+        history.revise(
+            report.touched_dates, lambda stored: keep_latest_versions(stored, incoming), screen
+        )
     return report
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.defaults import MAX_ROWS_PER_FILE
-from skyledger.runtime import small_table
+from skyledger.defaults import MAX_ROWS_PER_FILE, MIN_FILE_BYTES, MIN_ROWS_PER_FILE
+from skyledger.runtime import small_scans, small_table
 from skyledger.schemas import HISTORY, KEY_COLUMNS
 from skyledger.sources import files
 
@@ -31,6 +31,7 @@ class PartitionedTable:
     column: str = "date"
     order: Sequence[str] = ()
     max_rows_per_file: int = MAX_ROWS_PER_FILE
+    min_file_bytes: int = MIN_FILE_BYTES
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -66,23 +67,33 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame, folder: str | None = None) -> None:
         """Add ``rows`` as new files to their partitions, in the table or in another ``folder``."""
-        spread = rows.hint("rebalance", self.column)
-        in_order = spread.sortWithinPartitions(self.column, *self.order)
-        self._writer(in_order).mode("append").parquet(folder or self.path)
-
-    def revise(self, values: Sequence, revision: Callable[[DataFrame], DataFrame]) -> None:
+        self._add_files(rows.hint("rebalance", self.column), folder or self.path)
+
+    def revise(
+        self,
+        values: Sequence,
+        revision: Callable[[DataFrame], DataFrame],
+        screen: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Replace some partitions by ``revision`` of their stored rows, which must not empty any.
 
         The new files are written once, under a hidden name, and then each partition is swapped by
         renaming. The next call finishes a swap that was cut short. Nothing is deleted: what a
         partition held before is kept below ``_replaced`` until its owner expires it.
+
+        ``screen`` adds ``suspect`` to the stored rows, false only where ``revision`` neither
+        changes nor needs a row. The task that reads such rows copies them without a shuffle, unless
+        their file is under ``min_file_bytes`` and so is better joined with the revised rows.
         """
         self.recover()
         if not values:
             return
         draft = files.WorkFolder(self.spark, self.path, "_unfinished-")
         with draft.discarded_on_error():
-            self.append(revision(self.read_partitions(values)), draft.path)
+            stored = self.read_partitions(values)
+            if screen and stored.inputFiles():
+                stored = self._copy_unaffected(stored, screen, draft.path)
+            self.append(revision(stored), draft.path)
         draft.rename(f"{self.path}/{_PENDING}{files.timed_name()}")
         self._swap(draft.path)
         draft.discard()
@@ -99,6 +110,21 @@ class PartitionedTable:
         for name in files.children(self.spark, self.path, f"{_PENDING}*"):
             self._swap(f"{self.path}/{name}")
 
+    def _copy_unaffected(
+        self, stored: DataFrame, screen: Callable[[DataFrame], DataFrame], folder: str
+    ) -> DataFrame:
+        """Copy the rows of large files that ``screen`` clears to ``folder``; return the others."""
+        sized = stored.withColumn("large", F.col("_metadata.file_size") >= self.min_file_bytes)
+        if sized.where("large").isEmpty():
+            return stored
+        screened, unaffected = screen(sized), F.col("large") & ~F.col("suspect")
+        self._add_files(screened.where(unaffected), folder)
+        return screened.where(~unaffected).select(*self.schema.names)
+
+    def _add_files(self, rows: DataFrame, folder: str) -> None:
+        in_order = rows.sortWithinPartitions(self.column, *self.order)
+        self._writer(in_order).mode("append").parquet(folder)
+
     def _swap(self, pending: str) -> None:
         replaced = f"{self.path}/{_REPLACED}/{pending.rpartition(_PENDING)[2]}"
         stored, moves = set(files.children(self.spark, self.path)), []
@@ -128,7 +154,16 @@ def history_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def store_history(rows: DataFrame, path: str) -> PartitionedTable:
-    """File observations that already have a ``date`` as a history at ``path``."""
+    """File observations that already have a ``date`` as a history at ``path``.
+
+    They are shuffled only if their dates are so scattered that the files would otherwise be small.
+    """
     history = history_table(rows.sparkSession, path)
-    history.overwrite_partitions(rows)
+    with small_scans(history.spark):
+        pieces = rows.select(F.spark_partition_id().alias("task"), "date").groupBy("task", "date")
+        [rows_per_file] = pieces.count().agg(F.zeroifnull(F.avg("count"))).first()
+        if rows_per_file >= MIN_ROWS_PER_FILE:
+            history.write_as_arranged(rows)
+        else:
+            history.overwrite_partitions(rows)
     return history

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 LOCAL = timezone(timedelta(hours=7))
@@ -153,6 +154,20 @@ def table(spark, rows, schema):
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def many_observations(spark, count: int, districts: int):
+    """One observation per district every three hours from ``START``, in order of time."""
+    poll = F.expr(f"id DIV {districts}")
+    columns = {name: F.lit(value) for name, value in observation().items()}
+    floats = [name for name, value in observation().items() if isinstance(value, float)]
+    columns |= {name: columns[name].cast("float") for name in floats}
+    columns |= {
+        "district": F.md5((F.col("id") % districts).cast("string")),
+        "timestamp": F.timestamp_seconds(int(START.timestamp()) + poll * 3 * 3600),
+        "date": F.date_add(columns["date"], F.floor(poll / 8).cast("int")),
+    }
+    return spark.range(count, numPartitions=count // 10**6 + 1).withColumns(columns).drop("id")
+
+
 def write_file(path: Path, rows, schema) -> None:
     """Write dictionaries as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)

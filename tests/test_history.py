@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from skyledger.operators.records import keep_latest_versions, with_date
 from skyledger.plans.layout import compact_files, describe_dates, refile_by_zone
 from skyledger.plans.merge import merge_daily, preview_merge, replace_dates
 from skyledger.plans.summary import DailySummary
@@ -14,8 +15,8 @@ from skyledger.quality.values import screen_readings
 from skyledger.schemas import HISTORY, RECORD
 from skyledger.sources.files import rename_all
 from skyledger.sources.partitioned import PartitionedTable, history_table, store_history
-from tests.builders import at, observation, table, write_file
-from tests.compare import data_files, rows_of
+from tests.builders import at, many_observations, observation, table, write_file
+from tests.compare import data_files, plan_of, rows_of
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
 
@@ -169,3 +170,43 @@ def test_refiling_writes_every_record_column(spark, history, tmp_path):
     written = spark.read.parquet(str(tmp_path / "refiled"))
     assert rows_of(written, *RECORD.names) == rows_of(history.read(), *RECORD.names)
     assert (tmp_path / "refiled" / "date=2024-02-29").is_dir()
+
+
+def test_a_merge_compares_only_the_stored_rows_that_could_lose(spark, tmp_path, monkeypatch):
+    odd = [observation("Twice", temp=temp) for temp in (1.0, 2.0, 2.0)] + [observation(temp=50.0)]
+    odd += [observation(None, temp=temp) for temp in (3.0, 4.0)]
+    odd += [observation(name, None, date=FIRST) for name in ("Once", "Twice", "Twice")]
+    stored = many_observations(spark, 40_000, 40_000).union(table(spark, odd, HISTORY))
+    history = history_table(spark, str(tmp_path / "history"))
+    history.overwrite_partitions(stored)
+    history.append(table(spark, [observation("Small"), observation("Twice", temp=9.0)], HISTORY))
+    raw = [observation(temp=5.0), observation("New"), observation("New", at(days=1))]
+    expected = rows_of(keep_latest_versions(history.read(), with_date(table(spark, raw, RECORD))))
+    compared, scan_size = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def counting_versions(stored, incoming):
+        compared.append(stored.count())
+        return keep_latest_versions(stored, incoming)
+
+    monkeypatch.setattr("skyledger.plans.merge.keep_latest_versions", counting_versions)
+    for _ in range(2):
+        merge(history, tmp_path, "raw", raw)
+        assert rows_of(history.read()) == expected
+        assert compared[-1] < 400
+        assert len(data_files(tmp_path / "history")) == 3
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == scan_size
+
+
+@pytest.mark.parametrize(("tasks", "shuffled"), [(1, False), (8, True)])
+def test_storing_shuffles_only_scattered_dates(spark, tmp_path, monkeypatch, tasks, shuffled):
+    write, plans = PartitionedTable.write_as_arranged, []
+
+    def noting_plan(history, rows):
+        plans.append(plan_of(rows))
+        write(history, rows)
+
+    monkeypatch.setattr(PartitionedTable, "write_as_arranged", noting_plan)
+    rows = many_observations(spark, 80_000, 5_000).repartition(tasks, "district")
+    assert rows_of(store_history(rows, str(tmp_path)).read()) == rows_of(rows)
+    assert len(data_files(tmp_path)) == 2
+    assert ["REBALANCE" in plan for plan in plans] == [shuffled]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.analytics import climate, maps, queries, trailing
-from skyledger.operators import skew
+from skyledger.operators import repeats, skew
 from skyledger.operators.components import connected_components
 from skyledger.operators.grid import place_points
 from skyledger.operators.linkage import clique_name, linked_cliques
@@ -96,6 +96,17 @@ def test_large_keys_are_broadcast_only_while_few(spark, monkeypatch, max_keys, r
     assert [key for key, in rows_of(routed)] == robust_keys
 
 
+@pytest.mark.parametrize(("max_words", "most"), [(2**22, 2_400), (1, 20_000)])
+def test_a_filter_of_any_size_suspects_every_repeated_key(spark, monkeypatch, max_words, most):
+    monkeypatch.setattr(repeats, "MAX_FILTER_WORDS", max_words)
+    rows = spark.range(20_000).selectExpr("nullif(id % 19000, 0) AS key")
+    screened = repeats.with_suspects(rows, ["key"], repeats.repeated_hashes(rows, ["key"]))
+    found = rows_of(screened)
+    suspects = [key or 0 for key, suspect in found if suspect]
+    assert len(found) == 20_000 and len(suspects) <= most
+    assert sum(key < 1_000 for key in suspects) == 2_000
+
+
 def test_every_combination_is_made_once_without_a_cross_join(spark):
     grid = skew.every_combination(spark.range(30), spark.range(7).toDF("other"))
     assert rows_of(grid) == list(itertools.product(range(30), range(7)))
