@@ -1,12 +1,14 @@
 """The temperatures of the 24 hours up to each reading."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY, MINUTE, floor_div
 from skyledger.operators.readings import timed_readings
 from skyledger.operators.series import so_far
-from skyledger.operators.skew import LargeGroups
+from skyledger.operators.skew import LargeGroups, task_count
 from skyledger.runtime import union_all
 
 MAX_SLIDING_ROWS = 256
@@ -26,7 +28,9 @@ def trailing_day_stats(observations: DataFrame, day_limit: int = MAX_SLIDING_ROW
     readings = timed_readings(observations).select("district", at, "temp")
     days = readings.groupBy("district", floor_div(F.col("at"), DAY)).count()
     crowded = LargeGroups.find(days.select("district", "count"), day_limit)
-    return crowded.route(readings, _sliding, _bucketed).select(
+    tasks = task_count(observations)
+    ways = (partial(way, tasks=tasks) for way in (_sliding, _bucketed))
+    return crowded.route(readings, *ways).select(
         "district",
         F.timestamp_micros("at").alias("timestamp"),
         "stats.readings",
@@ -48,12 +52,13 @@ def _combined(column: str, window: WindowSpec | None = None) -> Column:
     return F.struct(*((p.over(window) if window else p).alias(name) for name, p in parts.items()))
 
 
-def _sliding(readings: DataFrame) -> DataFrame:
+def _sliding(readings: DataFrame, tasks: int) -> DataFrame:
     day = Window.partitionBy("district").orderBy("at").rangeBetween(1 - DAY, 0)
-    return _instants(readings.repartition("district")).withColumn("stats", _combined("stats", day))
+    instants = _instants(readings.repartition(tasks, "district"))
+    return instants.withColumn("stats", _combined("stats", day))
 
 
-def _bucketed(readings: DataFrame) -> DataFrame:
+def _bucketed(readings: DataFrame, tasks: int) -> DataFrame:
     """The same result from running totals within buckets of five minutes.
 
     A period is the start of the reading's own bucket, the whole buckets before it, and the end of
@@ -85,6 +90,7 @@ def _bucketed(readings: DataFrame) -> DataFrame:
     )
     return (
         union_all([instants, whole_buckets, a_day_later])
+        .repartition(tasks, "bucket", "district")
         .withColumns({"new": _combined("stats", arrived), "old": _combined("expiring", unexpired)})
         .where(F.col("at").isNotNull() & F.col("expiring").isNull())
         .select("district", "at", both.alias("stats"))

@@ -11,10 +11,20 @@ from pyspark.sql.types import StructType
 from skyledger.runtime import small_table
 
 MAX_BROADCAST_KEYS = 10_000
+ROWS_PER_TASK = 500_000
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to deal ``rows`` to, so that a task's share does not grow with the table.
+
+    Spark goes by a fixed number or by compressed bytes, but sorts and windows take memory per row.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

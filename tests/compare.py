@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -83,3 +84,9 @@ def plan_of(frame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def shuffle_widths(frame, *keys: str) -> list[int]:
+    """The number of partitions of each shuffle by just these columns in a DataFrame's plan."""
+    columns = ", ".join(rf"{key}#\d+L?" for key in keys)
+    return [int(n) for n in re.findall(rf"hashpartitioning\({columns}, (\d+)\)", plan_of(frame))]

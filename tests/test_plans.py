@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.analytics.trailing import trailing_day_stats
 from skyledger.catalog import all_queries
 from skyledger.operators.locations import only_listed
 from skyledger.plans.merge import preview_merge
@@ -14,8 +15,8 @@ from skyledger.runtime import scratch_folder, scratch_scope
 from skyledger.schemas import HISTORY, RECORD
 from skyledger.sources import files
 from skyledger.sources.partitioned import store_history
-from tests.builders import at, observation, table
-from tests.compare import plan_of
+from tests.builders import at, many_observations, observation, table
+from tests.compare import plan_of, shuffle_widths
 
 
 @contextmanager
@@ -81,6 +82,13 @@ def test_a_hot_name_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         assert "skew=true" in plan_of(listed)
 
 
+def test_trailing_windows_get_more_tasks_for_more_readings(spark):
+    crowd = table(spark, [observation(timestamp=at(seconds=n)) for n in range(300)], HISTORY)
+    stats = trailing_day_stats(many_observations(spark, 10_000_000, 100).union(crowd))
+    assert max(shuffle_widths(stats, "district")) >= 20
+    assert max(shuffle_widths(stats, "bucket", "district")) >= 20
+
+
 def test_scratch_space_is_below_the_shared_folder(spark):
     first, second = (scratch_folder(spark, "test") for _ in range(2))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
