@@ -1,18 +1,30 @@
 """Temperatures that disagree with those of nearby places at the same time.
 
-Pairing every value with all its neighbours would cost the square of a town's size in every slot.
-Two exact shortcuts avoid that. Counting clears most values without any median, and those that
-remain share the neighbours that they have in common.
+Places do not move, so the map is cut into tiles once. Each tile gets the whole days of the places
+in and around it, and their values are compared there without ever shuffling a pair.
+
+In a crowded tile that would cost the square of a town's size in every slot. Two exact shortcuts
+avoid that. Counting clears most values without any median, and those that remain share the
+neighbours that they have in common.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import AXES
-from skyledger.functions.times import slot_start
-from skyledger.operators.grid import bounding_box, boxes_within, place_points, points_near_boxes
+from skyledger.functions.geo import AXES, reach
+from skyledger.functions.times import SLOTS_PER_DAY, floor_div, slot_start
+from skyledger.operators.grid import (
+    CELL,
+    bounding_box,
+    boxes_within,
+    place_points,
+    points_near_boxes,
+    with_cells_around,
+)
 from skyledger.operators.linkage import clique_name
 from skyledger.operators.narrowing import (
     MAX_PAIRS,
@@ -22,7 +34,7 @@ from skyledger.operators.narrowing import (
     narrowed_pairs,
     settle,
 )
-from skyledger.operators.readings import slot_temperatures
+from skyledger.operators.readings import day_courses, slot_temperatures
 from skyledger.operators.skew import join_lookup
 from skyledger.runtime import stage
 
@@ -31,6 +43,11 @@ MIN_NEIGHBOURS = 3
 _AREA = ["slot", "clique"]
 _BAND = [*_AREA, "degree"]
 _BINS_PER_DEGREE = 1024
+_TILE_RADII = 4
+_TILE_DAYS = 32
+# So many pairs within a tile's arrays count as one joined pair.
+_ARRAY_PAIRS = 64
+_MEDIANS = "name string, slot long, temp double, neighbours long, neighbour_median double"
 
 
 def neighbour_check(
@@ -41,11 +58,76 @@ def neighbour_check(
     max_pairs: int = MAX_PAIRS,
 ) -> DataFrame:
     """Slots in which a place is more than ``degrees`` from the median of its neighbours."""
-    points = place_points(locations).withColumn("clique", clique_name(radius_m))
+    tiles = stage(_tiles(place_points(locations), radius_m, max_pairs), "tiles")
+    crowded, sparse = tiles.where("crowded"), tiles.where(~F.col("crowded"))
+    medians = _tile_medians(sparse, observations, radius_m, degrees)
+    if not crowded.isEmpty():
+        in_crowds = _crowd_medians(crowded, observations, radius_m, degrees, max_pairs)
+        medians = medians.unionByName(in_crowds)
+    checked = medians.withColumn("slot", slot_start(F.col("slot")))
+    differs = F.abs(F.col("temp") - F.col("neighbour_median")) > degrees
+    return checked.where((F.col("neighbours") >= MIN_NEIGHBOURS) & differs)
+
+
+def _tiles(points: DataFrame, radius_m: int, max_pairs: int) -> DataFrame:
+    """Each place in its ``own`` tile and in those that it reaches, which may be ``crowded``."""
+    size = _TILE_RADII * reach(radius_m)
+    home = F.array(*(F.floor(F.col(axis) / size) for axis in AXES))
+    members = with_cells_around(points, reach(radius_m), size)
+    members = members.withColumn("own", F.array(*CELL) == home)
+    crowded = F.count("*") > math.sqrt(_ARRAY_PAIRS * max_pairs)
+    tiles = members.groupBy(*CELL).agg(crowded.alias("crowded"), F.bool_or("own").alias("used"))
+    return join_lookup(members, tiles.where("used").drop("used"), CELL)
+
+
+def _tile_medians(
+    tiles: DataFrame, observations: DataFrame, radius_m: int, degrees: int
+) -> DataFrame:
+    """The values that are far from their median, found for one tile and a few weeks at a time."""
+    limit = reach(radius_m) ** 2
+
+    def compare(days: pa.Table) -> pa.Table:
+        codes = days["name"].combine_chunks().dictionary_encode().indices.to_numpy()
+        _, first_row, place = np.unique(codes, return_index=True, return_inverse=True)
+        dates, date = np.unique(days["day"].to_numpy(), return_inverse=True)
+        slots = (dates[:, None] * SLOTS_PER_DAY + np.arange(SLOTS_PER_DAY)).ravel()
+        given = days["temps"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        temps = np.full((len(first_row), len(dates), SLOTS_PER_DAY), np.nan)
+        temps[place, date] = given.reshape(-1, SLOTS_PER_DAY)
+        temps, places = temps.reshape(len(first_row), -1), days.take(first_row)
+        at = np.stack([places[axis].to_numpy() for axis in AXES], axis=1)
+
+        counts, medians = np.zeros(temps.shape, np.int64), np.full(temps.shape, np.nan)
+        for own in np.flatnonzero(places["own"].to_numpy()):
+            near = np.square(at - at[own]).sum(axis=1) < limit
+            near[own] = False
+            if near.any():
+                # Missing values sort last.
+                ranked = np.sort(temps[near], axis=0)
+                counts[own] = count = np.count_nonzero(~np.isnan(ranked), axis=0)
+                middle = np.stack([(count - 1) // 2, count // 2])
+                medians[own] = np.take_along_axis(ranked, middle, axis=0).mean(axis=0)
+        far = np.nonzero(np.abs(temps - medians) > degrees)
+        found = [places["name"].take(far[0]), slots[far[1]], temps[far], counts[far], medians[far]]
+        return pa.table(found, names=["name", "slot", "temp", "neighbours", "neighbour_median"])
+
+    courses = day_courses(observations).withColumnRenamed("district", "name")
+    placed = courses.join(tiles.drop("crowded").hint("merge"), "name")
+    placed = placed.withColumn("period", floor_div(F.col("day"), _TILE_DAYS))
+    return placed.groupBy(*CELL, "period").applyInArrow(compare, _MEDIANS)
+
+
+def _crowd_medians(
+    tiles: DataFrame, observations: DataFrame, radius_m: int, degrees: int, max_pairs: int
+) -> DataFrame:
+    """The median for every value that might be far from it, in tiles of any size."""
+    points = tiles.groupBy("name", *AXES).agg(F.bool_or("own").alias("own"))
+    points = points.withColumn("clique", clique_name(radius_m))
     values = slot_temperatures(observations).withColumnRenamed("district", "name")
     values = values.join(points, "name").withColumn("degree", F.floor("temp"))
     values = stage(values, "slot-temperatures")
-    doubtful = values.join(_doubtful_bands(values, radius_m, degrees), _BAND, "left_semi")
+    bands = _doubtful_bands(values, radius_m, degrees)
+    doubtful = values.where("own").drop("own").join(bands, _BAND, "left_semi")
     doubtful = stage(doubtful.withColumn("area", area_name(_AREA)), "doubtful-values")
 
     boxes = doubtful.groupBy("slot", "area").agg(*bounding_box())
@@ -64,12 +146,9 @@ def neighbour_check(
     )
     beyond_half = 2 * F.col("rank") - F.col("neighbours")
     low, high = (F.min(F.when(beyond_half >= least, F.col("other_temp"))) for least in (0, 1))
-    medians = ranked.groupBy("name", "slot", "temp", "neighbours").agg(
+    return ranked.groupBy("name", "slot", "temp", "neighbours").agg(
         ((low + high) / 2).alias("neighbour_median")
     )
-    checked = medians.withColumn("slot", slot_start(F.col("slot")))
-    differs = F.abs(F.col("temp") - F.col("neighbour_median")) > degrees
-    return checked.where((F.col("neighbours") >= MIN_NEIGHBOURS) & differs)
 
 
 def _doubtful_bands(values: DataFrame, radius_m: int, degrees: int) -> DataFrame:

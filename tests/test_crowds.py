@@ -2,14 +2,17 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from skyledger.functions.geo import reach
 from skyledger.operators import narrowing, proximity
 from skyledger.operators.grid import place_points
 from skyledger.quality import neighbours
 from skyledger.runtime import small_table
 from skyledger.schemas import LOCATION, RECORD
-from tests.builders import observation, table
+from tests.builders import at, observation, table
+from tests.compare import assert_rows, rows_of
 
 METRES_PER_DEGREE = 111_195
 
@@ -54,3 +57,28 @@ def test_doubling_a_town_less_than_triples_the_joined_rows(spark, monkeypatch, r
         joined.append(0)
         report(spark, size)
     assert joined[1] < 3**2 * joined[0], joined
+
+
+@pytest.mark.parametrize(("max_pairs", "crowds"), [(narrowing.MAX_PAIRS, False), (100, True)])
+def test_only_crowded_tiles_are_searched_slot_by_slot(spark, monkeypatch, max_pairs, crowds):
+    rng, locations = random.Random(3), town(spark, 300, 100_000)
+    points = {name: np.array(point) for name, *point in rows_of(place_points(locations))}
+    rows, expected = [], []
+    for hours in (0, 3, 21, 24, 1200):
+        temps = {name: float(round(rng.gauss(20, 5))) for name in points if rng.random() < 0.8}
+        for name, temp in temps.items():
+            rows.append(observation(name, at(hours=hours), temp=temp))
+            gaps = ((other, np.linalg.norm(points[name] - points[other])) for other in temps)
+            near = [temps[other] for other, gap in gaps if other != name and gap < reach(10_000)]
+            if len(near) >= 3 and abs(temp - np.median(near)) > 4:
+                expected.append((name, at(hours=hours), temp, len(near), float(np.median(near))))
+    search, searched = neighbours.points_near_boxes, []
+
+    def counting_search(boxes, values, *options, **named):
+        searched.append(values.count())
+        return search(boxes, values, *options, **named)
+
+    monkeypatch.setattr(neighbours, "points_near_boxes", counting_search)
+    found = neighbours.neighbour_check(locations, table(spark, rows, RECORD), max_pairs=max_pairs)
+    assert_rows(rows_of(found), expected)
+    assert bool(searched) == crowds and sum(searched) < len(rows)
