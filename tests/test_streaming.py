@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger.operators.records import keep_latest_versions
 from skyledger.plans.ingest import Publisher
 from skyledger.schemas import HISTORY, MESSAGE, RECORD, RESPONSE, TABLES
 from skyledger.sources.files import rename
@@ -364,3 +365,24 @@ def test_alerts_of_other_dates_are_neither_read_nor_written(spark, tmp_path):
     with untouchable(tmp_path / "alerts"):
         deliver(spark, tmp_path, 1, [observation(timestamp=at(days=1), temp=31.0)], start)
     assert scan_parquet(spark, f"{tmp_path}/alerts", ALERT).count() == 2
+
+
+def test_a_consumer_compares_only_contested_rows(spark, consumer, tmp_path, monkeypatch):
+    compared = []
+
+    def counting_versions(stored, incoming):
+        compared.append(stored.count())
+        return keep_latest_versions(stored, incoming)
+
+    monkeypatch.setattr("skyledger.plans.merge.keep_latest_versions", counting_versions)
+    quiet = builders.many_observations(spark, 40_000, 40_000)
+    outdated = table(spark, [observation(temp=50.0), observation("Birch", temp=50.0)], HISTORY)
+    consumer.history.overwrite_partitions(quiet.union(outdated))
+    leftovers = [observation(temp=20.0), observation("Birch", temp=20.0)]
+    write_file(tmp_path / "raw" / "batch=left" / "part.parquet", leftovers, RECORD)
+    send(tmp_path, 0, frame(observation(temp=10.0)))
+    winners = table(spark, [observation(temp=10.0), leftovers[1]], HISTORY)
+    for _ in range(2):
+        consumer.serve_once()
+        assert rows_of(consumer.history.read()) == rows_of(quiet.union(winners))
+    assert len(compared) == 2 and max(compared) < 400
