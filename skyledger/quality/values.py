@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import names_where
 from skyledger.functions.weather import PLAUSIBLE_RANGES, dew_point, plausible
-from skyledger.operators.skew import join_lookup
+from skyledger.operators.repeats import repeated_hashes, with_suspects
+from skyledger.runtime import stage
 from skyledger.schemas import KEY_COLUMNS, RECORD_COLUMNS, VALUE_COLUMNS
 from skyledger.sources.tables import write_split
 
@@ -45,10 +46,10 @@ def repeated_keys(observations: DataFrame) -> DataFrame:
 
     Candidates are found from a hash of the key alone, so that only their rows are compared in full.
     """
-    hashed = observations.withColumn("hash", F.xxhash64(*KEY_COLUMNS))
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    hashes = stage(repeated_hashes(observations, KEY_COLUMNS), "repeated-hashes")
     versions = (
-        join_lookup(hashed, repeated, ["hash"], "left_semi")
+        with_suspects(observations, KEY_COLUMNS, hashes)
+        .where("suspect")
         .groupBy(*RECORD_COLUMNS)
         .agg(F.count_if("stored").alias("in_history"), F.count_if(~F.col("stored")).alias("in_raw"))
     )
