@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import HOUR, DAY, NEXT_POLL_WITHIN, floor_div, shifted
 from skyledger.operators.readings import timed_readings
 from skyledger.operators.series import run_number, with_neighbours
+from skyledger.operators.skew import task_count
 
 STUCK_READINGS = 4
 STUCK_FOR = 9 * HOUR
@@ -18,11 +19,13 @@ def stuck_readings(observations: DataFrame) -> DataFrame:
     Runs are first found within each day. Only those that open or close their day, or are long
     enough by themselves, go on to be chained across a district's history: at most four a day.
     """
+    tasks = task_count(observations)
     readings = (
         observations.where(F.col("timestamp").isNotNull())
         .groupBy("timestamp", "district")
         .agg(F.max(F.struct("temp", "humidity", "pressure")).alias("measures"))
         .withColumn("day", floor_div(F.unix_micros("timestamp"), DAY))
+        .repartition(tasks, "day", "district")
     )
     in_day = Window.partitionBy("day", "district").orderBy("timestamp")
     measures = F.col("measures")
@@ -46,6 +49,7 @@ def stuck_readings(observations: DataFrame) -> DataFrame:
     continues = opens & (measures == F.lag(measures).over(in_district))
     runs = (
         pieces.where(opens | F.col("closes") | long_enough)
+        .repartition(tasks, "district")
         .withColumn("run", run_number(continues, in_district))
         .groupBy("district", "run", "measures")
         .agg(
