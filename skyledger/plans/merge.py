@@ -11,7 +11,7 @@ from skyledger.defaults import ZONE
 from skyledger.operators.records import keep_latest_versions, on_dates, undated, with_date
 from skyledger.operators.repeats import repeated_hashes, with_suspects
 from skyledger.runtime import cached, small_scans, union_all
-from skyledger.schemas import KEY_COLUMNS, RECORD
+from skyledger.schemas import HISTORY, KEY_COLUMNS, RECORD
 from skyledger.sources.batches import append_batch
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import scan_parquet
@@ -53,21 +53,28 @@ class MergeReport:
 def upsert_history(raw: DataFrame, history: PartitionedTable, zone: str = ZONE) -> MergeReport:
     """Merge the raw rows that have a timestamp; only their dates are read and rewritten.
 
-    A stored row whose key no other row has cannot lose, so it needs no comparison and no shuffle.
+    A stored or raw row whose key no other row has cannot lose, so it needs no comparison.
     """
     incoming = with_date(raw, zone)
     report = MergeReport.of(incoming)
     log.info("merging into %s: %s", history.path, report)
     with small_scans(history.spark), ExitStack() as caches:
+        hashes = None
 
         def screen(stored: DataFrame) -> DataFrame:
+            nonlocal hashes
             keys = union_all(rows.select(*KEY_COLUMNS) for rows in (stored, incoming))
             hashes = caches.enter_context(cached(repeated_hashes(keys, KEY_COLUMNS)))
             return with_suspects(stored, KEY_COLUMNS, hashes)
 
-        history.revise(
-            report.touched_dates, lambda stored: keep_latest_versions(stored, incoming), screen
-        )
+        def revision(stored: DataFrame) -> DataFrame:
+            if hashes is None:
+                return keep_latest_versions(stored, incoming)
+            screened = with_suspects(incoming.dropna(subset="timestamp"), KEY_COLUMNS, hashes)
+            unrivalled = screened.where("NOT suspect").select(*HISTORY.names)
+            return keep_latest_versions(stored, screened.where("suspect")).unionByName(unrivalled)
+
+        history.revise(report.touched_dates, revision, screen)
     return report
 
 

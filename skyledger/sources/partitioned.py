@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.defaults import MAX_ROWS_PER_FILE, MIN_FILE_BYTES, MIN_ROWS_PER_FILE
-from skyledger.runtime import small_scans, small_table
+from skyledger.defaults import (
+    MAX_ROWS_PER_FILE,
+    MAX_ROWS_PER_SORT,
+    MIN_FILE_BYTES,
+    MIN_ROWS_PER_FILE,
+)
+from skyledger.runtime import small_scans, small_table, union_all
 from skyledger.schemas import HISTORY, KEY_COLUMNS
 from skyledger.sources import files
 
@@ -83,7 +88,7 @@ class PartitionedTable:
 
         ``screen`` adds ``suspect`` to the stored rows, false only where ``revision`` neither
         changes nor needs a row. The task that reads such rows copies them without a shuffle, unless
-        their file is under ``min_file_bytes`` and so is better joined with the revised rows.
+        their file is under ``min_file_bytes`` and so is better joined with the revision's result.
         """
         self.recover()
         if not values:
@@ -92,8 +97,10 @@ class PartitionedTable:
         with draft.discarded_on_error():
             stored = self.read_partitions(values)
             if screen and stored.inputFiles():
-                stored = self._copy_unaffected(stored, screen, draft.path)
-            self.append(revision(stored), draft.path)
+                revised = self._revise_suspects(stored, revision, screen, draft.path)
+            else:
+                revised = revision(stored)
+            self.append(revised, draft.path)
         draft.rename(f"{self.path}/{_PENDING}{files.timed_name()}")
         self._swap(draft.path)
         draft.discard()
@@ -110,16 +117,21 @@ class PartitionedTable:
         for name in files.children(self.spark, self.path, f"{_PENDING}*"):
             self._swap(f"{self.path}/{name}")
 
-    def _copy_unaffected(
-        self, stored: DataFrame, screen: Callable[[DataFrame], DataFrame], folder: str
+    def _revise_suspects(
+        self,
+        stored: DataFrame,
+        revision: Callable[[DataFrame], DataFrame],
+        screen: Callable[[DataFrame], DataFrame],
+        folder: str,
     ) -> DataFrame:
-        """Copy the rows of large files that ``screen`` clears to ``folder``; return the others."""
+        """Copy the cleared rows of large files to ``folder``; return what is left to write."""
         sized = stored.withColumn("large", F.col("_metadata.file_size") >= self.min_file_bytes)
         if sized.where("large").isEmpty():
-            return stored
-        screened, unaffected = screen(sized), F.col("large") & ~F.col("suspect")
-        self._add_files(screened.where(unaffected), folder)
-        return screened.where(~unaffected).select(*self.schema.names)
+            return revision(stored)
+        screened = screen(sized)
+        self._add_files(screened.where("large AND NOT suspect"), folder)
+        revised = revision(screened.where("suspect").select(*self.schema.names))
+        return union_all([revised, screened.where("NOT large AND NOT suspect")])
 
     def _add_files(self, rows: DataFrame, folder: str) -> None:
         in_order = rows.sortWithinPartitions(self.column, *self.order)
@@ -156,14 +168,20 @@ def history_table(spark: SparkSession, path: str) -> PartitionedTable:
 def store_history(rows: DataFrame, path: str) -> PartitionedTable:
     """File observations that already have a ``date`` as a history at ``path``.
 
-    They are shuffled only if their dates are so scattered that the files would otherwise be small.
+    If their dates are so scattered that the files would be small, each task takes more of the
+    input. They are shuffled only if that would leave cores idle or give a task too much to sort.
     """
     history = history_table(rows.sparkSession, path)
     with small_scans(history.spark):
         pieces = rows.select(F.spark_partition_id().alias("task"), "date").groupBy("task", "date")
-        [rows_per_file] = pieces.count().agg(F.zeroifnull(F.avg("count"))).first()
-        if rows_per_file >= MIN_ROWS_PER_FILE:
+        sizes = F.zeroifnull(F.sum("count")), F.count("*"), F.count_distinct("date")
+        row_count, file_count, dates = pieces.count().agg(*sizes).first()
+        rows_per_task = max(dates, 1) * MIN_ROWS_PER_FILE
+        tasks, cores = row_count // rows_per_task, history.spark.sparkContext.defaultParallelism
+        if row_count >= max(file_count, 1) * MIN_ROWS_PER_FILE:
             history.write_as_arranged(rows)
+        elif tasks >= cores and rows_per_task <= MAX_ROWS_PER_SORT:
+            history.write_as_arranged(rows.coalesce(tasks))
         else:
             history.overwrite_partitions(rows)
     return history

@@ -210,3 +210,46 @@ def test_storing_shuffles_only_scattered_dates(spark, tmp_path, monkeypatch, tas
     assert rows_of(store_history(rows, str(tmp_path)).read()) == rows_of(rows)
     assert len(data_files(tmp_path)) == 2
     assert ["REBALANCE" in plan for plan in plans] == [shuffled]
+
+
+def test_a_merge_compares_no_unrivalled_row_of_raw_or_small_files(spark, tmp_path, monkeypatch):
+    history = history_table(spark, str(tmp_path / "history"))
+    history.overwrite_partitions(many_observations(spark, 40_000, 40_000))
+    small = [observation(f"Small {n}") for n in range(1_000)]
+    small += [observation(name, None, date=FIRST) for name in ("Once", "Twice", "Twice")]
+    history.append(table(spark, small, HISTORY))
+    raw = [observation(f"New {n}", at(days=n % 2)) for n in range(1_000)]
+    raw += [observation("Small 0", temp=5.0), observation("New 0", temp=35.0)]
+    raw += [observation(None), observation("Untimed", None)]
+    expected = rows_of(keep_latest_versions(history.read(), with_date(table(spark, raw, RECORD))))
+    compared = []
+
+    def counting_versions(stored, incoming):
+        compared.extend([stored.count(), incoming.count()])
+        return keep_latest_versions(stored, incoming)
+
+    monkeypatch.setattr("skyledger.plans.merge.keep_latest_versions", counting_versions)
+    merge(history, tmp_path, "raw", raw)
+    assert rows_of(history.read()) == expected
+    assert len(data_files(tmp_path / "history")) == 3
+    assert len(compared) == 2 and max(compared) < 50
+
+
+@pytest.mark.parametrize(("sort_rows", "shuffled"), [(200, False), (199, True)])
+def test_storing_gathers_scattered_dates_in_larger_tasks(
+    spark, tmp_path, monkeypatch, sort_rows, shuffled
+):
+    write, plans = PartitionedTable.write_as_arranged, []
+
+    def noting_plan(history, rows):
+        plans.append(plan_of(rows))
+        write(history, rows)
+
+    monkeypatch.setattr(PartitionedTable, "write_as_arranged", noting_plan)
+    monkeypatch.setattr("skyledger.sources.partitioned.MIN_ROWS_PER_FILE", 100)
+    monkeypatch.setattr("skyledger.sources.partitioned.MAX_ROWS_PER_SORT", sort_rows)
+    cores = spark.sparkContext.defaultParallelism
+    rows = many_observations(spark, 400 * cores, 25 * cores).repartition(8 * cores, "district")
+    assert rows_of(store_history(rows, str(tmp_path)).read()) == rows_of(rows)
+    assert ["REBALANCE" in plan for plan in plans] == [shuffled]
+    assert len(data_files(tmp_path)) == (2 if shuffled else 4 * cores)
