Stop imatch_fingerprints spilling while it regroups terms

Symptom: imatch_fingerprints spilled 643 MB on 0.51 GB of documents and 82 MB on 0.10 GB.
Evidence: nearly all of it came from the aggregate after the lexicon join, which falls back to sorting and got a row for every known term of every text, 126,139,107 in all.
Fix: drop stop terms before the join, gather only the few unknown terms, and subtract those from the text's own term list. Fingerprints are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 981 -> 761 s, shuffle 0.78 -> 0.78 GB, spill 2.14 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 61 -> 45 s, peak JVM execution memory of a task 165 -> 165 MB; at 6 GB of input CPU 8759 -> 6351 s, shuffle 7.42 -> 7.42 GB, spill 17.06 -> 0.00 GB, read 24.16 -> 24.16 GB, longest task 75 -> 52 s, peak JVM execution memory of a task 233 -> 233 MB; with hot keys, at 0.6 GB of input CPU 602 -> 426 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.72 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 85 -> 85 MB.

@@ -24,6 +24,8 @@ SUBSET_SHARES = tuple(2 ** (-number / 3) for number in range(32))
 # Terms in at most a tenth of the texts, and in at least one in 50,000.
 IDF_BAND = (math.log(10), math.log(50_000))
 MAX_BROADCAST_TERMS = 2_000_000
+# So many stop terms fit in a query plan. Any others are found by the join with the lexicon.
+MAX_STOP_TERMS = 4_096
 # With a smaller share of a text's terms in the lexicon, those may all stem from an edit.
 _MIN_COVERAGE = 1 / 3
 
@@ -34,10 +36,12 @@ class Lexicon:
 
     ``counted`` has each ``term`` hash, its ``n_rows`` and ``idf``, and whether it is ``known``. It
     also lists the terms that are too common to be known, which a join needs to spread over tasks.
+    ``stop_terms`` is a short list of such terms, which a text can drop without a join.
     """
 
     counted: DataFrame
     size: int
+    stop_terms: tuple[int, ...] = ()
 
     @property
     def terms(self) -> DataFrame:
@@ -61,7 +65,10 @@ def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND
     lowest, highest = idf_band
     frequent = rated.where(F.col("idf") <= highest).withColumn("known", F.col("idf") >= lowest)
     counted = stage(frequent, "lexicon")
-    return Lexicon(counted, counted.where("known").count())
+    # However large the corpus, these are at most ten times as many as an average text's terms.
+    common = F.collect_list(F.when(F.col("idf") < min(lowest, math.log(10)), F.col("term")))
+    size, stop_terms = counted.agg(F.count_if("known"), F.slice(common, 1, MAX_STOP_TERMS)).first()
+    return Lexicon(counted, size, tuple(stop_terms))
 
 
 def fingerprint_texts(
@@ -98,33 +105,38 @@ def fingerprint_texts(
         F.struct(*carry).alias("carried"),
         F.transform(_distinct_terms(text), lambda term: F.xxhash64(term)).alias("terms"),
     )
-    all_codes = F.array(F.transform("terms", lambda term: F.hash(term)))
-    padded = F.inline_outer(F.arrays_zip("terms", all_codes)).alias("term", "all_codes")
+    padded = F.inline_outer(F.arrays_zip("terms", F.array("terms"))).alias("term", "all_terms")
+    # A text's first row always stays and alone carries its other columns.
+    first = F.col("all_terms").isNotNull()
     terms = texts.select(*names, "digest", "carried", padded)
+    terms = terms.where(first | ~F.col("term").isin(*lexicon.stop_terms))
     marked = _mark_known(terms, lexicon, max_broadcast_terms, F.xxhash64(*names, "digest"))
-    # A text's first row always stays and alone carries its other columns. Terms are gathered and
-    # sorted as 32-bit codes, which halves their size.
-    first = F.col("all_codes").isNotNull()
+    # Gathering sorts every row that it gets. Stop terms aside, most of a text's terms are known, so
+    # the few unknown ones are gathered and then taken from the whole list.
+    unknown = ~F.col("known").eqNullSafe(True)
     gathered = (
-        marked.where(first | F.col("known"))
+        marked.where(first | unknown)
         .select(
             *names,
             "digest",
-            "all_codes",
+            "all_terms",
             F.when(first, F.col("carried")).alias("carried"),
-            F.when(F.col("known"), F.hash("term")).alias("code"),
+            F.when(unknown, F.col("term")).alias("unknown"),
         )
         .groupBy(*names, "digest")
         .agg(
             F.first("carried", ignorenulls=True).alias("carried"),
-            # ``first`` would copy the whole array again for each of a text's terms.
-            F.collect_list("all_codes")[0].alias("all_codes"),
-            F.sort_array(F.array_distinct(F.collect_list("code"))).alias("codes"),
+            # ``first`` would copy the whole array again for each of a text's rows.
+            F.collect_list("all_terms")[0].alias("all_terms"),
+            F.collect_list("unknown").alias("unknown"),
         )
     )
+    looked_up = F.filter("all_terms", lambda term: ~term.isin(*lexicon.stop_terms))
+    known_codes = F.array_distinct(_sorted_codes(F.array_except(looked_up, "unknown")))
+    gathered = gathered.withColumn("codes", known_codes)
     enough = F.size("codes") >= min_terms
-    covered = enough & (F.size("codes") >= _MIN_COVERAGE * F.size("all_codes"))
-    gathered = gathered.withColumn("spare_codes", F.when(~covered, F.sort_array("all_codes")))
+    covered = enough & (F.size("codes") >= _MIN_COVERAGE * F.size("all_terms"))
+    gathered = gathered.withColumn("spare_codes", F.when(~covered, _sorted_codes("all_terms")))
     subsets = list(enumerate(subset_shares, seed * len(subset_shares)))
     primary, secondary = (
         [_signature(F.col(codes), share, subset) for subset, share in subsets]
@@ -152,6 +164,11 @@ def _mark_known(terms: DataFrame, lexicon: Lexicon, max_broadcast: int, owner: C
     return salted_lookup(filled, lexicon.counted.drop("idf"), "term", owner)
 
 
+def _sorted_codes(terms: Column | str) -> Column:
+    """A 32-bit code for each term hash, in ascending order."""
+    return F.sort_array(F.transform(terms, lambda term: F.hash(term)))
+
+
 def _signature(codes: Column, share: float, subset: int) -> Column:
     """The hash of the sorted codes that fall in one random subset; null if none does."""
     limit = round(share * 2**32) - 2**31 - 1

@@ -86,6 +86,20 @@ def plan_of(frame) -> str:
     return printed.getvalue()
 
 
+def rows_by_step(frame) -> list[tuple[str, int]]:
+    """Run a DataFrame; the rows that each step made, from its leftmost source up to its result."""
+    frame.collect()
+    node, steps = frame._jdf.queryExecution().executedPlan().executedPlan(), []
+    while node is not None:
+        if node.metrics().contains("numOutputRows"):
+            steps.append((node.nodeName(), node.metrics().apply("numOutputRows").value()))
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        else:
+            node = node.children().head() if node.children().nonEmpty() else None
+    return steps[::-1]
+
+
 def shuffle_widths(frame, *keys: str) -> list[int]:
     """The number of partitions of each shuffle by just these columns in a DataFrame's plan."""
     columns = ", ".join(rf"{key}#\d+L?" for key in keys)

@@ -8,7 +8,7 @@ import regex
 from pyspark.sql import functions as F
 
 from skyledger.llm import imatch
-from tests.compare import plan_of
+from tests.compare import plan_of, rows_by_step
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 TEXTS = [*(prose(seed, 300) for seed in range(60)), *ODD_TEXTS]
@@ -103,3 +103,33 @@ def test_an_edit_across_the_least_number_of_terms_keeps_a_likeness(spark, lexico
     common = [term for term, count in IN_TEXTS.items() if count > len(TEXTS) / 2]
     texts = [" ".join(common + sorted(IN_BAND)[:n]) for n in (4, 5)]
     assert 0.5 < likeness_to_first(spark, prints(spark, lexicon, texts))[0] < 1
+
+
+def test_neither_known_nor_common_terms_are_gathered_one_by_one(spark, lexicon):
+    steps = rows_by_step(imatch.fingerprint_texts(documents(spark, TEXTS), lexicon))
+    _, gathered = steps[[name for name, _ in steps].index("ObjectHashAggregate") - 1]
+    rare = sum(count == 1 for count in IN_TEXTS.values())
+    assert gathered <= len(TEXTS) + rare < sum(IN_TEXTS[term] for term in IN_BAND)
+
+
+def test_the_first_signature_is_the_hash_of_the_sorted_known_terms(spark, lexicon):
+    known = [(n, sorted(terms_of(text) & IN_BAND)) for n, text in enumerate(TEXTS[:60])]
+    codes = "sort_array(transform(terms, term -> hash(xxhash64(term))))"
+    table = spark.createDataFrame(known, "doc_id long, terms array<string>")
+    expected = by_id(table.selectExpr("doc_id", f"xxhash64({codes}) AS signature"))
+    for n, found in enumerate(prints(spark, lexicon, TEXTS[:60])):
+        assert int(found[:16], 16) == expected[n].signature % 2**64
+
+
+@pytest.mark.parametrize("listed", [0, 3])
+@pytest.mark.parametrize("broadcast", [0, imatch.MAX_BROADCAST_TERMS])
+def test_unlisted_stop_terms_change_no_fingerprint(spark, lexicon, monkeypatch, listed, broadcast):
+    common = " ".join(term for term, count in IN_TEXTS.items() if count > len(TEXTS) / 2)
+    texts = [*TEXTS[55:], common, "all of these words are unheard"]
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in texts]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(imatch, "MAX_STOP_TERMS", listed)
+    shorter = imatch.build_lexicon(documents(spark, TEXTS), BAND)
+    assert len(shorter.stop_terms) == listed < len(lexicon.stop_terms)
+    found = imatch.fingerprint_texts(table, shorter, max_broadcast_terms=broadcast).collect()
+    assert Counter(found) == Counter(imatch.fingerprint_texts(table, lexicon).collect())
