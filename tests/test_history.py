@@ -12,11 +12,14 @@ from skyledger.plans.layout import compact_files, describe_dates, refile_by_zone
 from skyledger.plans.merge import merge_daily, preview_merge, replace_dates
 from skyledger.plans.summary import DailySummary
 from skyledger.quality.values import screen_readings
+from skyledger.runtime import footer_counts
 from skyledger.schemas import HISTORY, RECORD
 from skyledger.sources.files import rename_all
 from skyledger.sources.partitioned import PartitionedTable, history_table, store_history
+from skyledger.sources.tables import scan_parquet
 from tests.builders import at, many_observations, observation, table, write_file
 from tests.compare import data_files, plan_of, rows_of
+from tests.test_plans import settings
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
 
@@ -253,3 +256,26 @@ def test_storing_gathers_scattered_dates_in_larger_tasks(
     assert rows_of(store_history(rows, str(tmp_path)).read()) == rows_of(rows)
     assert ["REBALANCE" in plan for plan in plans] == [shuffled]
     assert len(data_files(tmp_path)) == (2 if shuffled else 4 * cores)
+
+
+def test_partitions_are_counted_with_their_repeats_and_untimed_rows(spark, history):
+    settings = ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")
+    before = [spark.conf.get(name) for name in settings]
+    history.append(table(spark, [observation(None), observation(None, None, date=FIRST)], HISTORY))
+    counts = history.count_partitions([FIRST, SECOND, None, date(2020, 1, 1)])
+    assert counts == {str(FIRST): 3, str(SECOND): 2, None: 1}
+    assert history.count_partitions([]) == {}
+    assert [spark.conf.get(name) for name in settings] == before
+
+
+def test_footers_count_empty_folders_empty_files_and_many_row_groups(spark, tmp_path):
+    def count() -> int:
+        with footer_counts(spark), settings(spark, **{"files.maxPartitionBytes": "4k"}):
+            return scan_parquet(spark, str(tmp_path), RECORD).count()
+
+    assert count() == 0
+    rows = many_observations(spark, 1_000, 1_000)
+    rows.limit(0).write.parquet(str(tmp_path / "empty"))
+    assert count() == 0
+    pq.write_table(rows.toArrow(), tmp_path / "groups.parquet", row_group_size=100)
+    assert count() == 1_000

@@ -25,7 +25,7 @@ from skyledger.streaming.service import Consumer, Folders, build_history, second
 from skyledger.streaming.views import LatestConditions, RainEpisodes, WindowStats
 from tests import builders
 from tests.builders import at, frame, message, observation, response, table, write_file
-from tests.compare import assert_matches_sql, data_files, rows_of
+from tests.compare import assert_matches_sql, data_files, rows_by_step, rows_of
 
 
 @pytest.fixture
@@ -386,3 +386,18 @@ def test_a_consumer_compares_only_contested_rows(spark, consumer, tmp_path, monk
         consumer.serve_once()
         assert rows_of(consumer.history.read()) == rows_of(quiet.union(winners))
     assert len(compared) == 2 and max(compared) < 400
+
+
+def test_the_merge_log_counts_stored_rows_without_reading_them(
+    spark, consumer, tmp_path, monkeypatch
+):
+    consumer.history.overwrite_partitions(builders.many_observations(spark, 1_000, 1_000))
+    write_file(tmp_path / "raw/1.parquet", [observation("New")] * 2, RECORD)
+    kind, collected = type(spark.range(0)), []
+    collect = kind.collect
+    with monkeypatch.context() as patch:
+        patch.setattr(kind, "collect", lambda rows: collected.append(rows) or collect(rows))
+        consumer.merge.merge_new()
+    assert rows_of(consumer.merge.read_log(), "consumed", "stored") == [(2, 1_001)]
+    source, rows_read = rows_by_step(collected[-1])[0]
+    assert "history" in source and rows_read == len(data_files(tmp_path / "history"))
