@@ -14,17 +14,21 @@ _HASHES_PER_WORD = 4
 
 
 def repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``hash`` of ``keys`` that several rows have."""
+    """Each ``hash`` of ``keys`` that several rows have, and their ``count``."""
     counted = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    return counted.where(F.col("count") > 1).select("hash")
+    return counted.where(F.col("count") > 1)
 
 
-def with_suspects(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> DataFrame:
+def with_suspects(
+    rows: DataFrame, keys: Sequence[str], hashes: DataFrame, n_hashes: int | None = None
+) -> DataFrame:
     """Add ``suspect``: true where the hash of ``keys`` is among ``hashes``, and seldom elsewhere.
 
-    ``hashes`` is read more than once, so it should be staged or cached.
+    ``hashes`` is read more than once, so it should be staged or cached. ``n_hashes`` saves counting
+    it.
     """
-    words = min(hashes.count() // _HASHES_PER_WORD + 1, MAX_FILTER_WORDS)
+    n_hashes = hashes.count() if n_hashes is None else n_hashes
+    words = min(n_hashes // _HASHES_PER_WORD + 1, MAX_FILTER_WORDS)
     # A shift takes six bits of the hash: the low 24 choose four bits, and the rest their word.
     bits = F.expr(" | ".join(f"shiftleft(1L, int((hash >> {n}) & 63))" for n in range(0, 24, 6)))
     word = F.pmod(F.shiftright("hash", 24), F.lit(words)).alias("word")

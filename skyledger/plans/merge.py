@@ -7,17 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.defaults import ZONE
+from skyledger.defaults import MIN_ROWS_PER_FILE, ZONE
 from skyledger.operators.records import keep_latest_versions, on_dates, undated, with_date
 from skyledger.operators.repeats import repeated_hashes, with_suspects
 from skyledger.runtime import cached, small_scans, union_all
-from skyledger.schemas import HISTORY, KEY_COLUMNS, RECORD
+from skyledger.schemas import KEY_COLUMNS, RECORD
 from skyledger.sources.batches import append_batch
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import scan_parquet
 
 log = logging.getLogger(__name__)
 
+# Writing a row costs several times as much as reading it, so only a few are worth setting aside.
+_MAX_LOSING_SHARE = 1 / 8
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -59,20 +62,25 @@ def upsert_history(raw: DataFrame, history: PartitionedTable, zone: str = ZONE)
     report = MergeReport.of(incoming)
     log.info("merging into %s: %s", history.path, report)
     with small_scans(history.spark), ExitStack() as caches:
-        hashes = None
-
-        def screen(stored: DataFrame) -> DataFrame:
-            nonlocal hashes
-            keys = union_all(rows.select(*KEY_COLUMNS) for rows in (stored, incoming))
-            hashes = caches.enter_context(cached(repeated_hashes(keys, KEY_COLUMNS)))
-            return with_suspects(stored, KEY_COLUMNS, hashes)
+        contested = incoming
+
+        def screen(stored: DataFrame) -> tuple[DataFrame, bool]:
+            nonlocal contested
+            parts = stored, incoming.dropna(subset="timestamp")
+            rows = union_all(part.withColumn("new", F.lit(part is not stored)) for part in parts)
+            hashes = caches.enter_context(cached(repeated_hashes(rows, KEY_COLUMNS)))
+            copies = F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))
+            n_hashes, rivals, most = hashes.agg(F.count("*"), *copies).first()
+            screened = with_suspects(rows, KEY_COLUMNS, hashes, n_hashes)
+            contested = screened.where("new AND suspect")
+            # Set aside, the rows of a hot key would meet in fewer tasks than they lie in now.
+            if most > MIN_ROWS_PER_FILE:
+                return screened, False
+            n_stored = sum(history.count_partitions(report.touched_dates).values())
+            return screened, rivals - n_hashes <= _MAX_LOSING_SHARE * n_stored
 
         def revision(stored: DataFrame) -> DataFrame:
-            if hashes is None:
-                return keep_latest_versions(stored, incoming)
-            screened = with_suspects(incoming.dropna(subset="timestamp"), KEY_COLUMNS, hashes)
-            unrivalled = screened.where("NOT suspect").select(*HISTORY.names)
-            return keep_latest_versions(stored, screened.where("suspect")).unionByName(unrivalled)
+            return keep_latest_versions(stored, contested)
 
         history.revise(report.touched_dates, revision, screen)
     return report

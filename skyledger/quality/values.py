@@ -46,7 +46,7 @@ def repeated_keys(observations: DataFrame) -> DataFrame:
 
     Candidates are found from a hash of the key alone, so that only their rows are compared in full.
     """
-    hashes = stage(repeated_hashes(observations, KEY_COLUMNS), "repeated-hashes")
+    hashes = stage(repeated_hashes(observations, KEY_COLUMNS).select("hash"), "repeated-hashes")
     versions = (
         with_suspects(observations, KEY_COLUMNS, hashes)
         .where("suspect")

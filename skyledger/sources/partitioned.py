@@ -1,7 +1,7 @@
 """A partitioned Parquet folder whose partitions are replaced whole, by one writer at a time."""
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "_pending-"
 _REPLACED = "_replaced"
 
+Screen = Callable[[DataFrame], tuple[DataFrame, bool]]
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -84,7 +86,7 @@ class PartitionedTable:
         self,
         values: Sequence,
         revision: Callable[[DataFrame], DataFrame],
-        screen: Callable[[DataFrame], DataFrame] | None = None,
+        screen: Screen | None = None,
     ) -> None:
         """Replace some partitions by ``revision`` of their stored rows, which must not empty any.
 
@@ -95,6 +97,10 @@ class PartitionedTable:
         ``screen`` adds ``suspect`` to the stored rows, false only where ``revision`` neither
         changes nor needs a row. The task that reads such rows copies them without a shuffle, unless
         their file is under ``min_file_bytes`` and so is better joined with the revision's result.
+        It also adds ``new``, true for rows that it brings in itself. Those that are not suspect are
+        stored as they are; ``revision`` has to bring in the others. With the rows it returns
+        whether the suspects are few. If so, they are set aside while the others are copied, and the
+        large files need not be searched for them again.
         """
         self.recover()
         if not values:
@@ -102,11 +108,10 @@ class PartitionedTable:
         draft = files.WorkFolder(self.spark, self.path, "_unfinished-")
         with draft.discarded_on_error():
             stored = self.read_partitions(values)
-            if screen and stored.inputFiles():
-                revised = self._revise_suspects(stored, revision, screen, draft.path)
+            if screen and self._has_large_file(stored):
+                self._revise_suspects(stored, revision, screen, draft.path)
             else:
-                revised = revision(stored)
-            self.append(revised, draft.path)
+                self.append(revision(stored), draft.path)
         draft.rename(f"{self.path}/{_PENDING}{files.timed_name()}")
         self._swap(draft.path)
         draft.discard()
@@ -123,21 +128,42 @@ class PartitionedTable:
         for name in files.children(self.spark, self.path, f"{_PENDING}*"):
             self._swap(f"{self.path}/{name}")
 
+    def _has_large_file(self, stored: DataFrame) -> bool:
+        sizes = (files.size_of(self.spark, uri) for uri in stored.inputFiles())
+        return any(size >= self.min_file_bytes for size in sizes)
+
     def _revise_suspects(
         self,
         stored: DataFrame,
         revision: Callable[[DataFrame], DataFrame],
-        screen: Callable[[DataFrame], DataFrame],
+        screen: Screen,
         folder: str,
-    ) -> DataFrame:
-        """Copy the cleared rows of large files to ``folder``; return what is left to write."""
+    ) -> None:
+        """Copy the cleared rows of large files to the new ``folder``, then add all other rows."""
         sized = stored.withColumn("large", F.col("_metadata.file_size") >= self.min_file_bytes)
-        if sized.where("large").isEmpty():
-            return revision(stored)
-        screened = screen(sized)
-        self._add_files(screened.where("large AND NOT suspect"), folder)
-        revised = revision(screened.where("suspect").select(*self.schema.names))
-        return union_all([revised, screened.where("NOT large AND NOT suspect")])
+        screened, few_suspects = screen(sized)
+        aside = files.WorkFolder(self.spark, self.path, "_unfinished-")
+        try:
+            if few_suspects:
+                both = screened.where("NOT new AND (large OR suspect)")
+                suspects = self._copy_and_set_aside(both, folder, aside.path)
+            else:
+                self._add_files(screened.where("NOT new AND large AND NOT suspect"), folder)
+                suspects = screened.where("NOT new AND suspect").select(*self.schema.names)
+            loose = screened.where("(new OR NOT large) AND NOT suspect")
+            self.append(union_all([revision(suspects), loose]), folder)
+        finally:
+            aside.discard()
+
+    def _copy_and_set_aside(self, rows: DataFrame, folder: str, aside: str) -> DataFrame:
+        """In one pass, write cleared rows to ``folder`` and suspects to ``aside``; read those."""
+        in_order = rows.sortWithinPartitions("suspect", self.column, *self.order)
+        writer = in_order.select("suspect", *self.schema.names).write
+        writer = writer.option("maxRecordsPerFile", self.max_rows_per_file)
+        writer.partitionBy("suspect", self.column).parquet(aside)
+        if files.exists(self.spark, cleared := f"{aside}/suspect=false"):
+            files.rename(self.spark, cleared, folder)
+        return replace(self, path=f"{aside}/suspect=true").read()
 
     def _add_files(self, rows: DataFrame, folder: str) -> None:
         in_order = rows.sortWithinPartitions(self.column, *self.order)

@@ -9,14 +9,14 @@ from py4j.protocol import Py4JJavaError
 
 from skyledger.operators.records import keep_latest_versions, with_date
 from skyledger.plans.layout import compact_files, describe_dates, refile_by_zone
-from skyledger.plans.merge import merge_daily, preview_merge, replace_dates
+from skyledger.plans.merge import merge_daily, preview_merge, replace_dates, upsert_history
 from skyledger.plans.summary import DailySummary
 from skyledger.quality.values import screen_readings
 from skyledger.runtime import footer_counts
 from skyledger.schemas import HISTORY, RECORD
 from skyledger.sources.files import rename_all
 from skyledger.sources.partitioned import PartitionedTable, history_table, store_history
-from skyledger.sources.tables import scan_parquet
+from skyledger.sources.tables import read_history, read_table, scan_parquet
 from tests.builders import at, many_observations, observation, table, write_file
 from tests.compare import data_files, plan_of, rows_of
 from tests.test_plans import settings
@@ -279,3 +279,59 @@ def test_footers_count_empty_folders_empty_files_and_many_row_groups(spark, tmp_
     assert count() == 0
     pq.write_table(rows.toArrow(), tmp_path / "groups.parquet", row_group_size=100)
     assert count() == 1_000
+
+
+@pytest.mark.parametrize(
+    ("copies", "hot_from", "again"), [(1, 100, False), (200, 100, True), (8_000, 10_000, True)]
+)
+def test_stored_files_are_searched_again_only_for_a_hot_key_or_many_rivals(
+    spark, tmp_path, monkeypatch, copies, hot_from, again
+):
+    monkeypatch.setattr("skyledger.plans.merge.MIN_ROWS_PER_FILE", hot_from, raising=False)
+    history = history_table(spark, str(tmp_path / "history"))
+    outdated = table(spark, [observation(temp=50.0)] * copies, HISTORY)
+    history.overwrite_partitions(many_observations(spark, 40_000, 40_000).union(outdated))
+    searched = []
+
+    def counting_versions(stored, incoming):
+        searched.append(spark.read.parquet(*stored.inputFiles()).count())
+        return keep_latest_versions(stored, incoming)
+
+    monkeypatch.setattr("skyledger.plans.merge.keep_latest_versions", counting_versions)
+    merge(history, tmp_path, "raw", [observation(temp=5.0)])
+    assert rows_of(history.read().where("district = 'Alder'"), "temp") == [(5.0,)]
+    assert history.read().count() == 40_001
+    assert [count > 400 for count in searched] == [again]
+
+
+def test_copying_keeps_null_keys_repeats_and_ties_as_comparing_does(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    raw, found = read_table(spark, awkward_dir, "raw_observations"), []
+    odd = [observation(None), observation(None, None, date=FIRST), observation(date=SECOND)] * 2
+    stored = read_history(spark, awkward_dir).union(table(spark, odd, HISTORY))
+    raw = raw.union(table(spark, [observation(None), observation(timestamp=None)], RECORD))
+    for least, share in ((2**40, 0), (0, 0), (0, 1_000)):
+        monkeypatch.setattr("skyledger.plans.merge._MAX_LOSING_SHARE", share)
+        history = store_history(stored, str(tmp_path / f"{share}% of é+{least}"))
+        upsert_history(raw, replace(history, min_file_bytes=least))
+        found.append(sorted(history.read().toJSON().collect()))
+    assert found[0] == found[1] == found[2]
+
+
+@pytest.mark.parametrize(("district", "temps"), [("Alder", [5.0]), ("Birch", [5.0, 30.0])])
+def test_rows_set_aside_are_gone_after_a_failed_or_finished_merge(
+    history, tmp_path, monkeypatch, district, temps
+):
+    def failing_append(*_):
+        raise OSError("failed on purpose")
+
+    monkeypatch.setattr("skyledger.plans.merge._MAX_LOSING_SHARE", 1)
+    history, before = replace(history, min_file_bytes=0), data_files(tmp_path / "history")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(PartitionedTable, "append", failing_append)
+        merge(history, tmp_path, "raw", [observation(district, temp=5.0)])
+    assert data_files(tmp_path / "history") == before
+    merge(history, tmp_path, "raw", [observation(district, temp=5.0)])
+    assert sorted(row.temp for row in history.read_partitions([FIRST]).collect()) == temps
+    assert not list((tmp_path / "history").glob("_unfinished*"))
